@@ -11,16 +11,23 @@ POLYGON_TYPE = "array<array<array<struct<x: double, y: double>>>>"
 BOUNDS = ("min_x", "min_y", "max_x", "max_y")
 
 
-def _shoelace(finish: str) -> str:
-    """SQL that binds ``area`` to the signed area of ``ring`` and evaluates ``finish``.
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and then ``body``, in which it is called ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    Vertices are taken relative to the first one, which keeps precision far from the origin.
-    """
-    return f"""aggregate(
-        sequence(1, size(ring) - 2), 0D,
-        (area, i) -> area + ((ring[i].x - ring[0].x) * (ring[i + 1].y - ring[0].y)
-                           - (ring[i + 1].x - ring[0].x) * (ring[i].y - ring[0].y)) / 2,
-        area -> {finish})"""
+
+def _per_ring(polygon: str, body: str) -> str:
+    return f"transform({polygon}, piece -> transform(piece, (ring, ring_no) -> {body}))"
+
+
+def _per_edge(body: str) -> str:
+    return f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {body})"
+
+
+# Heights are taken from the ring's first vertex, which keeps precision far from the origin.
+_TRAPEZOIDS = _per_edge("(a.x - b.x) * (a.y - base + (b.y - base))")
+_SIGNED_AREA = let("base", "ring[0].y", f"aggregate({_TRAPEZOIDS}, 0D, (total, term) -> total + term) / 2")
+_INSIDE_IS_LEFT = f"({_SIGNED_AREA} > 0) = (ring_no = 0)"
 
 
 def is_well_formed(polygon: str) -> Column:
@@ -35,9 +42,8 @@ def is_well_formed(polygon: str) -> Column:
 
 def polygon_area(polygon: str) -> Column:
     """The planar area of a well-formed polygon, net of its holes."""
-    ring_area = _shoelace("IF(ring_no = 0, abs(area), -abs(area))")
-    rings = f"flatten(transform({polygon}, piece -> transform(piece, (ring, ring_no) -> {ring_area})))"
-    return F.expr(f"aggregate({rings}, 0D, (total, ring_area) -> total + ring_area)")
+    rings = _per_ring(polygon, f"IF(ring_no = 0, 1D, -1D) * abs({_SIGNED_AREA})")
+    return F.expr(f"aggregate(flatten({rings}), 0D, (total, ring_area) -> total + ring_area)")
 
 
 def polygon_bounds(polygon: str) -> dict[str, Column]:
@@ -58,22 +64,18 @@ def count_parts(polygon: str) -> dict[str, Column]:
     }
 
 
-def polygon_edges(polygon: str) -> Column:
-    """All edges as ``struct<x0, y0, x1, y1, side>``, each running from west to east.
+def right_handed(polygon: str) -> Column:
+    """The polygon with shells running counter-clockwise and holes clockwise."""
+    return F.expr(_per_ring(polygon, f"IF({_INSIDE_IS_LEFT}, ring, reverse(ring))"))
+
+
+def edges_sql(polygon: str) -> str:
+    """SQL for all edges as ``struct<x0, y0, x1, y1, side>``, each running from west to east.
 
     ``side`` is 1 if the polygon lies north of the edge and -1 if it lies south. Neighbours that
     share an edge get the same four coordinates, so they round alike in any formula.
     """
-    edges = _shoelace("""transform(sequence(1, size(ring) - 1), i -> IF(ring[i - 1].x <= ring[i].x,
-        struct(ring[i - 1].x AS x0, ring[i - 1].y AS y0, ring[i].x AS x1, ring[i].y AS y1,
-               IF((area > 0) = (ring_no = 0), 1, -1) AS side),
-        struct(ring[i].x AS x0, ring[i].y AS y0, ring[i - 1].x AS x1, ring[i - 1].y AS y1,
-               IF((area > 0) = (ring_no = 0), -1, 1) AS side)))""")
-    rings = f"transform({polygon}, piece -> transform(piece, (ring, ring_no) -> {edges}))"
-    return F.expr(f"flatten(flatten({rings}))")
-
-
-def right_handed(polygon: str) -> Column:
-    """The polygon with shells running counter-clockwise and holes clockwise."""
-    ring = _shoelace("IF((area > 0) = (ring_no = 0), ring, reverse(ring))")
-    return F.expr(f"transform({polygon}, piece -> transform(piece, (ring, ring_no) -> {ring}))")
+    edges = _per_edge("""IF(a.x <= b.x,
+        struct(a.x AS x0, a.y AS y0, b.x AS x1, b.y AS y1, hand AS side),
+        struct(b.x AS x0, b.y AS y0, a.x AS x1, a.y AS y1, -hand AS side))""")
+    return f"flatten(flatten({_per_ring(polygon, let('hand', f'IF({_INSIDE_IS_LEFT}, 1, -1)', edges))}))"

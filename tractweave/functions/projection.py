@@ -3,20 +3,22 @@
 The formulas are the fourth-order Krüger series, which is accurate to well under a micrometre
 inside a zone (Karney, "Transverse Mercator with an accuracy of a few nanometers", 2011).
 
-A conversion is a list of SQL steps. Each step maps a struct named ``p`` to the next struct, so
-no term is computed twice. Points and polygon vertices go through the same steps, and a point
-that equals a vertex in degrees therefore equals it to the last bit in metres.
+A conversion is a list of steps. Each names a few SQL terms, and refers to those of the step before
+as ``p.<name>``, so no term is computed twice. Points and polygon vertices go through the same
+steps, and a point that equals a vertex in degrees therefore equals it to the last bit in metres.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LON_LAT = "EPSG:4326"
 
+Step = dict[str, str]
+
 # The WGS84 ellipsoid and the constants of the UTM grid.
 SEMI_MAJOR_AXIS = 6378137.0
 FLATTENING = 1 / 298.257223563
@@ -54,8 +56,8 @@ def _series(coefficients: Sequence[float], term: str) -> str:
     return f"({' + '.join(terms)})"
 
 
-def _step(**fields: str) -> str:
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+def _struct(fields: Iterable[tuple[str, str]]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields)})"
 
 
 class Utm:
@@ -73,61 +75,61 @@ class Utm:
 
     def covers(self, lon: str = "longitud", lat: str = "latitud") -> Column:
         """Whether a lon/lat point lies in the part of the globe that this zone is meant for."""
-        return F.col(lon).between(self.meridian - 3, self.meridian + 3) & F.col(lat).between(*self.latitudes)
+        west, east, (south, north) = self.meridian - 3, self.meridian + 3, self.latitudes
+        return F.expr(f"{lon} >= {west}D AND {lon} <= {east}D AND {lat} >= {south}D AND {lat} <= {north}D")
 
-    def to_metres(self) -> list[str]:
+    def to_metres(self) -> list[Step]:
         stretch = f"atanh(p.sine) - {_ECCENTRICITY!r}D * atanh({_ECCENTRICITY!r}D * p.sine)"
         return [
-            _step(sine="sin(radians(p.y))", turn=f"radians(p.x - ({self.meridian}D))"),
-            _step(tangent=f"sinh({stretch})", turn="p.turn"),
-            _step(
+            dict(sine="sin(radians(p.y))", turn=f"radians(p.x - ({self.meridian}D))"),
+            dict(tangent=f"sinh({stretch})", turn="p.turn"),
+            dict(
                 xi="atan2(p.tangent, cos(p.turn))",
                 eta="atanh(sin(p.turn) / sqrt(1 + p.tangent * p.tangent))",
             ),
-            _step(
+            dict(
                 x=f"{FALSE_EASTING}D + {_RADIUS!r}D * (p.eta + {_series(_TO_GRID, _EAST_TERM)})",
                 y=f"{self.false_northing}D + {_RADIUS!r}D * (p.xi + {_series(_TO_GRID, _NORTH_TERM)})",
             ),
         ]
 
-    def to_degrees(self) -> list[str]:
+    def to_degrees(self) -> list[Step]:
         return [
-            _step(
+            dict(
                 xi=f"(p.y - {self.false_northing}D) / {_RADIUS!r}D",
                 eta=f"(p.x - {FALSE_EASTING}D) / {_RADIUS!r}D",
             ),
-            _step(
+            dict(
                 xi=f"p.xi - {_series(_FROM_GRID, _NORTH_TERM)}",
                 eta=f"p.eta - {_series(_FROM_GRID, _EAST_TERM)}",
             ),
-            _step(chi="asin(sin(p.xi) / cosh(p.eta))", turn="atan2(sinh(p.eta), cos(p.xi))"),
-            _step(
+            dict(chi="asin(sin(p.xi) / cosh(p.eta))", turn="atan2(sinh(p.eta), cos(p.xi))"),
+            dict(
                 x=f"{self.meridian}D + degrees(p.turn)",
                 y=f"degrees(p.chi + {_series(_TO_LATITUDE, 'sin({k} * p.chi)')})",
             ),
         ]
 
 
-def convert_polygon(polygon: str, steps: Sequence[str]) -> Column:
+def convert_polygon(polygon: str, steps: Sequence[Step]) -> Column:
     """Convert every vertex of a polygon column."""
     ring = "ring"
     for step in steps:
-        ring = f"transform({ring}, p -> {step})"
+        ring = f"transform({ring}, p -> {_struct(step.items())})"
     return F.expr(f"transform({polygon}, piece -> transform(piece, ring -> {ring}))")
 
 
-def convert_points(
-    df: DataFrame, steps: Sequence[str], source: tuple[str, str], target: tuple[str, str]
-) -> DataFrame:
-    """Add the two ``target`` columns, converted from the ``source`` columns (x first).
-
-    Each step is a one-row generator: it is compiled, and later filters cannot duplicate it.
-    """
-    names = [f"_point_{number}" for number in range(len(steps) + 1)]
-    df = df.selectExpr("*", f"{_step(x=source[0], y=source[1])} AS {names[0]}")
-    for step, before, after in zip(steps, names, names[1:]):
-        df = df.selectExpr("*", f"explode(array({step.replace('p.', before + '.')})) AS {after}")
-    return df.selectExpr("*", f"{names[-1]}.x AS {target[0]}", f"{names[-1]}.y AS {target[1]}").drop(*names)
+def convert_points(df: DataFrame, steps: Sequence[Step], source: tuple[str, str], target: tuple[str, str]) -> DataFrame:
+    """Add the two ``target`` columns, converted from the ``source`` columns (x first)."""
+    terms = {
+        f"_step{number}_{name}": value.replace("p.", f"_step{number - 1}_") if number else value
+        for number, step in enumerate([dict(zip("xy", source)), *steps])
+        for name, value in step.items()
+    }
+    result = _struct((name, terms.pop(f"_step{len(steps)}_{axis}")) for name, axis in zip(target, "xy"))
+    staged = df.selectExpr("*", *(f"{value} AS {name}" for name, value in terms.items()))
+    # As the output of a one-row generator, the formula cannot be copied into later filters.
+    return staged.selectExpr(f"* EXCEPT ({', '.join(terms)})", f"inline(array({result}))")
 
 
 def place_points(df: DataFrame, utm: Utm, lon: str = "longitud", lat: str = "latitud") -> DataFrame:

@@ -1,4 +1,4 @@
-"""SQL fragments about the west-to-east edges that ``polygon_edges`` makes.
+"""SQL fragments about the west-to-east edges that ``edges_sql`` makes.
 
 They are text rather than Columns because they nest several levels deep in one formula.
 """

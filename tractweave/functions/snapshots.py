@@ -1,5 +1,7 @@
 """Dating a release of the business directory from the name of its archive."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def parse_month(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def instant(text: str) -> Column:
+    """A local date or time as a literal that no session time zone can shift."""
+    return F.expr(f"TIMESTAMP_NTZ '{datetime.fromisoformat(text)}'")
+
+
 def with_snapshot(df: DataFrame, path: str, settings: Settings) -> DataFrame:
     """Add the ``stem`` of a path column, its ``snapshot`` month and the rule it is ``dated_by``.
 
@@ -30,7 +37,7 @@ def with_snapshot(df: DataFrame, path: str, settings: Settings) -> DataFrame:
     that, as a year. If nothing fits, the snapshot is null and the rule is ``none``.
     """
     named = df.withColumn("stem", file_stem(F.col(path)))
-    named = named.withColumn("digits", F.regexp_extract("stem", "[0-9]{4}", 0).try_cast("int"))
+    named = named.withColumn("digits", F.expr("int('0' || regexp_extract(stem, '[0-9]{4}', 0))"))
     first_year, last_year = settings.snapshot_years
     months = {
         "exception": look_up(F.col("stem"), settings.snapshot_exceptions),

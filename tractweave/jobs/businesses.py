@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractweave.execution import in_parallel
 from tractweave.jobs.territory import Territory, output_folder
 from tractweave.operators.sketches import approx_distinct, frequent_values
 from tractweave.plans import business_dynamics, business_places, businesses, zone_graph
@@ -14,7 +15,7 @@ def clean_businesses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the dated, located directory records with standard zone codes and staff bands."""
-    cleaned = Territory(spark, data_dir, settings).businesses()
+    cleaned = Territory(spark, data_dir, settings).directory().cleaned()
     return write_table(cleaned, output_folder(spark, output_dir, "history"), "clean_businesses", ["snapshot"])
 
 
@@ -27,43 +28,48 @@ def business_rejects(
     return judged.groupBy("source_file", "outcome").agg(F.count("*").alias("n_records"))
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the cleaned records of the newest snapshot, which are the ones that features count."""
+    return Territory(spark, data_dir, settings).directory().newest()
+
+
 def dedupe_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one record per business and snapshot, which undoes copied archives and double entries."""
-    return businesses.listings(Territory(spark, data_dir, settings).businesses())
+    return businesses.listings(Territory(spark, data_dir, settings).directory().cleaned())
 
 
 def declared_zone_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per snapshot how often a business's coordinates lie in the zone that it declares."""
     territory = Territory(spark, data_dir, settings)
-    return business_places.declared_zone_agreement(territory.businesses(), territory.zones())
+    return business_places.declared_zone_agreement(*in_parallel(spark, territory.directory().cleaned, territory.zones))
 
 
 def economic_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each zone's business count, diversity and density through all snapshots."""
     territory = Territory(spark, data_dir, settings)
-    return business_dynamics.panel(territory.businesses(), territory.zones())
+    return business_dynamics.panel(*in_parallel(spark, territory.directory().cleaned, territory.zones))
 
 
 def business_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each zone's change between snapshots by openings, closures and moves."""
     territory = Territory(spark, data_dir, settings)
-    return business_dynamics.churn(territory.businesses(), territory.zones())
+    return business_dynamics.churn(*in_parallel(spark, territory.directory().cleaned, territory.zones))
 
 
 def business_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn full snapshots into the intervals over which each business stayed the same."""
-    return business_dynamics.versions(Territory(spark, data_dir, settings).businesses())
+    return business_dynamics.versions(Territory(spark, data_dir, settings).directory().cleaned())
 
 
 def business_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace by sector how many of the businesses first listed together are still there later."""
-    return business_dynamics.survival(Territory(spark, data_dir, settings).businesses())
+    return business_dynamics.survival(Territory(spark, data_dir, settings).directory().cleaned())
 
 
 def sector_location_quotients(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which sectors are over- or under-represented in each neighbourhood."""
     territory = Territory(spark, data_dir, settings)
-    return business_places.location_quotients(territory.current_businesses(), territory.units())
+    return business_places.location_quotients(*in_parallel(spark, territory.current_businesses, territory.units))
 
 
 def commercial_districts(
@@ -71,7 +77,8 @@ def commercial_districts(
 ) -> DataFrame:
     """Join adjoining zones that are dense in businesses into districts."""
     territory = Territory(spark, data_dir, settings)
-    return zone_graph.commercial_districts(*territory.zones_with_links(), territory.businesses(), min_per_km2)
+    (zones, links), newest = in_parallel(spark, territory.zones_with_links, territory.directory().newest)
+    return zone_graph.commercial_districts(zones, links, newest, min_per_km2)
 
 
 def nearest_competitors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = 3) -> DataFrame:

@@ -25,6 +25,13 @@ def census_subtotal_check(spark: SparkSession, data_dir: str, settings: Settings
     return census.subtotal_check(Territory(spark, data_dir).read("census_blocks"), settings)
 
 
+def attach_census(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each zone record its census figures, gaps included, and drop the records that have none."""
+    territory = Territory(spark, data_dir, settings)
+    zones = with_zone_keys(territory.read("zone_polygons")).select("zone_fid", "cvegeo")
+    return census.attach_census(zones, territory.census())
+
+
 def unmatched_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the zones that lack census data, and the people whose zone lacks a polygon."""
     territory = Territory(spark, data_dir, settings)

@@ -1,6 +1,7 @@
 """The feature build, whole and step by step."""
 
 import logging
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 
@@ -12,7 +13,11 @@ from tractweave.plans import apportionment, build, census, features
 from tractweave.plans.boundaries import UNIT_KEY
 from tractweave.plans.reports import FEATURE_COLUMNS
 from tractweave.settings import DEFAULTS, Settings
-from tractweave.sources.files import report_skipped
+from tractweave.sources.archives import read_archives
+from tractweave.sources.csv_folders import scan_census_folder, scan_crime_folder
+from tractweave.sources.delimited import read_census_files, read_crime_files
+from tractweave.sources.files import Decoded, file_table, report_skipped
+from tractweave.sources.shapefiles import read_shapefiles
 from tractweave.sources.tables import Tables
 from tractweave.storage.stages import Completion, Stages
 
@@ -29,8 +34,9 @@ def build_unit_features(
     """Turn boundaries, census blocks, business snapshots and crime reports into neighbourhood features.
 
     Stores both business histories, every stage, the final table with its geometry, the
-    demographic map layers and a summary, each replacing an earlier one. With ``resume``, stages
-    that were completed from the same inputs and settings are kept.
+    demographic map layers, and reports of the zones without census data and of the total
+    population. Each replaces an earlier one. With ``resume``, stages that were completed from the
+    same inputs and settings are kept.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "build")
@@ -53,17 +59,50 @@ def build_unit_features_from_files(
     Stores what :func:`build_unit_features` does, and the list of skipped files with their reasons.
     """
     tables = Tables(spark, data_dir)
-    folder = output_folder(spark, output_dir, "build")
-    deliveries = map(tables.read, ("layer_files", "census_files", "business_archives", "crime_files"))
-    (inputs, skipped), fingerprints = in_parallel(
+    *decoded, fingerprints = in_parallel(
         spark,
-        lambda: build.inputs_from_files(*deliveries, settings),
+        lambda: read_shapefiles(tables.read("layer_files"), settings.utm),
+        lambda: read_census_files(tables.read("census_files"), list(settings.census_columns)),
+        lambda: read_archives(tables.read("business_archives"), settings),
+        lambda: read_crime_files(tables.read("crime_files")),
         lambda: build.fingerprints(tables, build.FILE_TABLES, settings),
     )
-    final, _ = in_parallel(
+    stages = Stages(spark, output_folder(spark, output_dir, "build"), fingerprints, reuse=False)
+    return _build_from_decoded(decoded, stages, settings)
+
+
+def build_unit_features_from_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    census_names: str = "census*.csv",
+    crime_names: str = "reports*.csv",
+    multi_line: bool = False,
+) -> DataFrame:
+    """Run the build on ordinary files at any depth of a folder, found by patterns for their names.
+
+    CSV files may have any size and are split across tasks, unless ``multi_line`` says that their
+    fields can hold line breaks.
+    """
+    layer_names = f"{{{settings.zone_layer},{settings.unit_layer}}}.*"
+    decoded = in_parallel(
         spark,
-        lambda: build.run_build(inputs, Stages(spark, folder, fingerprints, reuse=False), settings),
-        lambda: report_skipped(skipped, folder),
+        lambda: read_shapefiles(file_table(spark, data_dir, layer_names), settings.utm),
+        lambda: scan_census_folder(spark, data_dir, census_names, list(settings.census_columns), multi_line),
+        lambda: read_archives(file_table(spark, data_dir, "*.zip"), settings),
+        lambda: scan_crime_folder(spark, data_dir, crime_names, multi_line),
+    )
+    # These stages are never reused, so their fingerprints only have to differ from all others.
+    fingerprints = dict.fromkeys([*build.FILE_TABLES, "settings"], uuid.uuid4().hex)
+    stages = Stages(spark, output_folder(spark, output_dir, "build"), fingerprints, reuse=False)
+    return _build_from_decoded(decoded, stages, settings)
+
+
+def _build_from_decoded(decoded: list[Decoded], stages: Stages, settings: Settings) -> DataFrame:
+    inputs, skipped = build.inputs_from_files(*decoded, settings)
+    final, _ = in_parallel(
+        stages.spark, lambda: build.run_build(inputs, stages, settings), lambda: report_skipped(skipped, stages.folder)
     )
     return final.select("layer_path", "record_no", *FEATURE_COLUMNS[1:])
 
@@ -106,8 +145,8 @@ def resume_feature_build(
 def economic_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each zone's businesses and distinct activities in the newest snapshot, also per km²."""
     territory = Territory(spark, data_dir, settings)
-    zones = territory.zones()
-    rows = features.with_economic_features(features.zone_attributes(zones), zones, territory.businesses(), settings)
+    zones, newest = in_parallel(spark, territory.zones, territory.directory().newest)
+    rows = features.with_economic_features(features.zone_attributes(zones), zones, newest, settings)
     measures = ("num_negocios", "indice_diversidad", "densidad_negocios", "densidad_diversidad")
     return rows.select("zone_fid", "cvegeo", "cve_ageb", "ageb_area_km2", *measures)
 
@@ -123,31 +162,27 @@ def security_features(spark: SparkSession, data_dir: str, settings: Settings = D
 def zone_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put census, business and crime measures side by side for each zone that has census data."""
     territory = Territory(spark, data_dir, settings)
-    zones, by_zone = in_parallel(spark, territory.zones, lambda: materialize(territory.census()))
+    zones, newest, by_zone = in_parallel(
+        spark, territory.zones, territory.directory().newest, lambda: materialize(territory.census())
+    )
     matches = census.match_summary(zones, by_zone).first()
     log.info("%d zones have no census data and %d remain", matches.n_unmatched, matches.n_matched)
-    return features.zone_features(zones, by_zone, territory.businesses(), territory.incidents(), settings)
-
-
-def _fragments(territory: Territory) -> DataFrame:
-    zones, units = territory.zones_and_units()
-    by_zone = features.zone_features(
-        zones, territory.census(), territory.businesses(), territory.incidents(), territory.settings
-    )
-    return features.weigh_fragments(features.crosswalk(units, zones), by_zone)
+    return features.zone_features(zones, by_zone, newest, territory.incidents(), settings)
 
 
 def weighted_fragments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the overlaps of neighbourhoods and zones, each with its share of the zone's counts."""
     shares = [name + features.APPORTIONED for name in features.COUNTS]
-    return _fragments(Territory(spark, data_dir, settings)).select(
+    _, fragments = Territory(spark, data_dir, settings).units_and_fragments()
+    return fragments.select(
         "unit_fid", "zone_fid", UNIT_KEY, "cvegeo", "fragmento_area", "peso_area", *shares, "escolaridad_x_pob"
     )
 
 
 def aggregate_to_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Combine the fragments of each neighbourhood key into its eleven measures, unrounded."""
-    return features.unit_measures(_fragments(Territory(spark, data_dir, settings)), settings)
+    _, fragments = Territory(spark, data_dir, settings).units_and_fragments()
+    return features.unit_measures(fragments, settings)
 
 
 def zone_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -159,8 +194,8 @@ def zone_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def direct_vs_interpolated(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare interpolated business counts, under both zone keys, with a direct count per neighbourhood."""
     territory = Territory(spark, data_dir, settings)
-    zones, units = territory.zones_and_units()
-    return apportionment.interpolation_error(zones, units, territory.census(), territory.businesses(), settings)
+    (zones, units), newest = in_parallel(spark, territory.zones_and_units, territory.directory().newest)
+    return apportionment.interpolation_error(zones, units, territory.census(), newest, settings)
 
 
 def grid_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cell_m: float = 500) -> DataFrame:

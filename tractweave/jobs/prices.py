@@ -1,10 +1,15 @@
 """Jobs on property prices, and the models that relate them to neighbourhood features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tractweave.jobs.territory import Territory
-from tractweave.plans import prices
+from tractweave.execution import in_parallel, materialize
+from tractweave.jobs.territory import Territory, output_folder
+from tractweave.plans import models, prices
+from tractweave.plans.boundaries import UNIT_KEY
 from tractweave.settings import DEFAULTS, Settings
+from tractweave.sources.outputs import report
 
 
 def appreciation_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -16,5 +21,50 @@ def appreciation_classes(spark: SparkSession, data_dir: str, settings: Settings
 def price_context_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each price the business and crime figures that were known for its zone on its date."""
     territory = Territory(spark, data_dir, settings)
-    observed = territory.read("property_prices")
-    return prices.context_as_of(observed, territory.zones(), territory.businesses(), territory.incidents())
+    zones, cleaned = in_parallel(spark, territory.zones, territory.directory().cleaned)
+    return prices.context_as_of(territory.read("property_prices"), zones, cleaned, territory.incidents())
+
+
+def _modelled(spark: SparkSession, data_dir: str, settings: Settings) -> Territory:
+    """Models learn from businesses counted by full zone key, since short codes mix distant zones."""
+    return Territory(spark, data_dir, replace(settings, business_key="cvegeo"))
+
+
+def _predicted_classes(territory: Territory) -> DataFrame:
+    units, features = territory.units_and_features()
+    return models.cross_validate(features, prices.appreciation(territory.read("property_prices"), units))
+
+
+def investment_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Predict each neighbourhood's appreciation class out of fold; report accuracy and confusion."""
+    predictions = _predicted_classes(_modelled(spark, data_dir, settings))
+    result = predictions.select(UNIT_KEY, "fold_no", "actual_class", "predicted_class", *models.PROBABILITIES)
+    report(spark, output_folder(spark, output_dir, "models"), "classifier", models.classification_scores(result))
+    return result
+
+
+def classifier_attributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each predicted appreciation class into Shapley values, and rank the measures by them."""
+    return models.attributions(materialize(_predicted_classes(_modelled(spark, data_dir, settings))))
+
+
+def price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Learn log price per m², predict the prices that were held out, and report the error."""
+    territory = _modelled(spark, data_dir, settings)
+    predictions = models.predict_held_out_prices(territory.read("property_prices"), *territory.units_and_features())
+    report(spark, output_folder(spark, output_dir, "models"), "price_model", models.regression_scores(predictions))
+    return predictions
+
+
+def unit_typology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, n_types: int = 5
+) -> DataFrame:
+    """Sort neighbourhoods into types with similar profiles, and report each type's size and means."""
+    _, features = _modelled(spark, data_dir, settings).units_and_features()
+    typed = materialize(models.typology(features, n_types))
+    report(spark, output_folder(spark, output_dir, "models"), "typology", models.type_profiles(typed))
+    return typed.select("unit_fid", UNIT_KEY, "type_no", "centre_distance")

@@ -4,23 +4,18 @@
 column that it needs is not there. Without ``output_dir``, the table is built and stored first.
 """
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tractweave.execution import in_parallel, materialize
 from tractweave.functions.polygons import BOUNDS
 from tractweave.jobs.territory import Territory
+from tractweave.operators.grid import index_layer
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.tabular import require_columns
 from tractweave.plans import boundaries, build, maps, reports
 from tractweave.plans.boundaries import UNIT_KEY
 from tractweave.settings import DEFAULTS, Settings
-from tractweave.sources.outputs import read_feature_table, write_geojson
-from tractweave.storage.folders import write_text
-
-log = logging.getLogger(__name__)
+from tractweave.sources.outputs import read_feature_table, report, write_geojson
 
 
 def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> tuple[DataFrame, str]:
@@ -47,13 +42,29 @@ def business_summary(
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Validate the feature table: size, gaps, statistics, correlations and rankings. Logs its schema."""
-    table, _ = _stored(spark, data_dir, output_dir, settings)
+    """Validate the feature table: structure, gaps, statistics, correlations and rankings."""
+    table, folder = _stored(spark, data_dir, output_dir, settings)
     crs = layer_utm(table).crs if "geometry" in table.columns else None
-    log.info("The feature table has the CRS %s and the columns %s", crs, dict(table.dtypes))
+    report(spark, folder, "structure", {"crs": crs, "columns": dict(table.dtypes)})
     return reports.quality_report(table)
 
 
+def unit_rankings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, k: int = 5
+) -> DataFrame:
+    """List the leading neighbourhoods by population, businesses and crime, each with all three figures."""
+    table, _ = _stored(spark, data_dir, output_dir, settings)
+    return reports.leader_board(table, k)
+
+
+def quantile_breaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the exact decile edges of the findings map's four measures, for its legends."""
+    table, _ = _stored(spark, data_dir, output_dir, settings)
+    return maps.story_legend(maps.with_balance_index(table))
+
+
 def balance_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -83,8 +94,8 @@ def story_layers(
         return classed
 
     require_columns(table, ["geometry", "verdict", *BOUNDS], "The feature table")
-    classed, centre = in_parallel(spark, write_layers, lambda: boundaries.map_centre(table).first())
-    write_text(spark, f"{folder}/map_centre.json", json.dumps(centre.asDict()))
+    classed, centre = in_parallel(spark, write_layers, lambda: boundaries.map_centre(index_layer(table)).first())
+    report(spark, folder, "map_centre", centre.asDict())
     return classed
 
 

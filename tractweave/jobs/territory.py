@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractweave.execution import in_parallel, spread
-from tractweave.operators.layers import keep_layer
-from tractweave.plans import boundaries, build, businesses, census, crime
+from tractweave.execution import in_parallel, materialize, spread
+from tractweave.operators.grid import index_layer
+from tractweave.plans import boundaries, businesses, census, crime, features
 from tractweave.settings import DEFAULTS, Settings
 from tractweave.sources.outputs import FEATURE_TABLE, write_table
 from tractweave.sources.tables import Tables
@@ -27,11 +27,11 @@ class Territory(Tables):
 
     def zones(self, validate: bool = False) -> DataFrame:
         """The zone layer, computed and ready for joins."""
-        return keep_layer(boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate))
+        return index_layer(boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate))
 
     def units(self, validate: bool = False) -> DataFrame:
         """The unit layer, computed and ready for joins."""
-        return keep_layer(boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate))
+        return index_layer(boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate))
 
     def zones_and_units(self) -> list[DataFrame]:
         """Both layers, validated, as an overlay needs them."""
@@ -47,13 +47,12 @@ class Territory(Tables):
         """The census by zone key."""
         return census.by_zone(self.read("census_blocks"), self.settings)
 
-    def businesses(self) -> DataFrame:
-        """The cleaned business history."""
-        dated = businesses.date_records(self.read("business_records"), self.settings)
-        return businesses.clean(businesses.consolidate(dated), self.settings)
+    def directory(self) -> businesses.Directory:
+        return businesses.Directory(self.read("business_records"), self.settings)
 
     def current_businesses(self) -> DataFrame:
-        return businesses.current_listings(self.businesses())
+        """One row per identified business in the newest snapshot that has any."""
+        return businesses.listings(self.directory().newest("id_denue IS NOT NULL"))
 
     def incidents(self) -> DataFrame:
         """Every received version of the high-impact reports."""
@@ -63,15 +62,29 @@ class Territory(Tables):
         """The reports whose current version is high-impact."""
         return crime.incidents(crime.current_versions(self.read("crime_reports")), self.settings)
 
-    def feature_table(self) -> DataFrame:
-        return build.feature_table(build.inputs_from_rows(self, self.settings), self.settings)
+    def units_and_fragments(self) -> tuple[DataFrame, DataFrame]:
+        """The unit layer and its weighted fragments, without publishing the stages that lead to them."""
+        (zones, units), newest, by_zone, incidents = in_parallel(
+            self.spark, self.zones_and_units, lambda: self.directory().newest(), self.census, self.incidents
+        )
+        crosswalk, zone_rows = in_parallel(
+            self.spark,
+            lambda: materialize(features.crosswalk(units, zones)),
+            lambda: materialize(features.zone_features(zones, by_zone, newest, incidents, self.settings)),
+        )
+        return units, features.weigh_fragments(crosswalk, zone_rows)
+
+    def units_and_features(self) -> tuple[DataFrame, DataFrame]:
+        """The unit layer and the final feature table."""
+        units, fragments = self.units_and_fragments()
+        return units, features.assemble_units(units, features.unit_measures(fragments, self.settings))
 
     def build_folder(self, existing: str | None) -> str:
         """The folder of an earlier build or, without one, of a feature table that is built now."""
         if existing:
             return existing
         folder = new_folder(self.spark, "build")
-        write_table(self.feature_table(), folder, FEATURE_TABLE)
+        write_table(self.units_and_features()[1], folder, FEATURE_TABLE)
         return folder
 
 

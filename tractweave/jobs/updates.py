@@ -1,8 +1,9 @@
 """Jobs that replay the input tables as a series of deliveries into incrementally kept tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractweave.functions.snapshots import instant
 from tractweave.jobs.territory import Territory, output_folder
 from tractweave.plans import businesses, incremental
 from tractweave.plans.boundaries import UNIT_KEY
@@ -12,10 +13,6 @@ from tractweave.sources.outputs import write_table
 from tractweave.storage.commits import TableStore
 
 
-def _instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def incremental_snapshot_load(
     spark: SparkSession,
     data_dir: str,
@@ -31,7 +28,7 @@ def incremental_snapshot_load(
     files = Territory(spark, data_dir).read("business_archives")
     store = TableStore(spark, output_folder(spark, output_dir, "history"))
     for run_no, cutoff in enumerate(cutoffs, 1):
-        landed = files.where(F.col("landed_at") < _instant(cutoff)) if cutoff else files
+        landed = files.where(F.col("landed_at") < instant(cutoff)) if cutoff else files
         incremental.load_new_archives(store, landed, run_no, settings)
     rows = store.read(incremental.BUSINESS_HISTORY).groupBy("file_path").count()
     return (
@@ -47,11 +44,11 @@ def upsert_business_registry(
 ) -> DataFrame:
     """Merge the snapshots one by one into a stored registry of every business's latest state."""
     folder = output_folder(spark, output_dir, "registry")
-    listings = businesses.listings(Territory(spark, data_dir, settings).businesses())
+    listings = businesses.listings(Territory(spark, data_dir, settings).directory().cleaned())
     listings = write_table(listings, folder, "listings", ["snapshot"])
     store = TableStore(spark, folder)
     for (month,) in sorted(listings.select("snapshot").distinct().collect()):
-        incremental.merge_listings(store, listings.where(F.col("snapshot") == _instant(month.isoformat())))
+        incremental.merge_listings(store, listings.where(F.col("snapshot") == instant(month.isoformat())))
     return incremental.read_registry(store)
 
 
@@ -68,7 +65,7 @@ def upsert_crime_reports(
     reports = Territory(spark, data_dir).read("crime_reports")
     store = TableStore(spark, output_folder(spark, output_dir, "reports"))
     for cutoff in cutoffs:
-        incremental.merge_reports(store, reports.where(F.col("received_at") < _instant(cutoff)) if cutoff else reports)
+        incremental.merge_reports(store, reports.where(F.col("received_at") < instant(cutoff)) if cutoff else reports)
     return store.read(incremental.REPORTS)
 
 
@@ -84,7 +81,7 @@ def refresh_unit_crime_rates(
     zones, units = territory.zones_and_units()
     store = TableStore(spark, output_folder(spark, output_dir, "rates"))
     incremental.start_crime_rates(store, zones, units, territory.census())
-    is_early, later = F.col("received_at") < _instant(cutoff), f"from {cutoff}"
+    is_early, later = F.col("received_at") < instant(cutoff), f"from {cutoff}"
     for delivery, belongs in {f"before {cutoff}": is_early, later: ~is_early}.items():
         incremental.add_to_crime_rates(store, delivery, zones, territory.incidents().where(belongs), settings)
     was_updated = F.col("updated_by").eqNullSafe(later)

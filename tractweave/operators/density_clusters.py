@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import materialize
 from tractweave.operators.graph import connected_components
-from tractweave.operators.grid import CELL, cells_in_reach, home_cell
+from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.proximity import bounding_box, distance
 from tractweave.operators.tabular import union_all
 
@@ -28,14 +28,14 @@ def density_clusters(
     """
     size = radius / 1.5
     spots = points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(point_id).alias("first_id"))
-    sites = materialize(home_cell(spots, F.lit(size)).withColumn("cell", F.expr(_CELL_ID)).drop(*CELL))
+    sites = materialize(home_cell(spots, metres(size)).withColumn("cell", F.expr(_CELL_ID)).drop(*CELL))
     crowds = materialize(sites.groupBy("cell").count().where(F.col("count") > max(crowd_size, min_points)))
     any_crowded = not crowds.isEmpty()
     sparse = sites.join(crowds, "cell", "left_anti") if any_crowded else sites
 
     def around_sparse(others: DataFrame) -> DataFrame:
         """Pairs within the radius. Each site in ``others`` meets a bounded number of sparse ones."""
-        probes = cells_in_reach(sparse, F.lit(size), F.lit(radius)).withColumn("other_cell", F.expr(_CELL_ID))
+        probes = cells_in_reach(sparse, metres(size), metres(radius)).withColumn("other_cell", F.expr(_CELL_ID))
         others = others.toDF(*(f"other_{name}" for name in others.columns))
         return probes.join(others, "other_cell").where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
 
@@ -81,7 +81,7 @@ def _links_between_crowds(sites: DataFrame, radius: float, size: float) -> list[
     Two boxes are dismissed if their bounds are too far apart, and their cells are linked if one
     sample point from each is close enough. Only the pairs still in doubt are split further.
     """
-    cells = home_cell(sites, F.lit(size)).select("cell", "cell_x", "cell_y").distinct()
+    cells = home_cell(sites, metres(size)).select("cell", "cell_x", "cell_y").distinct()
     pending = (
         cells.selectExpr("cell AS src", "struct(cell_x, cell_y) AS a")
         .selectExpr("*", "explode(sequence(a.cell_x - 2, a.cell_x + 2)) AS cell_x")

@@ -1,133 +1,139 @@
 """The grid that turns spatial joins into equi-joins (Patel and DeWitt, SIGMOD 1996).
 
-A polygon is cut into north-south *strips*, one per grid column, and each strip carries only the
-edges that enter it. That is all a vertical ray or an area integral needs, so no task handles a
-whole outline for every partner.
+An *indexed* layer has each polygon cut into north-south ``strips``, one per grid column. A strip
+has its bounds (``west``, ``east``, ``south``, ``north``) and the edges that enter it, sorted into
+narrower ``lanes``. That is all a vertical ray or an area integral needs, so no join handles a
+whole outline for every partner, however detailed it is.
 
-The cell size follows the typical polygon of a layer. Far larger polygons get coarser cells of
-their own, so that none of them, not even one with a wild vertex, fans out to more than about a
-thousand rows.
+Polygons that are far larger than a cell use coarser cells of their ``own_size``, so that none of
+them, not even one with a wild vertex, fans out to more than about a thousand rows.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once
-from tractweave.functions.polygons import polygon_edges
+from tractweave.execution import materialize
+from tractweave.functions.polygons import edges_sql, let
 
 CELL = ("cell_size", "cell_x", "cell_y")
+INDEX_COLUMNS = ("own_size", "strips")
 
+DEFAULT_CELL_M = 1024
 MAX_CELLS_ACROSS = 32
 LEVEL_RATIO = 16
-EDGES_PER_LANE = 16
+EDGES_PER_LANE = 8
 MAX_LANES = 64
+# An index with up to this many edge entries, about 30 MB, is broadcast.
+BROADCAST_EDGES = 500_000
 
-_EXTENT = "greatest(max_x - min_x, max_y - min_y, 1D)"
-_ON_THE_MAP = f"min_x IS NOT NULL AND {_EXTENT} < double('inf')"
 
+def index_layer(layer: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """Compute a layer once, with its strips. Filters and projections of the result stay indexed.
 
-@dataclass(frozen=True)
-class Grid:
-    """The cell sizes in use for one layer, in ascending order. Most layers need only one.
-
-    Sizes affect speed only: any grid gives the same results for any layer.
+    ``cell_m`` affects only speed, and is best about twice the width of a typical polygon. It is
+    rounded to a power of two, which makes the borders of cells and lanes exact.
     """
+    finest = 2.0 ** round(math.log2(cell_m))
+    extent = "greatest(max_x - min_x, max_y - min_y)"
+    level = f"ceil(log({LEVEL_RATIO}, greatest({extent} / {MAX_CELLS_ACROSS * finest}D, 1D)))"
+    size = f"IF({extent} < double('inf'), {finest}D * pow({LEVEL_RATIO}, {level}), NULL)"
+    entries = """aggregate(strips, 0L, (total, strip) ->
+        total + size(flatten(strip.lanes)) * (floor(strip.north / own_size) - floor(strip.south / own_size) + 1))"""
+    facts = Observation()
+    indexed = materialize(
+        layer.selectExpr("*", f"{size} AS own_size")
+        .selectExpr("*", f"IF(own_size IS NULL, NULL, {_strips_sql()}) AS strips")
+        .observe(facts, F.expr("collect_set(own_size) AS sizes"), F.expr(f"sum({entries}) AS entries"))
+    )
+    notes = {"sizes": sorted(facts.get["sizes"]) or [finest], "entries": facts.get["entries"] or 0}
+    return indexed.withMetadata("strips", notes)
 
-    sizes: tuple[float, ...]
 
-    @classmethod
-    def fit(cls, layer: DataFrame) -> "Grid":
-        """Choose sizes from a histogram of polygon extents, with one bar per power of two."""
-        octave = F.expr(f"ceil(log2({_EXTENT}))")
-        histogram = sorted(layer.where(_ON_THE_MAP).groupBy(octave).count().collect()) or [(0, 0)]
-        running = list(accumulate(count for _, count in histogram))
-        median = next(bar[0] for bar, seen in zip(histogram, running) if 2 * seen >= running[-1])
-        headroom, step = math.log2(MAX_CELLS_ACROSS), math.log2(LEVEL_RATIO)
-        base = median - 1
-        levels = {max(0, math.ceil((octave - base - headroom) / step)) for octave, _ in histogram}
-        return cls(tuple(2.0 ** (base + step * level) for level in sorted(levels)))
+def _strips_sql() -> str:
+    def columns(edges: str, west: str, east: str, width: str, body: str) -> str:
+        """For each column of that width, ``body`` with its ``border`` and the edges ``inside``."""
+        borders = f"transform(sequence(floor({west} / {width}), floor({east} / {width})), k -> k * {width})"
+        inside = f"filter({edges}, e -> e.x1 >= border AND e.x0 < border + {width})"
+        return f"transform({borders}, border -> {inside if body == 'inside' else let('inside', inside, body)})"
 
-    @classmethod
-    def of(cls, layer: DataFrame) -> "Grid":
-        """The grid that :func:`with_grid` noted on the layer, or else a newly fitted one."""
-        noted = layer.schema["geometry"].metadata.get("cell_sizes")
-        return cls(tuple(noted)) if noted else cls.fit(layer)
+    west, east = "greatest(min_x, border)", "least(max_x, border + own_size)"
+    strip = f"""struct(
+        {west} AS west, {east} AS east,
+        least(array_min(inside.y0), array_min(inside.y1)) AS south,
+        greatest(array_max(inside.y0), array_max(inside.y1)) AS north,
+        lane_width AS lane_width, {columns("inside", west, east, "lane_width", "inside")} AS lanes)"""
+    wanted = f"greatest((max_x - min_x) * {EDGES_PER_LANE} / size(edges), own_size / {MAX_LANES})"
+    strips = columns("edges", "min_x", "max_x", "own_size", strip)
+    return let("edges", edges_sql("geometry"), let("lane_width", f"least(pow(2, ceil(log2({wanted}))), own_size)", strips))
 
-    def at_least(self, size: float) -> "Grid":
-        return Grid(tuple(sorted({max(own, float(size)) for own in self.sizes})))
 
-    def own_size(self) -> Column:
-        """The finest size that a row's polygon can afford."""
-        affordable = (F.when(F.expr(_EXTENT) <= MAX_CELLS_ACROSS * size, size) for size in self.sizes[:-1])
-        return F.coalesce(*affordable, F.lit(self.sizes[-1])).cast("double")
+def _notes(layer: DataFrame) -> dict:
+    if "strips" not in layer.columns or not layer.schema["strips"].metadata:
+        raise ValueError("The layer is not indexed; pass it through index_layer first")
+    return layer.schema["strips"].metadata
 
-    def every_size(self) -> Column:
-        """A generator with one row per size."""
-        return F.explode(F.lit([float(size) for size in self.sizes]))
 
+def cell_sizes(layer: DataFrame) -> list[float]:
+    """The cell sizes that an indexed layer uses, in ascending order. Most layers have only one."""
+    return _notes(layer)["sizes"]
 
-def with_grid(layer: DataFrame) -> DataFrame:
-    """Fit a grid to a stored layer and note it on ``geometry``, for all later joins to reuse."""
-    notes = layer.schema["geometry"].metadata | {"cell_sizes": list(Grid.fit(layer).sizes)}
-    return layer.withMetadata("geometry", notes)
 
+def every_size(sizes: Sequence[float]) -> str:
+    """SQL for a column that repeats its row for each size."""
+    literals = [metres(size) for size in sorted(set(sizes))]
+    return literals[0] if len(literals) == 1 else f"explode(array({', '.join(literals)}))"
 
-def polygon_cells(layer: DataFrame, keep: Sequence[str], cell_size: Column, lanes: bool = False) -> DataFrame:
-    """One row per polygon and cell that it may reach.
 
-    Rows hold the ``keep`` columns, the ``CELL`` key, and the polygon's ``strip`` through that
-    cell: a struct with its bounds (``west``, ``east``, ``south``, ``north``) and its ``edges``.
-    With ``lanes``, the edges are instead sorted into ``lanes`` of equal width, more of them for
-    a detailed outline, so that a lookup by x reads only a few edges.
-    """
-    outlines = layer.where(_ON_THE_MAP).select(
-        *keep, "min_x", "max_x", cell_size.alias("cell_size"), polygon_edges("geometry").alias("edges")
-    )
-    columns = outlines.selectExpr(
-        "*", "explode(sequence(floor(min_x / cell_size), floor(max_x / cell_size))) AS cell_x"
-    )
-    strips = evaluate_once(columns, edges=F.expr(_edges_between("cell_x * cell_size", "cell_size")))
-    content = "edges"
-    if lanes:
-        doublings = f"floor(log2(greatest(size(edges) / {EDGES_PER_LANE}, 1)))"
-        strips = strips.withColumn("n_lanes", F.expr(f"int(least(pow(2, {doublings}), {MAX_LANES}))"))
-        lane = _edges_between("(cell_x + lane / n_lanes) * cell_size", "cell_size / n_lanes")
-        content = f"IF(n_lanes = 1, array(edges), transform(sequence(0, n_lanes - 1), lane -> {lane})) AS lanes"
-    strip = F.expr(f"""struct(
-        greatest(min_x, cell_x * cell_size) AS west,
-        least(max_x, cell_x * cell_size + cell_size) AS east,
-        least(array_min(edges.y0), array_min(edges.y1)) AS south,
-        greatest(array_max(edges.y0), array_max(edges.y1)) AS north,
-        {content})""")
-    rows = F.expr("explode(sequence(floor(strip.south / cell_size), floor(strip.north / cell_size)))")
-    return evaluate_once(strips, strip=strip).select(*keep, "strip", *CELL[:2], rows.alias("cell_y"))
-
-
-def _edges_between(west: str, width: str) -> str:
-    return f"filter(edges, e -> e.x1 >= {west} AND e.x0 < {west} + {width})"
-
-
-def lane_of(x: str, lanes: str) -> str:
-    """SQL for the position in ``lanes`` of the lane that holds ``x``, or of the nearest one."""
-    position = f"floor(({x} / cell_size - cell_x) * size({lanes}))"
-    return f"int(least(greatest({position}, 0), size({lanes}) - 1))"
-
-
-def home_cell(points: DataFrame, cell_size: Column) -> DataFrame:
-    """Add the ``CELL`` key of each point ``(x, y)``."""
-    sized = points.withColumn("cell_size", cell_size)
+def is_small(layer: DataFrame) -> bool:
+    """Whether the measured size of a layer's index allows broadcasting it."""
+    return _notes(layer)["entries"] <= BROADCAST_EDGES
+
+
+def polygon_cells(layer: DataFrame, keep: Sequence[str], cell_size: str = "own_size") -> DataFrame:
+    """One row per ``strip`` and ``CELL`` that its bounds reach, on a grid of any size (given as SQL)."""
+    strips = layer.selectExpr(*keep, f"{cell_size} AS cell_size", "explode(strips) AS strip")
+    columns = "floor(strip.west / cell_size)" if cell_size == "own_size" else _span("strip.west", "strip.east")
+    rows = _span("strip.south", "strip.north")
+    return strips.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y")
+
+
+def strip_edges(cells: DataFrame) -> DataFrame:
+    """One row per row and edge ``e`` of its ``strip``. An edge in several lanes comes once."""
+    edges = cells.selectExpr("*", "posexplode(strip.lanes) AS (lane, edges)").selectExpr("*", "explode(edges) AS e")
+    return edges.where(f"lane = 0 OR e.x0 >= {lane_border('strip', 'lane')}")
+
+
+def lane_of(strip: str, x: str) -> str:
+    """SQL for the position of the lane that holds ``x``, which must lie within the strip."""
+    return f"int(floor({x} / {strip}.lane_width) - floor({strip}.west / {strip}.lane_width))"
+
+
+def lane_border(strip: str, lane: str) -> str:
+    """SQL for the western border of the lane at a position."""
+    return f"(floor({strip}.west / {strip}.lane_width) + {lane}) * {strip}.lane_width"
+
+
+def home_cell(points: DataFrame, cell_size: str) -> DataFrame:
+    """Add the ``CELL`` key of each point ``(x, y)``. The size is SQL."""
+    sized = points.selectExpr("*", f"{cell_size} AS cell_size")
     return sized.selectExpr("*", "floor(x / cell_size) AS cell_x", "floor(y / cell_size) AS cell_y")
 
 
-def cells_in_reach(points: DataFrame, cell_size: Column, reach: Column) -> DataFrame:
-    """One row per point and ``CELL`` in the square that reaches ``reach`` to each side of it."""
-    points = points.withColumn("cell_size", cell_size)
+def cells_in_reach(points: DataFrame, cell_size: str, reach: str) -> DataFrame:
+    """One row per point and ``CELL`` in the square that extends ``reach`` to each side of it."""
+    points = points.selectExpr("*", f"{cell_size} AS cell_size")
     for axis in "xy":
-        first, last = (F.floor((F.col(axis) + side * reach) / F.col("cell_size")) for side in (-1, 1))
-        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        points = points.selectExpr("*", f"{_span(f'{axis} - {reach}', f'{axis} + {reach}')} AS cell_{axis}")
     return points
+
+
+def metres(length: float) -> str:
+    """A length as an SQL literal."""
+    return f"{float(length)!r}D"
+
+
+def _span(low: str, high: str) -> str:
+    return f"explode(sequence(floor(({low}) / cell_size), floor(({high}) / cell_size)))"

@@ -9,10 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, materialize
 from tractweave.functions.polygons import is_well_formed, polygon_area, polygon_bounds
 from tractweave.functions.projection import LON_LAT, Utm, convert_polygon
-from tractweave.operators.grid import with_grid
 from tractweave.operators.validity import polygon_verdict
 
 
@@ -31,19 +29,15 @@ def project_layer(polygons: DataFrame, utm: Utm, area: str, validate: bool = Fal
 
     With ``validate``, rows also get a ``verdict``.
     """
+    projected = F.when(F.col("crs") == LON_LAT, convert_polygon("geom", utm.to_metres())).otherwise(F.col("geom"))
+    columns = {"geometry": F.when(F.col("usable"), projected)}
     if validate:
-        polygons = with_verdict(polygons, utm)
-    metres = F.when(F.col("crs") == LON_LAT, convert_polygon("geom", utm.to_metres())).otherwise(F.col("geom"))
-    layer = evaluate_once(polygons, geometry=F.when(is_usable(utm), metres))
+        columns["verdict"] = polygon_verdict("geom", F.col("usable"))
+    layer = polygons.withColumn("usable", is_usable(utm)).withColumns(columns).drop("usable")
     measured = layer.withColumns({area: polygon_area("geometry"), **polygon_bounds("geometry")})
     return measured.withMetadata("geometry", {"crs": utm.crs})
 
 
-def keep_layer(layer: DataFrame) -> DataFrame:
-    """Compute a layer once and fit its grid, ahead of the joins that use it."""
-    return with_grid(materialize(layer))
-
-
 def valid_only(layer: DataFrame) -> DataFrame:
     return layer.where(F.col("verdict") == "valid")
 

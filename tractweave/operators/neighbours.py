@@ -41,11 +41,11 @@ def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) ->
 
     sites = members.where("rank_no = 1")
     scales = sites.groupBy(group).agg(F.collect_set("scale").alias("scales"))
-    candidates = home_cell(members.join(scales, group), F.explode("scales")).selectExpr(
+    candidates = home_cell(members.join(scales, group), "explode(scales)").selectExpr(
         group, *CELL, f"{point_id} AS neighbour", "x AS other_x", "y AS other_y"
     )
     in_reach = (
-        cells_in_reach(sites.select(*site, "reach", "scale"), F.col("scale"), F.col("reach"))
+        cells_in_reach(sites.select(*site, "reach", "scale"), "scale", "reach")
         .join(candidates, [group, *CELL])
         .withColumn("distance_m", F.expr(distance("x - other_x", "y - other_y")))
         .where("distance_m <= reach")

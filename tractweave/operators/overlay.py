@@ -3,9 +3,9 @@
 A polygon is the ground south of its northern edges minus the ground south of its southern ones.
 The area that two polygons share is therefore a signed sum, over pairs of one edge from each, of
 the ground south of both edges. No outline is ever clipped, concave shapes, holes and pieces need
-no special cases, and the sum splits freely over grid columns and tasks.
+no special cases, and the sum splits freely over strips and tasks.
 
-Layers must hold valid polygons only.
+Layers must be indexed and hold valid polygons only.
 """
 
 from collections.abc import Sequence
@@ -14,107 +14,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.functions.segments import height, mean_above_zero, mean_clamped
-from tractweave.operators.grid import CELL, Grid, lane_of, polygon_cells
+from tractweave.operators import grid
+from tractweave.operators.grid import CELL, metres
 
-_LEVELS = ("left_size", "right_size")
+_FLOOR = "cell_y * cell_size"
 
 
-def _strips_by_cell(
-    left: DataFrame,
-    right: DataFrame,
-    left_keep: Sequence[str],
-    right_keep: Sequence[str],
-    grid: Grid | None = None,
-) -> DataFrame:
-    """Pairs of strips ``a`` and ``b`` whose boxes overlap, once for each cell that they share.
+def overlay(left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_keep: Sequence[str]) -> DataFrame:
+    """The ``shared_m2`` of every pair of polygons that come close to one another.
 
-    Two polygons meet on the coarser of their two grids.
+    Each side's ``keep`` columns must identify its polygons, and the two sides' names must differ.
+    Pairs that do not overlap come out within rounding error of 0, so callers apply a threshold.
     """
-    left_grid, right_grid = grid or Grid.of(left), grid or Grid.of(right)
-    left = left.withColumn("left_size", left_grid.own_size()).withColumn("right_size", right_grid.every_size())
-    right = right.withColumn("right_size", right_grid.own_size()).withColumn("left_size", left_grid.every_size())
-    a = polygon_cells(left, [*left_keep, *_LEVELS], F.greatest(*_LEVELS))
-    b = polygon_cells(right, [*right_keep, *_LEVELS], F.greatest(*_LEVELS), lanes=True)
-    pairs = a.withColumnRenamed("strip", "a").join(b.withColumnRenamed("strip", "b"), [*_LEVELS, *CELL])
-    return pairs.where("a.west < b.east AND b.west < a.east AND a.south < b.north AND b.south < a.north")
+    keep, levels = [*left_keep, *right_keep], ["left_size", "right_size"]
+    left_sizes, right_sizes = (grid.every_size(grid.cell_sizes(layer)) for layer in (left, right))
+    sides = (
+        (left.selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size"), left_keep),
+        (right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size"), right_keep),
+    )
+    # Two polygons meet on the coarser of their two grids.
+    a, b = (grid.polygon_cells(layer, [*columns, *levels], "greatest(left_size, right_size)") for layer, columns in sides)
+    strips = _strip_pairs(a, b.hint("broadcast" if grid.is_small(right) else "merge"), [*levels, *CELL])
+    # A pair of strips counts only in the southernmost cell that both reach.
+    strips = strips.where("floor(greatest(strip.south, other.south) / cell_size) = cell_y")
+    # The ground south of both edges is that south of the first, less where it rises above the
+    # second. The first part cancels between the other polygon's northern and southern edges.
+    area = f"-sign * width * {mean_above_zero('a0 - b0', 'a1 - b1')}"
+    return _edge_pairs(strips, keep).groupBy(*keep).agg(F.expr(f"sum({area}) AS shared_m2"))
+
+
+def overlay_by_cell(
+    left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_keep: Sequence[str], cell_size: float
+) -> DataFrame:
+    """Like :func:`overlay`, but split by the ``cell_x`` and ``cell_y`` of a regular grid."""
+    keep = [*left_keep, *right_keep, "cell_x", "cell_y"]
+    size = metres(cell_size)
+    a, b = grid.polygon_cells(left, left_keep, size), grid.polygon_cells(right, right_keep, size)
+    # The lower of two edges is straight on either side of the point where they cross.
+    halves = _edge_pairs(_strip_pairs(a, b.hint("merge"), CELL), keep).selectExpr(
+        "*",
+        "IF((a0 - b0) * (a1 - b1) < 0, (a0 - b0) / ((a0 - b0) - (a1 - b1)), 0D) AS part",
+        "least(a0 + part * (a1 - a0), b0 + part * (b1 - b0)) AS bend",
+    )
+    before, after = mean_clamped("least(a0, b0)", "bend", size), mean_clamped("bend", "least(a1, b1)", size)
+    area = f"sign * width * (part * {before} + (1 - part) * {after})"
+    return halves.groupBy(*keep).agg(F.expr(f"sum({area}) AS shared_m2"))
+
+
+def cut_by_grid(layer: DataFrame, keep: Sequence[str], cell_size: float) -> DataFrame:
+    """The ``shared_m2`` of each polygon and each cell of a regular grid that its strips reach."""
+    keep = [*keep, "cell_x", "cell_y"]
+    return (
+        grid.strip_edges(grid.polygon_cells(layer, keep[:-2], metres(cell_size)))
+        .selectExpr(
+            "*",
+            "greatest(e.x0, strip.west, cell_x * cell_size) AS from_x",
+            "least(e.x1, strip.east, (cell_x + 1D) * cell_size) AS to_x",
+        )
+        .where("from_x < to_x")
+        .selectExpr("*", f"{height('e', 'from_x', _FLOOR)} AS h0", f"{height('e', 'to_x', _FLOOR)} AS h1")
+        .groupBy(*keep)
+        .agg(F.expr(f"sum(-e.side * (to_x - from_x) * {mean_clamped('h0', 'h1', 'cell_size')}) AS shared_m2"))
+    )
+
+
+def _strip_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``strip`` with each ``other`` strip in its cell whose bounds overlap its own."""
+    return left.join(right.withColumnRenamed("strip", "other"), list(key)).where(
+        "strip.west < other.east AND other.west < strip.east AND strip.south < other.north AND other.south < strip.north"
+    )
 
 
 def _edge_pairs(strips: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per edge of ``a``, edge of ``b`` and lane in which both span some ``width``.
+    """One row per edge of one strip, edge of the other, and lane in which both span some ``width``.
 
     ``a0``, ``a1``, ``b0`` and ``b1`` are the heights of the two edges above the floor of the
     cell, at the ends of that span.
     """
-    lanes = f"sequence({lane_of('e.x0', 'b.lanes')}, {lane_of('e.x1', 'b.lanes')})"
-    floor = "cell_y * cell_size"
     return (
-        strips.selectExpr("*", "explode(a.edges) AS e")
-        .where("e.x0 < b.east AND e.x1 > b.west")
-        .selectExpr("*", f"explode({lanes}) AS lane")
-        .selectExpr("*", "explode(b.lanes[lane]) AS f")
-        .where("e.x0 < f.x1 AND f.x0 < e.x1")
+        grid.strip_edges(strips)
+        .selectExpr(
+            "*",
+            "greatest(e.x0, strip.west, other.west, cell_x * cell_size) AS west",
+            "least(e.x1, strip.east, other.east, (cell_x + 1D) * cell_size) AS east",
+        )
+        .where("west < east")
+        .selectExpr("*", f"explode(sequence({grid.lane_of('other', 'west')}, {grid.lane_of('other', 'east')})) AS k")
+        .selectExpr("*", "explode(other.lanes[k]) AS f")
+        .where("west < f.x1 AND f.x0 < east")
         .selectExpr(
             "*",
-            "greatest(e.x0, f.x0, (cell_x + lane / size(b.lanes)) * cell_size) AS from_x",
-            "least(e.x1, f.x1, (cell_x + (lane + 1) / size(b.lanes)) * cell_size) AS to_x",
+            f"greatest(west, f.x0, {grid.lane_border('other', 'k')}) AS from_x",
+            f"least(east, f.x1, {grid.lane_border('other', 'k + 1')}) AS to_x",
         )
         .where("from_x < to_x")
         .selectExpr(
             *keep,
             "e.side * f.side AS sign",
             "to_x - from_x AS width",
-            f"{height('e', 'from_x', floor)} AS a0",
-            f"{height('e', 'to_x', floor)} AS a1",
-            f"{height('f', 'from_x', floor)} AS b0",
-            f"{height('f', 'to_x', floor)} AS b1",
+            f"{height('e', 'from_x', _FLOOR)} AS a0",
+            f"{height('e', 'to_x', _FLOOR)} AS a1",
+            f"{height('f', 'from_x', _FLOOR)} AS b0",
+            f"{height('f', 'to_x', _FLOOR)} AS b1",
         )
     )
-
-
-def overlay(
-    left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_keep: Sequence[str]
-) -> DataFrame:
-    """The ``shared_m2`` of every pair of polygons that come close to one another.
-
-    Each side's ``keep`` columns must identify its polygons, and the two sides' names must differ.
-    Pairs that do not overlap come out within rounding error of 0, so callers apply a threshold.
-    """
-    keep = [*left_keep, *right_keep]
-    # A pair of strips counts only in the southernmost cell that both reach.
-    strips = _strips_by_cell(left, right, left_keep, right_keep).where(
-        "floor(greatest(a.south, b.south) / cell_size) = cell_y"
-    )
-    # The ground south of both edges is that south of the first, less where it rises above the
-    # second. The first part cancels between the northern and southern edges of ``b``.
-    area = F.expr(f"-sign * width * {mean_above_zero('a0 - b0', 'a1 - b1')}")
-    return _edge_pairs(strips, keep).groupBy(*keep).agg(F.sum(area).alias("shared_m2"))
-
-
-def overlay_by_cell(
-    left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_keep: Sequence[str], cell_size: float
-) -> DataFrame:
-    """Like :func:`overlay`, but split by the ``cell_x`` and ``cell_y`` of a regular grid."""
-    keep = [*left_keep, *right_keep, *CELL]
-    strips = _strips_by_cell(left, right, left_keep, right_keep, Grid((float(cell_size),)))
-    # The lower of two edges is straight on either side of the point where they cross.
-    halves = (
-        _edge_pairs(strips, keep)
-        .selectExpr("*", "IF((a0 - b0) * (a1 - b1) < 0, (a0 - b0) / ((a0 - b0) - (a1 - b1)), 0D) AS part")
-        .selectExpr("*", "least(a0 + part * (a1 - a0), b0 + part * (b1 - b0)) AS bend")
-    )
-    before = mean_clamped("least(a0, b0)", "bend", "cell_size")
-    after = mean_clamped("bend", "least(a1, b1)", "cell_size")
-    area = F.expr(f"sign * width * (part * {before} + (1 - part) * {after})")
-    return halves.groupBy(*keep).agg(F.sum(area).alias("shared_m2")).drop("cell_size")
-
-
-def cut_by_grid(layer: DataFrame, keep: Sequence[str], cell_size: float) -> DataFrame:
-    """The ``shared_m2`` of each polygon and each cell of a regular grid. Needs no shuffle."""
-    from_x, to_x, floor = "greatest(e.x0, strip.west)", "least(e.x1, strip.east)", "cell_y * cell_size"
-    spans = f"""transform(filter(strip.edges, e -> {from_x} < {to_x}), e -> struct(
-        e.side * ({to_x} - {from_x}) AS width,
-        {height("e", from_x, floor)} AS h0,
-        {height("e", to_x, floor)} AS h1))"""
-    area = f"aggregate({spans}, 0D, (area, s) -> area - s.width * {mean_clamped('s.h0', 's.h1', 'cell_size')})"
-    cells = polygon_cells(layer, keep, F.lit(float(cell_size)))
-    return cells.selectExpr(*keep, "cell_x", "cell_y", f"explode(array({area})) AS shared_m2")

@@ -1,8 +1,8 @@
-"""Joins of points to the polygons that hold them or lie nearest to them.
+"""Joins of points to the polygons of an indexed layer that hold them or lie nearest to them.
 
-Points have ``x`` and ``y`` in the layer's metres. A cell that holds a large share of the points
-has only a few polygon rows on the other side, which is the case that adaptive skew handling
-splits; the polygon side is broadcast only when Spark finds it small.
+Points have ``x`` and ``y`` in the layer's metres. A layer whose measured index is small is
+broadcast. Otherwise both sides are shuffled by cell, and a cell that holds a large share of the
+points has only a few polygon rows opposite it: the case that adaptive skew handling splits.
 """
 
 from collections.abc import Sequence
@@ -11,40 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.functions.segments import distance_to_edge
-from tractweave.operators.grid import CELL, Grid, cells_in_reach, home_cell, lane_of, polygon_cells
+from tractweave.operators import grid
+from tractweave.operators.grid import CELL, metres
 
 DISTANCE_TIE_M = 1e-6
-BROADCAST_EDGES = 1_000_000
 STREAM_SALTS = 8
 
-# A ray runs north from the point, and the flag flips at every edge it crosses. A point on an
-# edge turns the flag to null, which no later edge can change.
-_TURN = "(e.x1 - e.x0) * (y - e.y0) - (e.y1 - e.y0) * (x - e.x0)"
-_HOLDS = f"""x BETWEEN strip.west AND strip.east AND y BETWEEN strip.south AND strip.north
-    AND aggregate(strip.lanes[{lane_of("x", "strip.lanes")}], false, (odd, e) -> CASE
-        WHEN x < e.x0 OR x > e.x1 THEN odd
-        WHEN {_TURN} = 0 AND y >= least(e.y0, e.y1) AND y <= greatest(e.y0, e.y1) THEN NULL
-        ELSE odd != (x < e.x1 AND {_TURN} < 0)
-    END) IS NOT FALSE"""
+# A ray runs north from the point. The sign flips at every edge that the ray crosses, and becomes
+# 0 for good if the point lies on an edge. An edge's eastern end belongs to the next edge.
+_HOLDS = f"""IF(x >= strip.west AND x <= strip.east AND y >= strip.south AND y <= strip.north,
+    aggregate(strip.lanes[{grid.lane_of("strip", "x")}], 1D, (sign, e) -> CASE
+        WHEN x < e.x0 OR x > e.x1 THEN sign
+        WHEN x < e.x1 THEN sign * signum((e.x1 - e.x0) * (y - e.y0) - (e.y1 - e.y0) * (x - e.x0))
+        WHEN y = e.y1 OR (x = e.x0 AND y >= least(e.y0, e.y1) AND y <= greatest(e.y0, e.y1)) THEN 0D
+        ELSE sign
+    END) <= 0, false)"""
 
 
 def _join(points: DataFrame, layer: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
-    grid = Grid.of(layer)
-    cells = polygon_cells(layer, keep, grid.own_size(), lanes=True)
-    probes, key = home_cell(points, grid.every_size()), CELL
-    # A stateful stream is not replanned as it runs, so its hot cells are dealt with in advance.
-    if points.isStreaming and _fits_broadcast(cells):
-        cells = F.broadcast(cells)
-    elif points.isStreaming:
-        probes = probes.withColumn("salt", F.pmod(F.hash(*points.columns), F.lit(STREAM_SALTS)))
-        cells, key = cells.withColumn("salt", F.explode(F.lit(list(range(STREAM_SALTS))))), (*CELL, "salt")
+    probes = grid.home_cell(points, grid.every_size(grid.cell_sizes(layer)))
+    cells, key = grid.polygon_cells(layer, keep), CELL
+    if points.isStreaming and not grid.is_small(layer):
+        # A stateful stream is not replanned as it runs, so its hot cells are split in advance.
+        probes = probes.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS salt")
+        cells, key = cells.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS salt"), (*CELL, "salt")
     cells = cells.withColumnsRenamed({name: f"strip_{name}" for name in key})
+    cells = cells.hint("broadcast" if grid.is_small(layer) else "merge")
     same_cell = " AND ".join(f"{name} = strip_{name}" for name in key)
-    return probes.join(cells, F.expr(f"{same_cell} AND {_HOLDS}"), how).select(*points.columns, *keep)
-
-
-def _fits_broadcast(cells: DataFrame) -> bool:
-    return cells.selectExpr("coalesce(sum(size(flatten(strip.lanes))), 0)").first()[0] <= BROADCAST_EDGES
+    matches = probes.join(cells, F.expr(f"{same_cell} AND {_HOLDS}"), how)
+    return matches.drop("strip", *key, *(f"strip_{name}" for name in key))
 
 
 def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -57,9 +52,7 @@ def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> D
     return _join(points, layer, keep, "inner")
 
 
-def summarize_holders(
-    points: DataFrame, layer: DataFrame, keep: Sequence[str], *aggregates: Column
-) -> DataFrame:
+def summarize_holders(points: DataFrame, layer: DataFrame, keep: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per distinct row of ``points``, with aggregates over the polygons that hold it.
 
     A point in no polygon stays. The aggregates must ignore nulls, as ``count`` and ``min`` do.
@@ -72,20 +65,19 @@ def nearest_polygon(sites: DataFrame, layer: DataFrame, polygon_id: str, reach:
 
     Ties go to the lowest id. A site with no outline within ``reach`` gives no row.
     """
-    grid = Grid.of(layer).at_least(reach)
-    probes = cells_in_reach(sites.select("x", "y"), grid.every_size(), F.lit(reach))
+    sizes = grid.every_size([max(size, reach) for size in grid.cell_sizes(layer)])
+    probes = grid.cells_in_reach(sites.select("x", "y"), sizes, metres(reach))
+    cells = grid.polygon_cells(layer, [polygon_id], f"greatest(own_size, {metres(reach)})")
     gap = "hypot(greatest(strip.west - x, x - strip.east, 0D), greatest(strip.south - y, y - strip.north, 0D))"
+    close = probes.join(cells.hint("broadcast" if grid.is_small(layer) else "merge"), list(CELL))
     distances = (
-        probes.join(polygon_cells(layer, [polygon_id], grid.own_size()), list(CELL))
-        .where(F.expr(gap) <= reach)
-        .select("x", "y", polygon_id, F.explode("strip.edges").alias("edge"))
+        grid.strip_edges(close.where(f"{gap} <= {metres(reach + DISTANCE_TIE_M)}"))
         .groupBy("x", "y", polygon_id)
-        .agg(F.min(F.expr(distance_to_edge("edge", "x", "y"))).alias("own_distance"))
+        .agg(F.expr(f"min({distance_to_edge('e', 'x', 'y')}) AS own_distance"))
     )
     return (
         distances.withColumn("distance_m", F.min("own_distance").over(Window.partitionBy("x", "y")))
-        .where(F.col("distance_m") <= reach)
-        .where(F.col("own_distance") <= F.col("distance_m") + DISTANCE_TIE_M)
+        .where(f"distance_m <= {metres(reach)} AND own_distance <= distance_m + {metres(DISTANCE_TIE_M)}")
         .groupBy("x", "y")
         .agg(F.min(polygon_id).alias(polygon_id), F.min("distance_m").alias("distance_m"))
     )

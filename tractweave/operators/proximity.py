@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.execution import materialize
-from tractweave.operators.grid import CELL, cells_in_reach, home_cell
+from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.tabular import union_all
 
 SITES_PER_LEAF = 512
@@ -68,8 +68,8 @@ def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_s
     whole, and the search descends only into the others.
     """
     size = reach = float(max(radii))
-    probes = cells_in_reach(centres, F.lit(size), F.lit(reach)).selectExpr("x AS centre_x", "y AS centre_y", *CELL)
-    sites = home_cell(sites, F.lit(size)).withColumn("roams", F.col("roamer").isNotNull())
+    probes = cells_in_reach(centres, metres(size), metres(reach)).selectExpr("x AS centre_x", "y AS centre_y", *CELL)
+    sites = home_cell(sites, metres(size)).withColumn("roams", F.col("roamer").isNotNull())
     key, found = list(CELL), []
     while True:
         crowded = materialize(sites.groupBy(*key).count().where(F.col("count") > leaf_size).select(*key))
@@ -81,7 +81,7 @@ def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_s
         size /= _SPLIT
         inside = sites.join(crowded, key, "left_semi").withColumn("parent", F.struct(*key))
         probes = probes.select("centre_x", "centre_y", F.struct(*key).alias("parent"))
-        sites, key = materialize(home_cell(inside.drop(*CELL), F.lit(size))), [*CELL, "roams"]
+        sites, key = materialize(home_cell(inside.drop(*CELL), metres(size))), [*CELL, "roams"]
         boxes = sites.groupBy("parent", *key).agg(F.sum("weight").alias("weight"), *bounding_box())
         met = materialize(_classify(probes.join(boxes, "parent").drop("parent"), radii))
         found.append(met.where("NOT undecided").selectExpr("centre_x", "centre_y", "far AS distance", "weight"))

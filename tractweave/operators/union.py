@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import materialize
 from tractweave.functions.segments import height
-from tractweave.operators.grid import CELL, Grid, polygon_cells
+from tractweave.operators.grid import CELL, cell_sizes, every_size, polygon_cells, strip_edges
 
 _ENDS = ("x0", "y0", "x1", "y1")
 
 
 def union_centroid(layer: DataFrame) -> DataFrame:
-    """One row: ``union_area_m2``, ``centre_x`` and ``centre_y`` of a layer of valid polygons."""
+    """One row: ``union_area_m2``, ``centre_x`` and ``centre_y`` of an indexed layer of valid polygons."""
     edges = materialize(_edges_by_cell(layer))
     south_to_north = Window.partitionBy(*CELL, "from_x").orderBy(F.expr("h0 + h1"))
     so_far = south_to_north.rowsBetween(Window.unboundedPreceding, 0)
@@ -34,7 +34,7 @@ def union_centroid(layer: DataFrame) -> DataFrame:
     moments = trapezoids.selectExpr("*", "width * (h0 + h1) / 2 AS area").selectExpr(
         "area",
         "area * from_x + width * (to_x - from_x) * (h0 + 2 * h1) / 6 AS moment_x",
-        "area * cell_y * cell_size + width * (h0 * h0 + h0 * h1 + h1 * h1) / 6 AS moment_y",
+        "area * (cell_y + 1D) * cell_size + width * (h0 * h0 + h0 * h1 + h1 * h1) / 6 AS moment_y",
     )
     return moments.selectExpr(
         "coalesce(sum(area), 0D) AS union_area_m2",
@@ -44,7 +44,8 @@ def union_centroid(layer: DataFrame) -> DataFrame:
 
 
 def _clamped(x: str) -> str:
-    return f"least(greatest({height('e', x, 'cell_y * cell_size')}, 0D), cell_size)"
+    """The height of an edge within its cell, from the northern side, so that edges beyond it add nothing."""
+    return f"least(greatest({height('e', x, '(cell_y + 1D) * cell_size')}, -cell_size), 0D)"
 
 
 def _edges_by_cell(layer: DataFrame) -> DataFrame:
@@ -52,14 +53,13 @@ def _edges_by_cell(layer: DataFrame) -> DataFrame:
 
     Equal edges are merged: borders between neighbours cancel, and copies of a polygon become one.
     """
-    grid = Grid.of(layer)
-    own = polygon_cells(layer, [], grid.own_size())
+    own = polygon_cells(layer, [])
     strips = own.withColumn("is_coarse", F.lit(False))
-    if len(grid.sizes) > 1:
+    if len(cell_sizes(layer)) > 1:
         parents = (
             own.select(*CELL)
             .distinct()
-            .withColumn("parent_size", grid.every_size())
+            .selectExpr("*", f"{every_size(cell_sizes(layer))} AS parent_size")
             .where("parent_size > cell_size")
             .selectExpr("*", *(f"floor((cell_{a} + 0.5) * cell_size / parent_size) AS parent_{a}" for a in "xy"))
         )
@@ -67,7 +67,8 @@ def _edges_by_cell(layer: DataFrame) -> DataFrame:
         coarse = parents.join(own.withColumnsRenamed(parent_key), list(parent_key.values()))
         strips = strips.unionByName(coarse.select(*own.columns, F.lit(True).alias("is_coarse")))
     return (
-        strips.selectExpr(*CELL, "is_coarse", "inline(strip.edges)")
+        strip_edges(strips)
+        .select(*CELL, "is_coarse", "e.*")
         .where("x0 < x1 AND least(y0, y1) < (cell_y + 1D) * cell_size")
         .groupBy(*CELL, *_ENDS)
         .agg(

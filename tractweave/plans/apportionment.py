@@ -11,7 +11,6 @@ from tractweave.operators.layers import valid_only
 from tractweave.operators.overlay import cut_by_grid, overlay_by_cell
 from tractweave.operators.point_join import locate_points
 from tractweave.operators.smoothing import smooth_density
-from tractweave.operators.tabular import latest_rows
 from tractweave.plans import features
 from tractweave.plans.boundaries import UNIT_KEY
 from tractweave.plans.census import attach_census
@@ -45,10 +44,10 @@ def zone_coverage(zones: DataFrame, units: DataFrame, census: DataFrame) -> Data
 
 
 def interpolation_error(
-    zones: DataFrame, units: DataFrame, census: DataFrame, cleaned: DataFrame, settings: Settings
+    zones: DataFrame, units: DataFrame, census: DataFrame, newest: DataFrame, settings: Settings
 ) -> DataFrame:
     """Per unit key, the businesses that really stand in it beside both interpolated estimates."""
-    newest = materialize(latest_rows(cleaned, "snapshot").select("id_denue", "snapshot", "cve_scian", "latitud", "longitud"))
+    newest = materialize(newest.select("id_denue", "cve_scian", "latitud", "longitud"))
     rows = attach_census(features.zone_attributes(zones), census.select("cvegeo"))
     estimates = {"by_short_code": "cve_ageb", "by_full_key": "cvegeo"}
     for name, key in estimates.items():

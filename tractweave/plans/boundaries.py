@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tractweave.functions.projection import Utm, convert_points
 from tractweave.functions.text import KEY_WIDTHS, geo_key, pad_code
 from tractweave.operators.contiguity import shared_vertex_links
-from tractweave.operators.layers import explode_rings, is_usable, keep_layer, layer_utm, project_layer, valid_only
+from tractweave.operators.grid import index_layer
+from tractweave.operators.layers import explode_rings, is_usable, layer_utm, project_layer, valid_only
 from tractweave.operators.overlay import overlay
 from tractweave.operators.simplify import kept_positions
 from tractweave.operators.tabular import with_totals
@@ -37,7 +38,7 @@ def prepare_zones(polygons: DataFrame, utm: Utm, validate: bool = False) -> Data
 
 def zones_with_links(polygons: DataFrame, utm: Utm) -> tuple[DataFrame, DataFrame]:
     """The computed zone layer, and the links between its valid zones that share a vertex."""
-    zones = keep_layer(project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate=True))
+    zones = index_layer(project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate=True))
     return zones.drop("crs", "geom"), shared_vertex_links(valid_only(zones), "zone_fid")
 
 

@@ -1,31 +1,22 @@
 """The feature build from end to end: raw inputs in, one row per neighbourhood out."""
 
-import json
-import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import in_parallel, spread
-from tractweave.operators.grid import with_grid
-from tractweave.operators.layers import keep_layer
-from tractweave.operators.tabular import union_all
+from tractweave.operators.grid import index_layer
+from tractweave.operators.tabular import latest_rows, union_all
 from tractweave.plans import businesses, census, crime, features, maps, reports
 from tractweave.plans.boundaries import prepare_units, prepare_zones
 from tractweave.settings import Settings
-from tractweave.sources.archives import read_archives
-from tractweave.sources.delimited import CRIME_COLUMNS, read_census_files, read_crime_files
-from tractweave.sources.files import skipped_files
-from tractweave.sources.outputs import FEATURE_TABLE, write_geojson
-from tractweave.sources.shapefiles import read_shapefiles
+from tractweave.sources.delimited import CRIME_COLUMNS
+from tractweave.sources.files import Decoded, skipped_files
+from tractweave.sources.outputs import FEATURE_TABLE, report, write_geojson
 from tractweave.sources.tables import Tables
-from tractweave.storage.folders import write_text
 from tractweave.storage.stages import Stages
 
-log = logging.getLogger(__name__)
-
 STAGES = (
     "prepare_zones",
     "census_by_zone",
@@ -68,20 +59,13 @@ class Inputs:
 
 def inputs_from_rows(tables: Tables, settings: Settings) -> Inputs:
     raw = {name: tables.read(table) for name, table in ROW_TABLES.items()}
-    return Inputs(**raw | {"businesses": businesses.date_records(raw["businesses"], settings)})
+    return Inputs(**raw | {"businesses": businesses.Directory(raw["businesses"], settings).dated()})
 
 
 def inputs_from_files(
-    layer_files: DataFrame, census_files: DataFrame, archives: DataFrame, crime_files: DataFrame, settings: Settings
+    layers: Decoded, census_rows: Decoded, records: Decoded, crime_rows: Decoded, settings: Settings
 ) -> tuple[Inputs, DataFrame]:
-    """Decode four file tables. Returns the inputs, and the files that were skipped with the reason."""
-    layers, census_rows, records, crime_rows = decoded = in_parallel(
-        layer_files.sparkSession,
-        partial(read_shapefiles, layer_files, settings.utm),
-        partial(read_census_files, census_files, list(settings.census_columns)),
-        partial(read_archives, archives, settings),
-        partial(read_crime_files, crime_files),
-    )
+    """The inputs in four kinds of decoded files, and the files that were skipped with the reason."""
 
     def layer(name: str, fid: str, fields: tuple[str, ...]) -> DataFrame:
         rows = layers.records.where(F.col("layer_path").endswith(f"/{name}"))
@@ -96,7 +80,7 @@ def inputs_from_files(
         businesses=records.records,
         crime=crime_rows.records,
     )
-    return inputs, union_all(skipped_files(part.audit) for part in decoded)
+    return inputs, union_all(skipped_files(part.audit) for part in (layers, census_rows, records, crime_rows))
 
 
 def fingerprints(tables: Tables, sources: dict[str, str], settings: Settings) -> dict[str, str]:
@@ -105,21 +89,6 @@ def fingerprints(tables: Tables, sources: dict[str, str], settings: Settings) ->
     return {name: digests[table] for name, table in sources.items()} | {"settings": settings.to_json()}
 
 
-def feature_table(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The final table alone, without publishing any of the stages that lead to it."""
-    zones, units = in_parallel(
-        inputs.zones.sparkSession,
-        lambda: keep_layer(prepare_zones(spread(inputs.zones), settings.utm, validate=True)),
-        lambda: keep_layer(prepare_units(spread(inputs.units), settings.utm, validate=True)),
-    )
-    cleaned = businesses.clean(businesses.consolidate(inputs.businesses), settings)
-    by_zone = features.zone_features(
-        zones, census.by_zone(inputs.census, settings), cleaned, crime.incidents(inputs.crime, settings), settings
-    )
-    fragments = features.weigh_fragments(features.crosswalk(units, zones), by_zone)
-    return features.assemble_units(units, features.unit_measures(fragments, settings))
-
-
 def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
     """Store, or reuse, the business history and each of the ``STAGES``. Returns the final table."""
 
@@ -128,7 +97,7 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
 
     def layer(name: str, prepare) -> DataFrame:
         raw = getattr(inputs, name)
-        return with_grid(stored(f"prepare_{name}", [name], lambda: prepare(spread(raw), settings.utm, validate=True)))
+        return index_layer(stored(f"prepare_{name}", [name], lambda: prepare(spread(raw), settings.utm, validate=True)))
 
     history = businesses.consolidate(inputs.businesses)
     by_snapshot = {"partition_by": ["snapshot"]}
@@ -146,7 +115,7 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
     by_zone = stored(
         "zone_features",
         ["prepare_zones", "census_by_zone", "clean_businesses", "prepare_incidents"],
-        lambda: features.zone_features(zones, census_rows, cleaned, incidents, settings),
+        lambda: features.zone_features(zones, census_rows, latest_rows(cleaned, "snapshot"), incidents, settings),
     )
     fragments = stored(
         "weighted_fragments",
@@ -161,7 +130,7 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
 
 
 def run_build(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
-    """Store all stages, then the demographic map layers and a summary. Returns the final table."""
+    """Store all stages, the demographic map layers and two reports. Returns the final table."""
     final = store_stages(inputs, stages, settings)
     _, matches, population = in_parallel(
         stages.spark,
@@ -169,9 +138,8 @@ def run_build(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
         lambda: census.match_summary(stages.read("prepare_zones"), stages.read("census_by_zone")).first(),
         lambda: reports.population_gap(final, settings.control_total).first(),
     )
-    log.info("%d of %d zones have no census data", matches.n_unmatched, matches.n_zones)
-    log.info("The feature table in %s holds %s people", stages.folder, population.population)
-    write_text(stages.spark, f"{stages.folder}/summary.json", json.dumps(matches.asDict() | population.asDict()))
+    report(stages.spark, stages.folder, "census_matches", matches.asDict())
+    report(stages.spark, stages.folder, "population", population.asDict())
     return final
 
 

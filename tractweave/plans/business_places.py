@@ -9,7 +9,7 @@ from tractweave.execution import evaluate_once, materialize
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.projection import Utm, convert_points, place_points
 from tractweave.functions.text import fold_name
-from tractweave.operators.grid import CELL, cells_in_reach, home_cell
+from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.neighbours import nearest_neighbours
 from tractweave.operators.point_join import locate_points, summarize_holders
@@ -79,9 +79,9 @@ def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFram
     placed = place_points(parsed, utm, "lon", "lat").drop("lon", "lat")
     used = materialize(placed.withColumn("name", fold_name(F.col("nombre_establecimiento"))))
 
-    block, cell_size = ["cve_scian", *CELL], F.lit(2.0 * radius_m)
+    block, cell_size = ["cve_scian", *CELL], metres(2 * radius_m)
     unknown = used.where("id_denue IS NULL").drop("id_denue")
-    probes = cells_in_reach(unknown, cell_size, F.lit(radius_m))
+    probes = cells_in_reach(unknown, cell_size, metres(radius_m))
     pooled = pool_members(used.where("id_denue IS NOT NULL"), "id_denue", ["cve_scian", "name", "x", "y"])
     known = materialize(
         home_cell(pooled, cell_size).withColumnsRenamed({name: f"other_{name}" for name in ("name", "x", "y")})

@@ -1,15 +1,21 @@
 """From raw directory records to a clean history of snapshots."""
 
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
 from tractweave.functions.numbers import parse_number
-from tractweave.functions.snapshots import with_snapshot
+from tractweave.functions.snapshots import instant, with_snapshot
 from tractweave.functions.text import normalize_code, recode
 from tractweave.operators.tabular import latest_rows, select_existing
 from tractweave.settings import Settings
 
+MAX_LISTED_FILES = 1000
+
 CLEAN_COLUMNS = (
     "id_denue",
     "snapshot",
@@ -33,9 +39,47 @@ def at_origin(lat: str = "latitud", lon: str = "longitud") -> Column:
     return F.col(lat).eqNullSafe(0) & F.col(lon).eqNullSafe(0)
 
 
-def date_records(records: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``snapshot`` that each record's ``source_file`` stands for."""
-    return with_snapshot(records, "source_file", settings).drop("stem", "dated_by")
+class Directory:
+    """Raw directory records, whose ``source_file`` tells their snapshot.
+
+    There are normally only a few file names. They are then dated once, instead of on every row,
+    and a single snapshot is read through a filter on them that reaches the Parquet scan.
+    """
+
+    def __init__(self, records: DataFrame, settings: Settings, max_files: int = MAX_LISTED_FILES):
+        self.records, self.settings, self.max_files = records, settings, max_files
+
+    @cached_property
+    def _files_by_month(self) -> dict[str, list[str]] | None:
+        """The dated file names, newest month first; None for a stream or if there are too many."""
+        if self.records.isStreaming:
+            return None
+        names = with_snapshot(self.records.select("source_file").distinct(), "source_file", self.settings)
+        listed = names.selectExpr("string(snapshot)", "source_file").take(self.max_files + 1)
+        if len(listed) > self.max_files:
+            return None
+        dated = sorted((row for row in listed if row[0]), reverse=True)
+        return {month: [name for _, name in rows] for month, rows in groupby(dated, itemgetter(0))}
+
+    def dated(self) -> DataFrame:
+        """The records with their ``snapshot``, which is null if the file name has no date."""
+        if not self._files_by_month:
+            return with_snapshot(self.records, "source_file", self.settings).drop("stem", "dated_by")
+        source = F.col("source_file")
+        months = (F.when(source.isin(files), instant(month)) for month, files in self._files_by_month.items())
+        return evaluate_once(self.records, snapshot=F.coalesce(*months))
+
+    def cleaned(self) -> DataFrame:
+        return clean(consolidate(self.dated()), self.settings)
+
+    def newest(self, condition: str = "true") -> DataFrame:
+        """The cleaned records that meet a condition, of the newest snapshot that has any."""
+        for month, files in (self._files_by_month or {}).items():
+            release = self.records.where(F.col("source_file").isin(files)).withColumn("snapshot", instant(month))
+            rows = clean(consolidate(release), self.settings).where(condition)
+            if not rows.isEmpty():
+                return rows
+        return latest_rows(self.cleaned().where(condition), "snapshot")
 
 
 def consolidate(dated: DataFrame) -> DataFrame:
@@ -56,9 +100,8 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
 
 def with_outcome(records: DataFrame, settings: Settings) -> DataFrame:
     """Raw records, unchanged, with their ``outcome``: the first rule they fail, or ``kept``."""
-    parsed = evaluate_once(
-        date_records(records, settings), lat=parse_number(F.col("latitud")), lon=parse_number(F.col("longitud"))
-    )
+    dated = Directory(records, settings).dated()
+    parsed = evaluate_once(dated, lat=parse_number(F.col("latitud")), lon=parse_number(F.col("longitud")))
     outcome = (
         F.when(F.col("snapshot").isNull(), "undated")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "no_coordinates")
@@ -84,10 +127,5 @@ def listings(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def current_listings(cleaned: DataFrame) -> DataFrame:
-    """The listings of the newest snapshot that has any. Older ones are dropped before grouping."""
-    return listings(latest_rows(identified(cleaned), "snapshot"))
-
-
 def sector_of(activity: str = "cve_scian") -> Column:
     return F.substring(activity, 1, 2)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tractweave.functions.numbers import per_km2, round_half_even
 from tractweave.functions.polygons import BOUNDS
 from tractweave.functions.projection import place_points
+from tractweave.operators.grid import INDEX_COLUMNS
 from tractweave.operators.interpolation import AREA_EPSILON, apportion, area_weight, ratio_of_sums, weighted_mean
 from tractweave.operators.point_join import locate_points
-from tractweave.operators.tabular import latest_rows
 from tractweave.plans.boundaries import UNIT_KEY, intersect_layers
 from tractweave.plans.census import attach_census
 from tractweave.settings import Settings
@@ -48,17 +48,17 @@ PUBLISHED_PLACES = {"pob_total": 0, "escolaridad_promedio": 2, "porc_viv_con_int
 
 def zone_attributes(zones: DataFrame) -> DataFrame:
     """The zone layer without its outlines, which have no business in a shuffle."""
-    plain = zones.drop("geometry", "verdict", *BOUNDS)
+    plain = zones.drop("geometry", "verdict", *BOUNDS, *INDEX_COLUMNS)
     return plain.withColumn("ageb_area_km2", F.coalesce("ageb_area_total", F.lit(0.0)) / 1e6)
 
 
-def with_economic_features(rows: DataFrame, zones: DataFrame, cleaned: DataFrame, settings: Settings) -> DataFrame:
-    """Add the newest snapshot's business count and diversity, and their densities, to zone rows.
+def with_economic_features(rows: DataFrame, zones: DataFrame, newest: DataFrame, settings: Settings) -> DataFrame:
+    """Add the count and diversity of the ``newest`` businesses, and their densities, to zone rows.
 
     Matches are pooled over all ``zones`` that share the ``settings.business_key``.
     """
     key = settings.business_key
-    points = place_points(latest_rows(cleaned, "snapshot").drop("cve_ageb"), settings.utm)
+    points = place_points(newest.drop("cve_ageb"), settings.utm)
     pooled = (
         locate_points(points, zones, [key])
         .groupBy(key)
@@ -87,14 +87,14 @@ def with_crime_rate(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def zone_features(
-    zones: DataFrame, census: DataFrame, cleaned: DataFrame, incidents: DataFrame, settings: Settings
+    zones: DataFrame, census: DataFrame, newest: DataFrame, incidents: DataFrame, settings: Settings
 ) -> DataFrame:
     """All measures for each zone that has census data. Whatever is missing becomes 0.
 
     Points are matched against every zone, so one without census data still adds to its pool.
     """
     rows = attach_census(zone_attributes(zones), census)
-    rows = with_economic_features(rows, zones, cleaned, settings)
+    rows = with_economic_features(rows, zones, newest, settings)
     rows = with_security_features(rows, zones, incidents, settings)
     measures = ["ageb_area_total", *settings.census_aggregation, "num_negocios", "indice_diversidad", *DENSITIES]
     return rows.select("zone_fid", "cvegeo", *measures).na.fill(0, measures)
@@ -139,5 +139,5 @@ def assemble_units(units: DataFrame, measures: DataFrame) -> DataFrame:
         name: round_half_even(F.col(name), places) for name, places in PUBLISHED_PLACES.items() if name in measures.columns
     }
     added = [name for name in measures.columns if name != UNIT_KEY]
-    own = [f"`{name}`" for name in units.columns if name not in added]
+    own = [f"`{name}`" for name in units.columns if name not in (*added, *INDEX_COLUMNS)]
     return units.select(*own).join(measures.withColumns(rounded), UNIT_KEY).select(*own, *added)

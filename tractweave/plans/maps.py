@@ -10,6 +10,7 @@ from tractweave.functions.geojson import feature_json, geometry_json, geometry_t
 from tractweave.functions.polygons import count_parts, polygon_bounds, right_handed
 from tractweave.functions.projection import convert_polygon
 from tractweave.operators.classification import equal_width_classes, minmax_scale, quantile_classes
+from tractweave.operators.distribution import long_form, quantile_edges
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.tabular import require_columns
 from tractweave.plans.boundaries import UNIT_KEY, UNIT_NAME
@@ -54,6 +55,13 @@ def story_classes(indexed: DataFrame, classes: int = 10) -> DataFrame:
     )
 
 
+def story_legend(indexed: DataFrame, classes: int = 10) -> DataFrame:
+    """The class edges behind :func:`story_classes`, numbered from 0 in each layer."""
+    values = long_form(indexed, STORY_MEASURES).withColumn("value", F.round("value", COMPARED_PLACES))
+    edges = quantile_edges(values, ["measure_name"], classes)
+    return edges.selectExpr("measure_name AS layer_name", "posexplode(edges) AS (edge_no, edge_value)")
+
+
 def demographic_classes(features: DataFrame, classes: int = 6) -> DataFrame:
     """Each unit's equal-width class in each of the ``DEMOGRAPHIC_MEASURES``."""
     require_columns(features, ["unit_fid", UNIT_KEY, *DEMOGRAPHIC_MEASURES], _TABLE)

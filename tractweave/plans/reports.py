@@ -45,6 +45,14 @@ def rankings(features: DataFrame, measures: tuple[str, ...] = RANKED_MEASURES, k
     return top_per_group(values, ["measure_name"], [F.round("value", COMPARED_PLACES).desc(), "unit_fid"], k)
 
 
+def leader_board(features: DataFrame, k: int = 5) -> DataFrame:
+    """The :func:`rankings`, with all of the ``RANKED_MEASURES`` for each ranked unit."""
+    table = require_columns(features, ["unit_fid", UNIT_NAME, *RANKED_MEASURES], _TABLE)
+    # At most k rows per measure.
+    leaders = F.broadcast(rankings(table, k=k).selectExpr("measure_name AS ranked_by", "rank_no", "unit_fid"))
+    return leaders.join(table, "unit_fid").select("ranked_by", "rank_no", "unit_fid", UNIT_NAME, *RANKED_MEASURES)
+
+
 def business_summary(features: DataFrame, k: int = 5) -> DataFrame:
     """The units with most businesses, each beside the overall total and mean diversity."""
     require_columns(features, ["unit_fid", UNIT_NAME, "num_negocios", "indice_diversidad"], _TABLE)

@@ -9,7 +9,6 @@ from tractweave.operators.contiguity import getis_ord, morans_i
 from tractweave.operators.graph import connected_components, spread_values
 from tractweave.operators.layers import layer_utm, valid_only
 from tractweave.operators.point_join import locate_points
-from tractweave.operators.tabular import latest_rows
 from tractweave.plans import features
 from tractweave.settings import Settings
 
@@ -40,9 +39,9 @@ def autocorrelation(
     return morans_i(materialize(nodes), links).withColumnRenamed("n_nodes", "n_zones")
 
 
-def commercial_districts(zones: DataFrame, links: DataFrame, cleaned: DataFrame, min_per_km2: float) -> DataFrame:
+def commercial_districts(zones: DataFrame, links: DataFrame, newest: DataFrame, min_per_km2: float) -> DataFrame:
     """The zones dense in businesses, each with the contiguous district that it belongs to."""
-    points = place_points(latest_rows(cleaned, "snapshot"), layer_utm(zones))
+    points = place_points(newest, layer_utm(zones))
     commercial = materialize(
         locate_points(points, valid_only(zones), ["zone_fid", "ageb_area_total"])
         .groupBy("zone_fid", "ageb_area_total")

@@ -1,10 +1,14 @@
 """The published tables and map layers. Each is a named child of a job's output folder."""
 
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractweave.storage.folders import exists
+from tractweave.storage.folders import exists, write_text
+
+log = logging.getLogger(__name__)
 
 FEATURE_TABLE = "build_unit_features"
 
@@ -31,3 +35,9 @@ def write_geojson(features: DataFrame, output_dir: str, name: str, partition_by:
     """Replace the folder ``name`` by UTF-8 text files with one ``feature_json`` per line."""
     lines = features.select(*partition_by, "feature_json").write.partitionBy(*partition_by)
     lines.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{output_dir}/{name}")
+
+
+def report(spark: SparkSession, output_dir: str, name: str, figures: dict | list) -> None:
+    """Log a few figures, and keep them as ``<name>.json`` beside the job's other outputs."""
+    log.info("%s: %s", name, figures)
+    write_text(spark, f"{output_dir}/{name}.json", json.dumps(figures, indent=2))

@@ -71,6 +71,6 @@ def start_zone_economy(
         else:
             store.commit(batch_label(batch_no), replace=changes | {NEWEST_SNAPSHOT: newest})
 
-    cleaned = businesses.clean(businesses.consolidate(businesses.date_records(records, settings)), settings)
+    cleaned = businesses.Directory(records, settings).cleaned()
     needed = cleaned.select("id_denue", "snapshot", "cve_scian", "latitud", "longitud")
     return start_stream(needed, output_dir, write, every)
