@@ -205,7 +205,7 @@ def typology(features: DataFrame, n_types: int, restarts: int = 3) -> DataFrame:
     profiles = materialize(
         with_totals(units, means=means, spreads=spreads).selectExpr(*units.columns, f"{_array(scores)} AS profile")
     )
-    if profiles.isEmpty():
+    if profiles.where("exists(profile, score -> score != 0)").isEmpty():
         return profiles.selectExpr(*units.columns, "0 AS type_no", "0D AS centre_distance")
 
     points = profiles.withColumn("features", array_to_vector("profile"))

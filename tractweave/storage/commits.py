@@ -41,7 +41,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._commits = [name for name in folders.list_names(spark, f"{folder}/_commits") if name.endswith(".json")]
+        self._commits = self._published()
         self._parts: dict[str, list[str]] = {}
         if self._commits:
             self._parts = json.loads(folders.read_text(spark, f"{folder}/_commits/{self._commits[-1]}"))
@@ -89,6 +89,8 @@ class TableStore:
         parts = self._parts | {table.name: [part] for table in replace}
         parts |= {table.name: [*self._parts.get(table.name, ()), part] for table in add}
         manifest = f"{self.n_commits:08d}-{_file_name(label)}"
+        if self._published() != self._commits:
+            raise FileExistsError(f"Another writer has committed to {self.folder} in the meantime")
         folders.publish_text(self.spark, f"{self.folder}/_commits/{manifest}", json.dumps(parts))
         self._parts, self._commits = parts, [*self._commits, manifest]
 
@@ -96,6 +98,9 @@ class TableStore:
         if scattered:
             self.commit(replace={table: self.read(table) for table in scattered})
 
+    def _published(self) -> list[str]:
+        return [name for name in folders.list_names(self.spark, f"{self.folder}/_commits") if name.endswith(".json")]
+
     def _write(self, table: Table, rows: DataFrame, part: str) -> None:
         rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self.folder}/{table.name}/{part}")
 
