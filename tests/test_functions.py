@@ -18,8 +18,8 @@ def check(spark, function, cases: dict, kind: str = "string") -> None:
 
 def test_only_decimal_literals_and_infinities_are_numbers(spark):
     parsed = {" 12 ": 12.0, "1e3": 1000.0, "-.5": -0.5, "+7.": 7.0, "inf": math.inf, "-inf": -math.inf}
-    missing = ["*", "N/D", "1d", "1f", "NaN", "1,200", "", "0x10", "1e", "12\n", "١٢", None]
-    check(spark, numbers.parse_number, parsed | dict.fromkeys(missing))
+    missing = ["*", "N/D", "1d", "1f", "NaN", "1,200", "", "0x1p3", "1e", "12\n", "\t12", "-Infinity", "١٢", None]
+    check(spark, lambda _: numbers.parse_number("value"), parsed | dict.fromkeys(missing))
 
 
 def test_value_kinds(spark):

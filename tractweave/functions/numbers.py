@@ -13,12 +13,17 @@ DECIMAL_PATTERN = rf"\A *{_DECIMAL} *\z"
 NUMBER_PATTERN = rf"\A *(?:{_DECIMAL}|-?inf) *\z"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """A decimal literal, ``inf`` or ``-inf`` as a double; any other text is null.
 
-    This is stricter than a cast, which would also accept ``NaN``, ``1d`` and ``7f``.
+    This is stricter than a cast, which would also accept ``NaN``, ``1d``, ``7f`` and ``0x1p3``.
+    Text that starts and ends like a number and has no x cannot be any of those, and is spared the
+    much slower pattern match.
     """
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    text = f"`{column}`"
+    plain = f"""ascii({text}) >= ascii('-') AND ascii({text}) <= ascii('9')
+        AND contains('0123456789', right({text}, 1)) AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"""
+    return F.expr(f"IF(({plain}) OR {text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS double), NULL)")
 
 
 def value_kind(text: Column) -> Column:

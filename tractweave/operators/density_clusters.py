@@ -35,9 +35,10 @@ def density_clusters(
 
     def around_sparse(others: DataFrame) -> DataFrame:
         """Pairs within the radius. Each site in ``others`` meets a bounded number of sparse ones."""
-        probes = cells_in_reach(sparse, metres(size), metres(radius)).withColumn("other_cell", F.expr(_CELL_ID))
-        others = others.toDF(*(f"other_{name}" for name in others.columns))
-        return probes.join(others, "other_cell").where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
+        probes = cells_in_reach(sparse, metres(2 * radius), metres(radius))
+        others = home_cell(others, metres(2 * radius)).withColumnsRenamed({c: f"other_{c}" for c in others.columns})
+        pairs = probes.join(others.hint("merge"), list(CELL))
+        return pairs.where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
 
     is_core = (F.sum("other_weight") >= min_points).alias("is_core")
     sparse = materialize(around_sparse(sites).groupBy(*sites.columns).agg(is_core))

@@ -46,7 +46,7 @@ def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) ->
     )
     in_reach = (
         cells_in_reach(sites.select(*site, "reach", "scale"), "scale", "reach")
-        .join(candidates, [group, *CELL])
+        .join(candidates.hint("merge"), [group, *CELL])
         .withColumn("distance_m", F.expr(distance("x - other_x", "y - other_y")))
         .where("distance_m <= reach")
         .select(*site, "neighbour", "distance_m")

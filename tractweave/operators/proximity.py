@@ -23,22 +23,6 @@ def bounding_box() -> list[Column]:
     return [F.expr(side) for side in ("min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north")]
 
 
-def pool_members(rows: DataFrame, member: str, site: Sequence[str]) -> DataFrame:
-    """Collapse the members at each site, so that distinct members can mostly be counted by adding.
-
-    Members with one site become one row per site, with their number as ``weight`` and the lowest
-    as ``first_member``. A member with several sites has a row of weight 1 at each, and is named
-    in ``roamer`` so that it can be counted once.
-    """
-    visits = rows.select(member, *site).distinct()
-    roamers = visits.groupBy(member).count().where("count > 1").select(member, F.col(member).alias("roamer"))
-    return (
-        visits.join(roamers, member, "left")
-        .groupBy(*site, "roamer")
-        .agg(F.count("*").alias("weight"), F.min(member).alias("first_member"))
-    )
-
-
 def count_within(
     centres: DataFrame, points: DataFrame, member: str, radii: Sequence[float], leaf_size: int = SITES_PER_LEAF
 ) -> DataFrame:
@@ -47,7 +31,7 @@ def count_within(
     ``counts`` is an array in the order of ``radii``, and ``nearest_m`` the least distance. A centre
     with nothing in reach gives no row.
     """
-    sites = materialize(pool_members(points, member, ["x", "y"]))
+    sites = materialize(_pool_members(points, member))
     found = _search(centres.select("x", "y").distinct(), sites, radii, leaf_size)
     numbered = list(enumerate(radii))
     by_roamer = found.groupBy("centre_x", "centre_y", "roamer").agg(
@@ -60,6 +44,17 @@ def count_within(
     )
 
 
+def _pool_members(points: DataFrame, member: str) -> DataFrame:
+    """Collapse the members on each spot, so that distinct members can mostly be counted by adding.
+
+    Members with a single spot become one row per spot, with their number as ``weight``. A member
+    with several spots has a row at each, and is named in ``roamer`` so that it can count once.
+    """
+    visits = materialize(points.select(member, "x", "y").distinct())
+    roamers = visits.groupBy(member).count().where("count > 1").select(member, F.col(member).alias("roamer"))
+    return visits.join(roamers, member, "left").groupBy("x", "y", "roamer").agg(F.count("*").alias("weight"))
+
+
 def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_size: int) -> DataFrame:
     """What each centre reaches, as rows of ``distance``, ``weight`` and ``roamer``.
 

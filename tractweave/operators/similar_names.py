@@ -5,35 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import evaluate_once, materialize
 
 MAX_EDITS = 2
-NAMES_PER_BLOCK = 256
+ROWS_PER_BLOCK = 512
+NAME_SALTS = 16
 _SEGMENTS = 10
 
 
-def similar_names(
-    left: DataFrame, right: DataFrame, block: Sequence[str], block_size: int = NAMES_PER_BLOCK
-) -> DataFrame:
-    """Distinct pairs of a left ``name`` and a right ``other_name`` in one block, with their ``edits``.
+def similar_names(left: DataFrame, right: DataFrame, block: Sequence[str], block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Join rows of one block whose ``name`` and ``other_name`` are within ``MAX_EDITS``; adds ``edits``.
 
-    In a block with few right-hand names, each is compared directly. In a crowded block, names
-    meet only if they share a signature, which all names within ``MAX_EDITS`` do.
+    In a block with few right-hand rows, each is compared directly. In a crowded block, distinct
+    names meet only if they share a signature, which all close names do. Both sides are read more
+    than once, so they should already be computed.
     """
     block = list(block)
-    left, right = left.select(*block, "name").distinct(), right.select(*block, "other_name").distinct()
     crowded = materialize(right.groupBy(*block).count().where(F.col("count") > block_size).select(*block))
     if crowded.isEmpty():
-        candidates = left.join(right, block)
-    else:
-        probes = _signatures(left.join(crowded, block, "left_semi"), "name", drift=1)
-        index = _signatures(right.join(crowded, block, "left_semi"), "other_name", drift=0)
-        sieved = probes.join(index, [*block, "signature"]).drop("signature").distinct()
-        candidates = left.join(right.join(crowded, block, "left_anti"), block).unionByName(sieved)
-    return candidates.withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS)).where("edits >= 0")
+        return _verify(left.join(right.hint("merge"), block))
+    direct = _verify(left.join(right.join(crowded, block, "left_anti").hint("merge"), block))
 
+    left, right = (side.join(crowded, block, "left_semi") for side in (left, right))
+    probes, index = _signatures(left, block, "name", drift=1), _signatures(right, block, "other_name", drift=0)
+    names = _verify(probes.join(index.hint("merge"), [*block, "signature"]).drop("signature")).distinct()
+    # The rows of a very common name are spread over several tasks.
+    asking = names.join(left, [*block, "name"]).selectExpr("*", f"explode(sequence(0, {NAME_SALTS - 1})) AS salt")
+    salted = right.selectExpr("*", f"pmod(hash(*), {NAME_SALTS}) AS salt").hint("merge")
+    return direct.unionByName(asking.join(salted, [*block, "other_name", "salt"]).drop("salt"))
 
-def _signatures(names: DataFrame, column: str, drift: int) -> DataFrame:
+
+def _verify(candidates: DataFrame) -> DataFrame:
+    return evaluate_once(candidates, edits=F.levenshtein("name", "other_name", MAX_EDITS)).where("edits >= 0")
+
+
+def _signatures(rows: DataFrame, block: list[str], column: str, drift: int) -> DataFrame:
     """Hashes of the whole name without two of its ``_SEGMENTS`` equal segments.
 
     Two edits damage at most two segments of the indexed name, and each changes the length of its
@@ -47,13 +53,15 @@ def _signatures(names: DataFrame, column: str, drift: int) -> DataFrame:
     head = f"left({column}, {cut('i')})"
     middle = f"substring({column}, {cut('i + 1')} + drift_i + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"substring({column}, {cut('j + 1')} + drift_i + drift_j + 1)"
-    cores = names.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        names.repartition(cores, *names.columns)
+        rows.select(*block, column)
+        .distinct()
+        .repartition(cores)
         .selectExpr("*", f"explode(sequence({-drift}, {drift})) AS drift_i")
         .selectExpr("*", f"explode(sequence({-drift}, {drift})) AS drift_j")
         .selectExpr("*", f"length({column}) - drift_i - drift_j AS span")
         .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS i")
         .selectExpr("*", f"explode(sequence(i + 1, {_SEGMENTS - 1})) AS j")
-        .selectExpr(*names.columns, f"xxhash64(span, i, j, {head}, {middle}, {tail}) AS signature")
+        .selectExpr(*block, column, f"xxhash64(span, i, j, {head}, {middle}, {tail}) AS signature")
     )

@@ -13,11 +13,11 @@ from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.neighbours import nearest_neighbours
 from tractweave.operators.point_join import locate_points, summarize_holders
-from tractweave.operators.proximity import count_within, distance, pool_members
+from tractweave.operators.proximity import count_within, distance
 from tractweave.operators.similar_names import similar_names
 from tractweave.operators.tabular import with_totals
 from tractweave.plans.boundaries import UNIT_KEY
-from tractweave.plans.businesses import sector_of
+from tractweave.plans.businesses import identified, sector_of
 
 _RAW_RECORD = ["nombre_establecimiento", "cve_scian", "latitud", "longitud"]
 
@@ -74,32 +74,28 @@ def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFram
 
     Candidates have the same activity, stand within the radius and bear nearly the same name.
     """
-    named = records.na.drop(subset=_RAW_RECORD).select("id_denue", *_RAW_RECORD).distinct()
-    parsed = evaluate_once(named, lon=parse_number(F.col("longitud")), lat=parse_number(F.col("latitud")))
-    placed = place_points(parsed, utm, "lon", "lat").drop("lon", "lat")
+    named = records.na.drop(subset=_RAW_RECORD).select("id_denue", *_RAW_RECORD)
+    parsed = evaluate_once(named, lon=parse_number("longitud"), lat=parse_number("latitud"))
+    # Only records without an id are told apart by how their coordinates are written.
+    spellings = {name: F.when(F.col("id_denue").isNull(), F.col(name)) for name in ("latitud", "longitud")}
+    placed = place_points(parsed.withColumns(spellings).distinct(), utm, "lon", "lat").drop("lon", "lat")
     used = materialize(placed.withColumn("name", fold_name(F.col("nombre_establecimiento"))))
 
-    block, cell_size = ["cve_scian", *CELL], metres(2 * radius_m)
     unknown = used.where("id_denue IS NULL").drop("id_denue")
-    probes = cells_in_reach(unknown, cell_size, metres(radius_m))
-    pooled = pool_members(used.where("id_denue IS NOT NULL"), "id_denue", ["cve_scian", "name", "x", "y"])
-    known = materialize(
-        home_cell(pooled, cell_size).withColumnsRenamed({name: f"other_{name}" for name in ("name", "x", "y")})
-    )
+    known = identified(used).selectExpr("id_denue", "cve_scian", "name AS other_name", "x", "y")
+    probes = cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m))
+    others = home_cell(known, metres(2 * radius_m)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
     matches = (
-        similar_names(probes, known, block)
-        .join(probes, [*block, "name"])
-        .join(known, [*block, "other_name"])
+        similar_names(probes, others, ["cve_scian", *CELL])
         .where(F.expr(distance("x - other_x", "y - other_y")) <= radius_m)
+        .groupBy(*_RAW_RECORD, "id_denue")
+        .agg(F.min("edits").alias("edits"))
         .groupBy(*_RAW_RECORD)
-        .agg(
-            F.expr("sum(IF(roamer IS NULL, weight, 0)) + count(DISTINCT roamer)").alias("n_candidates"),
-            F.min(F.struct("edits", "first_member")).alias("best"),
-        )
+        .agg(F.count("*").alias("n_candidates"), F.min(F.struct("edits", "id_denue")).alias("best"))
     )
     return unknown.join(matches, _RAW_RECORD, "left").selectExpr(
         *_RAW_RECORD,
         "coalesce(n_candidates, 0) AS n_candidates",
-        "best.first_member AS matched_id",
+        "best.id_denue AS matched_id",
         "best.edits AS name_distance",
     )

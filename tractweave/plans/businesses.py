@@ -84,7 +84,7 @@ class Directory:
 
 def consolidate(dated: DataFrame) -> DataFrame:
     """The history: dated records whose coordinates are numbers on the globe, now as doubles."""
-    coordinates = {name: parse_number(F.col(name)) for name in ("latitud", "longitud")}
+    coordinates = {name: parse_number(name) for name in ("latitud", "longitud")}
     parsed = evaluate_once(dated.where("snapshot IS NOT NULL"), **coordinates)
     return parsed.where(on_the_globe()).select(*(name for name in dated.columns if name != "snapshot"), "snapshot")
 
@@ -101,7 +101,7 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
 def with_outcome(records: DataFrame, settings: Settings) -> DataFrame:
     """Raw records, unchanged, with their ``outcome``: the first rule they fail, or ``kept``."""
     dated = Directory(records, settings).dated()
-    parsed = evaluate_once(dated, lat=parse_number(F.col("latitud")), lon=parse_number(F.col("longitud")))
+    parsed = evaluate_once(dated, lat=parse_number("latitud"), lon=parse_number("longitud"))
     outcome = (
         F.when(F.col("snapshot").isNull(), "undated")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "no_coordinates")

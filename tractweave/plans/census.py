@@ -21,7 +21,7 @@ def parse_rows(rows: DataFrame, settings: Settings) -> DataFrame:
         geo_key("entidad", "mun", "loc", "ageb").alias("cvegeo"),
         pad_code(F.col("mza"), 3).eqNullSafe("000").alias("is_subtotal"),
         (pad_code(F.col("ageb"), 4) != "0000").alias("is_in_zone"),
-        *(parse_number(F.col(name)).alias(name) for name in settings.census_columns),
+        *(parse_number(name).alias(name) for name in settings.census_columns),
     ).where("cvegeo IS NOT NULL")
 
 

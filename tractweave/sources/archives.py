@@ -1,5 +1,6 @@
 """ZIP archives of the business directory, whose headers drift from release to release."""
 
+import codecs
 import io
 import lzma
 import zipfile
@@ -14,8 +15,8 @@ from tractweave.execution import spread
 from tractweave.functions.snapshots import file_name, with_snapshot
 from tractweave.functions.text import match_headers
 from tractweave.settings import Settings
-from tractweave.sources.delimited import LATIN_1, UTF_8, column_batches, has_byte_order_mark, open_csv, text_columns
-from tractweave.sources.files import OK, Decoded, Unreadable, decode_files, run_decoder
+from tractweave.sources.delimited import LATIN_1, UTF_8, column_batches, missing_as_null, open_csv, text_columns
+from tractweave.sources.files import OK, Decoded, Part, Unreadable, decode_files, part_size, run_decoder
 
 _AUDIT_COLUMNS = (
     "member_name string, text_encoding string, n_records bigint, "
@@ -45,7 +46,7 @@ def read_archives(files: DataFrame, settings: Settings) -> Decoded:
     decoder = partial(_decode_archive, aliases=settings.header_aliases, with_records=True)
     columns = text_columns(list(settings.header_aliases))
     records, audit = decode_files(_dated(files, settings), decoder, columns, _AUDIT_COLUMNS)
-    return Decoded(records, _explain_unopened(audit))
+    return Decoded(missing_as_null(records, list(settings.header_aliases)), _explain_unopened(audit))
 
 
 def _dated(files: DataFrame, settings: Settings) -> DataFrame:
@@ -61,7 +62,7 @@ def _explain_unopened(audit: DataFrame) -> DataFrame:
 
 def _decode_archive(
     content: bytes | None, aliases: Mapping[str, Sequence[str]], with_records: bool
-) -> Iterator[dict]:
+) -> Iterator[Part]:
     """Stream the largest CSV of an archive. Nothing is extracted to disk or inflated whole."""
     if content is None:
         raise Unreadable("undated")
@@ -72,11 +73,11 @@ def _decode_archive(
     main = min(tables, key=lambda member: (-member.file_size, member.filename))
 
     with archive.open(main) as stream:
-        encoding = UTF_8 if has_byte_order_mark(stream.peek(3)) else LATIN_1
+        encoding = UTF_8 if stream.peek(3).startswith(codecs.BOM_UTF8) else LATIN_1
         header, records = open_csv(stream, encoding)
         positions, n_records = match_headers(header, aliases), 0
         for batch in column_batches(records, positions) if with_records else ():
-            n_records += len(next(iter(batch.values())))
+            n_records += part_size(batch)
             yield batch
         n_records += sum(1 for _ in records)
 

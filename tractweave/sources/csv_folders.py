@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import stage
 from tractweave.functions.numbers import parse_number
-from tractweave.sources.delimited import CENSUS_CODES, CRIME_COLUMNS, LATIN_1, MISSING_TOKENS, UTF_8, text_columns
+from tractweave.sources.delimited import CENSUS_CODES, COORDINATES, CRIME_COLUMNS, LATIN_1, MISSING_TOKENS, UTF_8, text_columns
 from tractweave.sources.files import OK, Decoded
 
 _DIALECT = {"escape": '"'}
@@ -31,11 +31,9 @@ def scan_census_folder(
 def scan_crime_folder(spark: SparkSession, folder: str, pattern: str, multi_line: bool = False) -> Decoded:
     """The category and typed coordinates of crime reports. A faulty file gives no rows at all."""
     records, layouts = _scan(spark, folder, pattern, dict(zip(CRIME_COLUMNS, CRIME_COLUMNS)), multi_line)
-    lat, lon = (F.col(name) for name in CRIME_COLUMNS[1:])
-    is_bad = (lat.isNotNull() & parse_number(lat).isNull()) | (lon.isNotNull() & parse_number(lon).isNull())
-    typed = stage(
-        records.withColumns({"latitud": parse_number(lat), "longitud": parse_number(lon), "is_bad": is_bad}), "crime"
-    )
+    numbers = {name: parse_number(name) for name in COORDINATES}
+    is_bad = F.greatest(*(F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()))
+    typed = stage(records.withColumns(numbers | {"is_bad": is_bad}), "crime")
     outcome = (
         F.when(F.col("text_encoding") != UTF_8, "not_utf8")
         .when(F.array_contains("positions", 0), "missing_column")

@@ -1,9 +1,9 @@
 """Delivered CSV files, each read by its own header and encoding."""
 
-import codecs
 import csv
 import io
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched, zip_longest
 from typing import BinaryIO
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import spread
 from tractweave.functions.numbers import NUMBER_PATTERN
-from tractweave.sources.files import OK, ROWS_PER_BATCH, Decoded, Unreadable, decode_files
+from tractweave.sources.files import OK, ROWS_PER_BATCH, Decoded, Part, Unreadable, decode_files, part_size
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 
@@ -22,7 +22,8 @@ UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 CENSUS_CODES = ("entidad", "mun", "loc", "nom_loc", "ageb", "mza")
-CRIME_COLUMNS = ("categoria_delito", "latitud", "longitud")
+COORDINATES = ("latitud", "longitud")
+CRIME_COLUMNS = ("categoria_delito", *COORDINATES)
 
 
 def text_columns(names: Sequence[str]) -> str:
@@ -37,10 +38,6 @@ def is_utf8(content: bytes) -> bool:
     return True
 
 
-def has_byte_order_mark(start: bytes) -> bool:
-    return start.startswith(codecs.BOM_UTF8)
-
-
 def open_csv(stream: BinaryIO, encoding: str) -> tuple[list[str], Iterator[list[str]]]:
     """The header and a lazy iterator of the records. Blank lines are not records."""
     csv.field_size_limit(2**31 - 1)
@@ -49,52 +46,59 @@ def open_csv(stream: BinaryIO, encoding: str) -> tuple[list[str], Iterator[list[
     return next(rows, []), rows
 
 
-def column_batches(
-    records: Iterator[list[str]], positions: Mapping[str, int | None]
-) -> Iterator[dict[str, pa.Array]]:
-    """The fields at the given positions, in bounded batches. Missing or absent fields are null."""
-    missing = pa.array(MISSING_TOKENS)
+def column_batches(records: Iterator[list[str]], positions: Mapping[str, int | None]) -> Iterator[Part]:
+    """The fields at the given positions, in bounded batches. A field that a record lacks is null."""
     for rows in batched(records, ROWS_PER_BATCH):
-        fields = dict(enumerate(zip_longest(*rows)))
-        columns = {name: pa.array(fields.get(at, [None] * len(rows)), pa.string()) for name, at in positions.items()}
-        yield {name: pc.if_else(pc.is_in(text, missing), None, text) for name, text in columns.items()}
+        fields, absent = dict(enumerate(zip_longest(*rows))), [None] * len(rows)
+        yield {name: fields.get(position, absent) for name, position in positions.items()}
+
+
+def missing_as_null(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return records.replace(list(MISSING_TOKENS), None, list(columns))
 
 
 def read_census_files(files: DataFrame, measures: Sequence[str]) -> Decoded:
     """Census rows as text. A file is UTF-8 if it is valid as such throughout, and else Latin-1."""
     columns = [*CENSUS_CODES, *measures]
+    records, audit = decode_files(
+        spread(files.select("file_path", "file_bytes")),
+        partial(_decode_census_file, columns=columns),
+        text_columns(["text_encoding", *columns]),
+        "absent_columns array<string>",
+    )
+    return Decoded(missing_as_null(records, columns), audit)
 
-    def decoder(content: bytes) -> Iterator[dict]:
-        encoding = UTF_8 if is_utf8(content) else LATIN_1
-        header, records = open_csv(io.BytesIO(content), encoding)
-        positions = {name: header.index(name.upper()) if name.upper() in header else None for name in columns}
-        for batch in column_batches(records, positions):
-            yield batch | {"text_encoding": pa.repeat(encoding, len(batch[columns[0]]))}
-        yield {"outcome": [OK], "absent_columns": [[name for name in columns if positions[name] is None]]}
 
-    record_columns = text_columns(["text_encoding", *columns])
-    files = spread(files.select("file_path", "file_bytes"))
-    return decode_files(files, decoder, record_columns, "absent_columns array<string>")
+def _decode_census_file(content: bytes, columns: Sequence[str]) -> Iterator[Part]:
+    encoding = UTF_8 if is_utf8(content) else LATIN_1
+    header, records = open_csv(io.BytesIO(content), encoding)
+    positions = {name: header.index(name.upper()) if name.upper() in header else None for name in columns}
+    for batch in column_batches(records, positions):
+        yield batch | {"text_encoding": [encoding] * part_size(batch)}
+    yield {"outcome": [OK], "absent_columns": [[name for name in columns if positions[name] is None]]}
 
 
 def read_crime_files(files: DataFrame) -> Decoded:
     """The category and typed coordinates of crime reports. A faulty file gives no rows at all."""
     files = spread(files.select("file_path", "file_bytes"))
     records, audit = decode_files(files, _decode_crime_file, text_columns(CRIME_COLUMNS), "n_records bigint")
-    coordinates = {name: F.col(name).try_cast("double") for name in CRIME_COLUMNS[1:]}
-    return Decoded(records.withColumns(coordinates), audit)
+    coordinates = {name: F.col(name).cast("double") for name in COORDINATES}
+    return Decoded(missing_as_null(records, CRIME_COLUMNS).withColumns(coordinates), audit)
 
 
-def _decode_crime_file(content: bytes) -> Iterator[dict]:
+def _decode_crime_file(content: bytes) -> Iterator[Part]:
     if not is_utf8(content):
         raise Unreadable("not_utf8")
     header, records = open_csv(io.BytesIO(content), UTF_8)
     if not set(CRIME_COLUMNS) <= set(header):
         raise Unreadable("missing_column")
-    # The three columns are held back until all are checked; they are smaller than the file itself.
-    batches = list(column_batches(records, {name: header.index(name) for name in CRIME_COLUMNS}))
-    coordinates = (batch[name] for batch in batches for name in CRIME_COLUMNS[1:])
-    if any(pc.match_substring_regex(text, NUMBER_PATTERN).false_count for text in coordinates):
-        raise Unreadable("bad_coordinate")
+    # The three columns are held back until all is checked. In Arrow they are smaller than the file.
+    batches, missing = [], pa.array([*MISSING_TOKENS, None])
+    for batch in column_batches(records, {name: header.index(name) for name in CRIME_COLUMNS}):
+        batches.append({name: pa.array(fields, pa.string()) for name, fields in batch.items()})
+        coordinates = pa.concat_arrays([batches[-1][name] for name in COORDINATES])
+        present = coordinates.filter(pc.invert(pc.is_in(coordinates, missing)))
+        if pc.match_substring_regex(present, NUMBER_PATTERN).false_count:
+            raise Unreadable("bad_coordinate")
     yield from batches
-    yield {"outcome": [OK], "n_records": [sum(len(batch["latitud"]) for batch in batches)]}
+    yield {"outcome": [OK], "n_records": [sum(map(part_size, batches))]}

@@ -4,7 +4,8 @@ A *file table* has one row per file, with ``file_path``, ``landed_at`` and ``fil
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 OK = "ok"
 ROWS_PER_BATCH = 10_000
 
-Decoder = Callable[..., Iterator[dict[str, Any]]]
+Part = dict[str, Sequence | pa.Array]
+Decoder = Callable[..., Iterator[Part]]
 
 
 class Unreadable(Exception):
@@ -49,30 +51,44 @@ def run_decoder(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
     from some of ``columns`` to equally long sequences. The other columns of ``files`` are repeated
     on every row. A file that is :class:`Unreadable` gives only an audit row.
     """
-    carried = [field for field in files.schema if not isinstance(field.dataType, BinaryType)]
-    names = [field.name for field in carried]
-    schema = StructType([*carried, *StructType.fromDDL(f"outcome string, {columns}")]).toNullable()
+    contents = [field.name for field in files.schema if isinstance(field.dataType, BinaryType)]
+    schema = StructType([*files.drop(*contents).schema, *StructType.fromDDL(f"outcome string, {columns}")]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def to_batch(part: dict[str, Any], row: dict[str, pa.Scalar]) -> pa.RecordBatch:
-        size = len(next(iter(part.values())))
-        absent = {field.name: pa.nulls(size, field.type) for field in arrow_schema}
-        repeated = {name: pa.repeat(row[name], size) for name in names}
-        return pa.RecordBatch.from_pydict(absent | repeated | part, arrow_schema)
+    def decode_file(file: dict[str, Any]) -> Iterator[Part]:
+        try:
+            yield from decoder(*[file.pop(name) for name in contents])
+        except Unreadable as problem:
+            yield {"outcome": [str(problem)]}
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in zip(*batch.columns):
-                row = dict(zip(batch.schema.names, values))
-                try:
-                    for part in decoder(*(value.as_py() for name, value in row.items() if name not in names)):
-                        yield to_batch(part, row)
-                except Unreadable as problem:
-                    yield to_batch({"outcome": [str(problem)]}, row)
+        waiting, n_rows = [], 0
+        for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            for part in decode_file(file):
+                waiting.append(part | {name: [value] * part_size(part) for name, value in file.items()})
+                n_rows += part_size(part)
+                if n_rows >= ROWS_PER_BATCH:
+                    yield _stack(waiting, arrow_schema)
+                    waiting, n_rows = [], 0
+        yield _stack(waiting, arrow_schema)
 
     return files.mapInArrow(decode, schema)
 
 
+def part_size(part: Part) -> int:
+    return len(next(iter(part.values())))
+
+
+def _stack(parts: list[Part], schema: pa.Schema) -> pa.RecordBatch:
+    columns = []
+    for field in schema:
+        chunks = [part[field.name] if field.name in part else [None] * part_size(part) for part in parts]
+        if not any(isinstance(chunk, pa.Array) for chunk in chunks):
+            chunks = [list(chain.from_iterable(chunks))]
+        columns.append(pa.concat_arrays([pa.array(chunk, field.type) for chunk in chunks]))
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 def decode_files(files: DataFrame, decoder: Decoder, record_columns: str, audit_columns: str) -> Decoded:
     """Decode every file once, into a stored table from which records and audit are both read.
 
