@@ -3,6 +3,8 @@
 import io
 import struct
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tractweave.functions.polygons import POLYGON_TYPE
-from tractweave.operators.grid import DEFAULT_CELL_M, index_layer
+from tractweave.operators.grid import index_layer
 from tractweave.operators.layers import project_layer
 from tractweave.settings import DEFAULTS
 from tractweave.sources.tables import FILE_SCHEMA, SCHEMAS
@@ -35,6 +37,18 @@ UTM_WKT = (
 )
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def ring(*coordinates: float) -> list[tuple[float, float]]:
     """A closed ring from x, y, x, y, ..."""
     points = [(float(x), float(y)) for x, y in zip(coordinates[::2], coordinates[1::2])]
@@ -59,7 +73,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def layer(spark: SparkSession, polygons: list, name: str = "fid", cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+def layer(spark: SparkSession, polygons: list, name: str = "fid", cell_m: float = DEFAULTS.cell_m) -> DataFrame:
     """An indexed layer of polygons in metres, numbered from 0."""
     rows = [(number, METRES, polygon) for number, polygon in enumerate(polygons)]
     stored = frame(spark, rows, f"{name} bigint, crs string, geom {POLYGON_TYPE}")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import configured
 from tractweave.session import build_session
 
 
@@ -24,9 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles split, so that results must be merged across tasks as on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")

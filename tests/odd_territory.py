@@ -65,7 +65,7 @@ def _zones() -> list[tuple]:
         for column in range(SIDE)
         for row in range(SIDE)
     ]
-    rows += [rows[3], (None, "1", "1", "77", DEGREES, [[_cell(SIDE, 0)]]), ("09", "1", "1", None, DEGREES, [[_cell(SIDE, 1)]])]
+    rows += [rows[3], rows[3], (*rows[1][:4], *rows[20][4:]), (None, "1", "1", "77", DEGREES, [[_cell(SIDE, 0)]]), ("09", "1", "1", None, DEGREES, [[_cell(SIDE, 1)]])]
     rows.append(("09", "7", "1", "12345", METRES, [[box(481_500, 2_100_000, 560_000, 2_190_000)]]))
     rows += [("09", "1", "1", "01A", *shape) for shape in _broken_shapes()]
     return [(100 - number, *row) for number, row in enumerate(rows)]

@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import LON_LAT_WKT, UTM_WKT, add_rows, box, file_frame, file_rows, shapefile, zipped
+from tests.builders import LON_LAT_WKT, UTM_WKT, add_rows, box, configured, file_frame, file_rows, shapefile, zipped
 from tests.comparison import assert_same_rows
 from tractweave.jobs import ingest
 from tractweave.settings import DEFAULTS
@@ -62,9 +62,8 @@ def csv_folder(spark, tmp_path):
     for path, content in (CENSUS_FILES | CRIME_FILES).items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_bytes(content)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield str(tmp_path)
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        yield str(tmp_path)
 
 
 def test_every_archive_gets_an_outcome(spark, archives):

@@ -1,10 +1,11 @@
 import random
 from itertools import pairwise
 
-from tests.builders import frame
+from tests.builders import METRES, box, frame
 from tests.comparison import assert_same_rows
+from tractweave.functions.polygons import POLYGON_TYPE
 from tractweave.operators import graph
-from tractweave.operators.contiguity import getis_ord, morans_i
+from tractweave.operators.contiguity import getis_ord, morans_i, outline_key, shared_vertex_links
 
 LINKS = "src long, dst long"
 
@@ -35,11 +36,21 @@ def test_values_spread_one_link_a_step(spark, monkeypatch):
     links = frame(spark, both_ways([*pairwise(range(11)), (11, 12)]), LINKS)
     expected = [(node, 2.0, node) for node in range(5)] + [(node, 8.0, 10 - node) for node in range(6, 11)]
     expected += [(5, 5.0, 5), (11, None, None), (12, None, None), (13, None, None)]
-    assert_same_rows(graph.spread_values(nodes, links), expected)
+    assert_same_rows(graph.spread_values(nodes, links, "node", "value"), expected)
 
 
 def test_statistics_are_null_where_undefined(spark):
-    links = frame(spark, both_ways([(0, 1), (1, 2), (2, 3), (3, 0)]), LINKS)
-    nodes = frame(spark, [(n, 0.1, float(n % 2), None) for n in range(4)], "node long, value double, board double, gone double")
-    assert_same_rows(morans_i(nodes, links), [("value", 4, 8, None), ("board", 4, 8, -1.0), ("gone", 0, 0, None)])
-    assert_same_rows(getis_ord(nodes.select("node", "value"), links), [(n, 0.1, 2, None) for n in range(4)])
+    links = frame(spark, both_ways([(0, 1), (1, 2), (2, 3), (3, 0)]) + [(n, n) for n in range(4)], LINKS)
+    schema = "outline long, flat double, board double, gone double"
+    rows = frame(spark, [(n, 0.1, float(n % 2), None) for n in range(4)], schema)
+    expected = [("flat", 4, 8, None), ("board", 4, 8, -1.0), ("gone", 0, 0, None)]
+    assert_same_rows(morans_i(rows, links, ["flat", "board", "gone"]), expected)
+    assert_same_rows(getis_ord(rows.select("outline", "flat"), links, "flat"), [(n, 0.1, 2, None) for n in range(4)])
+
+
+def test_copies_of_a_polygon_are_never_paired_up(spark):
+    shapes = frame(spark, [(METRES, [[box(0, 0, 1, 1)]]), (METRES, [[box(1, 0, 2, 1)]])], f"crs string, geom {POLYGON_TYPE}")
+    copies = shapes.selectExpr("*", "explode(sequence(1, 50000)) AS copy").withColumn("outline", outline_key())
+    links = shared_vertex_links(copies, "outline")
+    assert sorted(link.shared_vertices for link in links.collect()) == [2, 2, 4, 4]
+    assert getis_ord(copies, links, "copy").select("n_neighbours").distinct().collect() == [(99_999,)]

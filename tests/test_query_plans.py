@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.builders import box, configured, layer
 from tractweave.jobs import businesses, features, geometry, profiles
 from tractweave.operators import grid
+from tractweave.operators.point_join import locate_points
 
 
 @pytest.fixture
@@ -36,3 +38,17 @@ def test_top_values_are_cut_down_before_they_are_shuffled(plan_of):
 def test_duplicates_are_merged_before_they_are_shuffled(plan_of):
     plan = plan_of(businesses.dedupe_businesses)
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_a_cell_with_a_third_of_the_points_is_split_across_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(grid, "BROADCAST_EDGES", 0)
+    squares = layer(spark, [[[box(1024 * n, 0, 1024 * n + 1000, 1000)]] for n in range(100)])
+    points = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 100) * 1024 + 1000 * rand(1) AS x", "1000 * rand(2) AS y"
+    )
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with configured(spark, {f"spark.sql.adaptive.{name}": "32KB" for name in sizes}):
+        counts = locate_points(points, squares, ["fid"]).groupBy("fid").count()
+        assert sum(count for _, count in counts.collect()) == 60_000
+    counts.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tractweave.sources.outputs import write_table
 from tractweave.storage import commits, folders
 from tractweave.storage.commits import Table, TableStore
 from tractweave.storage.stages import Stages
@@ -77,6 +78,14 @@ def test_only_whole_stages_from_the_same_inputs_are_reused(spark, tmp_path):
     assert [run(good), run(good, "v2")] == [5, 6]
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(rows(spark, (1, 1)), str(tmp_path), "table")
+    assert (tmp_path / "table" / "notes.txt").exists()
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     assert folders.new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tractweave.storage.folders import new_folder, shared_root
@@ -19,6 +19,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and gather some small aggregates in the same pass."""
+    observed = Observation()
+    return materialize(df.observe(observed, *(total.alias(name) for name, total in totals.items()))), observed.get
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers prune columns and split large files."""
     path = new_folder(df.sparkSession, name)
@@ -26,10 +32,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan with costly rows. A large scan is left as it is."""
+def spread(df: DataFrame, *keys: str, busy_share: float = 1.0) -> DataFrame:
+    """Share a scan out over all cores, unless it has partitions for more than ``busy_share`` of them."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores, *keys)
+    return df if df.rdd.getNumPartitions() > busy_share * cores else df.repartition(cores, *keys)
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -48,8 +54,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*kept, F.inline(F.array(values)))
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)

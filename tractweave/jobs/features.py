@@ -38,10 +38,17 @@ def build_unit_features(
     population. Each replaces an earlier one. With ``resume``, stages that were completed from the
     same inputs and settings are kept.
     """
-    tables = Tables(spark, data_dir)
-    folder = output_folder(spark, output_dir, "build")
-    stages = Stages(spark, folder, build.fingerprints(tables, build.ROW_TABLES, settings), reuse=resume)
-    return build.run_build(build.inputs_from_rows(tables, settings), stages, settings).select(*FEATURE_COLUMNS)
+    inputs, fingerprints = _row_inputs(Tables(spark, data_dir), settings)
+    stages = Stages(spark, output_folder(spark, output_dir, "build"), fingerprints, reuse=resume)
+    return build.run_build(inputs, stages, settings).select(*FEATURE_COLUMNS)
+
+
+def _row_inputs(tables: Tables, settings: Settings) -> tuple[build.Inputs, dict[str, str]]:
+    return in_parallel(
+        tables.spark,
+        lambda: build.inputs_from_rows(tables, settings),
+        lambda: build.fingerprints(tables, build.ROW_TABLES, settings),
+    )
 
 
 def build_unit_features_full_key(
@@ -132,9 +139,8 @@ def resume_feature_build(
     stop_at: str = "zone_features",
 ) -> DataFrame:
     """Rehearse a restart: stop the build during one stage, resume it, and show who wrote each stage."""
-    tables = Tables(spark, data_dir)
-    inputs = build.inputs_from_rows(tables, settings)
-    storage = spark, output_folder(spark, output_dir, "build"), build.fingerprints(tables, build.ROW_TABLES, settings)
+    inputs, fingerprints = _row_inputs(Tables(spark, data_dir), settings)
+    storage = spark, output_folder(spark, output_dir, "build"), fingerprints
     with suppress(_StoppedRun):
         build.store_stages(inputs, _StoppingStages(stop_at, *storage), settings)
     stages = Stages(*storage, reuse=True)

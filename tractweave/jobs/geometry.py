@@ -88,7 +88,7 @@ def union_centroid(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def zone_adjacency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the pairs of valid zones that share a vertex, in both directions."""
     valid = valid_only(with_verdict(Territory(spark, data_dir).zone_polygons(), settings.utm))
-    return shared_vertex_links(valid, "zone_fid").toDF("zone_fid", "neighbour_fid", "shared_vertices")
+    return shared_vertex_links(valid, "zone_fid").where("src != dst").toDF("zone_fid", "neighbour_fid", "shared_vertices")
 
 
 def simplify_unit_outlines(

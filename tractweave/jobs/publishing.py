@@ -94,7 +94,7 @@ def story_layers(
         return classed
 
     require_columns(table, ["geometry", "verdict", *BOUNDS], "The feature table")
-    classed, centre = in_parallel(spark, write_layers, lambda: boundaries.map_centre(index_layer(table)).first())
+    classed, centre = in_parallel(spark, write_layers, lambda: boundaries.map_centre(index_layer(table, settings.cell_m)).first())
     report(spark, folder, "map_centre", centre.asDict())
     return classed
 

@@ -1,5 +1,6 @@
 """The first steps that most jobs have in common."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tractweave.sources.outputs import FEATURE_TABLE, write_table
 from tractweave.sources.tables import Tables
 from tractweave.storage.folders import new_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Territory(Tables):
@@ -27,18 +30,18 @@ class Territory(Tables):
 
     def zones(self, validate: bool = False) -> DataFrame:
         """The zone layer, computed and ready for joins."""
-        return index_layer(boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate))
+        return index_layer(boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate), self.settings.cell_m)
 
     def units(self, validate: bool = False) -> DataFrame:
         """The unit layer, computed and ready for joins."""
-        return index_layer(boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate))
+        return index_layer(boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate), self.settings.cell_m)
 
-    def zones_and_units(self) -> list[DataFrame]:
+    def zones_and_units(self) -> tuple[DataFrame, DataFrame]:
         """Both layers, validated, as an overlay needs them."""
         return in_parallel(self.spark, lambda: self.zones(validate=True), lambda: self.units(validate=True))
 
     def zones_with_links(self) -> tuple[DataFrame, DataFrame]:
-        return boundaries.zones_with_links(self.zone_polygons(), self.settings.utm)
+        return boundaries.zones_with_links(self.zone_polygons(), self.settings.utm, self.settings.cell_m)
 
     def census_blocks(self) -> DataFrame:
         return census.blocks(self.read("census_blocks"), self.settings)
@@ -83,10 +86,13 @@ class Territory(Tables):
         """The folder of an earlier build or, without one, of a feature table that is built now."""
         if existing:
             return existing
-        folder = new_folder(self.spark, "build")
+        folder = output_folder(self.spark, None, "build")
         write_table(self.units_and_features()[1], folder, FEATURE_TABLE)
         return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    return str(output_dir) if output_dir else new_folder(spark, job)
+    """The folder that a job was given, or else a new one in the shared folder."""
+    folder = str(output_dir) if output_dir else new_folder(spark, job)
+    log.info("Writing to %s", folder)
+    return folder

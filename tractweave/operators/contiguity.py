@@ -1,69 +1,85 @@
-"""Which polygons touch, and statistics of how a value clusters over that graph."""
+"""Which polygons touch, and statistics of how a value clusters over that graph.
 
-from pyspark.sql import DataFrame
+Copies of one polygon all neighbour one another, so their links would grow with the square of
+their number. The statistics therefore work on *outlines*: every row names its ``outline``, links
+join outlines, each outline is linked to itself, and its rows are summed before any link is followed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.operators.tabular import with_totals
 
 
-def shared_vertex_links(polygons: DataFrame, polygon_id: str) -> DataFrame:
-    """Links ``(src, dst)`` in both directions between polygons with ``shared_vertices``.
+def outline_key() -> Column:
+    """A 128-bit digest that is equal for rows with the same ``crs`` and stored ``geom``."""
+    return F.expr("struct(xxhash64(crs, geom) AS high, xxhash64(geom, crs) AS low)")
+
+
+def shared_vertex_links(polygons: DataFrame, key: str) -> DataFrame:
+    """All ordered pairs ``(src, dst)`` of keys with ``shared_vertices``, each key with itself too.
 
     Stored ``geom`` coordinates are compared exactly, within one ``crs``. The join is on the vertex
     itself, so it produces no pair that is not part of the result.
     """
-    corners = polygons.selectExpr(polygon_id, "crs", "inline(flatten(flatten(geom)))")
-    vertices = corners.repartition("crs", "x", "y").distinct()
+    vertices = polygons.selectExpr(key, "crs", "inline(flatten(flatten(geom)))").distinct().hint("merge")
     return (
-        vertices.withColumnRenamed(polygon_id, "src")
-        .join(vertices.withColumnRenamed(polygon_id, "dst"), ["crs", "x", "y"])
-        .where("src != dst")
+        vertices.withColumnRenamed(key, "src")
+        .join(vertices.withColumnRenamed(key, "dst"), ["crs", "x", "y"])
         .groupBy("src", "dst")
         .agg(F.count("*").alias("shared_vertices"))
     )
 
 
-def getis_ord(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_neighbours`` and the Gi* ``z_score`` of ``value`` over a ``node`` and its neighbours.
+def getis_ord(rows: DataFrame, links: DataFrame, value: str) -> DataFrame:
+    """Add ``n_neighbours`` and the Gi* ``z_score`` of a value over each row and its neighbours.
 
-    The score is null if all values are equal, or if a node neighbours every other.
+    The score is null if all values are equal, or if a row neighbours every other.
     """
+    outlines = rows.groupBy(F.col("outline").alias("dst")).agg(F.count("*").alias("k"), F.sum(value).alias("total"))
     around = (
-        links.join(nodes.selectExpr("node AS dst", "value"), "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.count("*").alias("n_neighbours"), F.sum("value").alias("around"))
+        links.join(outlines, "dst")
+        .groupBy(F.col("src").alias("outline"))
+        .agg(F.sum("k").alias("k"), F.sum("total").alias("total"))
     )
-    local = nodes.join(around, "node", "left").na.fill(0, ["n_neighbours", "around"])
-    spread = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
-    scored = with_totals(local, of=nodes, n=F.count("*").cast("double"), mean=F.avg("value"), spread=spread)
-    z_score = "try_divide(value + around - k * mean, spread * sqrt(try_divide(k * (n - k), n - 1)))"
-    return scored.selectExpr("*", "n_neighbours + 1 AS k").selectExpr(
-        *nodes.columns, "n_neighbours", f"{z_score} AS z_score"
+    overall = {
+        "n": F.count("*").cast("double"),
+        "mean": F.avg(value),
+        "spread": F.when(F.min(value) < F.max(value), F.stddev_pop(value)),
+    }
+    return with_totals(rows.join(around, "outline"), of=rows, **overall).selectExpr(
+        *rows.columns,
+        "k - 1 AS n_neighbours",
+        "try_divide(total - k * mean, spread * sqrt(try_divide(k * (n - k), n - 1))) AS z_score",
     )
 
 
-def morans_i(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Global Moran's I with binary weights, for every column of ``nodes`` other than ``node``.
+def morans_i(rows: DataFrame, links: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Global Moran's I of each measure, with binary weights.
 
-    Each ``measure_name`` uses the ``n_nodes`` that have a value and the ``n_links`` between them.
+    Each ``measure_name`` uses the ``n_rows`` that have a value and the ``n_links`` between them.
     """
-    measures = [name for name in nodes.columns if name != "node"]
-    means = with_totals(nodes, **{f"mean_{name}": F.avg(name) for name in measures})
-    deviations = F.array(*(F.col(name) - F.col(f"mean_{name}") for name in measures))
-    centred = means.select("node", deviations.alias("deviation"))
-    # A node paired with itself yields its squared deviation, so one sum gives both parts of I.
-    pairs = (
-        links.join(centred.toDF("src", "here"), "src")
-        .join(centred.toDF("dst", "there"), "dst")
-        .selectExpr("here", "there", "true AS is_link")
-        .unionByName(centred.selectExpr("deviation AS here", "deviation AS there", "false AS is_link"))
+    centred = with_totals(rows, **{f"mean_{name}": F.avg(name) for name in measures}).selectExpr(
+        "outline", *(f"{name} - mean_{name} AS {name}" for name in measures)
     )
-    rows = []
-    for position, name in enumerate(measures):
-        product = f"here[{position}] * there[{position}]"
-        over_links, over_nodes = f"IF(is_link, {product}, NULL)", f"IF(is_link, NULL, {product})"
-        rows.append(f"""struct(
-            '{name}' AS measure_name, count({over_nodes}) AS n_nodes, count({over_links}) AS n_links,
-            IF(min(here[{position}]) < max(here[{position}]),
-               try_divide(avg({over_links}), avg({over_nodes})), NULL) AS morans_i)""")
-    return pairs.selectExpr(f"array({', '.join(rows)}) AS measures").selectExpr("inline(measures)")
+    sums = (
+        F.expr(f"struct(count({d}) AS n, sum({d}) AS total, sum({d} * {d}) AS squares, min({d}) AS low, max({d}) AS high)")
+        for d in measures
+    )
+    outlines = centred.groupBy("outline").agg(F.array(*sums))
+    pairs = links.join(outlines.toDF("src", "here"), "src").join(outlines.toDF("dst", "there"), "dst")
+
+    def summary(name: str, here: str, there: str) -> Column:
+        # An outline's link to itself also pairs each row with itself, which is taken out again.
+        n_rows = f"coalesce(sum({here}.n) FILTER (WHERE src = dst), 0)"
+        squares = f"sum({here}.squares) FILTER (WHERE src = dst)"
+        n_links = f"coalesce(sum({here}.n * {there}.n), 0) - {n_rows}"
+        products = f"sum({here}.total * {there}.total) - {squares}"
+        index = f"try_divide({n_rows} * ({products}), ({n_links}) * {squares})"
+        return F.expr(f"""struct('{name}' AS measure_name, {n_rows} AS n_rows, {n_links} AS n_links,
+            IF(min({here}.low) < max({here}.high), {index}, NULL) AS morans_i)""")
+
+    summaries = (summary(name, f"here[{at}]", f"there[{at}]") for at, name in enumerate(measures))
+    return pairs.agg(F.array(*summaries).alias("summaries")).selectExpr("inline(summaries)")

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import materialize, materialize_with
+from tractweave.operators.interpolation import weighted_mean
 from tractweave.operators.tabular import union_all
 
 _BATCHES_PER_CONTRACTION = 200
@@ -65,29 +66,37 @@ def _scramble(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
-def spread_values(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Fill the null ``value`` of each ``node`` from the nearest nodes that have one.
+def spread_values(rows: DataFrame, links: DataFrame, node: str, value: str) -> DataFrame:
+    """Fill the rows whose ``value`` is null from the nearest rows that have one, and add their ``step``.
 
-    Step by step, every empty node next to filled ones takes their mean, and ``step`` records when.
-    Nodes that are never reached stay null in both columns. ``links`` must list both directions.
+    Step by step, every empty row next to filled ones takes their mean. Rows that are never reached
+    stay null in both columns. Several rows may sit on one ``node``; ``links`` lists both directions.
     """
-    gaps = nodes.where("value IS NULL").select("node")
-    into_gaps = materialize(links.selectExpr("src", "dst AS node").join(gaps, "node", "left_semi"))
-    known = nodes.where("value IS NOT NULL").select("node", "value", F.lit(0).alias("step"))
-    frontier, layers = known, []
+    nodes = materialize(
+        rows.groupBy(F.col(node).alias("node")).agg(
+            F.avg(value).alias("mean"), F.count(value).alias("weight"), F.count_if(F.isnull(value)).alias("gaps")
+        )
+    )
+    into_gaps = materialize(links.join(nodes.where("gaps > 0").selectExpr("node AS dst", "gaps"), "dst"))
+    frontier, layers = nodes.where("weight > 0"), []
     for step in count(1):
-        offers = into_gaps.join(frontier.selectExpr("node AS src", "value"), "src")
+        offers = into_gaps.join(frontier.selectExpr("node AS src", "mean", "weight", "false AS closed"), "src")
         # A neighbour of the frontier can only have been filled in one of the last two steps.
-        closed = [layer.select("node", F.lit(True).alias("closed")) for layer in layers[-2:]]
-        frontier = materialize(
-            union_all([offers.select("node", "value", F.lit(False).alias("closed")), *closed])
-            .groupBy("node")
-            .agg(F.avg("value").alias("value"), F.max("closed").alias("closed"))
+        closed = [layer.selectExpr("node AS dst", "true AS closed") for layer in layers[-2:]]
+        frontier, facts = materialize_with(
+            union_all([offers, *closed])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(weighted_mean("mean", "weight").alias("mean"), F.max("gaps").alias("weight"), F.max("closed").alias("closed"))
             .where("NOT closed")
-            .select("node", "value", F.lit(step).alias("step"))
+            .selectExpr("node", "mean", "weight", f"{step} AS step"),
+            n_nodes=F.count("*"),
         )
         layers.append(frontier)
-        if frontier.isEmpty():
-            return known.unionByName(gaps.join(union_all(layers), "node", "left"))
+        if not facts["n_nodes"]:
+            break
         if len(layers) > _MAX_OPEN_LAYERS:
             layers[:-2] = [materialize(union_all(layers[:-2]).repartition("node"))]
+
+    filled = rows.join(union_all(layers).selectExpr(f"node AS {node}", "mean", "step"), node, "left")
+    estimates = {value: F.coalesce(value, "mean"), "step": F.expr(f"IF({value} IS NULL, step, 0)")}
+    return filled.withColumns(estimates).select(*rows.columns, "step")

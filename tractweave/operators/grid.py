@@ -12,25 +12,25 @@ them, not even one with a wild vertex, fans out to more than about a thousand ro
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import materialize_with
 from tractweave.functions.polygons import edges_sql, let
 
 CELL = ("cell_size", "cell_x", "cell_y")
 INDEX_COLUMNS = ("own_size", "strips")
 
-DEFAULT_CELL_M = 1024
 MAX_CELLS_ACROSS = 32
 LEVEL_RATIO = 16
 EDGES_PER_LANE = 8
 MAX_LANES = 64
 # An index with up to this many edge entries, about 30 MB, is broadcast.
 BROADCAST_EDGES = 500_000
+EDGES_PER_TASK = 100_000
 
 
-def index_layer(layer: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+def index_layer(layer: DataFrame, cell_m: float) -> DataFrame:
     """Compute a layer once, with its strips. Filters and projections of the result stay indexed.
 
     ``cell_m`` affects only speed, and is best about twice the width of a typical polygon. It is
@@ -42,13 +42,13 @@ def index_layer(layer: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
     size = f"IF({extent} < double('inf'), {finest}D * pow({LEVEL_RATIO}, {level}), NULL)"
     entries = """aggregate(strips, 0L, (total, strip) ->
         total + size(flatten(strip.lanes)) * (floor(strip.north / own_size) - floor(strip.south / own_size) + 1))"""
-    facts = Observation()
-    indexed = materialize(
-        layer.selectExpr("*", f"{size} AS own_size")
-        .selectExpr("*", f"IF(own_size IS NULL, NULL, {_strips_sql()}) AS strips")
-        .observe(facts, F.expr("collect_set(own_size) AS sizes"), F.expr(f"sum({entries}) AS entries"))
+    sized = layer.selectExpr("*", f"{size} AS own_size")
+    indexed, facts = materialize_with(
+        sized.selectExpr("*", f"IF(own_size IS NULL, NULL, {_strips_sql()}) AS strips"),
+        sizes=F.collect_set("own_size"),
+        entries=F.expr(f"sum({entries})"),
     )
-    notes = {"sizes": sorted(facts.get["sizes"]) or [finest], "entries": facts.get["entries"] or 0}
+    notes = {"sizes": sorted(facts["sizes"]) or [finest], "entries": facts["entries"] or 0}
     return indexed.withMetadata("strips", notes)
 
 
@@ -92,6 +92,16 @@ def is_small(layer: DataFrame) -> bool:
     return _notes(layer)["entries"] <= BROADCAST_EDGES
 
 
+def join_hint(layer: DataFrame) -> str:
+    """How to join with a layer's cells. Spark's own estimate does not see how far they fan out."""
+    return "broadcast" if is_small(layer) else "merge"
+
+
+def in_full_tasks(layer: DataFrame) -> DataFrame:
+    """Merge the partitions of a small layer, whose tasks would spend their time warming up."""
+    return layer.coalesce(min(_notes(layer)["entries"] // EDGES_PER_TASK + 1, 2**30))
+
+
 def polygon_cells(layer: DataFrame, keep: Sequence[str], cell_size: str = "own_size") -> DataFrame:
     """One row per ``strip`` and ``CELL`` that its bounds reach, on a grid of any size (given as SQL)."""
     strips = layer.selectExpr(*keep, f"{cell_size} AS cell_size", "explode(strips) AS strip")

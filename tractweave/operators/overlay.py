@@ -29,12 +29,12 @@ def overlay(left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_k
     keep, levels = [*left_keep, *right_keep], ["left_size", "right_size"]
     left_sizes, right_sizes = (grid.every_size(grid.cell_sizes(layer)) for layer in (left, right))
     sides = (
-        (left.selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size"), left_keep),
+        (grid.in_full_tasks(left).selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size"), left_keep),
         (right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size"), right_keep),
     )
     # Two polygons meet on the coarser of their two grids.
     a, b = (grid.polygon_cells(layer, [*columns, *levels], "greatest(left_size, right_size)") for layer, columns in sides)
-    strips = _strip_pairs(a, b.hint("broadcast" if grid.is_small(right) else "merge"), [*levels, *CELL])
+    strips = _strip_pairs(a, b.hint(grid.join_hint(right)), [*levels, *CELL])
     # A pair of strips counts only in the southernmost cell that both reach.
     strips = strips.where("floor(greatest(strip.south, other.south) / cell_size) = cell_y")
     # The ground south of both edges is that south of the first, less where it rises above the

@@ -19,27 +19,12 @@ STREAM_SALTS = 8
 
 # A ray runs north from the point. The sign flips at every edge that the ray crosses, and becomes
 # 0 for good if the point lies on an edge. An edge's eastern end belongs to the next edge.
-_HOLDS = f"""IF(x >= strip.west AND x <= strip.east AND y >= strip.south AND y <= strip.north,
-    aggregate(strip.lanes[{grid.lane_of("strip", "x")}], 1D, (sign, e) -> CASE
-        WHEN x < e.x0 OR x > e.x1 THEN sign
-        WHEN x < e.x1 THEN sign * signum((e.x1 - e.x0) * (y - e.y0) - (e.y1 - e.y0) * (x - e.x0))
-        WHEN y = e.y1 OR (x = e.x0 AND y >= least(e.y0, e.y1) AND y <= greatest(e.y0, e.y1)) THEN 0D
-        ELSE sign
-    END) <= 0, false)"""
-
-
-def _join(points: DataFrame, layer: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
-    probes = grid.home_cell(points, grid.every_size(grid.cell_sizes(layer)))
-    cells, key = grid.polygon_cells(layer, keep), CELL
-    if points.isStreaming and not grid.is_small(layer):
-        # A stateful stream is not replanned as it runs, so its hot cells are split in advance.
-        probes = probes.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS salt")
-        cells, key = cells.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS salt"), (*CELL, "salt")
-    cells = cells.withColumnsRenamed({name: f"strip_{name}" for name in key})
-    cells = cells.hint("broadcast" if grid.is_small(layer) else "merge")
-    same_cell = " AND ".join(f"{name} = strip_{name}" for name in key)
-    matches = probes.join(cells, F.expr(f"{same_cell} AND {_HOLDS}"), how)
-    return matches.drop("strip", *key, *(f"strip_{name}" for name in key))
+_HOLDS = """aggregate(edges, 1D, (sign, e) -> CASE
+    WHEN x < e.x0 OR x > e.x1 THEN sign
+    WHEN x < e.x1 THEN sign * signum((e.x1 - e.x0) * (y - e.y0) - (e.y1 - e.y0) * (x - e.x0))
+    WHEN y = e.y1 OR (x = e.x0 AND y >= least(e.y0, e.y1) AND y <= greatest(e.y0, e.y1)) THEN 0D
+    ELSE sign
+END) <= 0"""
 
 
 def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -49,7 +34,7 @@ def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> D
     follows the even-odd rule, which also gives invalid polygons a meaning. ``points`` may be a
     stream.
     """
-    return _join(points, layer, keep, "inner")
+    return _candidates(points, layer, keep, "inner").where(_HOLDS).drop("edges")
 
 
 def summarize_holders(points: DataFrame, layer: DataFrame, keep: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -57,7 +42,28 @@ def summarize_holders(points: DataFrame, layer: DataFrame, keep: Sequence[str],
 
     A point in no polygon stays. The aggregates must ignore nulls, as ``count`` and ``min`` do.
     """
-    return _join(points, layer, keep, "left").groupBy(*points.columns).agg(*aggregates)
+    tested = _candidates(points, layer, keep, "left").withColumn("holds", F.expr(_HOLDS))
+    holders = tested.withColumns({name: F.when(F.col("holds"), F.col(name)) for name in keep})
+    return holders.groupBy(*points.columns).agg(*aggregates)
+
+
+def _candidates(points: DataFrame, layer: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
+    """Each point with each strip whose bounds hold it, and that strip's ``edges`` in its lane."""
+    probes = grid.home_cell(points, grid.every_size(grid.cell_sizes(layer)))
+    cells, key = grid.polygon_cells(layer, keep), CELL
+    if points.isStreaming and not grid.is_small(layer):
+        # A stateful stream is not replanned as it runs, so its hot cells are split in advance.
+        probes = probes.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS salt")
+        cells, key = cells.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS salt"), (*CELL, "salt")
+    strips = cells.selectExpr(*keep, "strip.*", *(f"{name} AS strip_{name}" for name in key))
+    same_cell = " AND ".join(f"{name} = strip_{name}" for name in key)
+    in_bounds = F.expr(f"{same_cell} AND x >= west AND x <= east AND y >= south AND y <= north")
+    # The one-row generator keeps the ray test out of the join, which can then be compiled.
+    return probes.join(strips.hint(grid.join_hint(layer)), in_bounds, how).selectExpr(
+        *(f"`{name}`" for name in points.columns),
+        *keep,
+        "explode(array(lanes[int(floor(x / lane_width) - floor(west / lane_width))])) AS edges",
+    )
 
 
 def nearest_polygon(sites: DataFrame, layer: DataFrame, polygon_id: str, reach: float) -> DataFrame:
@@ -69,7 +75,7 @@ def nearest_polygon(sites: DataFrame, layer: DataFrame, polygon_id: str, reach:
     probes = grid.cells_in_reach(sites.select("x", "y"), sizes, metres(reach))
     cells = grid.polygon_cells(layer, [polygon_id], f"greatest(own_size, {metres(reach)})")
     gap = "hypot(greatest(strip.west - x, x - strip.east, 0D), greatest(strip.south - y, y - strip.north, 0D))"
-    close = probes.join(cells.hint("broadcast" if grid.is_small(layer) else "merge"), list(CELL))
+    close = probes.join(cells.hint(grid.join_hint(layer)), list(CELL))
     distances = (
         grid.strip_edges(close.where(f"{gap} <= {metres(reach + DISTANCE_TIE_M)}"))
         .groupBy("x", "y", polygon_id)

@@ -31,7 +31,7 @@ def count_within(
     ``counts`` is an array in the order of ``radii``, and ``nearest_m`` the least distance. A centre
     with nothing in reach gives no row.
     """
-    sites = materialize(_pool_members(points, member))
+    sites = materialize(_pool_members(points, member, leaf_size))
     found = _search(centres.select("x", "y").distinct(), sites, radii, leaf_size)
     numbered = list(enumerate(radii))
     by_roamer = found.groupBy("centre_x", "centre_y", "roamer").agg(
@@ -44,15 +44,19 @@ def count_within(
     )
 
 
-def _pool_members(points: DataFrame, member: str) -> DataFrame:
+def _pool_members(points: DataFrame, member: str, leaf_size: int) -> DataFrame:
     """Collapse the members on each spot, so that distinct members can mostly be counted by adding.
 
     Members with a single spot become one row per spot, with their number as ``weight``. A member
     with several spots has a row at each, and is named in ``roamer`` so that it can count once.
+    Spots of one ``kind`` share boxes in the search. A roamer with very many spots is a kind of its
+    own, and the other roamers are ``mixed``.
     """
     visits = materialize(points.select(member, "x", "y").distinct())
-    roamers = visits.groupBy(member).count().where("count > 1").select(member, F.col(member).alias("roamer"))
-    return visits.join(roamers, member, "left").groupBy("x", "y", "roamer").agg(F.count("*").alias("weight"))
+    roamers = visits.groupBy(member).count().where("count > 1").withColumn("roamer", F.col(member))
+    kind = f"struct(coalesce(count <= {leaf_size:d}, false) AS mixed, IF(count > {leaf_size:d}, roamer, NULL) AS roamer)"
+    spots = visits.join(roamers, member, "left").groupBy("x", "y", "roamer", F.expr(kind).alias("kind"))
+    return spots.agg(F.count("*").alias("weight"))
 
 
 def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_size: int) -> DataFrame:
@@ -64,7 +68,7 @@ def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_s
     """
     size = reach = float(max(radii))
     probes = cells_in_reach(centres, metres(size), metres(reach)).selectExpr("x AS centre_x", "y AS centre_y", *CELL)
-    sites = home_cell(sites, metres(size)).withColumn("roams", F.col("roamer").isNotNull())
+    sites = home_cell(sites, metres(size))
     key, found = list(CELL), []
     while True:
         crowded = materialize(sites.groupBy(*key).count().where(F.col("count") > leaf_size).select(*key))
@@ -76,10 +80,10 @@ def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_s
         size /= _SPLIT
         inside = sites.join(crowded, key, "left_semi").withColumn("parent", F.struct(*key))
         probes = probes.select("centre_x", "centre_y", F.struct(*key).alias("parent"))
-        sites, key = materialize(home_cell(inside.drop(*CELL), metres(size))), [*CELL, "roams"]
+        sites, key = materialize(home_cell(inside.drop(*CELL), metres(size))), [*CELL, "kind"]
         boxes = sites.groupBy("parent", *key).agg(F.sum("weight").alias("weight"), *bounding_box())
         met = materialize(_classify(probes.join(boxes, "parent").drop("parent"), radii))
-        found.append(met.where("NOT undecided").selectExpr("centre_x", "centre_y", "far AS distance", "weight"))
+        found.append(met.where("NOT undecided").selectExpr("centre_x", "centre_y", "far AS distance", "weight", "kind.roamer"))
         # Roamers on one spot cannot be split any further, and must be told apart one by one.
         spots = boxes.where("west = east AND south = north").select(*key)
         probes = met.where("undecided").select("centre_x", "centre_y", *key)
@@ -101,5 +105,5 @@ def _classify(met: DataFrame, radii: Sequence[float]) -> DataFrame:
         met.selectExpr("*", f"{near} AS near", f"{far} AS far")
         .where(F.col("near") <= max(radii))
         .withColumn("best", F.min("far").over(Window.partitionBy("centre_x", "centre_y")))
-        .withColumn("undecided", F.expr(f"roams OR near <= best OR {cut}"))
+        .withColumn("undecided", F.expr(f"kind.mixed OR near <= best OR {cut}"))
     )

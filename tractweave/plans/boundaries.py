@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractweave.functions.projection import Utm, convert_points
 from tractweave.functions.text import KEY_WIDTHS, geo_key, pad_code
-from tractweave.operators.contiguity import shared_vertex_links
+from tractweave.operators.contiguity import outline_key, shared_vertex_links
 from tractweave.operators.grid import index_layer
 from tractweave.operators.layers import explode_rings, is_usable, layer_utm, project_layer, valid_only
 from tractweave.operators.overlay import overlay
@@ -36,10 +36,11 @@ def prepare_zones(polygons: DataFrame, utm: Utm, validate: bool = False) -> Data
     return project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate).drop("crs", "geom")
 
 
-def zones_with_links(polygons: DataFrame, utm: Utm) -> tuple[DataFrame, DataFrame]:
-    """The computed zone layer, and the links between its valid zones that share a vertex."""
-    zones = index_layer(project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate=True))
-    return zones.drop("crs", "geom"), shared_vertex_links(valid_only(zones), "zone_fid")
+def zones_with_links(polygons: DataFrame, utm: Utm, cell_m: float) -> tuple[DataFrame, DataFrame]:
+    """The indexed zone layer with each zone's ``outline``, and the links between valid outlines."""
+    layer = project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate=True)
+    zones = index_layer(layer.withColumn("outline", outline_key()), cell_m)
+    return zones.drop("crs", "geom"), shared_vertex_links(valid_only(zones), "outline")
 
 
 def prepare_units(polygons: DataFrame, utm: Utm, validate: bool = False) -> DataFrame:

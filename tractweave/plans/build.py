@@ -1,11 +1,12 @@
 """The feature build from end to end: raw inputs in, one row per neighbourhood out."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import in_parallel, spread
+from tractweave.execution import in_parallel, materialize, spread
 from tractweave.operators.grid import index_layer
 from tractweave.operators.tabular import latest_rows, union_all
 from tractweave.plans import businesses, census, crime, features, maps, reports
@@ -17,16 +18,17 @@ from tractweave.sources.outputs import FEATURE_TABLE, report, write_geojson
 from tractweave.sources.tables import Tables
 from tractweave.storage.stages import Stages
 
-STAGES = (
-    "prepare_zones",
-    "census_by_zone",
-    "prepare_units",
-    "clean_businesses",
-    "prepare_incidents",
-    "zone_features",
-    "weighted_fragments",
-    FEATURE_TABLE,
-)
+# The stages in order, each with the inputs that it depends on.
+STAGES = {
+    "prepare_zones": ("settings", "zones"),
+    "census_by_zone": ("settings", "census"),
+    "prepare_units": ("settings", "units"),
+    "clean_businesses": ("settings", "businesses"),
+    "prepare_incidents": ("settings", "crime"),
+    "zone_features": ("settings", "zones", "census", "businesses", "crime"),
+    "weighted_fragments": ("settings", "zones", "census", "businesses", "crime", "units"),
+    FEATURE_TABLE: ("settings", "zones", "census", "businesses", "crime", "units"),
+}
 # The table behind each input, for a build from rows and for one from delivered files.
 ROW_TABLES = {
     "zones": "zone_polygons",
@@ -92,42 +94,37 @@ def fingerprints(tables: Tables, sources: dict[str, str], settings: Settings) ->
 def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
     """Store, or reuse, the business history and each of the ``STAGES``. Returns the final table."""
 
-    def stored(name: str, sources: list[str], build, **options) -> DataFrame:
-        return stages.table(name, ["settings", *sources], build, **options)
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return stages.table(name, STAGES[name], build)
+
+    def layer(name: str, prepare: Callable[..., DataFrame], raw: DataFrame) -> DataFrame:
+        return index_layer(stored(name, lambda: prepare(spread(raw), settings.utm, validate=True)), settings.cell_m)
 
-    def layer(name: str, prepare) -> DataFrame:
-        raw = getattr(inputs, name)
-        return index_layer(stored(f"prepare_{name}", [name], lambda: prepare(spread(raw), settings.utm, validate=True)))
+    def history(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return stages.table(name, STAGES["clean_businesses"], build, partition_by=["snapshot"])
 
-    history = businesses.consolidate(inputs.businesses)
-    by_snapshot = {"partition_by": ["snapshot"]}
-    zones, units, census_rows, _, cleaned, incidents = in_parallel(
+    consolidated = businesses.consolidate(inputs.businesses)
+    zones, units, _, cleaned, by_zone, incidents = in_parallel(
         stages.spark,
-        lambda: layer("zones", prepare_zones),
-        lambda: layer("units", prepare_units),
-        lambda: stored("census_by_zone", ["census"], lambda: census.by_zone(inputs.census, settings)),
-        lambda: stored("consolidate_snapshots", ["businesses"], lambda: history, **by_snapshot),
-        lambda: stored("clean_businesses", ["businesses"], lambda: businesses.clean(history, settings), **by_snapshot),
-        lambda: stored(
-            "prepare_incidents", ["crime"], lambda: crime.incidents(inputs.crime, settings).select(*CRIME_COLUMNS)
-        ),
-    )
-    by_zone = stored(
-        "zone_features",
-        ["prepare_zones", "census_by_zone", "clean_businesses", "prepare_incidents"],
-        lambda: features.zone_features(zones, census_rows, latest_rows(cleaned, "snapshot"), incidents, settings),
-    )
-    fragments = stored(
-        "weighted_fragments",
-        ["prepare_units", "zone_features"],
-        lambda: features.weigh_fragments(features.crosswalk(units, zones), by_zone),
-    )
-    return stored(
-        FEATURE_TABLE,
-        ["weighted_fragments"],
-        lambda: features.assemble_units(units, features.unit_measures(fragments, settings)),
+        lambda: layer("prepare_zones", prepare_zones, inputs.zones),
+        lambda: layer("prepare_units", prepare_units, inputs.units),
+        lambda: history("consolidate_snapshots", lambda: consolidated),
+        lambda: history("clean_businesses", lambda: businesses.clean(consolidated, settings)),
+        lambda: stored("census_by_zone", lambda: census.by_zone(inputs.census, settings)),
+        lambda: stored("prepare_incidents", lambda: crime.incidents(inputs.crime, settings).select(*CRIME_COLUMNS)),
     )
 
+    def measure_zones() -> DataFrame:
+        return features.zone_features(zones, by_zone, latest_rows(cleaned, "snapshot"), incidents, settings)
+
+    def overlay_layers() -> DataFrame | None:
+        is_needed = not stages.can_reuse("weighted_fragments", STAGES["weighted_fragments"])
+        return materialize(features.crosswalk(units, zones)) if is_needed else None
+
+    zone_rows, crosswalk = in_parallel(stages.spark, lambda: stored("zone_features", measure_zones), overlay_layers)
+    fragments = stored("weighted_fragments", lambda: features.weigh_fragments(crosswalk, zone_rows))
+    return stored(FEATURE_TABLE, lambda: features.assemble_units(units, features.unit_measures(fragments, settings)))
+
 
 def run_build(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
     """Store all stages, the demographic map layers and two reports. Returns the final table."""

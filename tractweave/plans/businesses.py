@@ -7,7 +7,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once
+from tractweave.execution import evaluate_once, spread
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.snapshots import instant, with_snapshot
 from tractweave.functions.text import normalize_code, recode
@@ -67,7 +67,7 @@ class Directory:
             return with_snapshot(self.records, "source_file", self.settings).drop("stem", "dated_by")
         source = F.col("source_file")
         months = (F.when(source.isin(files), instant(month)) for month, files in self._files_by_month.items())
-        return evaluate_once(self.records, snapshot=F.coalesce(*months))
+        return evaluate_once(spread(self.records, "source_file", busy_share=0.25), snapshot=F.coalesce(*months))
 
     def cleaned(self) -> DataFrame:
         return clean(consolidate(self.dated()), self.settings)

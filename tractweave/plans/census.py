@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.execution import evaluate_once
 from tractweave.functions.numbers import parse_number, sum_or_zero
 from tractweave.functions.text import geo_key, key_part, pad_code
 from tractweave.operators.distribution import describe, long_form
@@ -17,8 +18,8 @@ _LEVELS = ("locality", "municipality", "state")
 
 def parse_rows(rows: DataFrame, settings: Settings) -> DataFrame:
     """Census rows that have a zone key, with numeric measures. Block 000 marks a subtotal."""
-    return rows.select(
-        geo_key("entidad", "mun", "loc", "ageb").alias("cvegeo"),
+    return evaluate_once(rows, cvegeo=geo_key("entidad", "mun", "loc", "ageb")).select(
+        "cvegeo",
         pad_code(F.col("mza"), 3).eqNullSafe("000").alias("is_subtotal"),
         (pad_code(F.col("ageb"), 4) != "0000").alias("is_in_zone"),
         *(parse_number(name).alias(name) for name in settings.census_columns),

@@ -69,20 +69,18 @@ def load_new_archives(store: TableStore, files: DataFrame, run_no: int, settings
 
 
 def merge_listings(store: TableStore, listings: DataFrame) -> None:
-    """Merge a snapshot into the registry. An old snapshot never overwrites newer values.
+    """Merge one snapshot's listings into the registry. An old snapshot never overwrites newer values.
 
     A snapshot lists nearly every business, so the registry is rewritten rather than patched.
     """
-    entries = listings.select("id_denue", F.array("snapshot").alias("snapshots"), *_REGISTERED)
-    merged = (
-        entries.unionByName(store.read(REGISTRY))
-        .groupBy("id_denue")
-        .agg(
-            F.expr("array_sort(array_distinct(flatten(collect_list(snapshots))))").alias("snapshots"),
-            F.max(F.struct(F.array_max("snapshots"), *_REGISTERED)).alias("latest"),
-        )
+    merged = store.read(REGISTRY).alias("known").join(listings.alias("listed"), "id_denue", "full")
+    is_latest = "snapshots IS NULL OR snapshot >= array_max(snapshots)"
+    registry = merged.selectExpr(
+        "id_denue",
+        "IF(snapshot IS NULL, snapshots, array_union(array(snapshot), coalesce(snapshots, array()))) AS snapshots",
+        *(f"IF({is_latest}, listed.{name}, known.{name}) AS {name}" for name in _REGISTERED),
     )
-    store.commit(replace={REGISTRY: merged.select("id_denue", "snapshots", *(f"latest.{name}" for name in _REGISTERED))})
+    store.commit(replace={REGISTRY: registry})
 
 
 def read_registry(store: TableStore) -> DataFrame:

@@ -23,8 +23,8 @@ def _crime_rates(zones: DataFrame, incidents: DataFrame, settings: Settings) ->
 
 def hotspots(zones: DataFrame, links: DataFrame, incidents: DataFrame, settings: Settings) -> DataFrame:
     """Each zone's crime density, and whether it is unusually high or low around the zone."""
-    rates = _crime_rates(zones, incidents, settings).selectExpr("zone_fid AS node", "tasa_delitos_km2 AS value")
-    scored = getis_ord(materialize(rates), links).withColumnsRenamed({"node": "zone_fid", "value": "tasa_delitos_km2"})
+    rates = materialize(_crime_rates(zones, incidents, settings).select("zone_fid", "outline", "tasa_delitos_km2"))
+    scored = getis_ord(rates, links, "tasa_delitos_km2").drop("outline")
     z_score = F.col("z_score")
     spot = F.when(z_score >= SIGNIFICANT_Z, "hot").when(z_score <= -SIGNIFICANT_Z, "cold").otherwise("none")
     return scored.withColumn("spot", spot)
@@ -35,34 +35,36 @@ def autocorrelation(
 ) -> DataFrame:
     """Moran's I of population, schooling and crime density. Missing values are left out."""
     measured = _crime_rates(zones, incidents, settings).join(census, "cvegeo", "left")
-    nodes = measured.selectExpr("zone_fid AS node", "pob_total", "escolaridad_promedio", "tasa_delitos_km2")
-    return morans_i(materialize(nodes), links).withColumnRenamed("n_nodes", "n_zones")
+    measures = ["pob_total", "escolaridad_promedio", "tasa_delitos_km2"]
+    rows = materialize(measured.select("outline", *measures))
+    return morans_i(rows, links, measures).withColumnRenamed("n_rows", "n_zones")
 
 
 def commercial_districts(zones: DataFrame, links: DataFrame, newest: DataFrame, min_per_km2: float) -> DataFrame:
     """The zones dense in businesses, each with the contiguous district that it belongs to."""
     points = place_points(newest, layer_utm(zones))
+    zone = ["zone_fid", "outline", "ageb_area_total"]
     commercial = materialize(
-        locate_points(points, valid_only(zones), ["zone_fid", "ageb_area_total"])
-        .groupBy("zone_fid", "ageb_area_total")
+        locate_points(points, valid_only(zones), zone)
+        .groupBy(*zone)
         .agg(F.count_distinct("id_denue").alias("n_businesses"))
         .where(F.col("n_businesses") >= min_per_km2 * (F.col("ageb_area_total") / 1e6))
-        .drop("ageb_area_total")
     )
-    for end in ("src", "dst"):
-        links = links.join(commercial.select(F.col("zone_fid").alias(end)), end, "left_semi")
-    components = connected_components(links.where("src < dst")).withColumnRenamed("node", "zone_fid")
-    members = commercial.join(components, "zone_fid", "left").withColumn("component", F.coalesce("component", "zone_fid"))
+    # Each outline enters the graph once, as its lowest zone.
+    nodes = commercial.groupBy("outline").agg(F.min("zone_fid").alias("node"))
+    inner = links.join(nodes.toDF("src", "a"), "src").join(nodes.toDF("dst", "b"), "dst")
+    components = connected_components(inner.where("a <= b").selectExpr("a AS src", "b AS dst"))
+    members = materialize(commercial.join(nodes.join(components, "node"), "outline"))
     districts = members.groupBy("component").agg(
         F.min("zone_fid").alias("district_id"),
         F.count("*").alias("district_zones"),
         F.sum("n_businesses").alias("district_businesses"),
     )
-    return members.join(districts, "component").drop("component")
+    return members.select("zone_fid", "n_businesses", "component").join(districts, "component").drop("component")
 
 
 def fill_schooling(zones: DataFrame, links: DataFrame, census: DataFrame) -> DataFrame:
     """Each zone's schooling: the census figure, or else an estimate from the nearest zones with one."""
-    nodes = valid_only(zones).select("zone_fid", "cvegeo").join(census, "cvegeo", "left")
-    filled = spread_values(materialize(nodes.selectExpr("zone_fid AS node", "escolaridad_promedio AS value")), links)
-    return filled.toDF("zone_fid", "escolaridad_promedio", "filled_in_round")
+    rows = valid_only(zones).join(census, "cvegeo", "left").select("zone_fid", "outline", "escolaridad_promedio")
+    filled = spread_values(materialize(rows), links, "outline", "escolaridad_promedio")
+    return filled.selectExpr("zone_fid", "escolaridad_promedio", "step AS filled_in_round")

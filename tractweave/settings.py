@@ -95,6 +95,8 @@ class Settings:
         business_key: The zone column by which business counts are pooled. The short code
             ``cve_ageb`` is the traditional choice; use ``cvegeo`` wherever short codes repeat.
         control_total: The official population, by default that of the 2020 census.
+        cell_m: The grid cell of spatial joins. It affects only speed, and is best about twice the
+            width of a typical polygon.
         zone_layer, unit_layer: The names of the two layers' shapefiles, without extension.
         snapshot_years: The first and last year that four digits in a file name can stand for.
         first_short_year: The lowest ``YY`` accepted when those digits are read as ``MMYY``.
@@ -104,6 +106,7 @@ class Settings:
     epsilon: float = 1e-6
     business_key: str = "cve_ageb"
     control_total: int = 9_209_944
+    cell_m: float = 1024
     zone_layer: str = "zones"
     unit_layer: str = "units"
     high_impact_categories: Sequence[str] = HIGH_IMPACT_CATEGORIES

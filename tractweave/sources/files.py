@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from tractweave.execution import stage
+from tractweave.sources.outputs import write_table
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +116,4 @@ def log_skipped(skipped: DataFrame) -> None:
 
 def report_skipped(skipped: DataFrame, output_dir: str) -> None:
     """Store the full list as the table ``skipped_files``, and log how many there are per reason."""
-    path = f"{output_dir}/skipped_files"
-    skipped.write.mode("overwrite").parquet(path)
-    log_skipped(skipped.sparkSession.read.schema(skipped.schema).parquet(path))
-    log.info("Every skipped file is listed in %s", path)
+    log_skipped(write_table(skipped.hint("rebalance"), output_dir, "skipped_files"))

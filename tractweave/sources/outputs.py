@@ -4,9 +4,9 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tractweave.storage.folders import exists, write_text
+from tractweave.storage.folders import exists, list_names, write_text
 
 log = logging.getLogger(__name__)
 
@@ -15,9 +15,7 @@ FEATURE_TABLE = "build_unit_features"
 
 def write_table(df: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``name``, and return it as read back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        f"{output_dir}/{name}", partitionBy=list(partition_by)
-    )
+    _replacing(df, f"{output_dir}/{name}", partition_by).parquet(f"{output_dir}/{name}")
     # The schema keeps a partition column's type, which folder names alone would not.
     stored = df.sparkSession.read.schema(df.schema).parquet(f"{output_dir}/{name}")
     return stored.select(*(f"`{column}`" for column in df.columns))
@@ -33,8 +31,17 @@ def read_feature_table(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def write_geojson(features: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder ``name`` by UTF-8 text files with one ``feature_json`` per line."""
-    lines = features.select(*partition_by, "feature_json").write.partitionBy(*partition_by)
-    lines.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{output_dir}/{name}")
+    lines = features.select(*partition_by, "feature_json")
+    _replacing(lines, f"{output_dir}/{name}", partition_by).text(f"{output_dir}/{name}")
+
+
+def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but nothing that Spark did not write."""
+    own = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in list_names(df.sparkSession, path) if not name.startswith(own) and not name.endswith(".crc")]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no earlier output; choose another output folder")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def report(spark: SparkSession, output_dir: str, name: str, figures: dict | list) -> None:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +17,16 @@ def shared_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _ROOT_LOCK:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if not configured and context.master.split("[")[0] != "local":
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured:
+            if not current or urlparse(configured).path.rstrip("/") not in current:
+                context.setCheckpointDir(configured)
+            return configured.rstrip("/")
+        if not current:
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tractweave-"))
-        return (configured or context.getCheckpointDir()).rstrip("/")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tractweave-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

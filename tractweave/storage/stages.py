@@ -40,22 +40,26 @@ class Stages:
         self.run_no = len(folders.list_names(spark, f"{folder}/_runs")) + 1
         folders.write_text(spark, f"{folder}/_runs/{self.run_no}.json", json.dumps(self._fingerprints))
 
+    def can_reuse(self, name: str, inputs: Sequence[str]) -> bool:
+        """Whether the stage is stored whole, and was made from these inputs as they are now."""
+        done = self.completion(name) if self.reuse else None
+        if done is None or done.fingerprint != self._fingerprint(inputs):
+            return False
+        return len(self.read(name).inputFiles()) == done.n_files
+
     def table(
         self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """The stored stage ``name``, built from ``inputs``, which may include earlier stages."""
-        sources = json.dumps([name, *(self._fingerprints[source] for source in inputs)])
-        fingerprint = self._fingerprints[name] = hashlib.sha256(sources.encode()).hexdigest()
-
-        done = self.completion(name) if self.reuse else None
-        if done and done.fingerprint == fingerprint and len((stored := self.read(name)).inputFiles()) == done.n_files:
-            log.info("Reusing stage %s from run %d", name, done.run_no)
-            return stored
+        """The stored stage ``name``, which depends on the named ``inputs``; built now if need be."""
+        if self.can_reuse(name, inputs):
+            log.info("Reusing the stage %s", name)
+            return self.read(name)
 
         # The old record is blanked first, so that no stop can leave it beside a partial table.
         folders.write_text(self.spark, self._record_path(name), "")
         stored = write_table(build(), self.folder, name, partition_by)
-        self.record(name, Completion(self.run_no, fingerprint, len(stored.inputFiles()), stored.schema.jsonValue()))
+        n_files, schema = len(stored.inputFiles()), stored.schema.jsonValue()
+        self.record(name, Completion(self.run_no, self._fingerprint(inputs), n_files, schema))
         return stored
 
     def record(self, name: str, completion: Completion) -> None:
@@ -90,5 +94,8 @@ class Stages:
             for number, name in enumerate(names, 1)
         )
 
+    def _fingerprint(self, inputs: Sequence[str]) -> str:
+        return hashlib.sha256(json.dumps([self._fingerprints[name] for name in inputs]).encode()).hexdigest()
+
     def _record_path(self, name: str) -> str:
         return f"{self.folder}/_stages/{name}.json"

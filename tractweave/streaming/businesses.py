@@ -48,13 +48,13 @@ def start_zone_economy(
     """
 
     def write(store: TableStore, batch: DataFrame, batch_no: int) -> None:
-        newest = materialize(batch.agg(F.max("snapshot").alias("snapshot")))
-        arrived = newest.first().snapshot
-        stored = store.read(NEWEST_SNAPSHOT).first().snapshot if store.has(NEWEST_SNAPSHOT) else None
-        if arrived is None or (stored is not None and arrived < stored):
+        rows = businesses.Directory(batch, settings).newest()
+        newest = materialize(rows.select("snapshot").limit(1))
+        arrived, stored = newest.first(), store.read(NEWEST_SNAPSHOT).first()
+        if not arrived or (stored and arrived < stored):
             return
 
-        points = place_points(batch.where(F.col("snapshot") == newest.scalar()), settings.utm)
+        points = place_points(rows, settings.utm)
         activity = ["zone_fid", "snapshot", "cve_scian"]
         located = locate_points(points, zones, ["zone_fid"])
         tallies = materialize(located.groupBy(*activity).agg(F.count("id_denue").alias("businesses")))
@@ -71,6 +71,5 @@ def start_zone_economy(
         else:
             store.commit(batch_label(batch_no), replace=changes | {NEWEST_SNAPSHOT: newest})
 
-    cleaned = businesses.Directory(records, settings).cleaned()
-    needed = cleaned.select("id_denue", "snapshot", "cve_scian", "latitud", "longitud")
+    needed = records.select("source_file", "id_denue", "cve_scian", "cve_ageb", "latitud", "longitud")
     return start_stream(needed, output_dir, write, every)
