@@ -42,7 +42,9 @@ def measure(polygons: list, counts: Callable[[list[bool]], bool]) -> tuple[float
     area = moment_x = moment_y = 0.0
     for west, east in pairwise(sorted(cuts)):
         middle, inside = (west + east) / 2, [False] * len(polygons)
-        stack = sorted((_height(edge, middle), edge, number) for edge, number in edges if edge[0][0] < middle < edge[1][0])
+        stack = sorted(
+            (_height(edge, middle), edge, number) for edge, number in edges if edge[0][0] < middle < edge[1][0]
+        )
         for (_, low, number), (_, high, _) in pairwise(stack):
             inside[number] = not inside[number]
             # Simpson's rule is exact here.
@@ -58,7 +60,11 @@ def star(chance: random.Random, x: float, y: float, radius: float, points: int)
 
     def outline(low: float, high: float) -> list:
         spokes = ((2 * math.pi * step / points, chance.uniform(low, high) * radius) for step in range(points))
-        flat = [round(value) for angle, reach in spokes for value in (x + reach * math.cos(angle), y + reach * math.sin(angle))]
+        flat = [
+            round(value)
+            for angle, reach in spokes
+            for value in (x + reach * math.cos(angle), y + reach * math.sin(angle))
+        ]
         return ring(*flat)[:: chance.choice([1, -1])]
 
     return [[outline(0.55, 1), *([outline(0.15, 0.3)] if chance.random() < 0.4 else [])]]

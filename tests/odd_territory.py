@@ -65,7 +65,13 @@ def _zones() -> list[tuple]:
         for column in range(SIDE)
         for row in range(SIDE)
     ]
-    rows += [rows[3], rows[3], (*rows[1][:4], *rows[20][4:]), (None, "1", "1", "77", DEGREES, [[_cell(SIDE, 0)]]), ("09", "1", "1", None, DEGREES, [[_cell(SIDE, 1)]])]
+    rows += [
+        rows[3],
+        rows[3],
+        (*rows[1][:4], *rows[20][4:]),
+        (None, "1", "1", "77", DEGREES, [[_cell(SIDE, 0)]]),
+        ("09", "1", "1", None, DEGREES, [[_cell(SIDE, 1)]]),
+    ]
     rows.append(("09", "7", "1", "12345", METRES, [[box(481_500, 2_100_000, 560_000, 2_190_000)]]))
     rows += [("09", "1", "1", "01A", *shape) for shape in _broken_shapes()]
     return [(100 - number, *row) for number, row in enumerate(rows)]
@@ -82,7 +88,12 @@ def _units() -> list[tuple]:
         (None, "No key", *rows[1][2:]),
         ("U-00", None, DEGREES, [[_cell(4, 4)]]),
         ("U-ñ", "Two zones", DEGREES, [[_cell(1, 1)], [_cell(3, 1)]]),
-        ("U-9", "Vast", METRES, [[box(440_000, 2_110_000, 520_000, 2_180_000), box(479_300, 2_145_500, 480_200, 2_146_300)]]),
+        (
+            "U-9",
+            "Vast",
+            METRES,
+            [[box(440_000, 2_110_000, 520_000, 2_180_000), box(479_300, 2_145_500, 480_200, 2_146_300)]],
+        ),
         ("U-8", "Far", METRES, [[box(300_000, 2_000_000, 300_400, 2_000_400)]]),
     ]
     rows += [("U-11", "Broken", *shape) for shape in _broken_shapes()]
@@ -107,16 +118,22 @@ def _businesses(chance: random.Random) -> list[tuple]:
     rows = []
     for number in range(260):
         place, activity = _place(chance), chance.choice(["461110", "461110", "722511", "812110", "4", None])
-        name = chance.choice(["CAFÉ LUNA", "cafe  luna ", "CAFE LUNAS", "CAFE DUNAS", "SIN NOMBRE", f"TALLER {number}", "", None])
+        name = chance.choice(
+            ["CAFÉ LUNA", "cafe  luna ", "CAFE LUNAS", "CAFE DUNAS", "SIN NOMBRE", f"TALLER {number}", "", None]
+        )
         for release in chance.sample(RELEASES, chance.randrange(1, len(RELEASES) + 1)):
             place = _place(chance) if chance.random() < 0.15 else place
             lon, lat = map(repr, place)
             if chance.random() < 0.1:
-                lon, lat = chance.choice([("0", "0.0"), (lat, lon), (None, lat), ("inf", lat), ("n/d", lat), (f" {lon}", "0")])
+                lon, lat = chance.choice(
+                    [("0", "0.0"), (lat, lon), (None, lat), ("inf", lat), ("n/d", lat), (f" {lon}", "0")]
+                )
             identity = None if "2010" in release or chance.random() < 0.05 else str(number)
             band = chance.choice(["1", "1", "1", "0 A 5 PERSONAS", "251 y MÁS personas", "13", "1 ", "1.0", None])
             code = chance.choice(["11A", "11A", "011A", "11A", "12.0", "", None])
-            rows.append((release, identity, name, activity, band, lat, lon, chance.choice(["01000", "", None]), code, None))
+            rows.append(
+                (release, identity, name, activity, band, lat, lon, chance.choice(["01000", "", None]), code, None)
+            )
     # The newest release of all has no usable record, so the one before it counts.
     return rows + rows[:40] + [("denue_09_0127_csv.zip", "1", "LOST", "461110", "1", "0", "0", None, "1", None)]
 
@@ -131,16 +148,35 @@ def _reports(chance: random.Random) -> list[tuple]:
                 lon, lat = chance.choice([(None, None), (lon, math.nan), (math.inf, lat), (0.0, 0.0), (lat, lon)])
             category = chance.choice([*HIGH_IMPACT_CATEGORIES[:5], "violación", "HURTO MENOR", None])
             received = happened + timedelta(days=chance.choice([0, 0, 7, 28, 365, -3]))
-            rows.append((7 if number % 3 == 0 else number, chance.choice([happened] * 9 + [None]), received, category, None, lat, lon))
+            rows.append(
+                (
+                    7 if number % 3 == 0 else number,
+                    chance.choice([happened] * 9 + [None]),
+                    received,
+                    category,
+                    None,
+                    lat,
+                    lon,
+                )
+            )
     return rows + rows[:50]
 
 
 def _prices(chance: random.Random) -> list[tuple]:
     rows = []
     for number in range(500):
-        day = chance.choice([None, date(2025, 5, 1), date(2009, 1, 1), *(date(2023, 1, 1) + timedelta(chance.randrange(900)) for _ in range(17))])
+        day = chance.choice(
+            [
+                None,
+                date(2025, 5, 1),
+                date(2009, 1, 1),
+                *(date(2023, 1, 1) + timedelta(chance.randrange(900)) for _ in range(17)),
+            ]
+        )
         area, price = (
-            chance.choice([None, 0.0, -5.0, math.nan, math.inf]) if chance.random() < 0.1 else float(chance.randrange(top // 5, top))
+            chance.choice([None, 0.0, -5.0, math.nan, math.inf])
+            if chance.random() < 0.1
+            else float(chance.randrange(top // 5, top))
             for top in (200, 4_000_000)
         )
         rows.append((number, day, chance.choice(["casa", "local", None]), area, price, *_place(chance)[::-1]))

@@ -50,7 +50,8 @@ def test_the_stored_table_has_the_hand_worked_values_and_its_geometry(spark, bui
 
 
 def test_the_build_stores_histories_reports_and_map_layers(spark, built):
-    assert [spark.read.parquet(str(built / name)).count() for name in ("consolidate_snapshots", "clean_businesses")] == [8, 8]
+    for history in ("consolidate_snapshots", "clean_businesses"):
+        assert spark.read.parquet(str(built / history)).count() == 8
     assert json.loads((built / "census_matches.json").read_text())["n_unmatched"] == 1
     assert json.loads((built / "population.json").read_text())["population"] == 1320
     layer = read_features(built / "demographic_layers" / "layer_name=pob_total")

@@ -39,15 +39,21 @@ ARCHIVES = {
     "c/backup_2020.zip": zipped({"a.csv": NEW_RELEASE}),
 }
 CENSUS_FILES = {
-    "a/census.csv": '"NOM_LOC",POBTOT,MZA,EXTRA\r\n"Cañada, ""alta""", 12 ,001,x\r\n\r\nNA,*,"",x\r\n'.encode("utf-8-sig"),
+    "a/census.csv": '"NOM_LOC",POBTOT,MZA,EXTRA\r\n"Cañada, ""alta""", 12 ,001,x\r\n\r\nNA,*,"",x\r\n'.encode(
+        "utf-8-sig"
+    ),
     "b/census.csv": b"MZA,NOM_LOC\n" + b"1,plain\n" * 300 + "2,Peñón\n3".encode("latin-1"),
     "c/census.csv": b"",
 }
 CRIME_FILES = {
-    "ok/reports.csv": 'longitud,calle,categoria_delito,latitud\n-99.1,"a, b",VIOLACIÓN, 19.5 \n-inf,,"NA",nan\n'.encode(),
+    "ok/reports.csv": 'longitud,calle,categoria_delito,latitud\n-99.1,"a, b",VIOLACIÓN, 19.5 \n-inf,,"NA",nan\n'.encode(
+        
+    ),
     "not_utf8/reports.csv": "categoria_delito,latitud,longitud\nVIOLACIÓN,1,1\n".encode("latin-1"),
     "missing_column/reports.csv": b"categoria_delito,LATITUD,longitud\nA,1,1\n",
-    "bad_coordinate/reports.csv": b"categoria_delito,latitud,longitud\n" + b"A,1,1\n" * (ROWS_PER_BATCH + 1) + b"A,1,7f\n",
+    "bad_coordinate/reports.csv": b"\n".join(
+        [b"categoria_delito,latitud,longitud", *[b"A,1,1"] * (ROWS_PER_BATCH + 1), b"A,1,7f"]
+    ),
 }
 
 
@@ -73,15 +79,21 @@ def test_every_archive_gets_an_outcome(spark, archives):
         ("ok", "header only.csv", "ISO-8859-1", 0),
         ("ok", "empty.csv", "ISO-8859-1", 0),
     ]
-    skipped = [(reason, None, None, None) for reason in ("no_csv", "corrupt", "corrupt", "corrupt", "undated", "ignored")]
-    assert_same_rows(ingest.archive_audit(spark, archives), [(path, *row) for path, row in zip(ARCHIVES, loaded + skipped)])
+    skipped = [
+        (reason, None, None, None) for reason in ("no_csv", "corrupt", "corrupt", "corrupt", "undated", "ignored")
+    ]
+    assert_same_rows(
+        ingest.archive_audit(spark, archives), [(path, *row) for path, row in zip(ARCHIVES, loaded + skipped)]
+    )
 
 
 def test_headers_are_matched_per_archive(spark, archives):
     headers = ingest.harmonize_headers(spark, archives).collect()
     assert len(headers) == 4 * 9
     old = {row.standard_name: (row.source_header, row.column_no) for row in headers if "2010" in row.file_path}
-    assert (old["codigo_postal"], old["cve_ageb"], old["id_denue"]) == ((" Código Postal ", 1), ("AGEB", 7), (None, None))
+    assert old["codigo_postal"] == (" Código Postal ", 1)
+    assert old["cve_ageb"] == ("AGEB", 7)
+    assert old["id_denue"] == (None, None)
 
 
 def test_consolidation_keeps_text_and_replaces_its_output(spark, archives, tmp_path):
@@ -98,13 +110,18 @@ def test_consolidation_keeps_text_and_replaces_its_output(spark, archives, tmp_p
 def test_an_archive_larger_than_a_batch_is_read_whole(spark, tmp_path):
     lines = [f"{number},{'x' * (200_000 if number == 5 else 1)},19,-99" for number in range(2 * ROWS_PER_BATCH + 1)]
     archive = zipped({"a.csv": "\n".join(["id,nom_estab,latitud,longitud", *lines]).encode()})
-    history = ingest.consolidate_snapshots(spark, add_rows(tmp_path, business_archives=file_rows({"denue_2020.zip": archive})))
-    assert history.selectExpr("count(DISTINCT id_denue)", "max(length(nombre_establecimiento))").first() == (len(lines), 200_000)
+    history = ingest.consolidate_snapshots(
+        spark, add_rows(tmp_path, business_archives=file_rows({"denue_2020.zip": archive}))
+    )
+    extent = history.selectExpr("count(DISTINCT id_denue)", "max(length(nombre_establecimiento))")
+    assert extent.first() == (len(lines), 200_000)
 
 
 def test_census_files_in_either_encoding(spark, csv_folder):
     expected = [("UTF-8", 'Cañada, "alta"', "001", " 12 "), ("UTF-8", None, None, "*")]
-    expected += [("ISO-8859-1", name, block, None) for name, block in [("plain", "1")] * 300 + [("Peñón", "2"), (None, "3")]]
+    expected += [
+        ("ISO-8859-1", name, block, None) for name, block in [("plain", "1")] * 300 + [("Peñón", "2"), (None, "3")]
+    ]
     for records, _ in (
         delimited.read_census_files(file_frame(spark, CENSUS_FILES), ["pobtot"]),
         csv_folders.scan_census_folder(spark, csv_folder, "census.csv", ["pobtot"]),
@@ -155,7 +172,9 @@ def test_layers_are_read_whole_or_skipped_with_a_reason(spark, tmp_path):
 
     files = layer("v1.2/utf8") | layer("v1.2/latin", "cpg", encoding="ISO-8859-1", wkt=LON_LAT_WKT)
     for part in ("shp", "dbf", "prj"):
-        files |= layer(f"missing_{part}/a", part) | layer(f"cut_short/{part}", part, -2) | layer(f"cut_short/no_{part}", part, 0)
+        files |= layer(f"missing_{part}/a", part) | layer(f"cut_short/{part}", part, -2) | layer(
+            f"cut_short/no_{part}", part, 0
+        )
     files |= layer("unsupported_crs/zone", wkt=UTM_WKT.replace("-99.0", "-93.0"))
     files |= layer("unsupported_crs/datum", wkt=LON_LAT_WKT.replace("D_WGS_1984", "D_North_American_1927"))
 

@@ -88,7 +88,9 @@ def test_projection_gives_known_positions_and_returns(spark, crs, lon, lat, x, y
 
 def test_points_and_vertices_project_to_the_same_bits(spark):
     grid = spark.range(2000).selectExpr("-102 + id * 0.003D AS longitud", "id * 0.0417D AS latitud")
-    points = place_points(grid, DEFAULTS.utm).selectExpr("*", "array(array(array(struct(longitud AS x, latitud AS y)))) AS g")
+    points = place_points(grid, DEFAULTS.utm).selectExpr(
+        "*", "array(array(array(struct(longitud AS x, latitud AS y)))) AS g"
+    )
     vertex = convert_polygon("g", DEFAULTS.utm.to_metres())[0][0][0]
     assert points.where(vertex == F.struct("x", "y")).count() == 2000
 

@@ -33,7 +33,9 @@ def labelled_by_schooling(units: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def predictions(spark):
     units = made_up_units(300)
-    return models.cross_validate(frame(spark, units + units[:5], FEATURES), frame(spark, labelled_by_schooling(units), CLASSES))
+    return models.cross_validate(
+        frame(spark, units + units[:5], FEATURES), frame(spark, labelled_by_schooling(units), CLASSES)
+    )
 
 
 def test_classes_are_learned_and_probabilities_add_up(predictions):
@@ -48,14 +50,18 @@ def test_a_fold_never_sees_its_own_labels(spark, predictions):
     units = made_up_units(300)
     spoiled = [(key, "Alto" if ord(key[-1]) % 5 == 0 else label) for key, label in labelled_by_schooling(units)]
     again = models.cross_validate(frame(spark, units, FEATURES), frame(spark, spoiled, CLASSES))
-    before, after = (dict(rows.where("fold_no = 0").select("cve_unidad_territorial", "p_alto").collect()) for rows in (predictions, again))
+    before, after = (
+        dict(rows.where("fold_no = 0").select("cve_unidad_territorial", "p_alto").collect())
+        for rows in (predictions, again)
+    )
     assert len(before) == 60 and after == pytest.approx(before, abs=1e-6)
 
 
 def test_too_little_training_data_gives_class_shares(spark):
     def predict(labels: dict) -> dict:
         units = [(0, key, *made_up_units(1)[0][2:]) for key in labels]
-        rows = models.cross_validate(frame(spark, units, FEATURES), frame(spark, list(labels.items()), CLASSES)).collect()
+        classes = frame(spark, list(labels.items()), CLASSES)
+        rows = models.cross_validate(frame(spark, units, FEATURES), classes).collect()
         return {row.cve_unidad_territorial: (row.fold_no, round(row.p_alto, 6)) for row in rows}
 
     assert predict({"añ": "Alto"}) == {"añ": (ord("ñ") % 5, 0.333333)}
@@ -77,7 +83,9 @@ def test_shapley_values_add_up_and_single_out_the_true_cause(predictions):
 
 def test_held_out_prices_are_predicted_from_the_others_only(spark):
     chance, units = random.Random(2), made_up_units(20)
-    strips = layer(spark, [[[box(499_000, 11_053 * fid, 501_000, 11_053 * (fid + 1))]] for fid in range(21)], "unit_fid")
+    strips = layer(
+        spark, [[[box(499_000, 11_053 * fid, 501_000, 11_053 * (fid + 1))]] for fid in range(21)], "unit_fid"
+    )
     prices = []
     for number in range(600):
         fid, days, kind = chance.randrange(20), chance.randrange(3000), chance.choice(["casa", "local", None])

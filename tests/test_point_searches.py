@@ -37,13 +37,19 @@ def test_distinct_members_within_each_radius(spark, leaf_size):
         counts = [len({member for gap, member in gaps if gap <= radius}) for radius in (100, 250)]
         expected += [(*centre, counts, min(gaps)[0])] if counts[1] else []
     found = count_within(
-        frame(spark, centres, "x double, y double"), frame(spark, points, "id long, x double, y double"), "id", (100, 250), leaf_size
+        frame(spark, centres, "x double, y double"),
+        frame(spark, points, "id long, x double, y double"),
+        "id",
+        (100, 250),
+        leaf_size,
     )
     assert_same_rows(found, expected)
 
 
 def test_nearest_neighbours_at_any_distance(spark, many_partitions):
-    points = [(f"p{number}", "hot" if number % 2 else f"g{number % 11}", *point) for number, point in enumerate(lumpy(3, 500))]
+    points = [
+        (f"p{number}", "hot" if number % 2 else f"g{number % 11}", *point) for number, point in enumerate(lumpy(3, 500))
+    ]
     points += [("far", "hot", 200_000.0, 9_000_000.0), ("alone", "one", 5.0, 5.0)]
     points += [("west", "two", 170_000.0, 0.0), ("east", "two", 830_000.0, 9_000_000.0)]
     expected = []
@@ -51,7 +57,10 @@ def test_nearest_neighbours_at_any_distance(spark, many_partitions):
         gaps = [(math.dist(here, there), other) for other, kind, *there in points if kind == group and other != name]
         nearest = sorted(gaps, key=lambda entry: (round(entry[0], 3), entry[1]))[:3]
         expected += [(name, rank, other, gap) for rank, (gap, other) in enumerate(nearest, 1)]
-    assert_same_rows(nearest_neighbours(frame(spark, points, "id string, kind string, x double, y double"), "id", "kind", 3), expected)
+    assert_same_rows(
+        nearest_neighbours(frame(spark, points, "id string, kind string, x double, y double"), "id", "kind", 3),
+        expected,
+    )
 
 
 @pytest.mark.parametrize("crowd_size", [1000, 5])
@@ -95,6 +104,9 @@ def test_no_similar_name_is_missed(spark, block_size):
     left, right = ({(1, mistyped(stem)) for stem in stems * 14} | {(2, "AB")} for _ in range(2))
     pairs = ((block, a, b, edit_distance(a, b)) for (block, a), (other, b) in product(left, right) if block == other)
     found = similar_names(
-        frame(spark, list(left), "block int, name string"), frame(spark, list(right), "block int, other_name string"), ["block"], block_size
+        frame(spark, list(left), "block int, name string"),
+        frame(spark, list(right), "block int, other_name string"),
+        ["block"],
+        block_size,
     )
     assert_same_rows(found, [pair for pair in pairs if pair[-1] <= 2])

@@ -46,7 +46,9 @@ def either_join(request, monkeypatch):
 
 
 def test_known_overlap_areas(spark):
-    left, right = ([moved(case[side], east=480_000 + 50 * at) for at, case in enumerate(KNOWN_AREAS)] for side in (0, 1))
+    left, right = (
+        [moved(case[side], east=480_000 + 50 * at) for at, case in enumerate(KNOWN_AREAS)] for side in (0, 1)
+    )
     pairs = overlay(layer(spark, left, "a"), layer(spark, right, "b"), ["a"], ["b"]).where("abs(shared_m2) > 1e-9")
     assert_same_rows(pairs, [(at, at, float(case[2])) for at, case in enumerate(KNOWN_AREAS) if case[2]])
 
@@ -61,24 +63,32 @@ def test_overlay_is_exact_on_any_grid(spark, either_join, cells):
 
 def test_areas_split_exactly_over_a_regular_grid(spark):
     left, right = scatter(3, 1)[:2], scatter(4, 1)[:2]
-    cells = {(i, j): [[box(300 * i, 300 * j, 300 * i + 300, 300 * j + 300)]] for i, j in product(range(-4, 4), repeat=2)}
+    cells = {
+        (i, j): [[box(300 * i, 300 * j, 300 * i + 300, 300 * j + 300)]] for i, j in product(range(-4, 4), repeat=2)
+    }
     a, b = layer(spark, left[:1], "a", 256), layer(spark, right[1:], "b")
     pieces = [(0, *cell, measure([left[0], square], all)[0]) for cell, square in cells.items()]
     pieces = [row for row in pieces if row[-1]]
     assert_same_rows(cut_by_grid(a, ["a"], 300).where("abs(shared_m2) > 1e-6"), pieces)
     shared = [(0, 0, i, j, measure([left[0], right[1], cells[i, j]], all)[0]) for _, i, j, _ in pieces]
     assert any(row[-1] for row in shared)
-    assert_same_rows(overlay_by_cell(a, b, ["a"], ["b"], 300).where("abs(shared_m2) > 1e-6"), [r for r in shared if r[-1]])
+    assert_same_rows(
+        overlay_by_cell(a, b, ["a"], ["b"], 300).where("abs(shared_m2) > 1e-6"), [r for r in shared if r[-1]]
+    )
 
 
 @pytest.mark.parametrize("cell_m", [16, 1024])
 def test_points_match_every_polygon_that_holds_or_touches_them(spark, either_join, cell_m):
     chance = random.Random(6)
-    polygons = [*scatter(5), [[ring(0, 0, 800, 800, 800, 0, 0, 800)]], [[box(0, 0, 500, 500)], [box(250, 250, 750, 750)]]]
+    polygons = [
+        *scatter(5), [[ring(0, 0, 800, 800, 800, 0, 0, 800)]], [[box(0, 0, 500, 500)], [box(250, 250, 750, 750)]]
+    ]
     outlines = [points for polygon in polygons for piece in polygon for points in piece]
     points = {point for points in outlines for point in points}
     points |= {((x0 + x1) / 2, (y0 + y1) / 2) for points in outlines for (x0, y0), (x1, y1) in pairwise(points)}
-    points |= {(x, y - 3) for x, y in points} | {(chance.uniform(-900, 900), chance.uniform(-900, 900)) for _ in range(200)}
+    points |= {(x, y - 3) for x, y in points} | {
+        (chance.uniform(-900, 900), chance.uniform(-900, 900)) for _ in range(200)
+    }
     expected = [(x, y, fid) for x, y in points for fid, polygon in enumerate(polygons) if holds(polygon, x, y)]
     probes = frame(spark, [*points, (None, 1.0), (math.nan, math.nan)], "x double, y double")
     assert_same_rows(locate_points(probes, layer(spark, [*polygons, None, []], cell_m=cell_m), ["fid"]), expected)
@@ -116,7 +126,9 @@ def test_nearest_polygon_within_reach(spark):
 @pytest.mark.parametrize("cell_m", [16, 1024])
 def test_union_counts_shared_ground_once(spark, cell_m):
     polygons = [*scatter(9), [[box(0, 0, 512, 256)]]]
-    assert_same_rows(union_centroid(layer(spark, polygons + polygons[:3] * 20, cell_m=cell_m)), [measure(polygons, any)])
+    assert_same_rows(
+        union_centroid(layer(spark, polygons + polygons[:3] * 20, cell_m=cell_m)), [measure(polygons, any)]
+    )
 
 
 def test_union_of_nothing(spark):

@@ -15,10 +15,21 @@ from tractweave.operators.distribution import describe, quantile_edges
 
 def test_exact_statistics_across_partitions(spark, many_partitions):
     chance = random.Random(1)
-    groups = {"hot": [chance.choice([3.0, chance.gauss(0, 9)]) for _ in range(3000)], None: [1.0, 4.0], "flat": [0.1] * 7}
+    groups = {
+        "hot": [chance.choice([3.0, chance.gauss(0, 9)]) for _ in range(3000)], None: [1.0, 4.0], "flat": [0.1] * 7
+    }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None, math.nan, math.inf]]
     expected = [
-        (group, len(v) + 3, 2, len(set(v)) + 1, len(v), np.mean(v), np.std(v, ddof=1), *np.quantile(v, np.linspace(0, 1, 5)))
+        (
+            group,
+            len(v) + 3,
+            2,
+            len(set(v)) + 1,
+            len(v),
+            np.mean(v),
+            np.std(v, ddof=1),
+            *np.quantile(v, np.linspace(0, 1, 5)),
+        )
         for group, v in groups.items()
     ]
     expected += [("one", 1, 0, 1, 1, 5.0, None, *[5.0] * 5), ("none", 1, 1, 0, 0, *[None] * 7)]
@@ -58,8 +69,12 @@ def test_correlation_uses_each_complete_pair(spark):
 
 def test_table_profile_counts_nan_as_null_only_in_numbers(spark):
     rows = [("NaN", math.nan, []), ("", -math.inf, None), (None, None, [None]), ("x", 1.0, [1])]
-    expected = [("text", 1, "string", 4, 3, 1, 0), ("size", 2, "double", 4, 2, 2, 1), ("items", 3, "array<int>", 4, 3, 1, 0)]
-    assert_same_rows(profiling.table_profile(frame(spark, rows, "text string, size double, items array<int>")), expected)
+    expected = [
+        ("text", 1, "string", 4, 3, 1, 0), ("size", 2, "double", 4, 2, 2, 1), ("items", 3, "array<int>", 4, 3, 1, 0)
+    ]
+    assert_same_rows(
+        profiling.table_profile(frame(spark, rows, "text string, size double, items array<int>")), expected
+    )
 
 
 def test_a_sample_ignores_layout_and_never_overdraws(spark):
@@ -78,7 +93,9 @@ def test_every_row_has_the_same_chance_of_being_sampled(spark):
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats(spark):
-    table = spark.range(300_000).selectExpr("length(string(id)) AS digits", "IF(id = 1, '', string(nullif(id, 0))) AS value")
+    table = spark.range(300_000).selectExpr(
+        "length(string(id)) AS digits", "IF(id = 1, '', string(nullif(id, 0))) AS value"
+    )
 
     def estimates(rows) -> dict:
         return dict(rows.groupBy("digits").agg(sketches.approx_distinct("value")).collect())
@@ -97,7 +114,8 @@ def test_approximate_edges_have_nearly_the_right_rank(spark):
 
 
 def test_frequent_values_among_many_rare_ones(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 IN (1, 2, 4) THEN 'just' WHEN id % 300 = 5 THEN 'not' ELSE string(id) END"
+    name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 IN (1, 2, 4) THEN 'just'
+        WHEN id % 300 = 5 THEN 'not' ELSE string(id) END"""
     table = spark.range(330_000).selectExpr(f"IF(id < 300000, {name}, NULL) AS name")
     found = sketches.frequent_values(table, "name", 0.005, 0.001).collect()
     assert {row.name: row.approx_count for row in found} == pytest.approx({"hot": 100_000, "just": 1500}, abs=150)
@@ -113,7 +131,11 @@ def test_drifting_tables_are_harmonized_and_stacked(spark):
 
 
 def test_aggregates_by_specification(spark):
-    table = frame(spark, [("a", None, None), ("b", 1.0, 2.0), ("b", 2.0, None), (None, 9.0, 9.0)], "k string, s double, m double")
-    assert_same_rows(tabular.aggregate_by_spec(table, "k", {"s": "sum", "m": "mean"}), [("a", 0.0, None), ("b", 3.0, 2.0)])
+    table = frame(
+        spark, [("a", None, None), ("b", 1.0, 2.0), ("b", 2.0, None), (None, 9.0, 9.0)], "k string, s double, m double"
+    )
+    assert_same_rows(
+        tabular.aggregate_by_spec(table, "k", {"s": "sum", "m": "mean"}), [("a", 0.0, None), ("b", 3.0, 2.0)]
+    )
     with pytest.raises(ValueError, match="median"):
         tabular.aggregate_by_spec(table, "k", {"s": "median"})

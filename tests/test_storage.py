@@ -20,7 +20,9 @@ def rows(spark, *pairs):
 
 def failing_rows(spark):
     """Rows whose last partition fails, after the others may have been written."""
-    return spark.range(100, numPartitions=4).selectExpr("int(id) AS key", "IF(id = 99, raise_error('lost'), 1) AS value")
+    return spark.range(100, numPartitions=4).selectExpr(
+        "int(id) AS key", "IF(id = 99, raise_error('lost'), 1) AS value"
+    )
 
 
 def test_commits_append_or_replace_by_key_and_apply_once(spark, tmp_path):

@@ -44,12 +44,16 @@ def deliver_in_parts(job, spark, tmp_path, table: str, parts: list[list[tuple]])
     return job(spark, folder, output)
 
 
-@pytest.mark.parametrize("job", [streams.stream_security_features, streams.stream_crime_windows, streams.stream_crime_bursts])
+@pytest.mark.parametrize(
+    "job", [streams.stream_security_features, streams.stream_crime_windows, streams.stream_crime_bursts]
+)
 def test_report_streams_survive_disorder_and_stops(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(grid, "BROADCAST_EDGES", 0)
     reports = odd_tables()["crime_reports"]
     random.Random(2).shuffle(reports)
-    result = deliver_in_parts(job, spark, tmp_path, "crime_reports", [reports[::3], reports[1::3], reports[2::3] + reports[:99]])
+    result = deliver_in_parts(
+        job, spark, tmp_path, "crime_reports", [reports[::3], reports[1::3], reports[2::3] + reports[:99]]
+    )
     assert_matches_sql(result, job.__name__, tmp_path)
 
 
@@ -74,7 +78,9 @@ def test_streamed_archives_are_loaded_exactly_once(spark, tmp_path):
         {"a/denue_2020 (1).zip": release("1"), "a/denue_2022.zip": release()},
         {"b/denue_2010.zip": release("", "3")},
     ]
-    result = deliver_in_parts(streams.stream_archive_ingest, spark, tmp_path, "business_archives", list(map(file_rows, deliveries)))
+    result = deliver_in_parts(
+        streams.stream_archive_ingest, spark, tmp_path, "business_archives", list(map(file_rows, deliveries))
+    )
     expected = [(2020, 2, 4, 3), (2022, 1, 0, 0), (2010, 1, 2, 1)]
     assert_same_rows(result, [(datetime(year, 1, 1), *counts) for year, *counts in expected])
 
@@ -83,9 +89,13 @@ def test_each_load_unpacks_only_new_archives(spark, tmp_path, monkeypatch):
     early = file_rows({"denue_2020.zip": release("1", "2"), "denue_none.zip": release("1")}, datetime(2024, 12, 31, 23))
     late = file_rows({"denue_2010.zip": release()}, datetime(2025, 1, 1))
     unpacked, read_archives = [], incremental.read_archives
-    monkeypatch.setattr(incremental, "read_archives", lambda files, s: unpacked.append(files.count()) or read_archives(files, s))
+    monkeypatch.setattr(
+        incremental, "read_archives", lambda files, s: unpacked.append(files.count()) or read_archives(files, s)
+    )
     result = updates.incremental_snapshot_load(spark, add_rows(tmp_path, business_archives=early + late))
-    assert_same_rows(result, [("denue_2020.zip", datetime(2020, 1, 1), 1, 2), ("denue_2010.zip", datetime(2010, 1, 1), 2, 0)])
+    assert_same_rows(
+        result, [("denue_2020.zip", datetime(2020, 1, 1), 1, 2), ("denue_2010.zip", datetime(2010, 1, 1), 2, 0)]
+    )
     assert unpacked == [2, 1]
 
 

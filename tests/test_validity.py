@@ -49,7 +49,9 @@ CASES = {
         "square": [[SHELL]],
         "repeated and in-line points": [[ring(0, 0, 0, 0, 5, 0, 10, 0, 10, 10, 10, 10)]],
         "hole touching the shell": [[SHELL, ring(0, 5, 4, 4, 4, 6)]],
-        "three holes touching in one point": [[SHELL, ring(5, 5, 2, 4, 2, 6), ring(5, 5, 8, 4, 8, 6), ring(5, 5, 4, 8, 6, 8)]],
+        "three holes touching in one point": [
+            [SHELL, ring(5, 5, 2, 4, 2, 6), ring(5, 5, 8, 4, 8, 6), ring(5, 5, 4, 8, 6, 8)]
+        ],
         "pieces touching at a corner": [[SHELL], [box(10, 10, 20, 20)]],
         "pieces touching twice": [[SHELL], [ring(10, 0, 20, 5, 10, 10, 15, 5)]],
         "island with a pond in a lake": [[SHELL, box(1, 1, 9, 9)], [box(3, 3, 7, 7), box(4, 4, 5, 5)]],
@@ -67,7 +69,9 @@ def judge(spark, polygons: dict) -> dict:
 def test_each_rule_in_both_ring_directions(spark):
     polygons = {name: polygon for cases in CASES.values() for name, polygon in cases.items()}
     expected = {name: verdict for verdict, cases in CASES.items() for name in cases}
-    reversed_rings = {name: shape and moved([[r[::-1] for r in piece] for piece in shape]) for name, shape in polygons.items()}
+    reversed_rings = {
+        name: shape and moved([[r[::-1] for r in piece] for piece in shape]) for name, shape in polygons.items()
+    }
     assert judge(spark, polygons) == expected
     assert judge(spark, reversed_rings) == expected
 

@@ -68,7 +68,10 @@ def example_tables(spark: SparkSession) -> dict[str, list[tuple]]:
     origin = {"east": anchor.x - 1000, "north": anchor.y - 1000}
     spots = frame(spark, [row[-1] for row in BUSINESSES] + INCIDENTS, "x int, y int")
     source = (f"x + {origin['east']!r}D", f"y + {origin['north']!r}D")
-    places = {(x, y): (lat, lon) for x, y, lon, lat in convert_points(spots, DEFAULTS.utm.to_degrees(), source, ("lon", "lat")).collect()}
+    places = {
+        (x, y): (lat, lon)
+        for x, y, lon, lat in convert_points(spots, DEFAULTS.utm.to_degrees(), source, ("lon", "lat")).collect()
+    }
     places[1000, 1000] = (19.0, -99.0)
     day = datetime(2024, 1, 1)
     return {
@@ -80,12 +83,16 @@ def example_tables(spark: SparkSession) -> dict[str, list[tuple]]:
             (fid, f"u{fid}", f'Peña "{fid}"', "Sur", METRES, moved([[outline]], **origin))
             for fid, outline in enumerate(UNITS, 1)
         ],
-        "census_blocks": [("9", town, "1", "Centro", code, *block.split()) for town, code, _, blocks in ZONES for block in blocks],
+        "census_blocks": [
+            ("9", town, "1", "Centro", code, *block.split()) for town, code, _, blocks in ZONES for block in blocks
+        ],
         "business_records": [
             (release, identity, "Shop", activity, "1", *map(repr, places[spot]), "01000", "1", None)
             for release, identity, activity, spot in BUSINESSES
         ],
-        "crime_reports": [(number, day, day, "SECUESTRO", None, *places[spot]) for number, spot in enumerate(INCIDENTS)],
+        "crime_reports": [
+            (number, day, day, "SECUESTRO", None, *places[spot]) for number, spot in enumerate(INCIDENTS)
+        ],
     }
 
 
@@ -106,11 +113,15 @@ def example_files(spark: SparkSession) -> dict[str, dict[str, bytes]]:
         | as_layer("b/units", "CVEUT NOMUT NOMDT", tables["unit_polygons"]),
         "census_files": {"a/census.csv": as_csv(census, tables["census_blocks"])},
         "crime_files": {
-            "a/reports.csv": as_csv("categoria_delito,calle,latitud,longitud", [row[3:] for row in tables["crime_reports"]]),
+            "a/reports.csv": as_csv(
+                "categoria_delito,calle,latitud,longitud", [row[3:] for row in tables["crime_reports"]]
+            ),
             "b/reports.csv": b"wrong,header\n",
         },
         "business_archives": {
-            f"a/{release}": zipped({"a.csv": as_csv(listing, [r[1:] for r in tables["business_records"] if r[0] == release])})
+            f"a/{release}": zipped(
+                {"a.csv": as_csv(listing, [r[1:] for r in tables["business_records"] if r[0] == release])}
+            )
             for release in (NEWEST, OLDER)
         },
     }

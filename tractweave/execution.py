@@ -1,6 +1,6 @@
 """Small controls over how Spark runs a plan."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -32,10 +32,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, *keys: str, busy_share: float = 1.0) -> DataFrame:
-    """Share a scan out over all cores, unless it has partitions for more than ``busy_share`` of them."""
+def spread(df: DataFrame, *keys: str, up_to: int | None = None) -> DataFrame:
+    """Share a small scan out over all cores. One with over ``up_to`` partitions, or one per core, stays as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() > busy_share * cores else df.repartition(cores, *keys)
+    return df if df.rdd.getNumPartitions() > (up_to or cores) else df.repartition(cores, *keys)
+
+
+def crowded_groups(df: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than ``limit`` rows and need a plan of their own; None if there are none."""
+    groups = df.groupBy(*key).count().where(F.col("count") > limit).select(*key)
+    crowded, facts = materialize_with(groups, n_groups=F.count("*"))
+    return crowded if facts["n_groups"] else None
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -204,7 +204,9 @@ def direct_vs_interpolated(spark: SparkSession, data_dir: str, settings: Setting
     return apportionment.interpolation_error(zones, units, territory.census(), newest, settings)
 
 
-def grid_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cell_m: float = 500) -> DataFrame:
+def grid_population(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cell_m: float = 500
+) -> DataFrame:
     """Spread each zone's people and dwellings over the square cells that it covers."""
     territory = Territory(spark, data_dir, settings)
     return apportionment.grid_population(territory.zones(validate=True), territory.census(), cell_m)

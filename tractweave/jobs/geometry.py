@@ -1,7 +1,6 @@
 """Jobs on the polygon layers and on the positions of points in them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tractweave.execution import spread
 from tractweave.functions.polygons import BOUNDS
@@ -37,7 +36,7 @@ def geometry_validity(spark: SparkSession, data_dir: str, settings: Settings = D
     """Judge every polygon of both layers: valid, or the reason why overlays leave it out."""
     tables = Territory(spark, data_dir)
     polygons = union_all(
-        tables.read(f"{layer}_polygons").select(F.lit(layer).alias("layer_name"), F.col(f"{layer}_fid").alias("fid"), "crs", "geom")
+        tables.read(f"{layer}_polygons").selectExpr(f"'{layer}' AS layer_name", f"{layer}_fid AS fid", "crs", "geom")
         for layer in ("zone", "unit")
     )
     return with_verdict(spread(polygons), settings.utm).drop("crs", "geom")
@@ -88,7 +87,8 @@ def union_centroid(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def zone_adjacency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the pairs of valid zones that share a vertex, in both directions."""
     valid = valid_only(with_verdict(Territory(spark, data_dir).zone_polygons(), settings.utm))
-    return shared_vertex_links(valid, "zone_fid").where("src != dst").toDF("zone_fid", "neighbour_fid", "shared_vertices")
+    links = shared_vertex_links(valid, "zone_fid").where("src != dst")
+    return links.toDF("zone_fid", "neighbour_fid", "shared_vertices")
 
 
 def simplify_unit_outlines(

@@ -4,9 +4,9 @@
 column that it needs is not there. Without ``output_dir``, the table is built and stored first.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tractweave.execution import in_parallel, materialize
+from tractweave.execution import in_parallel, materialize, spread
 from tractweave.functions.polygons import BOUNDS
 from tractweave.jobs.territory import Territory
 from tractweave.operators.grid import index_layer
@@ -93,8 +93,11 @@ def story_layers(
         write_geojson(maps.layer_geojson(classed, indexed, maps.LABELS), folder, "story_layers", ["layer_name"])
         return classed
 
-    require_columns(table, ["geometry", "verdict", *BOUNDS], "The feature table")
-    classed, centre = in_parallel(spark, write_layers, lambda: boundaries.map_centre(index_layer(table, settings.cell_m)).first())
+    def find_centre() -> Row:
+        return boundaries.map_centre(index_layer(spread(table), settings.cell_m)).first()
+
+    require_columns(table, ["geometry", "verdict", *BOUNDS, *reports.FEATURE_COLUMNS], "The feature table")
+    classed, centre = in_parallel(spark, write_layers, find_centre)
     report(spark, folder, "map_centre", centre.asDict())
     return classed
 

@@ -30,11 +30,13 @@ class Territory(Tables):
 
     def zones(self, validate: bool = False) -> DataFrame:
         """The zone layer, computed and ready for joins."""
-        return index_layer(boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate), self.settings.cell_m)
+        layer = boundaries.prepare_zones(self.zone_polygons(), self.settings.utm, validate)
+        return index_layer(layer, self.settings.cell_m)
 
     def units(self, validate: bool = False) -> DataFrame:
         """The unit layer, computed and ready for joins."""
-        return index_layer(boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate), self.settings.cell_m)
+        layer = boundaries.prepare_units(self.unit_polygons(), self.settings.utm, validate)
+        return index_layer(layer, self.settings.cell_m)
 
     def zones_and_units(self) -> tuple[DataFrame, DataFrame]:
         """Both layers, validated, as an overlay needs them."""

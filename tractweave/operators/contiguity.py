@@ -64,11 +64,8 @@ def morans_i(rows: DataFrame, links: DataFrame, measures: Sequence[str]) -> Data
     centred = with_totals(rows, **{f"mean_{name}": F.avg(name) for name in measures}).selectExpr(
         "outline", *(f"{name} - mean_{name} AS {name}" for name in measures)
     )
-    sums = (
-        F.expr(f"struct(count({d}) AS n, sum({d}) AS total, sum({d} * {d}) AS squares, min({d}) AS low, max({d}) AS high)")
-        for d in measures
-    )
-    outlines = centred.groupBy("outline").agg(F.array(*sums))
+    sums = "struct(count({0}) AS n, sum({0}) AS total, sum({0} * {0}) AS squares, min({0}) AS low, max({0}) AS high)"
+    outlines = centred.groupBy("outline").agg(F.array(*(F.expr(sums.format(name)) for name in measures)))
     pairs = links.join(outlines.toDF("src", "here"), "src").join(outlines.toDF("dst", "there"), "dst")
 
     def summary(name: str, here: str, there: str) -> Column:

@@ -30,5 +30,5 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("a").alias("n_pairs"),
         F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), IF(i = j, 1D, {pearson}), NULL)").alias("r"),
     )
-    mirrored = half.select("*", F.lit(list(columns)).alias("names"), F.expr("explode(array_distinct(array(i, j))) AS k"))
+    mirrored = half.withColumn("names", F.lit(list(columns))).selectExpr("*", "explode(array_distinct(array(i, j))) k")
     return mirrored.selectExpr("names[k] AS col_a", "names[i + j - k] AS col_b", "n_pairs", "r")

@@ -4,10 +4,10 @@ Cells are so small that any two points in one are neighbours. Points in a crowde
 core points without being compared, and clusters are connected components of cells, not of points.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import crowded_groups, materialize
 from tractweave.operators.graph import connected_components
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.proximity import bounding_box, distance
@@ -29,26 +29,18 @@ def density_clusters(
     size = radius / 1.5
     spots = points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(point_id).alias("first_id"))
     sites = materialize(home_cell(spots, metres(size)).withColumn("cell", F.expr(_CELL_ID)).drop(*CELL))
-    crowds = materialize(sites.groupBy("cell").count().where(F.col("count") > max(crowd_size, min_points)))
-    any_crowded = not crowds.isEmpty()
-    sparse = sites.join(crowds, "cell", "left_anti") if any_crowded else sites
-
-    def around_sparse(others: DataFrame) -> DataFrame:
-        """Pairs within the radius. Each site in ``others`` meets a bounded number of sparse ones."""
-        probes = cells_in_reach(sparse, metres(2 * radius), metres(radius))
-        others = home_cell(others, metres(2 * radius)).withColumnsRenamed({c: f"other_{c}" for c in others.columns})
-        pairs = probes.join(others.hint("merge"), list(CELL))
-        return pairs.where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
-
+    crowds = crowded_groups(sites, ["cell"], max(crowd_size, min_points))
+    sparse = sites if crowds is None else sites.join(crowds, "cell", "left_anti")
     is_core = (F.sum("other_weight") >= min_points).alias("is_core")
-    sparse = materialize(around_sparse(sites).groupBy(*sites.columns).agg(is_core))
+    sparse = materialize(_pairs_within(sparse, sites, radius).groupBy(*sites.columns).agg(is_core))
     cores, links = sparse.where("is_core").drop("is_core"), []
-    if any_crowded:
+    if crowds is not None:
         crowded = sites.join(crowds, "cell", "left_semi")
         cores = cores.unionByName(crowded)
         links = _links_between_crowds(crowded, radius, size)
 
-    reached = materialize(around_sparse(cores).select("x", "y", "is_core", "cell", "other_cell").distinct())
+    near_cores = _pairs_within(sparse, cores, radius)
+    reached = materialize(near_cores.select("x", "y", "is_core", "cell", "other_cell").distinct())
     links.append(reached.where("is_core AND cell != other_cell").selectExpr("cell AS src", "other_cell AS dst"))
     clusters = materialize(_name_clusters(cores, union_all(links)))
 
@@ -64,6 +56,14 @@ def density_clusters(
     return labelled.selectExpr(point_id, "coalesce(point_role, 'noise') AS point_role", "cluster_id")
 
 
+def _pairs_within(sparse: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+    """Pairs of sites within the radius. Each of ``others`` can meet only a bounded number of sparse ones."""
+    cell_size, renamed = metres(2 * radius), {name: f"other_{name}" for name in others.columns}
+    candidates = home_cell(others, cell_size).withColumnsRenamed(renamed).hint("merge")
+    pairs = cells_in_reach(sparse, cell_size, metres(radius)).join(candidates, list(CELL))
+    return pairs.where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
+
+
 def _name_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     """The ``cluster_id`` of each ``cell`` that has a core point."""
     cells = (
@@ -90,13 +90,14 @@ def _links_between_crowds(sites: DataFrame, radius: float, size: float) -> list[
         .selectExpr("src", f"{_CELL_ID} AS dst", "a", "struct(cell_x, cell_y) AS b")
         .where("src < dst")
     )
-    gap = distance("greatest(p.west - q.east, q.west - p.east, 0D)", "greatest(p.south - q.north, q.south - p.north, 0D)")
+    gap = distance(
+        "greatest(p.west - q.east, q.west - p.east, 0D)", "greatest(p.south - q.north, q.south - p.north, 0D)"
+    )
     samples_apart = distance("p.sample.x - q.sample.x", "p.sample.y - q.sample.y")
     parent_size, links = size, []
     while True:
-        parent, box = (F.expr(f"struct(floor(x / {s!r}D) AS cell_x, floor(y / {s!r}D) AS cell_y)") for s in (parent_size, size))
         boxes = (
-            sites.groupBy(parent.alias("parent"), box.alias("box"))
+            sites.groupBy(_box_of(parent_size).alias("parent"), _box_of(size).alias("box"))
             .agg(F.min(F.struct("x", "y")).alias("sample"), *bounding_box())
             .select("parent", F.struct("*"))
         )
@@ -107,3 +108,7 @@ def _links_between_crowds(sites: DataFrame, radius: float, size: float) -> list[
         if pending.isEmpty():
             return links
         parent_size, size = size, size / _SPLIT
+
+
+def _box_of(size: float) -> Column:
+    return F.expr(f"struct(floor(x / {metres(size)}) AS cell_x, floor(y / {metres(size)}) AS cell_y)")

@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = materialize(both_ways.repartitionByRange("src", "dst").mapInArrow(contract, "node long, leader long"))
         chosen = seen.groupBy("node").agg(F.min("leader").alias("component"), F.max("leader").alias("rival"))
         levels.append(chosen.drop("rival"))
-        contested = materialize(chosen.where("component != rival"))
-        if contested.isEmpty():
+        contested, facts = materialize_with(chosen.where("component != rival"), n_nodes=F.count("*"))
+        if not facts["n_nodes"]:
             break
         rivalries = seen.join(contested, "node").where("leader != component")
         links = rivalries.selectExpr("leader AS src", "component AS dst").distinct()
@@ -46,6 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Each node's leader among one task's links: hook roots onto lower ones, then shorten the paths."""
     for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         _, first, (src, dst) = np.unique(_scramble(ends, seed), return_index=True, return_inverse=True)
@@ -86,7 +87,11 @@ def spread_values(rows: DataFrame, links: DataFrame, node: str, value: str) -> D
         frontier, facts = materialize_with(
             union_all([offers, *closed])
             .groupBy(F.col("dst").alias("node"))
-            .agg(weighted_mean("mean", "weight").alias("mean"), F.max("gaps").alias("weight"), F.max("closed").alias("closed"))
+            .agg(
+                weighted_mean("mean", "weight").alias("mean"),
+                F.max("gaps").alias("weight"),
+                F.max("closed").alias("closed"),
+            )
             .where("NOT closed")
             .selectExpr("node", "mean", "weight", f"{step} AS step"),
             n_nodes=F.count("*"),

@@ -53,21 +53,27 @@ def index_layer(layer: DataFrame, cell_m: float) -> DataFrame:
 
 
 def _strips_sql() -> str:
-    def columns(edges: str, west: str, east: str, width: str, body: str) -> str:
-        """For each column of that width, ``body`` with its ``border`` and the edges ``inside``."""
-        borders = f"transform(sequence(floor({west} / {width}), floor({east} / {width})), k -> k * {width})"
-        inside = f"filter({edges}, e -> e.x1 >= border AND e.x0 < border + {width})"
-        return f"transform({borders}, border -> {inside if body == 'inside' else let('inside', inside, body)})"
-
     west, east = "greatest(min_x, border)", "least(max_x, border + own_size)"
+    lanes = _per_column(west, east, "lane_width", _entering("inside", "lane_width"))
     strip = f"""struct(
         {west} AS west, {east} AS east,
         least(array_min(inside.y0), array_min(inside.y1)) AS south,
         greatest(array_max(inside.y0), array_max(inside.y1)) AS north,
-        lane_width AS lane_width, {columns("inside", west, east, "lane_width", "inside")} AS lanes)"""
-    wanted = f"greatest((max_x - min_x) * {EDGES_PER_LANE} / size(edges), own_size / {MAX_LANES})"
-    strips = columns("edges", "min_x", "max_x", "own_size", strip)
-    return let("edges", edges_sql("geometry"), let("lane_width", f"least(pow(2, ceil(log2({wanted}))), own_size)", strips))
+        lane_width AS lane_width, {lanes} AS lanes)"""
+    strips = _per_column("min_x", "max_x", "own_size", let("inside", _entering("edges", "own_size"), strip))
+    ideal_width = f"greatest((max_x - min_x) * {EDGES_PER_LANE} / size(edges), own_size / {MAX_LANES})"
+    lane_width = f"least(pow(2, ceil(log2({ideal_width}))), own_size)"
+    return let("edges", edges_sql("geometry"), let("lane_width", lane_width, strips))
+
+
+def _per_column(west: str, east: str, width: str, body: str) -> str:
+    """SQL that evaluates ``body`` for the western ``border`` of each column from west to east."""
+    borders = f"transform(sequence(floor({west} / {width}), floor({east} / {width})), k -> k * {width})"
+    return f"transform({borders}, border -> {body})"
+
+
+def _entering(edges: str, width: str) -> str:
+    return f"filter({edges}, e -> e.x1 >= border AND e.x0 < border + {width})"
 
 
 def _notes(layer: DataFrame) -> dict:

@@ -75,7 +75,8 @@ def _with_reach(members: DataFrame, group: str, k: int) -> DataFrame:
 
 
 def _with_z_order(points: DataFrame) -> DataFrame:
-    cells = points.withColumns({f"z_{axis}": F.expr(f"floor({axis} / {_FINEST_CELL_M}D) & {2**31 - 1}") for axis in "xy"})
+    positions = {f"z_{axis}": F.expr(f"floor({axis} / {_FINEST_CELL_M}D) & {2**31 - 1}") for axis in "xy"}
+    cells = points.withColumns(positions)
     for shift, mask in _BIT_SPREAD:
         cells = cells.withColumns({z: F.expr(f"({z} | shiftleft({z}, {shift})) & {mask}") for z in ("z_x", "z_y")})
     return evaluate_once(cells, z=F.expr("z_x | shiftleft(z_y, 1)")).drop("z_x", "z_y")

@@ -28,12 +28,11 @@ def overlay(left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_k
     """
     keep, levels = [*left_keep, *right_keep], ["left_size", "right_size"]
     left_sizes, right_sizes = (grid.every_size(grid.cell_sizes(layer)) for layer in (left, right))
-    sides = (
-        (grid.in_full_tasks(left).selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size"), left_keep),
-        (right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size"), right_keep),
-    )
+    lefts = grid.in_full_tasks(left).selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size")
+    rights = right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size")
     # Two polygons meet on the coarser of their two grids.
-    a, b = (grid.polygon_cells(layer, [*columns, *levels], "greatest(left_size, right_size)") for layer, columns in sides)
+    a = grid.polygon_cells(lefts, [*left_keep, *levels], "greatest(left_size, right_size)")
+    b = grid.polygon_cells(rights, [*right_keep, *levels], "greatest(left_size, right_size)")
     strips = _strip_pairs(a, b.hint(grid.join_hint(right)), [*levels, *CELL])
     # A pair of strips counts only in the southernmost cell that both reach.
     strips = strips.where("floor(greatest(strip.south, other.south) / cell_size) = cell_y")
@@ -80,8 +79,10 @@ def cut_by_grid(layer: DataFrame, keep: Sequence[str], cell_size: float) -> Data
 
 def _strip_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``strip`` with each ``other`` strip in its cell whose bounds overlap its own."""
-    return left.join(right.withColumnRenamed("strip", "other"), list(key)).where(
-        "strip.west < other.east AND other.west < strip.east AND strip.south < other.north AND other.south < strip.north"
+    return (
+        left.join(right.withColumnRenamed("strip", "other"), list(key))
+        .where("strip.west < other.east AND other.west < strip.east")
+        .where("strip.south < other.north AND other.south < strip.north")
     )
 
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import crowded_groups, materialize
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.tabular import union_all
 
 SITES_PER_LEAF = 512
 _SPLIT = 4
+_CENTRE = ("cx", "cy")
 
 
 def distance(dx: str, dy: str) -> str:
@@ -34,12 +35,12 @@ def count_within(
     sites = materialize(_pool_members(points, member, leaf_size))
     found = _search(centres.select("x", "y").distinct(), sites, radii, leaf_size)
     numbered = list(enumerate(radii))
-    by_roamer = found.groupBy("centre_x", "centre_y", "roamer").agg(
+    by_roamer = found.groupBy(*_CENTRE, "roamer").agg(
         F.min("distance").alias("distance"),
-        *(F.expr(f"sum(IF(distance <= {float(radius)}D, weight, 0)) AS within_{no}") for no, radius in numbered),
+        *(F.expr(f"sum(IF(distance <= {metres(radius)}, weight, 0)) AS within_{no}") for no, radius in numbered),
     )
     counts = (F.expr(f"sum(IF(roamer IS NULL, within_{no}, least(within_{no}, 1)))") for no, _ in numbered)
-    return by_roamer.groupBy(F.col("centre_x").alias("x"), F.col("centre_y").alias("y")).agg(
+    return by_roamer.groupBy(F.col("cx").alias("x"), F.col("cy").alias("y")).agg(
         F.array(*counts).alias("counts"), F.min("distance").alias("nearest_m")
     )
 
@@ -54,8 +55,9 @@ def _pool_members(points: DataFrame, member: str, leaf_size: int) -> DataFrame:
     """
     visits = materialize(points.select(member, "x", "y").distinct())
     roamers = visits.groupBy(member).count().where("count > 1").withColumn("roamer", F.col(member))
-    kind = f"struct(coalesce(count <= {leaf_size:d}, false) AS mixed, IF(count > {leaf_size:d}, roamer, NULL) AS roamer)"
-    spots = visits.join(roamers, member, "left").groupBy("x", "y", "roamer", F.expr(kind).alias("kind"))
+    is_wide = F.col("count") > leaf_size
+    kind = F.struct(is_wide.eqNullSafe(False).alias("mixed"), F.when(is_wide, F.col("roamer")).alias("roamer"))
+    spots = visits.join(roamers, member, "left").groupBy("x", "y", "roamer", kind.alias("kind"))
     return spots.agg(F.count("*").alias("weight"))
 
 
@@ -67,43 +69,43 @@ def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_s
     whole, and the search descends only into the others.
     """
     size = reach = float(max(radii))
-    probes = cells_in_reach(centres, metres(size), metres(reach)).selectExpr("x AS centre_x", "y AS centre_y", *CELL)
+    probes = cells_in_reach(centres, metres(size), metres(reach)).selectExpr("x AS cx", "y AS cy", *CELL)
     sites = home_cell(sites, metres(size))
     key, found = list(CELL), []
     while True:
-        crowded = materialize(sites.groupBy(*key).count().where(F.col("count") > leaf_size).select(*key))
-        if crowded.isEmpty():
+        crowded = crowded_groups(sites, key, leaf_size)
+        if crowded is None:
             found.append(_pair_up(probes, sites, key))
             return union_all(found).where(F.col("distance") <= reach)
         found.append(_pair_up(probes, sites.join(crowded, key, "left_anti"), key))
 
         size /= _SPLIT
         inside = sites.join(crowded, key, "left_semi").withColumn("parent", F.struct(*key))
-        probes = probes.select("centre_x", "centre_y", F.struct(*key).alias("parent"))
+        probes = probes.select(*_CENTRE, F.struct(*key).alias("parent"))
         sites, key = materialize(home_cell(inside.drop(*CELL), metres(size))), [*CELL, "kind"]
         boxes = sites.groupBy("parent", *key).agg(F.sum("weight").alias("weight"), *bounding_box())
         met = materialize(_classify(probes.join(boxes, "parent").drop("parent"), radii))
-        found.append(met.where("NOT undecided").selectExpr("centre_x", "centre_y", "far AS distance", "weight", "kind.roamer"))
+        found.append(met.where("NOT undecided").selectExpr(*_CENTRE, "far AS distance", "weight", "kind.roamer"))
         # Roamers on one spot cannot be split any further, and must be told apart one by one.
         spots = boxes.where("west = east AND south = north").select(*key)
-        probes = met.where("undecided").select("centre_x", "centre_y", *key)
+        probes = met.where("undecided").select(*_CENTRE, *key)
         found.append(_pair_up(probes, sites.join(spots, key, "left_semi"), key))
         sites = sites.join(spots, key, "left_anti")
 
 
 def _pair_up(probes: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame:
-    apart = distance("x - centre_x", "y - centre_y")
-    return probes.join(sites, key).selectExpr("centre_x", "centre_y", f"{apart} AS distance", "weight", "roamer")
+    apart = distance("x - cx", "y - cy")
+    return probes.join(sites, key).selectExpr(*_CENTRE, f"{apart} AS distance", "weight", "roamer")
 
 
 def _classify(met: DataFrame, radii: Sequence[float]) -> DataFrame:
     """Keep the boxes in reach. Those that a circle cuts, or that may hold the nearest site, are ``undecided``."""
-    near = distance("greatest(west - centre_x, centre_x - east, 0D)", "greatest(south - centre_y, centre_y - north, 0D)")
-    far = distance("greatest(centre_x - west, east - centre_x)", "greatest(centre_y - south, north - centre_y)")
-    cut = " OR ".join(f"(near <= {float(radius)}D AND far > {float(radius)}D)" for radius in radii)
+    near = distance("greatest(west - cx, cx - east, 0D)", "greatest(south - cy, cy - north, 0D)")
+    far = distance("greatest(cx - west, east - cx)", "greatest(cy - south, north - cy)")
+    cut = " OR ".join(f"(near <= {metres(radius)} AND far > {metres(radius)})" for radius in radii)
     return (
         met.selectExpr("*", f"{near} AS near", f"{far} AS far")
         .where(F.col("near") <= max(radii))
-        .withColumn("best", F.min("far").over(Window.partitionBy("centre_x", "centre_y")))
+        .withColumn("best", F.min("far").over(Window.partitionBy(*_CENTRE)))
         .withColumn("undecided", F.expr(f"kind.mixed OR near <= best OR {cut}"))
     )

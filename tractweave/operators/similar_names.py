@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, materialize
+from tractweave.execution import crowded_groups, evaluate_once
 
 MAX_EDITS = 2
 ROWS_PER_BLOCK = 512
@@ -13,7 +13,9 @@ NAME_SALTS = 16
 _SEGMENTS = 10
 
 
-def similar_names(left: DataFrame, right: DataFrame, block: Sequence[str], block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+def similar_names(
+    left: DataFrame, right: DataFrame, block: Sequence[str], block_size: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """Join rows of one block whose ``name`` and ``other_name`` are within ``MAX_EDITS``; adds ``edits``.
 
     In a block with few right-hand rows, each is compared directly. In a crowded block, distinct
@@ -21,8 +23,8 @@ def similar_names(left: DataFrame, right: DataFrame, block: Sequence[str], block
     than once, so they should already be computed.
     """
     block = list(block)
-    crowded = materialize(right.groupBy(*block).count().where(F.col("count") > block_size).select(*block))
-    if crowded.isEmpty():
+    crowded = crowded_groups(right, block, block_size)
+    if crowded is None:
         return _verify(left.join(right.hint("merge"), block))
     direct = _verify(left.join(right.join(crowded, block, "left_anti").hint("merge"), block))
 

@@ -67,7 +67,7 @@ class Directory:
             return with_snapshot(self.records, "source_file", self.settings).drop("stem", "dated_by")
         source = F.col("source_file")
         months = (F.when(source.isin(files), instant(month)) for month, files in self._files_by_month.items())
-        return evaluate_once(spread(self.records, "source_file", busy_share=0.25), snapshot=F.coalesce(*months))
+        return evaluate_once(spread(self.records, "source_file", up_to=2), snapshot=F.coalesce(*months))
 
     def cleaned(self) -> DataFrame:
         return clean(consolidate(self.dated()), self.settings)

@@ -47,8 +47,9 @@ def attach_census(zones: DataFrame, census: DataFrame) -> DataFrame:
 
 def match_summary(zones: DataFrame, census: DataFrame) -> DataFrame:
     """One row that counts the zones and census keys that do and do not find each other."""
+    sides = zones.selectExpr("cvegeo", "true AS is_zone"), census.selectExpr("cvegeo", "pob_total", "true AS is_census")
     keys = (
-        union_all([zones.selectExpr("cvegeo", "true AS is_zone"), census.selectExpr("cvegeo", "pob_total", "true AS is_census")])
+        union_all(sides)
         .groupBy("cvegeo")
         .agg(
             F.count("is_zone").alias("zones"),
@@ -105,6 +106,7 @@ def roll_up(rows: DataFrame, settings: Settings) -> DataFrame:
     )
     areas = {level: key_part(F.col("cvegeo"), level) for level in _LEVELS} | {"total": F.lit("all")}
     levels = F.array(*(F.struct(F.lit(level).alias("geo_level"), key.alias("geo_key")) for level, key in areas.items()))
+    online = ratio_of_sums("viv_con_internet", "viviendas_totales", settings.epsilon, 100)
     return (
         zones.select("*", F.inline(levels))
         .groupBy("geo_level", "geo_key")
@@ -113,7 +115,7 @@ def roll_up(rows: DataFrame, settings: Settings) -> DataFrame:
             F.count("*").alias("n_zones"),
             *(F.sum(name).alias(name) for name in COUNTS),
             F.try_divide(F.sum("school_years"), F.sum("schooled_people")).alias("escolaridad_ponderada"),
-            ratio_of_sums("viv_con_internet", "viviendas_totales", settings.epsilon, 100).alias("porc_viv_con_internet"),
+            online.alias("porc_viv_con_internet"),
         )
     )
 

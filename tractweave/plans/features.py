@@ -135,9 +135,7 @@ def unit_measures(fragments: DataFrame, settings: Settings) -> DataFrame:
 
 def assemble_units(units: DataFrame, measures: DataFrame) -> DataFrame:
     """The final table: every unit row whose key has measures, with those measures rounded."""
-    rounded = {
-        name: round_half_even(F.col(name), places) for name, places in PUBLISHED_PLACES.items() if name in measures.columns
-    }
     added = [name for name in measures.columns if name != UNIT_KEY]
+    rounded = {name: round_half_even(F.col(name), PUBLISHED_PLACES[name]) for name in added if name in PUBLISHED_PLACES}
     own = [f"`{name}`" for name in units.columns if name not in (*added, *INDEX_COLUMNS)]
     return units.select(*own).join(measures.withColumns(rounded), UNIT_KEY).select(*own, *added)

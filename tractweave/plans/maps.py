@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once
+from tractweave.execution import evaluate_once, spread
 from tractweave.functions.geojson import feature_json, geometry_json, geometry_type
 from tractweave.functions.polygons import count_parts, polygon_bounds, right_handed
 from tractweave.functions.projection import convert_polygon
@@ -73,7 +73,7 @@ def demographic_classes(features: DataFrame, classes: int = 6) -> DataFrame:
 
 def _with_outline(features: DataFrame) -> DataFrame:
     utm = layer_utm(require_columns(features, ["geometry"], _TABLE))
-    oriented = features.withColumn("outline", right_handed("geometry"))
+    oriented = spread(features).withColumn("outline", right_handed("geometry"))
     return evaluate_once(oriented, outline=convert_polygon("outline", utm.to_degrees()))
 
 
@@ -99,4 +99,4 @@ def layer_geojson(classed: DataFrame, features: DataFrame, properties: Sequence[
     )
     key = F.col(UNIT_KEY).cast("string").alias(UNIT_KEY)
     text = feature_json(F.col("outline"), key, UNIT_NAME, "layer_name", "layer_value", *_CLASS_COLUMNS, *properties)
-    return outlines.join(classed, "unit_fid").select("layer_name", text.alias("feature_json"))
+    return outlines.hint("merge").join(classed, "unit_fid").select("layer_name", text.alias("feature_json"))

@@ -38,8 +38,13 @@ def _finite_or_zero(value: str) -> str:
 
 def _array(items: Iterable) -> str:
     """SQL for an array of SQL terms or of numbers, nested to any depth."""
-    terms = (item if isinstance(item, str) else _array(item) if np.ndim(item) else f"{float(item)!r}D" for item in items)
-    return f"array({', '.join(terms)})"
+    return f"array({', '.join(map(_term, items))})"
+
+
+def _term(item: str | float | Iterable) -> str:
+    if isinstance(item, str):
+        return item
+    return _array(item) if np.ndim(item) else f"{float(item)!r}D"
 
 
 def _sum(terms: str) -> str:
@@ -183,7 +188,9 @@ def predict_held_out_prices(prices: DataFrame, units: DataFrame, features: DataF
         scored = model.transform(held_out.withColumn("features", vector))
     else:
         scored = held_out.selectExpr("*", "double(NULL) AS prediction")
-    return scored.selectExpr("price_id", "unit_fid", "log_price AS actual_log_price", "prediction AS predicted_log_price")
+    return scored.selectExpr(
+        "price_id", "unit_fid", "log_price AS actual_log_price", "prediction AS predicted_log_price"
+    )
 
 
 def regression_scores(predictions: DataFrame) -> dict:
@@ -201,7 +208,9 @@ def typology(features: DataFrame, n_types: int, restarts: int = 3) -> DataFrame:
     units = materialize(features.select("unit_fid", UNIT_KEY, *PROFILE_MEASURES))
     means = F.expr(_array(f"avg({name})" for name in PROFILE_MEASURES))
     spreads = F.expr(_array(f"IF(min({name}) < max({name}), stddev_samp({name}), NULL)" for name in PROFILE_MEASURES))
-    scores = (_finite_or_zero(f"try_divide({name} - means[{at}], spreads[{at}])") for at, name in enumerate(PROFILE_MEASURES))
+    scores = (
+        _finite_or_zero(f"try_divide({name} - means[{at}], spreads[{at}])") for at, name in enumerate(PROFILE_MEASURES)
+    )
     profiles = materialize(
         with_totals(units, means=means, spreads=spreads).selectExpr(*units.columns, f"{_array(scores)} AS profile")
     )
@@ -217,7 +226,9 @@ def typology(features: DataFrame, n_types: int, restarts: int = 3) -> DataFrame:
     # One row per type.
     centres = F.broadcast(typed.groupBy("type_no").agg(centre.alias("centre")))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return typed.join(centres, "type_no").selectExpr(*units.columns, "type_no", f"sqrt({_sum(squares)}) AS centre_distance")
+    return typed.join(centres, "type_no").selectExpr(
+        *units.columns, "type_no", f"sqrt({_sum(squares)}) AS centre_distance"
+    )
 
 
 def _shortcomings(model: KMeansModel) -> tuple[int, float]:
@@ -227,4 +238,5 @@ def _shortcomings(model: KMeansModel) -> tuple[int, float]:
 def type_profiles(typed: DataFrame) -> list[dict]:
     """Each type's number of units and mean measures."""
     means = (F.avg(name).alias(name) for name in PROFILE_MEASURES)
-    return [row.asDict() for row in sorted(typed.groupBy("type_no").agg(F.count("*").alias("n_units"), *means).collect())]
+    types = typed.groupBy("type_no").agg(F.count("*").alias("n_units"), *means)
+    return [row.asDict() for row in sorted(types.collect())]

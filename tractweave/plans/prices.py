@@ -90,7 +90,8 @@ def _recent_reports(located: DataFrame, asked: DataFrame, lookback_days: int) ->
     lapses = F.date_add("day", lookback_days + 1)
     # A report that is resent while still recent only extends its stay.
     earlier_lapse = F.lag(lapses).over(Window.partitionBy("zone_fid", "report_id").orderBy("day"))
-    stays = received.select("zone_fid", F.greatest(F.date_add("day", 1), earlier_lapse).alias("first"), lapses.alias("lapse"))
+    first = F.greatest(F.date_add("day", 1), earlier_lapse)
+    stays = received.select("zone_fid", first.alias("first"), lapses.alias("lapse"))
     return (
         stays.selectExpr("zone_fid", "stack(2, first, 1, lapse, -1) AS (day, change)")
         .unionByName(asked.selectExpr("zone_fid", "day", "0 AS change"))

@@ -76,17 +76,20 @@ def _decode_archive(
         encoding = UTF_8 if stream.peek(3).startswith(codecs.BOM_UTF8) else LATIN_1
         header, records = open_csv(stream, encoding)
         positions, n_records = match_headers(header, aliases), 0
-        for batch in column_batches(records, positions) if with_records else ():
-            n_records += part_size(batch)
-            yield batch
-        n_records += sum(1 for _ in records)
-
+        if with_records:
+            for batch in column_batches(records, positions):
+                n_records += part_size(batch)
+                yield batch
+        else:
+            n_records = sum(1 for _ in records)
+
+    matched = [(name, None, None) if at is None else (name, header[at], at + 1) for name, at in positions.items()]
     yield {
         "outcome": [OK],
         "member_name": [main.filename],
         "text_encoding": [encoding],
         "n_records": [n_records],
-        "headers": [[(name, None, None) if at is None else (name, header[at], at + 1) for name, at in positions.items()]],
+        "headers": [matched],
     }
 
 

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import stage
 from tractweave.functions.numbers import parse_number
-from tractweave.sources.delimited import CENSUS_CODES, COORDINATES, CRIME_COLUMNS, LATIN_1, MISSING_TOKENS, UTF_8, text_columns
+from tractweave.sources.delimited import (
+    CENSUS_CODES,
+    COORDINATES,
+    CRIME_COLUMNS,
+    LATIN_1,
+    MISSING_TOKENS,
+    UTF_8,
+    text_columns,
+)
 from tractweave.sources.files import OK, Decoded
 
 _DIALECT = {"escape": '"'}
@@ -75,7 +83,7 @@ def _scan(
     )
 
     reader = spark.read.options(**listing, **_DIALECT, header=True, encoding=LATIN_1, multiLine=multi_line)
-    rows = reader.schema(text_columns(fields)).csv(folder).select("_metadata.file_path", F.array(*fields).alias("fields"))
+    rows = reader.csv(folder, text_columns(fields)).select("_metadata.file_path", F.array(*fields).alias("fields"))
     picked = {}
     for at, name in enumerate(columns):
         raw = F.expr(f"get(fields, positions[{at}] - 1)")

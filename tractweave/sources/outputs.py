@@ -38,7 +38,8 @@ def write_geojson(features: DataFrame, output_dir: str, name: str, partition_by:
 def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but nothing that Spark did not write."""
     own = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{column}=" for column in partition_by))
-    foreign = [name for name in list_names(df.sparkSession, path) if not name.startswith(own) and not name.endswith(".crc")]
+    present = list_names(df.sparkSession, path)
+    foreign = [name for name in present if not name.startswith(own) and not name.endswith(".crc")]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no earlier output; choose another output folder")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

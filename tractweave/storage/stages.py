@@ -23,7 +23,7 @@ class Completion:
 
     run_no: int
     fingerprint: str
-    n_files: int
+    n_bytes: int
     schema: dict
 
 
@@ -45,7 +45,7 @@ class Stages:
         done = self.completion(name) if self.reuse else None
         if done is None or done.fingerprint != self._fingerprint(inputs):
             return False
-        return len(self.read(name).inputFiles()) == done.n_files
+        return self._size(name) == done.n_bytes
 
     def table(
         self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -58,8 +58,8 @@ class Stages:
         # The old record is blanked first, so that no stop can leave it beside a partial table.
         folders.write_text(self.spark, self._record_path(name), "")
         stored = write_table(build(), self.folder, name, partition_by)
-        n_files, schema = len(stored.inputFiles()), stored.schema.jsonValue()
-        self.record(name, Completion(self.run_no, self._fingerprint(inputs), n_files, schema))
+        done = Completion(self.run_no, self._fingerprint(inputs), self._size(name), stored.schema.jsonValue())
+        self.record(name, done)
         return stored
 
     def record(self, name: str, completion: Completion) -> None:
@@ -97,5 +97,8 @@ class Stages:
     def _fingerprint(self, inputs: Sequence[str]) -> str:
         return hashlib.sha256(json.dumps([self._fingerprints[name] for name in inputs]).encode()).hexdigest()
 
+    def _size(self, name: str) -> int:
+        return folders.total_bytes(self.spark, f"{self.folder}/{name}")
+
     def _record_path(self, name: str) -> str:
         return f"{self.folder}/_stages/{name}.json"

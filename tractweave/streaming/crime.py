@@ -68,7 +68,9 @@ def start_zone_security(
     return start_stream(reports.select(*crime.REPORT_COLUMNS), output_dir, write, every)
 
 
-def start_window_counts(reports: DataFrame, output_dir: str, weeks: int = 4, every: str | None = None) -> StreamingQuery:
+def start_window_counts(
+    reports: DataFrame, output_dir: str, weeks: int = 4, every: str | None = None
+) -> StreamingQuery:
     """Keep ``WINDOW_COUNTS`` at the reports per category in windows that start every Monday."""
     identity = ["report_id", "received_at", "fecha_hecho", "categoria_delito"]
     counts = (
@@ -107,7 +109,11 @@ def start_bursts(
         .select("zone_fid", "report_id", "fecha_hecho")
         .dropDuplicates()
         .groupBy("zone_fid", F.window("fecha_hecho", f"{gap_hours} hours").start.alias("slot"))
-        .agg(F.min("fecha_hecho").alias("first_at"), F.max("fecha_hecho").alias("last_at"), F.count("*").alias("n_events"))
+        .agg(
+            F.min("fecha_hecho").alias("first_at"),
+            F.max("fecha_hecho").alias("last_at"),
+            F.count("*").alias("n_events"),
+        )
     )
 
     def write(store: TableStore, batch: DataFrame, batch_no: int) -> None:
@@ -129,5 +135,7 @@ def _runs(slots: DataFrame, gap_hours: int) -> DataFrame:
         slots.withColumn("after_pause", F.col("first_at") > deadline)
         .withColumn("run", F.count_if("after_pause").over(timeline))
         .groupBy("zone_fid", "run")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_events").alias("n_events"))
+        .agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_events").alias("n_events")
+        )
     )

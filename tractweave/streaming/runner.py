@@ -1,14 +1,17 @@
 """Running a stream into a store of tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tractweave.storage.commits import TableStore
 
 BatchWriter = Callable[[TableStore, DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def batch_label(batch_no: int) -> str:
     return f"batch-{batch_no}"
@@ -33,10 +36,22 @@ def start_stream(
             write(store, batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    with _state_sized_to_cluster(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
+
+
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Start a query with one state partition per core, unless the session has chosen a number.
+
+    Adaptive execution cannot resize state, and Spark's default of 200 suits few clusters.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
