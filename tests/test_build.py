@@ -132,6 +132,13 @@ def test_a_missing_table_or_column_is_named(spark, example, built, tmp_path, job
         job(spark, example, str(tmp_path))
 
 
+def test_an_input_table_without_a_declared_column_is_refused(spark, example, tmp_path):
+    reports = Territory(spark, example).read("crime_reports")
+    reports.drop("latitud").write.parquet(str(tmp_path / "crime_reports.parquet"))
+    with pytest.raises(MissingColumnsError, match="latitud"):
+        Territory(spark, str(tmp_path)).read("crime_reports")
+
+
 def test_smoothing_moves_people_within_zones_only(spark, tmp_path):
     tables = example_tables(spark)
     zones_as_units = [(10 + row[0], f"z{row[0]}", None, None, *row[-2:]) for row in tables["zone_polygons"]]

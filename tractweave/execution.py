@@ -50,6 +50,11 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def fanned_out(df: DataFrame) -> DataFrame:
+    """Keep exploded rows out of broadcast joins. Spark would judge their size by that before the explosion."""
+    return df.hint("merge")
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row.
 

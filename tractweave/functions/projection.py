@@ -135,3 +135,12 @@ def convert_points(df: DataFrame, steps: Sequence[Step], source: tuple[str, str]
 def place_points(df: DataFrame, utm: Utm, lon: str = "longitud", lat: str = "latitud") -> DataFrame:
     """Keep the rows that ``utm`` covers, and add their position in metres as ``x`` and ``y``."""
     return convert_points(df.where(utm.covers(lon, lat)), utm.to_metres(), (lon, lat), ("x", "y"))
+
+
+def place_sites(df: DataFrame, utm: Utm, *by: str, **totals: Column) -> DataFrame:
+    """Like :func:`place_points`, with one row of ``totals`` for all rows on a spot that agree in ``by``.
+
+    However many rows share a market or an office block, later joins see it only a few times.
+    """
+    sites = df.groupBy("longitud", "latitud", *by).agg(*(total.alias(name) for name, total in totals.items()))
+    return place_points(sites, utm)

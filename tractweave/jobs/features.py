@@ -213,7 +213,12 @@ def grid_population(
 
 
 def smooth_population_surface(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cell_m: float = 200, passes: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cell_m: float = 200,
+    tolerance: float = 0.02,
+    max_passes: int = 30,
 ) -> DataFrame:
     """Estimate neighbourhood populations from a smooth density surface that keeps each zone's total.
 
@@ -221,4 +226,5 @@ def smooth_population_surface(
     their difference.
     """
     territory = Territory(spark, data_dir, settings)
-    return apportionment.smooth_population(*territory.zones_and_units(), territory.census(), cell_m, passes)
+    zones, units = territory.zones_and_units()
+    return apportionment.smooth_population(zones, units, territory.census(), cell_m, tolerance, max_passes)

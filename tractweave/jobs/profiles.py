@@ -42,7 +42,7 @@ def column_profile(
 ) -> DataFrame:
     """Describe single columns in depth: exact counts, and quartiles or the commonest value."""
     counts = ("n_total", "n_non_null", "n_null", "n_distinct")
-    profile = profiling.column_profile(Tables(spark, data_dir).read(table), columns)
+    profile = profiling.column_profile(Tables(spark, data_dir).read_as_stored(table), columns)
     return profile.select("column_name", *counts, *profiling.STATISTICS, "top_value", "top_count")
 
 
@@ -63,7 +63,7 @@ def top_values(
     k: int = 10,
 ) -> DataFrame:
     """List the most frequent values of each column."""
-    return profiling.top_values(Tables(spark, data_dir).read(table), columns, k)
+    return profiling.top_values(Tables(spark, data_dir).read_as_stored(table), columns, k)
 
 
 def sample_non_null(
@@ -75,7 +75,7 @@ def sample_non_null(
     seed: int = 1,
 ) -> DataFrame:
     """Draw a few non-null values of each column at random, the same ones on every run."""
-    return profiling.sample_non_null(Tables(spark, data_dir).read(table), columns, size, seed)
+    return profiling.sample_non_null(Tables(spark, data_dir).read_as_stored(table), columns, size, seed)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 3) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.execution import fanned_out
 from tractweave.operators.tabular import with_totals
 
 
@@ -24,7 +25,7 @@ def shared_vertex_links(polygons: DataFrame, key: str) -> DataFrame:
     Stored ``geom`` coordinates are compared exactly, within one ``crs``. The join is on the vertex
     itself, so it produces no pair that is not part of the result.
     """
-    vertices = polygons.selectExpr(key, "crs", "inline(flatten(flatten(geom)))").distinct().hint("merge")
+    vertices = fanned_out(polygons.selectExpr(key, "crs", "inline(flatten(flatten(geom)))").distinct())
     return (
         vertices.withColumnRenamed(key, "src")
         .join(vertices.withColumnRenamed(key, "dst"), ["crs", "x", "y"])

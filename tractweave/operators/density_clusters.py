@@ -7,7 +7,7 @@ core points without being compared, and clusters are connected components of cel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import crowded_groups, materialize
+from tractweave.execution import crowded_groups, fanned_out, materialize
 from tractweave.operators.graph import connected_components
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.proximity import bounding_box, distance
@@ -59,8 +59,8 @@ def density_clusters(
 def _pairs_within(sparse: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     """Pairs of sites within the radius. Each of ``others`` can meet only a bounded number of sparse ones."""
     cell_size, renamed = metres(2 * radius), {name: f"other_{name}" for name in others.columns}
-    candidates = home_cell(others, cell_size).withColumnsRenamed(renamed).hint("merge")
-    pairs = cells_in_reach(sparse, cell_size, metres(radius)).join(candidates, list(CELL))
+    candidates = home_cell(others, cell_size).withColumnsRenamed(renamed)
+    pairs = fanned_out(cells_in_reach(sparse, cell_size, metres(radius))).join(candidates, list(CELL))
     return pairs.where(F.expr(distance("x - other_x", "y - other_y")) <= radius)
 
 

@@ -9,7 +9,7 @@ only a few locations per scale, and the work stays near linear even if one group
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, materialize
+from tractweave.execution import evaluate_once, fanned_out, materialize
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell
 from tractweave.operators.proximity import distance
 from tractweave.operators.tabular import top_per_group
@@ -46,7 +46,7 @@ def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) ->
     )
     in_reach = (
         cells_in_reach(sites.select(*site, "reach", "scale"), "scale", "reach")
-        .join(candidates.hint("merge"), [group, *CELL])
+        .join(fanned_out(candidates), [group, *CELL])
         .withColumn("distance_m", F.expr(distance("x - other_x", "y - other_y")))
         .where("distance_m <= reach")
         .select(*site, "neighbour", "distance_m")

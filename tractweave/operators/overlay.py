@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.execution import fanned_out
 from tractweave.functions.segments import height, mean_above_zero, mean_clamped
 from tractweave.operators import grid
 from tractweave.operators.grid import CELL, metres
@@ -50,7 +51,7 @@ def overlay_by_cell(
     size = metres(cell_size)
     a, b = grid.polygon_cells(left, left_keep, size), grid.polygon_cells(right, right_keep, size)
     # The lower of two edges is straight on either side of the point where they cross.
-    halves = _edge_pairs(_strip_pairs(a, b.hint("merge"), CELL), keep).selectExpr(
+    halves = _edge_pairs(_strip_pairs(a, fanned_out(b), CELL), keep).selectExpr(
         "*",
         "IF((a0 - b0) * (a1 - b1) < 0, (a0 - b0) / ((a0 - b0) - (a1 - b1)), 0D) AS part",
         "least(a0 + part * (a1 - a0), b0 + part * (b1 - b0)) AS bend",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import crowded_groups, evaluate_once
+from tractweave.execution import crowded_groups, evaluate_once, fanned_out
 
 MAX_EDITS = 2
 ROWS_PER_BLOCK = 512
@@ -25,16 +25,16 @@ def similar_names(
     block = list(block)
     crowded = crowded_groups(right, block, block_size)
     if crowded is None:
-        return _verify(left.join(right.hint("merge"), block))
-    direct = _verify(left.join(right.join(crowded, block, "left_anti").hint("merge"), block))
+        return _verify(left.join(right, block))
+    direct = _verify(left.join(right.join(crowded, block, "left_anti"), block))
 
     left, right = (side.join(crowded, block, "left_semi") for side in (left, right))
     probes, index = _signatures(left, block, "name", drift=1), _signatures(right, block, "other_name", drift=0)
-    names = _verify(probes.join(index.hint("merge"), [*block, "signature"]).drop("signature")).distinct()
+    names = _verify(probes.join(fanned_out(index), [*block, "signature"]).drop("signature")).distinct()
     # The rows of a very common name are spread over several tasks.
     asking = names.join(left, [*block, "name"]).selectExpr("*", f"explode(sequence(0, {NAME_SALTS - 1})) AS salt")
-    salted = right.selectExpr("*", f"pmod(hash(*), {NAME_SALTS}) AS salt").hint("merge")
-    return direct.unionByName(asking.join(salted, [*block, "other_name", "salt"]).drop("salt"))
+    salted = right.selectExpr("*", f"pmod(hash(*), {NAME_SALTS}) AS salt")
+    return direct.unionByName(fanned_out(asking).join(salted, [*block, "other_name", "salt"]).drop("salt"))
 
 
 def _verify(candidates: DataFrame) -> DataFrame:

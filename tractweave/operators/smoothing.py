@@ -3,33 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import fanned_out, materialize, materialize_with
 
-_CELL = ["cell_x", "cell_y"]
 _STENCIL = "inline(array((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))) AS (dx, dy)"
 
 
-def smooth_density(pieces: DataFrame, source: str, total: str, passes: int) -> DataFrame:
+def smooth_density(pieces: DataFrame, source: str, total: str, tolerance: float, max_passes: int) -> DataFrame:
     """Add a ``density`` per m² to the pieces into which a grid cuts the source polygons.
 
     ``pieces`` has the ``source`` id, that source's ``total``, ``cell_x``, ``cell_y`` and
     ``shared_m2``. Density starts even within each source. A pass averages it over each cell and
     its four neighbours, ignoring ground outside every source, and then rescales each source to
     its total. Mass so drifts towards a source's borders with denser ground, and never leaves it.
+    Passes end once one moves less than the share ``tolerance`` of all mass.
     """
-    surface = _rescale(pieces.withColumn("level", F.lit(1.0)), source, total)
-    for _ in range(passes):
+    surface = materialize(_rescale(pieces.withColumn("level", F.lit(1.0)), source, total))
+    moved = F.expr("try_divide(sum(abs(density - earlier) * shared_m2) / 2, sum(abs(density) * shared_m2))")
+    for _ in range(max_passes):
         levels = (
-            materialize(surface)
-            .selectExpr("*", _STENCIL)
-            .groupBy((F.col("cell_x") + F.col("dx")).alias("cell_x"), (F.col("cell_y") + F.col("dy")).alias("cell_y"))
-            .agg(F.expr("sum(abs(density) * shared_m2) / sum(shared_m2)").alias("level"))
+            surface.selectExpr("*", _STENCIL)
+            .groupBy(F.expr("cell_x + dx AS cell_x"), F.expr("cell_y + dy AS cell_y"))
+            .agg(F.expr("sum(abs(density) * shared_m2) / sum(shared_m2) AS level"))
         )
-        surface = _rescale(pieces.join(levels, _CELL), source, total)
-    return surface
+        earlier = surface.selectExpr(*pieces.columns, "density AS earlier")
+        levelled = earlier.join(fanned_out(levels), ["cell_x", "cell_y"])
+        surface, facts = materialize_with(_rescale(levelled, source, total), moved=moved)
+        if (facts["moved"] or 0) < tolerance:
+            break
+    return surface.drop("earlier")
 
 
 def _rescale(pieces: DataFrame, source: str, total: str) -> DataFrame:
-    masses = pieces.groupBy(source).agg(F.expr("sum(level * shared_m2)").alias("mass"))
+    masses = pieces.groupBy(source).agg(F.expr("sum(level * shared_m2) AS mass"))
     density = F.expr(f"coalesce(try_divide(level * {total}, mass), 0D)")
     return pieces.join(masses, source).withColumn("density", density).drop("level", "mass")

@@ -8,7 +8,7 @@ polygons over the ground, and the edges where it leaves or returns to zero bound
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
+from tractweave.execution import fanned_out, materialize
 from tractweave.functions.segments import height
 from tractweave.operators.grid import CELL, cell_sizes, every_size, polygon_cells, strip_edges
 
@@ -17,7 +17,7 @@ _ENDS = ("x0", "y0", "x1", "y1")
 
 def union_centroid(layer: DataFrame) -> DataFrame:
     """One row: ``union_area_m2``, ``centre_x`` and ``centre_y`` of an indexed layer of valid polygons."""
-    edges = materialize(_edges_by_cell(layer))
+    edges = fanned_out(materialize(_edges_by_cell(layer)))
     south_to_north = Window.partitionBy(*CELL, "from_x").orderBy(F.expr("h0 + h1"))
     so_far = south_to_north.rowsBetween(Window.unboundedPreceding, 0)
     stacked = (
@@ -64,7 +64,7 @@ def _edges_by_cell(layer: DataFrame) -> DataFrame:
             .selectExpr("*", *(f"floor((cell_{a} + 0.5) * cell_size / parent_size) AS parent_{a}" for a in "xy"))
         )
         parent_key = dict(zip(CELL, ("parent_size", "parent_x", "parent_y")))
-        coarse = parents.join(own.withColumnsRenamed(parent_key), list(parent_key.values()))
+        coarse = parents.join(fanned_out(own.withColumnsRenamed(parent_key)), list(parent_key.values()))
         strips = strips.unionByName(coarse.select(*own.columns, F.lit(True).alias("is_coarse")))
     return (
         strip_edges(strips)

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize
-from tractweave.functions.projection import place_points
+from tractweave.execution import fanned_out, in_parallel, materialize
+from tractweave.functions.projection import place_sites
 from tractweave.operators.layers import valid_only
 from tractweave.operators.overlay import cut_by_grid, overlay_by_cell
 from tractweave.operators.point_join import locate_points
@@ -60,9 +60,9 @@ def interpolation_error(
         .groupBy(UNIT_KEY)
         .agg(*(F.sum(F.col(name) * F.col("peso_area")).alias(name) for name in estimates))
     )
-    sites = newest.groupBy("latitud", "longitud").agg(F.count("id_denue").alias("businesses"))
+    sites = place_sites(newest, settings.utm, businesses=F.count("id_denue"))
     direct = (
-        locate_points(place_points(sites, settings.utm), valid_only(keyed), [UNIT_KEY])
+        locate_points(sites, valid_only(keyed), [UNIT_KEY])
         .distinct()
         .groupBy(UNIT_KEY)
         .agg(F.sum("businesses").alias("direct_count"))
@@ -78,7 +78,7 @@ def interpolation_error(
 
 def _zone_pieces(zones: DataFrame, census: DataFrame, cell_m: float) -> DataFrame:
     pieces = cut_by_grid(valid_only(zones), ["zone_fid", "cvegeo", "ageb_area_total"], cell_m)
-    return attach_census(pieces.where(F.col("shared_m2") > SLIVER_M2), census)
+    return attach_census(fanned_out(pieces.where(F.col("shared_m2") > SLIVER_M2)), census)
 
 
 def grid_population(zones: DataFrame, census: DataFrame, cell_m: float) -> DataFrame:
@@ -89,18 +89,23 @@ def grid_population(zones: DataFrame, census: DataFrame, cell_m: float) -> DataF
     return cells.agg(F.sum("shared_m2").alias("covered_m2"), *totals)
 
 
-def smooth_population(zones: DataFrame, units: DataFrame, census: DataFrame, cell_m: float, passes: int) -> DataFrame:
+def smooth_population(
+    zones: DataFrame, units: DataFrame, census: DataFrame, cell_m: float, tolerance: float, max_passes: int
+) -> DataFrame:
     """Per unit key, the population under a smooth surface beside that under even zone densities.
 
     Units, zones and cells are intersected exactly, so a unit made of whole zones gets their total.
     """
     pieces = materialize(_zone_pieces(zones, census.select("cvegeo", "pob_total"), cell_m))
-    surface = smooth_density(pieces, "zone_fid", "pob_total", passes).drop("shared_m2")
     keyed = valid_only(units).where(F.col(UNIT_KEY).isNotNull())
+    surface, shares = in_parallel(
+        zones.sparkSession,
+        lambda: smooth_density(pieces, "zone_fid", "pob_total", tolerance, max_passes),
+        lambda: materialize(overlay_by_cell(keyed, valid_only(zones), [UNIT_KEY], ["zone_fid"], cell_m)),
+    )
     return (
-        overlay_by_cell(keyed, valid_only(zones), [UNIT_KEY], ["zone_fid"], cell_m)
-        .where(F.col("shared_m2") > SLIVER_M2)
-        .join(surface, ["zone_fid", "cell_x", "cell_y"])
+        shares.where(F.col("shared_m2") > SLIVER_M2)
+        .join(fanned_out(surface.drop("shared_m2")), ["zone_fid", "cell_x", "cell_y"])
         .groupBy(UNIT_KEY)
         .agg(
             F.sum("shared_m2").alias("covered_m2"),

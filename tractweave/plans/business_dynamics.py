@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.functions.numbers import per_km2
-from tractweave.functions.projection import place_points
+from tractweave.functions.projection import place_points, place_sites
 from tractweave.operators.interpolation import AREA_EPSILON
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points
@@ -110,10 +110,11 @@ def churn(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
 def panel(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Business counts, diversity and density for every usable zone in every snapshot."""
     figures = ["n_records", "num_negocios", "indice_diversidad"]
+    tallies = {"records": F.count("*"), "businesses": F.count("id_denue")}
     counts = (
-        locate_points(place_points(cleaned, layer_utm(zones)), zones, ["zone_fid"])
+        locate_points(place_sites(cleaned, layer_utm(zones), "snapshot", "cve_scian", **tallies), zones, ["zone_fid"])
         .groupBy("zone_fid", "snapshot")
-        .agg(F.count("*"), F.count("id_denue"), F.count_distinct("cve_scian"))
+        .agg(F.sum("records"), F.sum("businesses"), F.count_distinct("cve_scian"))
         .toDF("zone_fid", "snapshot", *figures)
     )
     usable = zones.where(F.col("geometry").isNotNull()).select("zone_fid", "ageb_area_total")

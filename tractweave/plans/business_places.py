@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, materialize
+from tractweave.execution import evaluate_once, fanned_out, materialize
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.projection import Utm, convert_points, place_points
 from tractweave.functions.text import fold_name
@@ -83,7 +83,7 @@ def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFram
 
     unknown = used.where("id_denue IS NULL").drop("id_denue")
     known = identified(used).selectExpr("id_denue", "cve_scian", "name AS other_name", "x", "y")
-    probes = cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m))
+    probes = fanned_out(cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m)))
     others = home_cell(known, metres(2 * radius_m)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
     matches = (
         similar_names(probes, others, ["cve_scian", *CELL])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractweave.functions.numbers import per_km2, round_half_even
 from tractweave.functions.polygons import BOUNDS
-from tractweave.functions.projection import place_points
+from tractweave.functions.projection import place_sites
 from tractweave.operators.grid import INDEX_COLUMNS
 from tractweave.operators.interpolation import AREA_EPSILON, apportion, area_weight, ratio_of_sums, weighted_mean
 from tractweave.operators.point_join import locate_points
@@ -58,11 +58,11 @@ def with_economic_features(rows: DataFrame, zones: DataFrame, newest: DataFrame,
     Matches are pooled over all ``zones`` that share the ``settings.business_key``.
     """
     key = settings.business_key
-    points = place_points(newest.drop("cve_ageb"), settings.utm)
+    sites = place_sites(newest, settings.utm, "cve_scian", businesses=F.count("id_denue"))
     pooled = (
-        locate_points(points, zones, [key])
+        locate_points(sites, zones, [key])
         .groupBy(key)
-        .agg(F.count("id_denue").alias("num_negocios"), F.count_distinct("cve_scian").alias("indice_diversidad"))
+        .agg(F.sum("businesses").alias("num_negocios"), F.count_distinct("cve_scian").alias("indice_diversidad"))
     )
     densities = {"densidad_negocios": "num_negocios", "densidad_diversidad": "indice_diversidad"}
     counted = rows.join(pooled, key, "left").na.fill(0, list(densities.values()))
@@ -77,8 +77,8 @@ def with_security_features(rows: DataFrame, zones: DataFrame, incidents: DataFra
 
 
 def incidents_by_key(zones: DataFrame, incidents: DataFrame, settings: Settings) -> DataFrame:
-    located = locate_points(place_points(incidents, settings.utm), zones, ["cvegeo"])
-    return located.groupBy("cvegeo").agg(F.count("*").alias("conteo_delitos_alto_impacto"))
+    located = locate_points(place_sites(incidents, settings.utm, reports=F.count("*")), zones, ["cvegeo"])
+    return located.groupBy("cvegeo").agg(F.sum("reports").alias("conteo_delitos_alto_impacto"))
 
 
 def with_crime_rate(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """Property prices: their trend per neighbourhood, and what was known around them at the time."""
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def appreciation(prices: DataFrame, units: DataFrame, min_prices: int = 5) -> Da
             (F.min("years") < F.max("years")).alias("spans_time"),
         )
         .where((F.col("n_prices") >= min_prices) & F.col("spans_time"))
-        .withColumn("compared", F.round("appreciation", 9))
+        # A steep jump within a few days can overflow, and must still rank highest.
+        .withColumn("compared", F.least(F.round("appreciation", 9), F.lit(sys.float_info.max)))
     )
     ranks = rank_values(long_form(trends, ["compared"]), ["measure_name"]).withColumnRenamed("value", "compared")
     position = F.expr(f"int({len(APPRECIATION_CLASSES)} * n_below div n_values)")

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractweave.functions.polygons import POLYGON_TYPE
-from tractweave.operators.tabular import union_all
+from tractweave.operators.tabular import require_columns, union_all
 from tractweave.storage.folders import is_folder
 
 FILE_SCHEMA = "file_path string, landed_at timestamp_ntz, file_bytes binary"
@@ -16,6 +17,7 @@ SCHEMAS = {
         "zone_fid bigint, cve_ent string, cve_mun string, cve_loc string, cve_ageb string, "
         f"crs string, geom {POLYGON_TYPE}"
     ),
+    "unit_polygons": f"unit_fid bigint, cveut string, nomut string, crs string, geom {POLYGON_TYPE}",
     "census_blocks": (
         "entidad string, mun string, loc string, nom_loc string, ageb string, mza string, "
         "pobtot string, graproes string, vivtot string, vph_inter string"
@@ -51,19 +53,15 @@ class Tables:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared columns. Units have none declared: all attributes are kept."""
-        if name not in SCHEMAS:
-            return self.read_as_stored(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table with all its columns, which must include the declared ones."""
+        return require_columns(self.read_as_stored(name), StructType.fromDDL(SCHEMAS[name]).names, self.path(name))
 
     def read_as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream of the files that it has or later gets."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         path = self.path(name)
         # A file stream accepts a folder or a pattern, but not the plain name of one file.
         return reader.parquet(path if is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]")

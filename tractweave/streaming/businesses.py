@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractweave.execution import materialize
-from tractweave.functions.projection import place_points
+from tractweave.functions.projection import place_sites
 from tractweave.operators.point_join import locate_points
 from tractweave.plans import businesses
 from tractweave.plans.incremental import load_new_archives
@@ -54,10 +54,10 @@ def start_zone_economy(
         if not arrived or (stored and arrived < stored):
             return
 
-        points = place_points(rows, settings.utm)
+        sites = place_sites(rows, settings.utm, "snapshot", "cve_scian", businesses=F.count("id_denue"))
         activity = ["zone_fid", "snapshot", "cve_scian"]
-        located = locate_points(points, zones, ["zone_fid"])
-        tallies = materialize(located.groupBy(*activity).agg(F.count("id_denue").alias("businesses")))
+        located = locate_points(sites, zones, ["zone_fid"])
+        tallies = materialize(located.groupBy(*activity).agg(F.sum("businesses").alias("businesses")))
         if arrived == stored:
             earlier = store.read(ZONE_ACTIVITIES, only=tallies.select("zone_fid").distinct())
             merged = tallies.unionByName(earlier).groupBy(*activity)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractweave.execution import materialize
-from tractweave.functions.projection import place_points
+from tractweave.functions.projection import place_points, place_sites
 from tractweave.operators.point_join import locate_points
 from tractweave.plans import crime, features
 from tractweave.plans.incremental import REPORTS, superseding_versions
@@ -53,8 +53,8 @@ def start_zone_security(
     def write(store: TableStore, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(superseding_versions(store, batch))
         signed = changed.selectExpr("stack(2, new, 1, old, -1) AS (version, change)").select("version.*", "change")
-        points = place_points(crime.incidents(signed, settings), settings.utm)
-        counts = locate_points(points, zones, zone).groupBy(*zone).agg(F.sum("change").alias(count))
+        sites = place_sites(crime.incidents(signed, settings), settings.utm, change=F.sum("change"))
+        counts = locate_points(sites, zones, zone).groupBy(*zone).agg(F.sum("change").alias(count))
         if store.has(ZONE_SECURITY):
             counts = materialize(counts)
             earlier = store.read(ZONE_SECURITY, only=counts.select("zone_fid")).select(*counts.columns)
