@@ -107,8 +107,9 @@ def test_consolidation_keeps_text_and_replaces_its_output(spark, archives, tmp_p
     assert spark.read.parquet(str(tmp_path / "skipped_files")).count() == 6
 
 
-def test_an_archive_larger_than_a_batch_is_read_whole(spark, tmp_path):
-    lines = [f"{number},{'x' * (200_000 if number == 5 else 1)},19,-99" for number in range(2 * ROWS_PER_BATCH + 1)]
+def test_an_archive_larger_than_a_block_is_read_whole(spark, tmp_path):
+    names = ["x" * 200_000, '5" pipe', *['"' + "line\n" * 80 + '"'] * (delimited.CHARACTERS_PER_BLOCK // 150)]
+    lines = [f"{number},{name},19,-99" + ",surplus" * (number % 2) for number, name in enumerate(names)]
     archive = zipped({"a.csv": "\n".join(["id,nom_estab,latitud,longitud", *lines]).encode()})
     history = ingest.consolidate_snapshots(
         spark, add_rows(tmp_path, business_archives=file_rows({"denue_2020.zip": archive}))
@@ -117,6 +118,16 @@ def test_an_archive_larger_than_a_batch_is_read_whole(spark, tmp_path):
     assert extent.first() == (len(lines), 200_000)
 
 
+def test_a_quote_that_never_closes_spoils_only_its_own_archive(spark, tmp_path):
+    lines = b"19,-99\n" * (delimited.CHARACTERS_PER_BLOCK // 2)
+    files = {
+        "denue_2020.zip": zipped({"a.csv": b"latitud,longitud\n" + lines + b'19,"' + lines}),
+        "denue_2021.zip": zipped({"a.csv": NEW_RELEASE}),
+    }
+    history = ingest.consolidate_snapshots(spark, add_rows(tmp_path, business_archives=file_rows(files)))
+    assert [row.id_denue for row in history.collect()] == ["007"]
+
+
 def test_census_files_in_either_encoding(spark, csv_folder):
     expected = [("UTF-8", 'Cañada, "alta"', "001", " 12 "), ("UTF-8", None, None, "*")]
     expected += [

@@ -15,7 +15,7 @@ def clean_businesses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the dated, located directory records with standard zone codes and staff bands."""
-    cleaned = Territory(spark, data_dir, settings).directory().cleaned()
+    cleaned = Territory(spark, data_dir, settings).business_history()
     return write_table(cleaned, output_folder(spark, output_dir, "history"), "clean_businesses", ["snapshot"])
 
 
@@ -30,40 +30,40 @@ def business_rejects(
 
 def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the cleaned records of the newest snapshot, which are the ones that features count."""
-    return Territory(spark, data_dir, settings).directory().newest()
+    return Territory(spark, data_dir, settings).newest_businesses()
 
 
 def dedupe_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one record per business and snapshot, which undoes copied archives and double entries."""
-    return businesses.listings(Territory(spark, data_dir, settings).directory().cleaned())
+    return businesses.listings(Territory(spark, data_dir, settings).business_history())
 
 
 def declared_zone_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per snapshot how often a business's coordinates lie in the zone that it declares."""
     territory = Territory(spark, data_dir, settings)
-    return business_places.declared_zone_agreement(*in_parallel(spark, territory.directory().cleaned, territory.zones))
+    return business_places.declared_zone_agreement(*in_parallel(spark, territory.business_history, territory.zones))
 
 
 def economic_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each zone's business count, diversity and density through all snapshots."""
     territory = Territory(spark, data_dir, settings)
-    return business_dynamics.panel(*in_parallel(spark, territory.directory().cleaned, territory.zones))
+    return business_dynamics.panel(*in_parallel(spark, territory.business_history, territory.zones))
 
 
 def business_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each zone's change between snapshots by openings, closures and moves."""
     territory = Territory(spark, data_dir, settings)
-    return business_dynamics.churn(*in_parallel(spark, territory.directory().cleaned, territory.zones))
+    return business_dynamics.churn(*in_parallel(spark, territory.business_history, territory.zones))
 
 
 def business_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn full snapshots into the intervals over which each business stayed the same."""
-    return business_dynamics.versions(Territory(spark, data_dir, settings).directory().cleaned())
+    return business_dynamics.versions(Territory(spark, data_dir, settings).business_history())
 
 
 def business_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace by sector how many of the businesses first listed together are still there later."""
-    return business_dynamics.survival(Territory(spark, data_dir, settings).directory().cleaned())
+    return business_dynamics.survival(Territory(spark, data_dir, settings).business_history())
 
 
 def sector_location_quotients(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,7 +77,7 @@ def commercial_districts(
 ) -> DataFrame:
     """Join adjoining zones that are dense in businesses into districts."""
     territory = Territory(spark, data_dir, settings)
-    (zones, links), newest = in_parallel(spark, territory.zones_with_links, territory.directory().newest)
+    (zones, links), newest = in_parallel(spark, territory.zones_with_links, territory.newest_businesses)
     return zone_graph.commercial_districts(zones, links, newest, min_per_km2)
 
 

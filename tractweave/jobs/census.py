@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractweave.execution import in_parallel
 from tractweave.jobs.territory import Territory
 from tractweave.operators.correlation import correlation_matrix
 from tractweave.operators.sketches import approx_edges
@@ -56,11 +57,12 @@ def approx_decile_edges(spark: SparkSession, data_dir: str, settings: Settings =
 def fill_schooling_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate missing schooling from neighbouring zones, working inwards from the edge of each gap."""
     territory = Territory(spark, data_dir, settings)
-    return zone_graph.fill_schooling(*territory.zones_with_links(), territory.census())
+    (zones, links), by_zone = in_parallel(spark, territory.zones_with_links, territory.census)
+    return zone_graph.fill_schooling(zones, links, by_zone)
 
 
 def spatial_autocorrelation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure by Moran's I how alike neighbouring zones are in population, schooling and crime."""
     territory = Territory(spark, data_dir, settings)
-    zones, links = territory.zones_with_links()
-    return zone_graph.autocorrelation(zones, links, territory.census(), territory.incidents(), settings)
+    graph, by_zone, incidents = in_parallel(spark, territory.zones_with_links, territory.census, territory.incidents)
+    return zone_graph.autocorrelation(*graph, by_zone, incidents, settings)

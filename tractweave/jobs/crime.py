@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractweave.execution import materialize
+from tractweave.execution import in_parallel, materialize
 from tractweave.functions.projection import place_points
 from tractweave.jobs.territory import Territory
 from tractweave.operators.density_clusters import density_clusters
@@ -25,19 +25,20 @@ def prepare_incidents(spark: SparkSession, data_dir: str, settings: Settings = D
 def monthly_crime_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count incidents per neighbourhood and month, beside the trailing year and the year before."""
     territory = Territory(spark, data_dir, settings)
-    return crime.monthly_trend(territory.incidents(), territory.units())
+    return crime.monthly_trend(*in_parallel(spark, territory.incidents, territory.units))
 
 
 def crime_per_capita(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Relate each municipality's yearly incidents, by category, to its population."""
     territory = Territory(spark, data_dir, settings)
-    return crime.per_capita(territory.current_incidents(), territory.zones(), territory.census())
+    return crime.per_capita(*in_parallel(spark, territory.current_incidents, territory.zones, territory.census))
 
 
 def crime_hotspots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark the zones around which crime density is significantly high or low (Getis-Ord Gi*)."""
     territory = Territory(spark, data_dir, settings)
-    return zone_graph.hotspots(*territory.zones_with_links(), territory.incidents(), settings)
+    (zones, links), incidents = in_parallel(spark, territory.zones_with_links, territory.incidents)
+    return zone_graph.hotspots(zones, links, incidents, settings)
 
 
 def crime_clusters(

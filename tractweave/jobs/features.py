@@ -151,7 +151,7 @@ def resume_feature_build(
 def economic_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each zone's businesses and distinct activities in the newest snapshot, also per km²."""
     territory = Territory(spark, data_dir, settings)
-    zones, newest = in_parallel(spark, territory.zones, territory.directory().newest)
+    zones, newest = in_parallel(spark, territory.zones, territory.newest_businesses)
     rows = features.with_economic_features(features.zone_attributes(zones), zones, newest, settings)
     measures = ("num_negocios", "indice_diversidad", "densidad_negocios", "densidad_diversidad")
     return rows.select("zone_fid", "cvegeo", "cve_ageb", "ageb_area_km2", *measures)
@@ -160,8 +160,8 @@ def economic_features(spark: SparkSession, data_dir: str, settings: Settings = D
 def security_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each zone's high-impact incidents of all time, also per km²."""
     territory = Territory(spark, data_dir, settings)
-    zones = territory.zones()
-    rows = features.with_security_features(features.zone_attributes(zones), zones, territory.incidents(), settings)
+    zones, incidents = in_parallel(spark, territory.zones, territory.incidents)
+    rows = features.with_security_features(features.zone_attributes(zones), zones, incidents, settings)
     return rows.select("zone_fid", "cvegeo", "ageb_area_km2", "conteo_delitos_alto_impacto", "tasa_delitos_km2")
 
 
@@ -169,7 +169,7 @@ def zone_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Put census, business and crime measures side by side for each zone that has census data."""
     territory = Territory(spark, data_dir, settings)
     zones, newest, by_zone = in_parallel(
-        spark, territory.zones, territory.directory().newest, lambda: materialize(territory.census())
+        spark, territory.zones, territory.newest_businesses, lambda: materialize(territory.census())
     )
     matches = census.match_summary(zones, by_zone).first()
     log.info("%d zones have no census data and %d remain", matches.n_unmatched, matches.n_matched)
@@ -194,13 +194,14 @@ def aggregate_to_units(spark: SparkSession, data_dir: str, settings: Settings =
 def zone_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for each zone whether neighbourhoods receive none, part, all or more than all of its people."""
     territory = Territory(spark, data_dir, settings)
-    return apportionment.zone_coverage(*territory.zones_and_units(), territory.census())
+    (zones, units), by_zone = in_parallel(spark, territory.zones_and_units, territory.census)
+    return apportionment.zone_coverage(zones, units, by_zone)
 
 
 def direct_vs_interpolated(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare interpolated business counts, under both zone keys, with a direct count per neighbourhood."""
     territory = Territory(spark, data_dir, settings)
-    (zones, units), newest = in_parallel(spark, territory.zones_and_units, territory.directory().newest)
+    (zones, units), newest = in_parallel(spark, territory.zones_and_units, territory.newest_businesses)
     return apportionment.interpolation_error(zones, units, territory.census(), newest, settings)
 
 

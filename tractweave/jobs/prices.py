@@ -21,7 +21,7 @@ def appreciation_classes(spark: SparkSession, data_dir: str, settings: Settings
 def price_context_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each price the business and crime figures that were known for its zone on its date."""
     territory = Territory(spark, data_dir, settings)
-    zones, cleaned = in_parallel(spark, territory.zones, territory.directory().cleaned)
+    zones, cleaned = in_parallel(spark, territory.zones, territory.business_history)
     return prices.context_as_of(territory.read("property_prices"), zones, cleaned, territory.incidents())
 
 

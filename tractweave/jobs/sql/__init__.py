@@ -5,10 +5,12 @@ two. Each file is one query over the input tables and over other files, referred
 """
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
 
+@cache
 def _queries() -> dict[str, str]:
     found = (path for path in files(__name__).iterdir() if path.name.endswith(".sql"))
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in found}

@@ -52,12 +52,20 @@ class Territory(Tables):
         """The census by zone key."""
         return census.by_zone(self.read("census_blocks"), self.settings)
 
-    def directory(self) -> businesses.Directory:
+    def _directory(self) -> businesses.Directory:
         return businesses.Directory(self.read("business_records"), self.settings)
 
+    def business_history(self) -> DataFrame:
+        """The cleaned records of all snapshots."""
+        return self._directory().cleaned()
+
+    def newest_businesses(self) -> DataFrame:
+        """The cleaned records of the newest snapshot."""
+        return self._directory().newest()
+
     def current_businesses(self) -> DataFrame:
         """One row per identified business in the newest snapshot that has any."""
-        return businesses.listings(self.directory().newest("id_denue IS NOT NULL"))
+        return businesses.listings(self._directory().newest("id_denue IS NOT NULL"))
 
     def incidents(self) -> DataFrame:
         """Every received version of the high-impact reports."""
@@ -70,7 +78,7 @@ class Territory(Tables):
     def units_and_fragments(self) -> tuple[DataFrame, DataFrame]:
         """The unit layer and its weighted fragments, without publishing the stages that lead to them."""
         (zones, units), newest, by_zone, incidents = in_parallel(
-            self.spark, self.zones_and_units, lambda: self.directory().newest(), self.census, self.incidents
+            self.spark, self.zones_and_units, self.newest_businesses, self.census, self.incidents
         )
         crosswalk, zone_rows = in_parallel(
             self.spark,

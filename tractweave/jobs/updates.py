@@ -44,7 +44,7 @@ def upsert_business_registry(
 ) -> DataFrame:
     """Merge the snapshots one by one into a stored registry of every business's latest state."""
     folder = output_folder(spark, output_dir, "registry")
-    listings = businesses.listings(Territory(spark, data_dir, settings).directory().cleaned())
+    listings = businesses.listings(Territory(spark, data_dir, settings).business_history())
     listings = write_table(listings, folder, "listings", ["snapshot"])
     store = TableStore(spark, folder)
     for (month,) in sorted(listings.select("snapshot").distinct().collect()):

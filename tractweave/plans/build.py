@@ -1,7 +1,8 @@
 """The feature build from end to end: raw inputs in, one row per neighbourhood out."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,7 @@ ZONE_FIELDS = ("cve_ent", "cve_mun", "cve_loc", "cve_ageb")
 UNIT_FIELDS = ("cveut", "nomut", "nomdt")
 
 
-@dataclass(frozen=True)
-class Inputs:
+class Inputs(NamedTuple):
     """The five raw inputs. ``businesses`` are directory records as text, with their ``snapshot``."""
 
     zones: DataFrame
@@ -60,8 +60,11 @@ class Inputs:
 
 
 def inputs_from_rows(tables: Tables, settings: Settings) -> Inputs:
-    raw = {name: tables.read(table) for name, table in ROW_TABLES.items()}
-    return Inputs(**raw | {"businesses": businesses.Directory(raw["businesses"], settings).dated()})
+    def read(name: str) -> DataFrame:
+        rows = tables.read(ROW_TABLES[name])
+        return businesses.Directory(rows, settings).dated() if name == "businesses" else rows
+
+    return Inputs(*in_parallel(tables.spark, *(partial(read, name) for name in Inputs._fields)))
 
 
 def inputs_from_files(
@@ -92,24 +95,22 @@ def fingerprints(tables: Tables, sources: dict[str, str], settings: Settings) ->
 
 
 def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
-    """Store, or reuse, the business history and each of the ``STAGES``. Returns the final table."""
+    """Store, or reuse, each of the ``STAGES``. Returns the final table."""
 
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return stages.table(name, STAGES[name], build)
+    def stored(name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        return stages.table(name, STAGES[name], build, partition_by)
 
     def layer(name: str, prepare: Callable[..., DataFrame], raw: DataFrame) -> DataFrame:
         return index_layer(stored(name, lambda: prepare(spread(raw), settings.utm, validate=True)), settings.cell_m)
 
-    def history(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return stages.table(name, STAGES["clean_businesses"], build, partition_by=["snapshot"])
+    def clean_history() -> DataFrame:
+        return businesses.clean(businesses.consolidate(inputs.businesses), settings)
 
-    consolidated = businesses.consolidate(inputs.businesses)
-    zones, units, _, cleaned, by_zone, incidents = in_parallel(
+    zones, units, cleaned, by_zone, incidents = in_parallel(
         stages.spark,
         lambda: layer("prepare_zones", prepare_zones, inputs.zones),
         lambda: layer("prepare_units", prepare_units, inputs.units),
-        lambda: history("consolidate_snapshots", lambda: consolidated),
-        lambda: history("clean_businesses", lambda: businesses.clean(consolidated, settings)),
+        lambda: stored("clean_businesses", clean_history, partition_by=["snapshot"]),
         lambda: stored("census_by_zone", lambda: census.by_zone(inputs.census, settings)),
         lambda: stored("prepare_incidents", lambda: crime.incidents(inputs.crime, settings).select(*CRIME_COLUMNS)),
     )
@@ -127,8 +128,13 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
 
 
 def run_build(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
-    """Store all stages, the demographic map layers and two reports. Returns the final table."""
-    final = store_stages(inputs, stages, settings)
+    """Store the full history, all stages, the demographic map layers and two reports. Returns the final table."""
+    history = partial(businesses.consolidate, inputs.businesses)
+    final, _ = in_parallel(
+        stages.spark,
+        lambda: store_stages(inputs, stages, settings),
+        lambda: stages.table("consolidate_snapshots", ("settings", "businesses"), history, ["snapshot"]),
+    )
     _, matches, population = in_parallel(
         stages.spark,
         lambda: write_demographic_layers(final, stages.folder),

@@ -51,9 +51,7 @@ class Directory:
 
     @cached_property
     def _files_by_month(self) -> dict[str, list[str]] | None:
-        """The dated file names, newest month first; None for a stream or if there are too many."""
-        if self.records.isStreaming:
-            return None
+        """The dated file names, newest month first; None if there are too many."""
         names = with_snapshot(self.records.select("source_file").distinct(), "source_file", self.settings)
         listed = names.selectExpr("string(snapshot)", "source_file").take(self.max_files + 1)
         if len(listed) > self.max_files:
@@ -63,14 +61,18 @@ class Directory:
 
     def dated(self) -> DataFrame:
         """The records with their ``snapshot``, which is null if the file name has no date."""
+        return self._date(self.records)
+
+    def _date(self, records: DataFrame) -> DataFrame:
         if not self._files_by_month:
-            return with_snapshot(self.records, "source_file", self.settings).drop("stem", "dated_by")
+            return with_snapshot(records, "source_file", self.settings).drop("stem", "dated_by")
         source = F.col("source_file")
         months = (F.when(source.isin(files), instant(month)) for month, files in self._files_by_month.items())
-        return evaluate_once(spread(self.records, "source_file", up_to=2), snapshot=F.coalesce(*months))
+        return evaluate_once(records, snapshot=F.coalesce(*months))
 
     def cleaned(self) -> DataFrame:
-        return clean(consolidate(self.dated()), self.settings)
+        """The cleaned history of all snapshots."""
+        return clean(consolidate(self._date(spread(self.records, "source_file", up_to=2))), self.settings)
 
     def newest(self, condition: str = "true") -> DataFrame:
         """The cleaned records that meet a condition, of the newest snapshot that has any."""

@@ -15,7 +15,7 @@ from tractweave.execution import spread
 from tractweave.functions.snapshots import file_name, with_snapshot
 from tractweave.functions.text import match_headers
 from tractweave.settings import Settings
-from tractweave.sources.delimited import LATIN_1, UTF_8, column_batches, missing_as_null, open_csv, text_columns
+from tractweave.sources.delimited import LATIN_1, UTF_8, CsvFile, text_columns
 from tractweave.sources.files import OK, Decoded, Part, Unreadable, decode_files, part_size, run_decoder
 
 _AUDIT_COLUMNS = (
@@ -46,7 +46,7 @@ def read_archives(files: DataFrame, settings: Settings) -> Decoded:
     decoder = partial(_decode_archive, aliases=settings.header_aliases, with_records=True)
     columns = text_columns(list(settings.header_aliases))
     records, audit = decode_files(_dated(files, settings), decoder, columns, _AUDIT_COLUMNS)
-    return Decoded(missing_as_null(records, list(settings.header_aliases)), _explain_unopened(audit))
+    return Decoded(records, _explain_unopened(audit))
 
 
 def _dated(files: DataFrame, settings: Settings) -> DataFrame:
@@ -71,19 +71,15 @@ def _decode_archive(
     if not tables:
         raise Unreadable("no_csv")
     main = min(tables, key=lambda member: (-member.file_size, member.filename))
-
-    with archive.open(main) as stream:
-        encoding = UTF_8 if stream.peek(3).startswith(codecs.BOM_UTF8) else LATIN_1
-        header, records = open_csv(stream, encoding)
-        positions, n_records = match_headers(header, aliases), 0
-        if with_records:
-            for batch in column_batches(records, positions):
-                n_records += part_size(batch)
-                yield batch
-        else:
-            n_records = sum(1 for _ in records)
-
-    matched = [(name, None, None) if at is None else (name, header[at], at + 1) for name, at in positions.items()]
+    encoding = UTF_8 if archive.open(main).read(3) == codecs.BOM_UTF8 else LATIN_1
+    file = CsvFile(archive.open(main), encoding)
+    positions = match_headers(file.header, aliases)
+
+    # Counting first proves that the whole file can be parsed, before any of it is handed on.
+    n_records = sum(map(part_size, file.batches({"first": 0})))
+    if with_records:
+        yield from CsvFile(archive.open(main), encoding).batches(positions)
+    matched = [(name, None, None) if at is None else (name, file.header[at], at + 1) for name, at in positions.items()]
     yield {
         "outcome": [OK],
         "member_name": [main.filename],

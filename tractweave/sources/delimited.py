@@ -2,13 +2,14 @@
 
 import csv
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, zip_longest
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from tractweave.functions.numbers import NUMBER_PATTERN
 from tractweave.sources.files import OK, ROWS_PER_BATCH, Decoded, Part, Unreadable, decode_files, part_size
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
+# Also the longest record that can be read; a longer one is most likely an unclosed quote.
+CHARACTERS_PER_BLOCK = 1 << 22
 
 # Field values that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -38,43 +41,82 @@ def is_utf8(content: bytes) -> bool:
     return True
 
 
-def open_csv(stream: BinaryIO, encoding: str) -> tuple[list[str], Iterator[list[str]]]:
-    """The header and a lazy iterator of the records. Blank lines are not records."""
+class CsvFile(io.RawIOBase):
+    """A CSV file's ``header``, and its records as a stream of Arrow batches. Blank lines are no records."""
+
+    def __init__(self, stream: BinaryIO, encoding: str):
+        self._text = io.TextIOWrapper(stream, "utf-8-sig" if encoding == UTF_8 else encoding, "replace", newline="")
+        self.header = next(_parse_lines(self._text), [])
+        # Arrow refuses a file without a first line, so the records are given a plain header.
+        self._names = [f"column_{position}" for position in range(max(len(self.header), 1))]
+        self._unread = ",".join(self._names) + "\n"
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        """The next block of text as UTF-8, for Arrow to parse."""
+        text, self._unread = self._unread + self._text.read(CHARACTERS_PER_BLOCK), ""
+        return text.encode()
+
+    def position_of(self, header: str) -> int | None:
+        return self.header.index(header) if header in self.header else None
+
+    def batches(self, positions: Mapping[str, int | None]) -> Iterator[Part]:
+        """The fields at the given positions. Missing values and fields that a record lacks are null."""
+        wanted = {name: "absent" if at is None else self._names[at] for name, at in positions.items()}
+        types, ragged = dict.fromkeys(wanted.values(), pa.string()), []
+
+        def set_aside(row: pacsv.InvalidRow) -> str:
+            ragged.append(row.text)
+            return "skip"
+
+        options = (
+            pacsv.ReadOptions(use_threads=False, block_size=4 * CHARACTERS_PER_BLOCK),
+            pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            pacsv.ConvertOptions(
+                column_types=types,
+                include_columns=list(types),
+                include_missing_columns=True,
+                null_values=MISSING_TOKENS,
+                strings_can_be_null=True,
+            ),
+        )
+        try:
+            for batch in pacsv.open_csv(self, *options):
+                yield {name: batch[column] for name, column in wanted.items()}
+        except pa.ArrowInvalid as error:
+            raise Unreadable("corrupt") from error
+        # Arrow takes only records with as many fields as the header.
+        for rows in batched(_parse_lines(ragged), ROWS_PER_BATCH):
+            records = [{at: field for at, field in enumerate(row) if field not in MISSING_TOKENS} for row in rows]
+            yield {
+                name: pa.array([record.get(at) for record in records], pa.string()) for name, at in positions.items()
+            }
+
+
+def _parse_lines(lines: Iterable[str]) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(stream, "utf-8-sig" if encoding == UTF_8 else encoding, newline="")
-    rows = (row for row in csv.reader(text) if len(row) > 1 or (row and not row[0].isspace()))
-    return next(rows, []), rows
-
-
-def column_batches(records: Iterator[list[str]], positions: Mapping[str, int | None]) -> Iterator[Part]:
-    """The fields at the given positions, in bounded batches. A field that a record lacks is null."""
-    for rows in batched(records, ROWS_PER_BATCH):
-        fields, absent = dict(enumerate(zip_longest(*rows))), [None] * len(rows)
-        yield {name: fields.get(position, absent) for name, position in positions.items()}
-
-
-def missing_as_null(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return records.replace(list(MISSING_TOKENS), None, list(columns))
+    return (row for row in csv.reader(lines) if len(row) > 1 or (row and not row[0].isspace()))
 
 
 def read_census_files(files: DataFrame, measures: Sequence[str]) -> Decoded:
     """Census rows as text. A file is UTF-8 if it is valid as such throughout, and else Latin-1."""
     columns = [*CENSUS_CODES, *measures]
-    records, audit = decode_files(
+    return decode_files(
         spread(files.select("file_path", "file_bytes")),
         partial(_decode_census_file, columns=columns),
         text_columns(["text_encoding", *columns]),
         "absent_columns array<string>",
     )
-    return Decoded(missing_as_null(records, columns), audit)
 
 
 def _decode_census_file(content: bytes, columns: Sequence[str]) -> Iterator[Part]:
     encoding = UTF_8 if is_utf8(content) else LATIN_1
-    header, records = open_csv(io.BytesIO(content), encoding)
-    positions = {name: header.index(name.upper()) if name.upper() in header else None for name in columns}
-    for batch in column_batches(records, positions):
-        yield batch | {"text_encoding": [encoding] * part_size(batch)}
+    file = CsvFile(io.BytesIO(content), encoding)
+    positions = {name: file.position_of(name.upper()) for name in columns}
+    for batch in list(file.batches(positions)):
+        yield batch | {"text_encoding": pa.repeat(encoding, part_size(batch))}
     yield {"outcome": [OK], "absent_columns": [[name for name in columns if positions[name] is None]]}
 
 
@@ -82,23 +124,19 @@ def read_crime_files(files: DataFrame) -> Decoded:
     """The category and typed coordinates of crime reports. A faulty file gives no rows at all."""
     files = spread(files.select("file_path", "file_bytes"))
     records, audit = decode_files(files, _decode_crime_file, text_columns(CRIME_COLUMNS), "n_records bigint")
-    coordinates = {name: F.col(name).cast("double") for name in COORDINATES}
-    return Decoded(missing_as_null(records, CRIME_COLUMNS).withColumns(coordinates), audit)
+    return Decoded(records.withColumns({name: F.col(name).cast("double") for name in COORDINATES}), audit)
 
 
 def _decode_crime_file(content: bytes) -> Iterator[Part]:
     if not is_utf8(content):
         raise Unreadable("not_utf8")
-    header, records = open_csv(io.BytesIO(content), UTF_8)
-    if not set(CRIME_COLUMNS) <= set(header):
+    file = CsvFile(io.BytesIO(content), UTF_8)
+    if not set(CRIME_COLUMNS) <= set(file.header):
         raise Unreadable("missing_column")
-    # The three columns are held back until all is checked. In Arrow they are smaller than the file.
-    batches, missing = [], pa.array([*MISSING_TOKENS, None])
-    for batch in column_batches(records, {name: header.index(name) for name in CRIME_COLUMNS}):
-        batches.append({name: pa.array(fields, pa.string()) for name, fields in batch.items()})
-        coordinates = pa.concat_arrays([batches[-1][name] for name in COORDINATES])
-        present = coordinates.filter(pc.invert(pc.is_in(coordinates, missing)))
-        if pc.match_substring_regex(present, NUMBER_PATTERN).false_count:
-            raise Unreadable("bad_coordinate")
+    # The three columns are held back until all is checked. They are smaller than the file itself.
+    batches = list(file.batches({name: file.position_of(name) for name in CRIME_COLUMNS}))
+    coordinates = (batch[name] for batch in batches for name in COORDINATES)
+    if any(pc.match_substring_regex(text, NUMBER_PATTERN).false_count for text in coordinates):
+        raise Unreadable("bad_coordinate")
     yield from batches
     yield {"outcome": [OK], "n_records": [sum(map(part_size, batches))]}

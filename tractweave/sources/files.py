@@ -6,7 +6,7 @@ A *file table* has one row per file, with ``file_path``, ``landed_at`` and ``fil
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,22 +56,16 @@ def run_decoder(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
     schema = StructType([*files.drop(*contents).schema, *StructType.fromDDL(f"outcome string, {columns}")]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def decode_file(file: dict[str, Any]) -> Iterator[Part]:
+    def decode_file(file: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
         try:
-            yield from decoder(*[file.pop(name) for name in contents])
+            for part in decoder(*(file[name].as_py() for name in contents)):
+                yield _to_batch(part, file, arrow_schema)
         except Unreadable as problem:
-            yield {"outcome": [str(problem)]}
+            yield _to_batch({"outcome": [str(problem)]}, file, arrow_schema)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_rows = [], 0
-        for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-            for part in decode_file(file):
-                waiting.append(part | {name: [value] * part_size(part) for name, value in file.items()})
-                n_rows += part_size(part)
-                if n_rows >= ROWS_PER_BATCH:
-                    yield _stack(waiting, arrow_schema)
-                    waiting, n_rows = [], 0
-        yield _stack(waiting, arrow_schema)
+        rows = (dict(zip(batch.schema.names, values)) for batch in batches for values in zip(*batch.columns))
+        return _merge_small(chain.from_iterable(map(decode_file, rows)))
 
     return files.mapInArrow(decode, schema)
 
@@ -80,14 +74,28 @@ def part_size(part: Part) -> int:
     return len(next(iter(part.values())))
 
 
-def _stack(parts: list[Part], schema: pa.Schema) -> pa.RecordBatch:
-    columns = []
-    for field in schema:
-        chunks = [part[field.name] if field.name in part else [None] * part_size(part) for part in parts]
-        if not any(isinstance(chunk, pa.Array) for chunk in chunks):
-            chunks = [list(chain.from_iterable(chunks))]
-        columns.append(pa.concat_arrays([pa.array(chunk, field.type) for chunk in chunks]))
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
+def _to_batch(part: Part, file: dict[str, pa.Scalar], schema: pa.Schema) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in part:
+            return pa.array(part[field.name], field.type)
+        if field.name in file:
+            return pa.repeat(file[field.name], part_size(part))
+        return pa.nulls(part_size(part), field.type)
+
+    return pa.RecordBatch.from_arrays([column(field) for field in schema], schema=schema)
+
+
+def _merge_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch has a fixed cost on its way to the JVM, so those of small files travel together."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def decode_files(files: DataFrame, decoder: Decoder, record_columns: str, audit_columns: str) -> Decoded:
