@@ -113,13 +113,14 @@ def test_approximate_edges_have_nearly_the_right_rank(spark):
     assert (edges[0].edge_value, edges[-1].edge_value, edges[0].n_values) == (0, 49_999**2, 50_000)
 
 
-def test_frequent_values_among_many_rare_ones(spark):
+def test_frequent_values_among_many_rare_ones(spark, many_partitions):
     name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 IN (1, 2, 4) THEN 'just'
         WHEN id % 300 = 5 THEN 'not' ELSE string(id) END"""
     table = spark.range(330_000).selectExpr(f"IF(id < 300000, {name}, NULL) AS name")
     found = sketches.frequent_values(table, "name", 0.005, 0.001).collect()
     assert {row.name: row.approx_count for row in found} == pytest.approx({"hot": 100_000, "just": 1500}, abs=150)
     assert found[0].n_total == 300_000
+    assert sketches.frequent_values(table.where("name IS NULL"), "name", 0.005, 0.001).isEmpty()
 
 
 def test_drifting_tables_are_harmonized_and_stacked(spark):

@@ -1,24 +1,23 @@
 """Jobs on crime reports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tractweave.execution import in_parallel, materialize
 from tractweave.functions.projection import place_points
-from tractweave.jobs.territory import Territory
+from tractweave.jobs.territory import Territory, output_folder
 from tractweave.operators.density_clusters import density_clusters
 from tractweave.plans import business_places, crime, zone_graph
 from tractweave.settings import DEFAULTS, Settings
 from tractweave.sources.delimited import CRIME_COLUMNS
-
-log = logging.getLogger(__name__)
+from tractweave.sources.outputs import report
 
 
-def prepare_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the reports that are high-impact and have coordinates, and log how many they are."""
+def prepare_incidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the reports that are high-impact and have coordinates, and report how many they are."""
     incidents = Territory(spark, data_dir, settings).incidents().select(*CRIME_COLUMNS)
-    log.info("Kept %d high-impact reports", incidents.count())
+    report(spark, output_folder(spark, output_dir, "crime"), "incidents", {"n_kept": incidents.count()})
     return incidents
 
 

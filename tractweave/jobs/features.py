@@ -1,6 +1,5 @@
 """The feature build, whole and step by step."""
 
-import logging
 import uuid
 from contextlib import suppress
 from dataclasses import replace
@@ -17,12 +16,11 @@ from tractweave.sources.archives import read_archives
 from tractweave.sources.csv_folders import scan_census_folder, scan_crime_folder
 from tractweave.sources.delimited import read_census_files, read_crime_files
 from tractweave.sources.files import Decoded, file_table, report_skipped
+from tractweave.sources.outputs import report
 from tractweave.sources.shapefiles import read_shapefiles
 from tractweave.sources.tables import Tables
 from tractweave.storage.stages import Completion, Stages
 
-log = logging.getLogger(__name__)
-
 
 def build_unit_features(
     spark: SparkSession,
@@ -165,14 +163,16 @@ def security_features(spark: SparkSession, data_dir: str, settings: Settings = D
     return rows.select("zone_fid", "cvegeo", "ageb_area_km2", "conteo_delitos_alto_impacto", "tasa_delitos_km2")
 
 
-def zone_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put census, business and crime measures side by side for each zone that has census data."""
+def zone_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Put census, business and crime measures side by side per zone, and report the zones that lack census data."""
     territory = Territory(spark, data_dir, settings)
     zones, newest, by_zone = in_parallel(
         spark, territory.zones, territory.newest_businesses, lambda: materialize(territory.census())
     )
     matches = census.match_summary(zones, by_zone).first()
-    log.info("%d zones have no census data and %d remain", matches.n_unmatched, matches.n_matched)
+    report(spark, output_folder(spark, output_dir, "zones"), "census_matches", matches.asDict())
     return features.zone_features(zones, by_zone, newest, territory.incidents(), settings)
 
 

@@ -10,16 +10,19 @@ from tractweave.plans.build import UNIT_FIELDS, ZONE_FIELDS
 from tractweave.plans.businesses import consolidate
 from tractweave.settings import DEFAULTS, Settings
 from tractweave.sources import archives, delimited
-from tractweave.sources.files import log_skipped, report_skipped, skipped_files
+from tractweave.sources.files import report_skipped, skipped_files
 from tractweave.sources.outputs import write_table
 from tractweave.sources.shapefiles import read_shapefiles
 from tractweave.sources.tables import Tables
 
 
-def snapshot_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Work out the month of each business archive from its file name, and log those without one."""
+def snapshot_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Work out the month of each business archive from its file name, and store a list of those without one."""
     catalog = archives.catalog(Tables(spark, data_dir).read("business_archives"), settings)
-    log_skipped(catalog.where("snapshot IS NULL").selectExpr("file_path AS path", "'undated' AS reason"))
+    undated = catalog.where("snapshot IS NULL").selectExpr("file_path AS path", "'undated' AS reason")
+    report_skipped(undated, output_folder(spark, output_dir, "history"))
     return catalog
 
 

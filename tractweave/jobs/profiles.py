@@ -1,19 +1,18 @@
 """Jobs that profile the raw tables before anything is built from them."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractweave.execution import in_parallel
+from tractweave.jobs.territory import output_folder
 from tractweave.operators import profiling
 from tractweave.operators.tabular import union_all
 from tractweave.plans.build import ROW_TABLES
+from tractweave.sources.outputs import report
 from tractweave.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # Raw text columns that ought to hold numbers or codes.
 MIXED_COLUMNS = {
     "census_blocks": ("pobtot", "graproes", "vivtot", "vph_inter"),
@@ -24,14 +23,15 @@ DESCRIPTIVE_COLUMNS = ("nombre_establecimiento", "cve_scian", "personal_ocupado_
 SAMPLED_COLUMNS = ("nombre_establecimiento", "latitud", "cve_ageb")
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each raw column with its type and its null and infinite values, and log each layer's CRS."""
+def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List each raw column with its type and its null and infinite values, and report each layer's CRS."""
+    folder = output_folder(spark, output_dir, "profile")
 
     def profile(name: str) -> DataFrame:
         table = Tables(spark, data_dir).read_as_stored(name)
         if "geom" in table.columns:
             systems = table.groupBy("crs").count().orderBy(F.desc("count"), "crs").take(10)
-            log.info("%s has its geometry in geom; its commonest CRS values are %s", name, dict(systems))
+            report(spark, folder, name, {"geometry_column": "geom", "commonest_crs_values": dict(systems)})
         return profiling.table_profile(table).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(in_parallel(spark, *(partial(profile, name) for name in ROW_TABLES.values())))

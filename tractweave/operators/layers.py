@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.execution import evaluate_once
 from tractweave.functions.polygons import is_well_formed, polygon_area, polygon_bounds
 from tractweave.functions.projection import LON_LAT, Utm, convert_polygon
 from tractweave.operators.validity import polygon_verdict
@@ -21,7 +22,7 @@ def is_usable(utm: Utm) -> Column:
 
 def with_verdict(polygons: DataFrame, utm: Utm) -> DataFrame:
     """Add the validity ``verdict`` on each stored ``geom``."""
-    return polygons.withColumn("verdict", polygon_verdict("geom", is_usable(utm)))
+    return evaluate_once(polygons, verdict=polygon_verdict("geom", is_usable(utm)))
 
 
 def project_layer(polygons: DataFrame, utm: Utm, area: str, validate: bool = False) -> DataFrame:

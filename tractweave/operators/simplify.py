@@ -36,11 +36,10 @@ def _thin(points: np.ndarray, ring_of: np.ndarray, tolerance: float) -> np.ndarr
         ring = ring_of[active]
         inner = np.flatnonzero(ring[:-2] == ring[2:]) + 1
         free = inner[_worst_gap(points, active[inner - 1], active[inner + 1]) <= tolerance]
-        place = np.arange(len(free))
-        run = free - place
-        free = free[(place - np.searchsorted(run, run)) % 2 == 0]
+        # Of consecutive free points every other one goes, as far as its ring can spare them.
+        free = free[_place_among_equals(free - np.arange(len(free))) % 2 == 0]
         spare = np.bincount(ring)[ring[free]] - MIN_RING_POINTS
-        dropped = free[np.arange(len(free)) - np.searchsorted(ring[free], ring[free]) < spare]
+        dropped = free[_place_among_equals(ring[free]) < spare]
         keep[active[dropped]] = False
         active = active[keep[active] & np.isin(ring, ring[dropped])]
     return np.flatnonzero(keep)
@@ -49,9 +48,13 @@ def _thin(points: np.ndarray, ring_of: np.ndarray, tolerance: float) -> np.ndarr
 def _worst_gap(points: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """For each pair of positions, how far the points between them stray from their segment."""
     span = np.repeat(np.arange(len(before)), after - before - 1)
-    between = before[span] + 1 + np.arange(len(span)) - np.searchsorted(span, span)
+    between = before[span] + 1 + _place_among_equals(span)
     offset, segment = points[between] - points[before[span]], (points[after] - points[before])[span]
     along = np.divide(offset, segment, out=np.zeros_like(offset), where=segment != 0).real.clip(0, 1)
     worst = np.zeros(len(before))
     np.maximum.at(worst, span, abs(offset - along * segment))
     return worst
+
+
+def _place_among_equals(ordered: np.ndarray) -> np.ndarray:
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tractweave.functions.numbers import is_finite
 from tractweave.operators.distribution import long_form
 
+# Large sketches are merged in two steps, so that no task takes one from every input partition.
+_MERGE_GROUPS = 512
+
 
 def approx_distinct(column: str, log2_registers: int = 15) -> Column:
     """An aggregate that estimates the number of distinct non-null values.
@@ -46,10 +49,16 @@ def frequent_values(df: DataFrame, column: str, min_share: float, error: float)
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
     # The frequent-items sketch is off by at most 3.5 / capacity of the total.
-    capacity, most = math.ceil(7 / error), math.ceil(1 / (min_share - error))
+    most = math.ceil(1 / (min_share - error))
+    capacity = max(math.ceil(7 / error), most)
     return (
         df.where(F.col(column).isNotNull())
-        .selectExpr("count(*) AS n_total", f"approx_top_k(`{column}`, {most}, {max(capacity, most)}) AS top")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(`{column}`, {capacity}) AS sketch"))
+        # With a key, empty partitions emit no blank sketch, which Spark would fail to serialize.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"))
+        .selectExpr("n_total", f"approx_top_k_estimate(sketch, {most}) AS top")
         .selectExpr("n_total", "inline(top) AS (value, approx_count)")
         .where(F.col("approx_count") >= F.col("n_total") * (min_share - error / 2))
         .select(F.col("value").alias(column), "approx_count", "n_total")

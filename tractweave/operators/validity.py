@@ -19,8 +19,12 @@ VERDICTS = ("valid", "bad_topology", "self_intersection", "malformed")
 _BAD_TOPOLOGY, _SELF_INTERSECTION, _MALFORMED = 1, 2, 3
 
 _PAIRS_PER_CHUNK = 1 << 20
+# The relative error of a cross product in doubles (Shewchuk, 1997). Closer calls are redone exactly.
 _ROUNDING_BOUND = 4e-16
 
+# A polygon, one of its pieces, a ring of that piece, and a point where the ring touches another.
+_Touch = tuple[int, int, int, complex]
+
 
 class _Edges(NamedTuple):
     """The edges of a batch that have a length. Points are complex numbers, ``x + y * 1j``."""
@@ -59,8 +63,12 @@ def _runs(first: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.
 
 
 def _close_pairs(edges: _Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one polygon's edges whose boxes meet, found by a sweep from west to east."""
-    (west, east), (south, north) = (np.sort(part([edges.start, edges.end]), axis=0) for part in (np.real, np.imag))
+    """Pairs of one polygon's edges whose boxes meet, found by a sweep from west to east.
+
+    Consecutive edges always meet, and are left out unless the second one turns back.
+    """
+    ends = np.stack([edges.start, edges.end])
+    west, east, south, north = ends.real.min(0), ends.real.max(0), ends.imag.min(0), ends.imag.max(0)
     # Complex numbers sort by their real part first, which makes them a two-column key.
     keys = edges.polygon + 1j * west
     order = np.argsort(keys)
@@ -68,39 +76,19 @@ def _close_pairs(edges: _Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for i, j in _runs(np.arange(1, len(order) + 1), stop):
         e, f = order[i], order[j]
         meet = (south[e] <= north[f]) & (south[f] <= north[e])
-        yield e[meet], f[meet]
-
-
-def _left_of_corner(before: np.ndarray, corner: np.ndarray, after: np.ndarray, point: np.ndarray) -> np.ndarray:
-    of_first, of_second = _turn(before, corner, point) > 0, _turn(corner, after, point) > 0
-    return np.where(_turn(before, corner, after) > 0, of_first & of_second, of_first | of_second)
+        e, f = e[meet], f[meet]
+        heading = ((edges.end[e] - edges.start[e]) * np.conj(edges.end[f] - edges.start[f])).real
+        onward = ((edges.previous[e] == f) | (edges.previous[f] == e)) & (heading >= 0)
+        yield e[~onward], f[~onward]
 
 
-def _check_contacts(edges: _Edges, verdict: np.ndarray) -> set[tuple[int, int, int, complex]]:
+def _check_contacts(edges: _Edges, verdict: np.ndarray) -> set[_Touch]:
     """Flag edges that meet where they must not. Returns the points where a piece's rings touch."""
     touches = set()
     for e, f in _close_pairs(edges):
-        heading = ((edges.end[e] - edges.start[e]) * np.conj(edges.end[f] - edges.start[f])).real
-        onward = ((edges.previous[e] == f) | (edges.previous[f] == e)) & (heading >= 0)
-        e, f = e[~onward], f[~onward]
-        a, b, c, d = edges.start[e], edges.end[e], edges.start[f], edges.end[f]
-        side_a, side_b, side_c, side_d = _turn(c, d, a), _turn(c, d, b), _turn(a, b, c), _turn(a, b, d)
-        in_line = (side_c == 0) & (side_d == 0)
-        low, high = np.maximum(np.minimum(a, b), np.minimum(c, d)), np.minimum(np.maximum(a, b), np.maximum(c, d))
-        broken = (in_line & (low < high)) | ((side_a * side_b < 0) & (side_c * side_d < 0))
-
-        # An edge owns its start but not its end, so that each contact is seen exactly once.
-        at_a = (a == c) | ((side_a == 0) & (side_c * side_d < 0))
-        touching = ~broken & (at_a | ((side_c == 0) & (side_a * side_b < 0)))
-        point, first, second = np.where(at_a, a, c)[touching], e[touching], f[touching]
-        first_from, second_from = (
-            np.where(edges.start[edge] == point, edges.start[edges.previous[edge]], edges.start[edge])
-            for edge in (first, second)
-        )
-        arrives, leaves = (
-            _left_of_corner(first_from, point, edges.end[first], end) for end in (second_from, edges.end[second])
-        )
-        broken[touching] = (arrives != leaves) | (edges.ring[first] == edges.ring[second])
+        broken, touching, point = _meet(edges.start[e], edges.end[e], edges.start[f], edges.end[f])
+        first, second = e[touching], f[touching]
+        broken[touching] = (edges.ring[first] == edges.ring[second]) | _passes_through(edges, first, second, point)
 
         fault = np.where(edges.ring[e] == edges.ring[f], _SELF_INTERSECTION, _BAD_TOPOLOGY)
         np.maximum.at(verdict, edges.polygon[e[broken]], fault[broken])
@@ -111,7 +99,33 @@ def _check_contacts(edges: _Edges, verdict: np.ndarray) -> set[tuple[int, int, i
     return touches
 
 
-def _cut_apart(touches: set[tuple[int, int, int, complex]]) -> list[int]:
+def _meet(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which segments ``ab`` and ``cd`` cross or overlap, which only touch, and where those do."""
+    side_a, side_b, side_c, side_d = _turn(c, d, a), _turn(c, d, b), _turn(a, b, c), _turn(a, b, d)
+    ab_straddles, cd_straddles = side_a * side_b < 0, side_c * side_d < 0
+    low, high = np.maximum(np.minimum(a, b), np.minimum(c, d)), np.minimum(np.maximum(a, b), np.maximum(c, d))
+    broken = (ab_straddles & cd_straddles) | ((side_c == 0) & (side_d == 0) & (low < high))
+    # A segment owns its start but not its end, so that each contact between rings is seen once.
+    at_a, at_c = (a == c) | ((side_a == 0) & cd_straddles), (side_c == 0) & ab_straddles
+    touching = ~broken & (at_a | at_c)
+    return broken, touching, np.where(at_a, a, c)[touching]
+
+
+def _passes_through(edges: _Edges, first: np.ndarray, second: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Whether the second edge's ring changes sides of the first one's at a point that they share."""
+
+    def came_from(edge: np.ndarray) -> np.ndarray:
+        return np.where(edges.start[edge] == point, edges.start[edges.previous[edge]], edges.start[edge])
+
+    def is_left(other: np.ndarray) -> np.ndarray:
+        before, after = came_from(first), edges.end[first]
+        of_way_in, of_way_out = _turn(before, point, other) > 0, _turn(point, after, other) > 0
+        return np.where(_turn(before, point, after) > 0, of_way_in & of_way_out, of_way_in | of_way_out)
+
+    return is_left(came_from(second)) != is_left(edges.end[second])
+
+
+def _cut_apart(touches: set[_Touch]) -> list[int]:
     """Polygons in which touching rings form a loop, which encloses a part of the interior."""
     leader, polygons = {}, []
     for polygon, piece, ring, point in touches:
@@ -154,24 +168,31 @@ def _misplaced_rings(edges: _Edges, ring_piece: np.ndarray) -> np.ndarray:
     return np.where(ring == shell, depth % 2 == 1, ~in_its_shell)
 
 
+def _edges_of(rings: pa.Array, ring_piece: np.ndarray, ring_polygon: np.ndarray) -> _Edges:
+    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
+    points, point_ring = x + 1j * y, _parents(rings)
+    at = np.flatnonzero((point_ring[:-1] == point_ring[1:]) & (points[:-1] != points[1:]))
+    ring, position = point_ring[at], np.arange(len(at))
+    last_of_ring = np.searchsorted(ring, ring, side="right") - 1
+    previous = np.where(position == np.searchsorted(ring, ring), last_of_ring, position - 1)
+    return _Edges(points[at], points[at + 1], previous, ring, ring_piece[ring], ring_polygon[ring])
+
+
+def _rings_with_three_points(edges: _Edges) -> np.ndarray:
+    first = np.searchsorted(edges.ring, edges.ring)
+    return edges.ring[(edges.end != edges.start[first]) & (edges.end != edges.end[first])]
+
+
 @F.arrow_udf(StringType())
 def _judge_topology(polygons: pa.Array) -> pa.Array:
     """The verdict on well-formed polygons; a null stands for a malformed one."""
-    verdict = np.where(polygons.is_null().to_numpy(zero_copy_only=False), _MALFORMED, 0)
     pieces = polygons.flatten()
-    rings = pieces.flatten()
-    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
-    points, point_ring, ring_piece = x + 1j * y, _parents(rings), _parents(pieces)
+    ring_piece = _parents(pieces)
     ring_polygon = _parents(polygons)[ring_piece]
+    edges = _edges_of(pieces.flatten(), ring_piece, ring_polygon)
 
-    at = np.flatnonzero((point_ring[:-1] == point_ring[1:]) & (points[:-1] != points[1:]))
-    ring, position = point_ring[at], np.arange(len(at))
-    first, last = np.searchsorted(ring, ring), np.searchsorted(ring, ring, side="right") - 1
-    previous = np.where(position == first, last, position - 1)
-    edges = _Edges(points[at], points[at + 1], previous, ring, ring_piece[ring], ring_polygon[ring])
-
-    third_point = (edges.end != edges.start[first]) & (edges.end != edges.end[first])
-    verdict[np.delete(ring_polygon, ring[third_point])] = _MALFORMED
+    verdict = np.where(polygons.is_null().to_numpy(zero_copy_only=False), _MALFORMED, 0)
+    verdict[np.delete(ring_polygon, _rings_with_three_points(edges))] = _MALFORMED
     touches = _check_contacts(edges, verdict)
     for faulty in (_cut_apart(touches), ring_polygon[_misplaced_rings(edges, ring_piece)]):
         verdict[faulty] = np.maximum(verdict[faulty], _BAD_TOPOLOGY)
