@@ -13,14 +13,14 @@ from tractweave.execution import materialize, materialize_with
 from tractweave.operators.interpolation import weighted_mean
 from tractweave.operators.tabular import union_all
 
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_PER_MERGE = 200
 _MAX_OPEN_LAYERS = 32
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that has a link. Nodes are longs; direction is ignored.
 
-    Each task contracts a bounded share of the links, so neighbouring ids merge in one pass however
+    Each task merges a bounded share of the links, so neighbouring ids join up in one pass however
     long their chain. Only nodes that several tasks have seen make up the next, smaller graph.
     Random leaders shrink it by a constant factor per pass in expectation (Bögeholz, Brand and
     Todor, ICDE 2020). A component is labelled by an arbitrary one of its nodes.
@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels = []
     for pass_no in count():
         both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        contract = partial(_contract, seed=pass_no)
-        seen = materialize(both_ways.repartitionByRange("src", "dst").mapInArrow(contract, "node long, leader long"))
+        merge = partial(_merge_locally, seed=pass_no)
+        seen = materialize(both_ways.repartitionByRange("src", "dst").mapInArrow(merge, "node long, leader long"))
         chosen = seen.groupBy("node").agg(F.min("leader").alias("component"), F.max("leader").alias("rival"))
         levels.append(chosen.drop("rival"))
         contested, facts = materialize_with(chosen.where("component != rival"), n_nodes=F.count("*"))
@@ -45,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Each node's leader among one task's links: hook roots onto lower ones, then shorten the paths."""
-    for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
+    for chunk in batched(batches, _BATCHES_PER_MERGE):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         _, first, (src, dst) = np.unique(_scramble(ends, seed), return_index=True, return_inverse=True)
         leader = np.arange(len(first))

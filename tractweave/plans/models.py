@@ -24,6 +24,7 @@ from tractweave.plans.features import PROFILE_MEASURES
 from tractweave.plans.prices import APPRECIATION_CLASSES, usable_prices
 
 FOLDS = 5
+# The commonest property types get a price level of their own; any rarer ones share one.
 MAX_PROPERTY_TYPES = 20
 PROBABILITIES = tuple(f"p_{name.lower()}" for name in APPRECIATION_CLASSES)
 
