@@ -3,9 +3,9 @@ from itertools import pairwise
 
 from tests.builders import METRES, box, frame
 from tests.comparison import assert_same_rows
-from tractweave.functions.polygons import POLYGON_TYPE
+from tractweave.functions.polygons import POLYGON_TYPE, outline_key
 from tractweave.operators import graph
-from tractweave.operators.contiguity import getis_ord, morans_i, outline_key, shared_vertex_links
+from tractweave.operators.contiguity import getis_ord, morans_i, shared_vertex_links
 
 LINKS = "src long, dst long"
 
@@ -52,7 +52,7 @@ def test_copies_of_a_polygon_are_never_paired_up(spark):
     shapes = frame(
         spark, [(METRES, [[box(0, 0, 1, 1)]]), (METRES, [[box(1, 0, 2, 1)]])], f"crs string, geom {POLYGON_TYPE}"
     )
-    copies = shapes.selectExpr("*", "explode(sequence(1, 50000)) AS copy").withColumn("outline", outline_key())
+    copies = shapes.selectExpr("*", "explode(sequence(1, 50000)) AS copy").withColumn("outline", outline_key("geom", "crs"))
     links = shared_vertex_links(copies, "outline")
     assert sorted(link.shared_vertices for link in links.collect()) == [2, 2, 4, 4]
     assert getis_ord(copies, links, "copy").select("n_neighbours").distinct().collect() == [(99_999,)]

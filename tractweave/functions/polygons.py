@@ -79,3 +79,8 @@ def edges_sql(polygon: str) -> str:
         struct(a.x AS x0, a.y AS y0, b.x AS x1, b.y AS y1, hand AS side),
         struct(b.x AS x0, b.y AS y0, a.x AS x1, a.y AS y1, -hand AS side))""")
     return f"flatten(flatten({_per_ring(polygon, let('hand', f'IF({_INSIDE_IS_LEFT}, 1, -1)', edges))}))"
+
+
+def outline_key(polygon: str, crs: str = "''") -> Column:
+    """A 128-bit digest that is equal for copies of a polygon, so that work on them is done once."""
+    return F.expr(f"struct(xxhash64({crs}, {polygon}) AS high, xxhash64({polygon}, {crs}) AS low)")

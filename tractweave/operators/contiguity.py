@@ -14,11 +14,6 @@ from tractweave.execution import fanned_out
 from tractweave.operators.tabular import with_totals
 
 
-def outline_key() -> Column:
-    """A 128-bit digest that is equal for rows with the same ``crs`` and stored ``geom``."""
-    return F.expr("struct(xxhash64(crs, geom) AS high, xxhash64(geom, crs) AS low)")
-
-
 def shared_vertex_links(polygons: DataFrame, key: str) -> DataFrame:
     """All ordered pairs ``(src, dst)`` of keys with ``shared_vertices``, each key with itself too.
 

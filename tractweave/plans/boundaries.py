@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.functions.polygons import outline_key
 from tractweave.functions.projection import Utm, convert_points
 from tractweave.functions.text import KEY_WIDTHS, geo_key, pad_code
-from tractweave.operators.contiguity import outline_key, shared_vertex_links
-from tractweave.operators.grid import index_layer
+from tractweave.operators.contiguity import shared_vertex_links
+from tractweave.operators.grid import INDEX_COLUMNS, index_layer
 from tractweave.operators.layers import explode_rings, is_usable, layer_utm, project_layer, valid_only
 from tractweave.operators.overlay import overlay
 from tractweave.operators.simplify import kept_positions
@@ -39,7 +40,7 @@ def prepare_zones(polygons: DataFrame, utm: Utm, validate: bool = False) -> Data
 def zones_with_links(polygons: DataFrame, utm: Utm, cell_m: float) -> tuple[DataFrame, DataFrame]:
     """The indexed zone layer with each zone's ``outline``, and the links between valid outlines."""
     layer = project_layer(with_zone_keys(polygons), utm, "ageb_area_total", validate=True)
-    zones = index_layer(layer.withColumn("outline", outline_key()), cell_m)
+    zones = index_layer(layer.withColumn("outline", outline_key("geom", "crs")), cell_m)
     return zones.drop("crs", "geom"), shared_vertex_links(valid_only(zones), "outline")
 
 
@@ -64,20 +65,20 @@ def intersect_layers(
 
 
 def overlapping_units(units: DataFrame, min_m2: float = 1.0) -> DataFrame:
-    """Each pair of valid units that share more than ``min_m2``."""
-    columns = ("unit_fid", UNIT_KEY, "area_m2")
-    names_a, names_b = ({name: f"{name}_{side}" for name in columns} for side in "ab")
-    a, b = (valid_only(units).withColumnsRenamed(names) for names in (names_a, names_b))
-    return (
-        overlay(a, b, list(names_a.values()), list(names_b.values()))
-        .where((F.col("unit_fid_a") < F.col("unit_fid_b")) & (F.col("shared_m2") > min_m2))
-        .selectExpr(
-            "unit_fid_a",
-            "unit_fid_b",
-            "shared_m2 AS overlap_m2",
-            "least(shared_m2 / least(area_m2_a, area_m2_b), 1D) AS share_of_smaller",
-            f"coalesce({UNIT_KEY}_a = {UNIT_KEY}_b, false) AS same_key",
-        )
+    """Each pair of valid units that share more than ``min_m2``. Copies of an outline are overlaid once."""
+    valid = valid_only(units).withColumn("outline", outline_key("geometry"))
+    outlines = valid.select("outline", *INDEX_COLUMNS).dropDuplicates(["outline"])
+    members = valid.select("outline", "unit_fid", UNIT_KEY, "area_m2")
+    a, b = (outlines.withColumnRenamed("outline", f"outline_{side}") for side in "ab")
+    pairs = overlay(a, b, ["outline_a"], ["outline_b"]).where(F.col("shared_m2") > min_m2)
+    for side in "ab":
+        pairs = pairs.join(members.toDF(*(f"{name}_{side}" for name in members.columns)), f"outline_{side}")
+    return pairs.where("unit_fid_a < unit_fid_b").selectExpr(
+        "unit_fid_a",
+        "unit_fid_b",
+        "shared_m2 AS overlap_m2",
+        "least(shared_m2 / least(area_m2_a, area_m2_b), 1D) AS share_of_smaller",
+        f"coalesce({UNIT_KEY}_a = {UNIT_KEY}_b, false) AS same_key",
     )
 
 
