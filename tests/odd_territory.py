@@ -194,3 +194,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         "property_prices": _prices(chance),
         "business_archives": file_rows(dict.fromkeys([*RELEASES, "Denue_2010.zip", "denue_2010/x.zip"], b"")),
     }
+
+
+def with_copied_polygons(tables: dict[str, list[tuple]], copies: int) -> dict[str, list[tuple]]:
+    """The tables with many more copies of the busiest zone and unit, under several keys."""
+    zones, units = tables["zone_polygons"], tables["unit_polygons"]
+    return tables | {
+        "zone_polygons": zones + [(number, *zones[number % 3 * 6][1:5], *zones[6][5:]) for number in range(copies)],
+        "unit_polygons": units + [(number, *units[number % 3][1:4], *units[1][4:]) for number in range(copies)],
+    }

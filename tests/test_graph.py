@@ -52,7 +52,9 @@ def test_copies_of_a_polygon_are_never_paired_up(spark):
     shapes = frame(
         spark, [(METRES, [[box(0, 0, 1, 1)]]), (METRES, [[box(1, 0, 2, 1)]])], f"crs string, geom {POLYGON_TYPE}"
     )
-    copies = shapes.selectExpr("*", "explode(sequence(1, 50000)) AS copy").withColumn("outline", outline_key("geom", "crs"))
+    copies = shapes.selectExpr(
+        "*", "explode(sequence(1, 50000)) AS copy"
+    ).withColumn("outline", outline_key("geom", "crs"))
     links = shared_vertex_links(copies, "outline")
     assert sorted(link.shared_vertices for link in links.collect()) == [2, 2, 4, 4]
     assert getis_ord(copies, links, "copy").select("n_neighbours").distinct().collect() == [(99_999,)]

@@ -6,21 +6,44 @@ import pytest
 
 from tests.builders import add_rows
 from tests.comparison import assert_matches_sql
-from tests.odd_territory import odd_tables
+from tests.odd_territory import odd_tables, with_copied_polygons
 from tractweave.__main__ import find_jobs
 from tractweave.jobs import sql
+from tractweave.operators.grid import MANY_COPIES
 
 JOBS = find_jobs()
 BUILD = "build_unit_features"
 RESTATED = [name for name in JOBS if name in sql.names()]
 ON_SAMPLE = [BUILD, "geometry_validity", "point_in_polygon_join", "overlay_intersection", "union_centroid"]
-CASES = [("odd", name) for name in RESTATED] + [("sample", name) for name in ON_SAMPLE]
+ON_COPIES = [
+    "zone_features",
+    "direct_vs_interpolated",
+    "economic_panel",
+    "business_churn",
+    "declared_zone_check",
+    "commercial_districts",
+    "sector_location_quotients",
+    "monthly_crime_trend",
+    "crime_per_capita",
+    "nearest_zone",
+    "unit_overlaps",
+    "appreciation_classes",
+    "price_context_as_of",
+    "stream_economic_features",
+    "stream_security_features",
+]
+SELECTIONS = {"odd": RESTATED, "copies": ON_COPIES, "sample": ON_SAMPLE}
+CASES = [(tables, name) for tables, names in SELECTIONS.items() for name in names]
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, running a few at a time. Jobs on the stored table share one build."""
-    folders = {"odd": add_rows(tmp_path_factory.mktemp("odd"), **odd_tables()), "sample": str(data_root / "sf0.01")}
+    folders = {
+        "odd": add_rows(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "copies": add_rows(tmp_path_factory.mktemp("copies"), **with_copied_polygons(odd_tables(), MANY_COPIES)),
+        "sample": str(data_root / "sf0.01"),
+    }
     built = str(tmp_path_factory.mktemp("build"))
 
     def compare(tables: str, name: str) -> None:

@@ -100,6 +100,11 @@ def test_a_wild_vertex_does_not_flood_the_grid(spark):
     assert locate_points(frame(spark, [(50.0, 40.0)], "x double, y double"), wild, ["fid"]).count() == 2
 
 
+def test_indexing_notices_many_copies_of_a_polygon(spark):
+    assert grid.has_many_copies(layer(spark, [SQUARE] * grid.MANY_COPIES + [None] * 99))
+    assert not grid.has_many_copies(layer(spark, [SQUARE] * 2 + [None] * 99))
+
+
 def test_joins_refuse_a_layer_without_index(spark):
     with pytest.raises(ValueError, match="not indexed"):
         locate_points(frame(spark, [], "x double, y double"), layer(spark, [SQUARE]).drop("strips"), ["fid"])

@@ -28,6 +28,7 @@ MAX_LANES = 64
 # An index with up to this many edge entries, about 30 MB, is broadcast.
 BROADCAST_EDGES = 500_000
 EDGES_PER_TASK = 100_000
+MANY_COPIES = 32
 
 
 def index_layer(layer: DataFrame, cell_m: float) -> DataFrame:
@@ -47,8 +48,13 @@ def index_layer(layer: DataFrame, cell_m: float) -> DataFrame:
         sized.selectExpr("*", f"IF(own_size IS NULL, NULL, {_strips_sql()}) AS strips"),
         sizes=F.collect_set("own_size"),
         entries=F.expr(f"sum({entries})"),
+        commonest=F.expr("approx_top_k(IF(own_size IS NULL, NULL, xxhash64(geometry)), 2, 1000)"),
     )
-    notes = {"sizes": sorted(facts["sizes"]) or [finest], "entries": facts["entries"] or 0}
+    notes = {
+        "sizes": sorted(facts["sizes"]) or [finest],
+        "entries": facts["entries"] or 0,
+        "copies": max((count for digest, count in facts["commonest"] if digest is not None), default=1),
+    }
     return indexed.withMetadata("strips", notes)
 
 
@@ -98,6 +104,11 @@ def is_small(layer: DataFrame) -> bool:
     return _notes(layer)["entries"] <= BROADCAST_EDGES
 
 
+def has_many_copies(layer: DataFrame) -> bool:
+    """Whether some polygon of the layer is repeated so often that joins should treat its copies as one."""
+    return _notes(layer)["copies"] >= MANY_COPIES
+
+
 def join_hint(layer: DataFrame) -> str:
     """How to join with a layer's cells. Spark's own estimate does not see how far they fan out."""
     return "broadcast" if is_small(layer) else "merge"

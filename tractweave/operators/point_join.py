@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tractweave.functions.segments import distance_to_edge
 from tractweave.operators import grid
+from tractweave.operators.copies import once_per_outline
 from tractweave.operators.grid import CELL, metres
 
 DISTANCE_TIE_M = 1e-6
@@ -37,6 +38,20 @@ def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> D
     return _candidates(points, layer, keep, "inner").where(_HOLDS).drop("edges")
 
 
+def tally_sites(
+    sites: DataFrame, layer: DataFrame, keep: Sequence[str], total: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sums of the sites' ``total`` per polygon's ``keep`` columns and site's ``by`` columns.
+
+    Where ``keep`` does not identify a polygon, a sum may come in several rows.
+    """
+
+    def tally(polygons: DataFrame, key: Sequence[str]) -> DataFrame:
+        return locate_points(sites, polygons, key).groupBy(*key, *by).agg(F.sum(total).alias(total))
+
+    return once_per_outline(layer, keep, tally)
+
+
 def summarize_holders(points: DataFrame, layer: DataFrame, keep: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per distinct row of ``points``, with aggregates over the polygons that hold it.
 

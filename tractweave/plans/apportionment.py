@@ -12,7 +12,7 @@ from tractweave.operators.overlay import cut_by_grid, overlay_by_cell
 from tractweave.operators.point_join import locate_points
 from tractweave.operators.smoothing import smooth_density
 from tractweave.plans import features
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.census import attach_census
 from tractweave.settings import Settings
 
@@ -62,7 +62,7 @@ def interpolation_error(
     )
     sites = place_sites(newest, settings.utm, businesses=F.count("id_denue"))
     direct = (
-        locate_points(sites, valid_only(keyed), [UNIT_KEY])
+        locate_points(sites, keyed_ground(valid_only(units)), [UNIT_KEY])
         .distinct()
         .groupBy(UNIT_KEY)
         .agg(F.sum("businesses").alias("direct_count"))

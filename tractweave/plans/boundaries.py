@@ -7,6 +7,7 @@ from tractweave.functions.polygons import outline_key
 from tractweave.functions.projection import Utm, convert_points
 from tractweave.functions.text import KEY_WIDTHS, geo_key, pad_code
 from tractweave.operators.contiguity import shared_vertex_links
+from tractweave.operators.copies import first_copies
 from tractweave.operators.grid import INDEX_COLUMNS, index_layer
 from tractweave.operators.layers import explode_rings, is_usable, layer_utm, project_layer, valid_only
 from tractweave.operators.overlay import overlay
@@ -50,6 +51,11 @@ def prepare_units(polygons: DataFrame, utm: Utm, validate: bool = False) -> Data
     return project_layer(named, utm, "area_m2", validate).drop("crs", "geom")
 
 
+def keyed_ground(units: DataFrame) -> DataFrame:
+    """The units that have a key, for counts in which a point counts once per key."""
+    return first_copies(units.where(F.col(UNIT_KEY).isNotNull()), "unit_fid", UNIT_KEY)
+
+
 def intersect_layers(
     units: DataFrame, zones: DataFrame, unit_columns: tuple[str, ...] = (), zone_columns: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -4,11 +4,15 @@ Snapshots are months, so the *calendar* of all of them is a short array, and a w
 business or one zone holds no more rows than it has entries.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.functions.numbers import per_km2
 from tractweave.functions.projection import place_points, place_sites
+from tractweave.operators.copies import once_per_outline
 from tractweave.operators.interpolation import AREA_EPSILON
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points
@@ -76,18 +80,23 @@ def survival(cleaned: DataFrame) -> DataFrame:
 
 def churn(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Openings, closures and moves per zone between each snapshot and the one before it."""
+    was_listed, stays_listed = _adjoins("id_denue")
+    listed = _numbered_listings(cleaned).withColumns({"was_listed": was_listed, "stays_listed": stays_listed})
+    return once_per_outline(zones, ["zone_fid"], partial(_count_changes, place_points(listed, layer_utm(zones))))
+
+
+def _adjoins(*key: str) -> tuple[Column, ...]:
+    """Whether the key also has a row in the period before, and in the period after."""
+    timeline = Window.partitionBy(*key).orderBy("period")
+    return tuple(F.lead("period", step).over(timeline).eqNullSafe(F.col("period") + step) for step in (-1, 1))
 
-    def adjoins(*key: str) -> tuple:
-        timeline = Window.partitionBy(*key).orderBy("period")
-        return tuple(F.lead("period", step).over(timeline).eqNullSafe(F.col("period") + step) for step in (-1, 1))
 
-    was_listed, stays_listed = adjoins("id_denue")
-    was_here, stays_here = adjoins("id_denue", "zone_fid")
-    points = _numbered_listings(cleaned).withColumns({"was_listed": was_listed, "stays_listed": stays_listed})
-    located = locate_points(place_points(points, layer_utm(zones)), zones, ["zone_fid"])
+def _count_changes(points: DataFrame, zones: DataFrame, zone: Sequence[str]) -> DataFrame:
+    was_here, stays_here = _adjoins("id_denue", *zone)
+    located = locate_points(points, zones, zone).withColumns({"was_here": was_here, "stays_here": stays_here})
     # A listing is the later side of one comparison and the earlier side of the next.
-    sides = located.withColumns({"was_here": was_here, "stays_here": stays_here}).selectExpr(
-        "zone_fid",
+    sides = located.selectExpr(
+        *zone,
         """stack(2, IF(period > 1, snapshot, NULL), true, was_listed, was_here,
                     next_snapshot, false, stays_listed, stays_here)
            AS (snapshot, is_later, listed_in_both, here_in_both)""",
@@ -102,7 +111,7 @@ def churn(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     }
     return (
         sides.where("snapshot IS NOT NULL")
-        .groupBy("zone_fid", "snapshot")
+        .groupBy(*zone, "snapshot")
         .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
     )
 
@@ -111,12 +120,17 @@ def panel(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Business counts, diversity and density for every usable zone in every snapshot."""
     figures = ["n_records", "num_negocios", "indice_diversidad"]
     tallies = {"records": F.count("*"), "businesses": F.count("id_denue")}
-    counts = (
-        locate_points(place_sites(cleaned, layer_utm(zones), "snapshot", "cve_scian", **tallies), zones, ["zone_fid"])
-        .groupBy("zone_fid", "snapshot")
-        .agg(F.sum("records"), F.sum("businesses"), F.count_distinct("cve_scian"))
-        .toDF("zone_fid", "snapshot", *figures)
-    )
+    sites = place_sites(cleaned, layer_utm(zones), "snapshot", "cve_scian", **tallies)
+
+    def count(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
+        return (
+            locate_points(sites, polygons, zone)
+            .groupBy(*zone, "snapshot")
+            .agg(F.sum("records"), F.sum("businesses"), F.count_distinct("cve_scian"))
+            .toDF(*zone, "snapshot", *figures)
+        )
+
+    counts = once_per_outline(zones, ["zone_fid"], count)
     usable = zones.where(F.col("geometry").isNotNull()).select("zone_fid", "ageb_area_total")
     frame = with_calendar(usable, cleaned).select(*usable.columns, F.explode("calendar").alias("snapshot"))
     before = F.lag("n_records").over(Window.partitionBy("zone_fid").orderBy("snapshot"))

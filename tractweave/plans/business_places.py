@@ -9,6 +9,7 @@ from tractweave.execution import evaluate_once, fanned_out, materialize
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.projection import Utm, convert_points, place_points
 from tractweave.functions.text import fold_name
+from tractweave.operators.copies import first_copies
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.neighbours import nearest_neighbours
@@ -16,7 +17,7 @@ from tractweave.operators.point_join import locate_points, summarize_holders
 from tractweave.operators.proximity import count_within, distance
 from tractweave.operators.similar_names import similar_names
 from tractweave.operators.tabular import with_totals
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.businesses import identified, sector_of
 
 _RAW_RECORD = ["nombre_establecimiento", "cve_scian", "latitud", "longitud"]
@@ -24,7 +25,7 @@ _RAW_RECORD = ["nombre_establecimiento", "cve_scian", "latitud", "longitud"]
 
 def declared_zone_agreement(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Per snapshot, how many records lie in the zone they declare, in another, or in none."""
-    utm = layer_utm(zones)
+    utm, zone = layer_utm(zones), ["zone_fid", "cve_ageb"]
     sites = cleaned.groupBy("snapshot", "longitud", "latitud", F.col("cve_ageb").alias("declared")).count()
     # Sites outside the projection's range stay, with null positions that no zone holds.
     sites = sites.withColumn("lon", F.when(utm.covers(), F.col("longitud")))
@@ -32,7 +33,7 @@ def declared_zone_agreement(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     agrees = F.max(F.when(F.col("zone_fid").isNotNull(), F.col("cve_ageb").eqNullSafe(F.col("declared"))))
     counts = {"n_records": "true", "n_agree": "agrees", "n_disagree": "NOT agrees", "n_outside": "agrees IS NULL"}
     return (
-        summarize_holders(sites, zones, ["zone_fid", "cve_ageb"], agrees.alias("agrees"))
+        summarize_holders(sites, first_copies(zones, *zone), zone, agrees.alias("agrees"))
         .groupBy("snapshot")
         .agg(*(F.expr(f"sum(IF({condition}, count, 0))").alias(name) for name, condition in counts.items()))
     )
@@ -42,7 +43,7 @@ def location_quotients(current: DataFrame, units: DataFrame) -> DataFrame:
     """Each sector's share of a unit's businesses, relative to its share of all businesses."""
     points = place_points(current.where("cve_scian IS NOT NULL"), layer_utm(units))
     counts = (
-        locate_points(points, units.where(F.col(UNIT_KEY).isNotNull()), [UNIT_KEY])
+        locate_points(points, keyed_ground(units), [UNIT_KEY])
         .groupBy(UNIT_KEY, sector_of().alias("sector"))
         .agg(F.count_distinct("id_denue").alias("n_businesses"))
     )

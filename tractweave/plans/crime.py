@@ -7,9 +7,10 @@ from tractweave.execution import materialize
 from tractweave.functions.numbers import nan_to_null
 from tractweave.functions.projection import place_points
 from tractweave.functions.text import key_part
+from tractweave.operators.copies import first_copies
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points, nearest_polygon, summarize_holders
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.settings import Settings
 
 # Of several versions of a report, the greatest in this order is the current one.
@@ -37,7 +38,7 @@ def current_versions(reports: DataFrame) -> DataFrame:
 
 def nearest_zones(reports: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
     """The distinct reports that lie in no zone, each with the nearest zone in reach, if any."""
-    spot = ["latitud", "longitud"]
+    spot, zones = ["latitud", "longitud"], first_copies(zones, "zone_fid")
     sites = place_points(reports.select(*spot).distinct(), layer_utm(zones))
     holders = summarize_holders(sites, zones, ["zone_fid"], F.count("zone_fid").alias("n_zones"))
     outside = materialize(holders.where("n_zones = 0"))
@@ -49,7 +50,7 @@ def monthly_trend(incidents: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct reports per unit and month, with the trailing year and the month a year before."""
     points = place_points(incidents.where("fecha_hecho IS NOT NULL"), layer_utm(units))
     months = (
-        locate_points(points, units.where(F.col(UNIT_KEY).isNotNull()), [UNIT_KEY])
+        locate_points(points, keyed_ground(units), [UNIT_KEY])
         .groupBy(UNIT_KEY, F.trunc(F.col("fecha_hecho").cast("date"), "month").alias("month_start"))
         .agg(F.count_distinct("report_id").alias("n_incidents"))
     )
@@ -70,7 +71,7 @@ def per_capita(incidents: DataFrame, zones: DataFrame, census: DataFrame) -> Dat
     points = place_points(incidents.where("fecha_hecho IS NOT NULL"), layer_utm(zones))
     residents = census.groupBy(municipality).agg(F.sum("pob_total").alias("population"))
     return (
-        locate_points(points, keyed, ["municipality"])
+        locate_points(points, first_copies(keyed, "zone_fid", "municipality"), ["municipality"])
         .groupBy("municipality", F.year("fecha_hecho").alias("year_no"), "categoria_delito")
         .agg(F.count_distinct("report_id").alias("n_incidents"))
         .join(residents, "municipality", "left")

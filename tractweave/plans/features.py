@@ -8,7 +8,7 @@ from tractweave.functions.polygons import BOUNDS
 from tractweave.functions.projection import place_sites
 from tractweave.operators.grid import INDEX_COLUMNS
 from tractweave.operators.interpolation import AREA_EPSILON, apportion, area_weight, ratio_of_sums, weighted_mean
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import tally_sites
 from tractweave.plans.boundaries import UNIT_KEY, intersect_layers
 from tractweave.plans.census import attach_census
 from tractweave.settings import Settings
@@ -60,7 +60,7 @@ def with_economic_features(rows: DataFrame, zones: DataFrame, newest: DataFrame,
     key = settings.business_key
     sites = place_sites(newest, settings.utm, "cve_scian", businesses=F.count("id_denue"))
     pooled = (
-        locate_points(sites, zones, [key])
+        tally_sites(sites, zones, [key], "businesses", by=["cve_scian"])
         .groupBy(key)
         .agg(F.sum("businesses").alias("num_negocios"), F.count_distinct("cve_scian").alias("indice_diversidad"))
     )
@@ -77,8 +77,8 @@ def with_security_features(rows: DataFrame, zones: DataFrame, incidents: DataFra
 
 
 def incidents_by_key(zones: DataFrame, incidents: DataFrame, settings: Settings) -> DataFrame:
-    located = locate_points(place_sites(incidents, settings.utm, reports=F.count("*")), zones, ["cvegeo"])
-    return located.groupBy("cvegeo").agg(F.sum("reports").alias("conteo_delitos_alto_impacto"))
+    tallies = tally_sites(place_sites(incidents, settings.utm, reports=F.count("*")), zones, ["cvegeo"], "reports")
+    return tallies.groupBy("cvegeo").agg(F.sum("reports").alias("conteo_delitos_alto_impacto"))
 
 
 def with_crime_rate(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -19,7 +19,7 @@ from tractweave.functions.projection import place_points
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points
 from tractweave.operators.tabular import with_totals
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.features import PROFILE_MEASURES
 from tractweave.plans.prices import APPRECIATION_CLASSES, usable_prices
 
@@ -62,24 +62,8 @@ def cross_validate(features: DataFrame, classes: DataFrame) -> DataFrame:
     average class. That is its ``base_value``, for the average training unit, plus one of the
     ``contributions`` per measure.
     """
-    examples = materialize(
-        features.select(UNIT_KEY, *PROFILE_MEASURES)
-        .dropDuplicates([UNIT_KEY])
-        .join(classes, UNIT_KEY)
-        .selectExpr(
-            UNIT_KEY,
-            f"int(conv(right(hex(encode(right({UNIT_KEY}, 1), 'UTF-32')), 8), 16, 10)) AS last_character",
-            f"coalesce(last_character, 0) % {FOLDS} AS fold_no",
-            "appreciation_class AS actual_class",
-            f"array_position({_CLASSES}, appreciation_class) - 1D AS label",
-            f"{_array(PROFILE_MEASURES)} AS measures",
-            f"{_array(_PREDICTORS)} AS predictors",
-        )
-    )
-    totals = np.zeros((FOLDS, len(APPRECIATION_CLASSES), 1 + len(_PREDICTORS)))
-    sums = _array(["double(count(*))", *(f"sum(predictors[{at}])" for at in range(len(_PREDICTORS)))])
-    for fold_no, label, figures in examples.groupBy("fold_no", "label").agg(F.expr(sums)).collect():
-        totals[fold_no, int(label)] = figures
+    examples = materialize(_labelled_examples(features, classes))
+    totals = _totals_by_fold_and_class(examples)
     fits = in_parallel(examples.sparkSession, *(partial(_fit_without, fold, examples, totals) for fold in range(FOLDS)))
 
     means, weights, bases = (f"{_array(part)}[fold_no]" for part in zip(*fits))
@@ -104,6 +88,33 @@ def cross_validate(features: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_examples(features: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per classed unit key. The code point of the key's last character decides its fold."""
+    code_point = f"int(conv(right(hex(encode(right({UNIT_KEY}, 1), 'UTF-32')), 8), 16, 10))"
+    return (
+        features.select(UNIT_KEY, *PROFILE_MEASURES)
+        .dropDuplicates([UNIT_KEY])
+        .join(classes, UNIT_KEY)
+        .selectExpr(
+            UNIT_KEY,
+            f"coalesce({code_point}, 0) % {FOLDS} AS fold_no",
+            "appreciation_class AS actual_class",
+            f"array_position({_CLASSES}, appreciation_class) - 1D AS label",
+            f"{_array(PROFILE_MEASURES)} AS measures",
+            f"{_array(_PREDICTORS)} AS predictors",
+        )
+    )
+
+
+def _totals_by_fold_and_class(examples: DataFrame) -> np.ndarray:
+    """For each fold and class, the number of examples followed by the sum of each predictor."""
+    totals = np.zeros((FOLDS, len(APPRECIATION_CLASSES), 1 + len(_PREDICTORS)))
+    sums = _array(["double(count(*))", *(f"sum(predictors[{at}])" for at in range(len(_PREDICTORS)))])
+    for fold_no, label, figures in examples.groupBy("fold_no", "label").agg(F.expr(sums)).collect():
+        totals[fold_no, int(label)] = figures
+    return totals
+
+
 def _fit_without(fold_no: int, examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The training means, each class's weights, and each class's score at those means."""
     training = np.delete(totals, fold_no, axis=0).sum(axis=0)
@@ -169,7 +180,7 @@ def predict_held_out_prices(prices: DataFrame, units: DataFrame, features: DataF
     measures = features.select("unit_fid", *PROFILE_MEASURES)
     price = ["price_id", "log_price", "years", "area_m2", "property_type"]
     examples = materialize(
-        locate_points(place_points(usable_prices(prices), layer_utm(units)), units, ["unit_fid"])
+        locate_points(place_points(usable_prices(prices), layer_utm(units)), keyed_ground(units), ["unit_fid"])
         .join(measures, "unit_fid")
         .groupBy(*price)
         .agg(F.min(F.struct(*measures.columns)).alias("unit"))

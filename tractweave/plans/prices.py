@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tractweave.execution import materialize
 from tractweave.functions.numbers import is_finite
 from tractweave.functions.projection import place_points
+from tractweave.operators.copies import first_copies
 from tractweave.operators.distribution import long_form, rank_values
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.business_dynamics import with_calendar
 
 # Classes of appreciation, from the lowest third of units to the highest.
@@ -33,7 +34,7 @@ def appreciation(prices: DataFrame, units: DataFrame, min_prices: int = 5) -> Da
     points = place_points(usable_prices(prices), layer_utm(units))
     slope = F.try_divide(F.covar_pop("log_price", "years"), F.var_pop("years"))
     trends = materialize(
-        locate_points(points, units.where(F.col(UNIT_KEY).isNotNull()), [UNIT_KEY])
+        locate_points(points, keyed_ground(units), [UNIT_KEY])
         .select(UNIT_KEY, "price_id", "log_price", "years")
         .distinct()
         .groupBy(UNIT_KEY)
@@ -56,6 +57,7 @@ def context_as_of(
     prices: DataFrame, zones: DataFrame, cleaned: DataFrame, incidents: DataFrame, lookback_days: int = 365
 ) -> DataFrame:
     """Each price with its zone's business count and recent incidents, as known on its date."""
+    zones = first_copies(zones, "zone_fid")
 
     def in_zones(rows: DataFrame) -> DataFrame:
         return locate_points(place_points(rows, layer_utm(zones)), zones, ["zone_fid"])

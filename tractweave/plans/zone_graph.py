@@ -1,11 +1,14 @@
 """Analyses over the graph of neighbouring zones. Only valid zones are part of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import materialize
 from tractweave.functions.projection import place_points
 from tractweave.operators.contiguity import getis_ord, morans_i
+from tractweave.operators.copies import once_per_outline
 from tractweave.operators.graph import connected_components, spread_values
 from tractweave.operators.layers import layer_utm, valid_only
 from tractweave.operators.point_join import locate_points
@@ -43,13 +46,13 @@ def autocorrelation(
 def commercial_districts(zones: DataFrame, links: DataFrame, newest: DataFrame, min_per_km2: float) -> DataFrame:
     """The zones dense in businesses, each with the contiguous district that it belongs to."""
     points = place_points(newest, layer_utm(zones))
-    zone = ["zone_fid", "outline", "ageb_area_total"]
-    commercial = materialize(
-        locate_points(points, valid_only(zones), zone)
-        .groupBy(*zone)
-        .agg(F.count_distinct("id_denue").alias("n_businesses"))
-        .where(F.col("n_businesses") >= min_per_km2 * (F.col("ageb_area_total") / 1e6))
-    )
+
+    def count(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
+        located = locate_points(points, polygons, zone)
+        return located.groupBy(*zone).agg(F.count_distinct("id_denue").alias("n_businesses"))
+
+    counts = once_per_outline(valid_only(zones), ["zone_fid", "outline", "ageb_area_total"], count)
+    commercial = materialize(counts.where(F.col("n_businesses") >= min_per_km2 * (F.col("ageb_area_total") / 1e6)))
     # Each outline enters the graph once, as its lowest zone.
     nodes = commercial.groupBy("outline").agg(F.min("zone_fid").alias("node"))
     inner = links.join(nodes.toDF("src", "a"), "src").join(nodes.toDF("dst", "b"), "dst")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractweave.execution import materialize
 from tractweave.functions.projection import place_sites
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import tally_sites
 from tractweave.plans import businesses
 from tractweave.plans.incremental import load_new_archives
 from tractweave.settings import Settings
@@ -56,8 +56,7 @@ def start_zone_economy(
 
         sites = place_sites(rows, settings.utm, "snapshot", "cve_scian", businesses=F.count("id_denue"))
         activity = ["zone_fid", "snapshot", "cve_scian"]
-        located = locate_points(sites, zones, ["zone_fid"])
-        tallies = materialize(located.groupBy(*activity).agg(F.sum("businesses").alias("businesses")))
+        tallies = materialize(tally_sites(sites, zones, ["zone_fid"], "businesses", by=["snapshot", "cve_scian"]))
         if arrived == stored:
             earlier = store.read(ZONE_ACTIVITIES, only=tallies.select("zone_fid").distinct())
             merged = tallies.unionByName(earlier).groupBy(*activity)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractweave.execution import materialize
 from tractweave.functions.projection import place_points, place_sites
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import locate_points, tally_sites
 from tractweave.plans import crime, features
 from tractweave.plans.incremental import REPORTS, superseding_versions
 from tractweave.settings import Settings
@@ -54,7 +54,7 @@ def start_zone_security(
         changed = materialize(superseding_versions(store, batch))
         signed = changed.selectExpr("stack(2, new, 1, old, -1) AS (version, change)").select("version.*", "change")
         sites = place_sites(crime.incidents(signed, settings), settings.utm, change=F.sum("change"))
-        counts = locate_points(sites, zones, zone).groupBy(*zone).agg(F.sum("change").alias(count))
+        counts = tally_sites(sites, zones, zone, "change").withColumnRenamed("change", count)
         if store.has(ZONE_SECURITY):
             counts = materialize(counts)
             earlier = store.read(ZONE_SECURITY, only=counts.select("zone_fid")).select(*counts.columns)
