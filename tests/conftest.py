@@ -6,14 +6,16 @@ import pytest
 from tests.builders import configured
 from tractweave.session import build_session
 
+# Test data is tiny, so the optimizing compiler and a growing heap would only slow the JVM down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Test data is tiny, so the optimizing compiler would only slow the JVM down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC, so that any dependence on the session's time zone shows.

@@ -46,8 +46,8 @@ CENSUS_FILES = {
     "c/census.csv": b"",
 }
 CRIME_FILES = {
-    "ok/reports.csv": 'longitud,calle,categoria_delito,latitud\n-99.1,"a, b",VIOLACIÓN, 19.5 \n-inf,,"NA",nan\n'.encode(
-        
+    "ok/reports.csv": (
+        'longitud,calle,categoria_delito,latitud\n-99.1,"a, b",VIOLACIÓN, 19.5 \n-inf,,"NA",nan\n'.encode()
     ),
     "not_utf8/reports.csv": "categoria_delito,latitud,longitud\nVIOLACIÓN,1,1\n".encode("latin-1"),
     "missing_column/reports.csv": b"categoria_delito,LATITUD,longitud\nA,1,1\n",

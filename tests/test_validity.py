@@ -60,7 +60,7 @@ CASES = {
 }
 
 
-def judge(spark, polygons: dict) -> dict:
+def verdicts_on(spark, polygons: dict) -> dict:
     rows = [(name, METRES, polygon) for name, polygon in polygons.items()]
     stored = frame(spark, rows, f"name string, crs string, geom {POLYGON_TYPE}")
     return dict(with_verdict(stored, DEFAULTS.utm).select("name", "verdict").collect())
@@ -72,15 +72,15 @@ def test_each_rule_in_both_ring_directions(spark):
     reversed_rings = {
         name: shape and moved([[r[::-1] for r in piece] for piece in shape]) for name, shape in polygons.items()
     }
-    assert judge(spark, polygons) == expected
-    assert judge(spark, reversed_rings) == expected
+    assert verdicts_on(spark, polygons) == expected
+    assert verdicts_on(spark, reversed_rings) == expected
 
 
 def test_a_miss_by_the_last_bit_is_not_a_touch(spark):
     def notched(tip: float) -> list:
         return [[ring(0.5, 0.5, 24, 24, 12, 30, 12, tip, 0, 20)]]
 
-    verdicts = judge(spark, {"touch": notched(12.0), "miss": notched(math.nextafter(12.0, 13.0))})
+    verdicts = verdicts_on(spark, {"touch": notched(12.0), "miss": notched(math.nextafter(12.0, 13.0))})
     assert verdicts == {"touch": "self_intersection", "miss": "valid"}
 
 

@@ -51,7 +51,7 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def fanned_out(df: DataFrame) -> DataFrame:
-    """Keep exploded rows out of broadcast joins. Spark would judge their size by that before the explosion."""
+    """Keep exploded rows out of broadcast joins. Spark would estimate their size from that before the explosion."""
     return df.hint("merge")
 
 

@@ -23,9 +23,9 @@ def business_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count each file's kept and rejected records by reason, and quarantine the rejected ones."""
-    judged = businesses.with_outcome(Territory(spark, data_dir).read("business_records"), settings)
-    write_table(judged.where("outcome != 'kept'"), output_folder(spark, output_dir, "history"), "quarantine")
-    return judged.groupBy("source_file", "outcome").agg(F.count("*").alias("n_records"))
+    marked = businesses.with_outcome(Territory(spark, data_dir).read("business_records"), settings)
+    write_table(marked.where("outcome != 'kept'"), output_folder(spark, output_dir, "history"), "quarantine")
+    return marked.groupBy("source_file", "outcome").agg(F.count("*").alias("n_records"))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

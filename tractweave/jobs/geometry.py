@@ -33,7 +33,7 @@ def prepare_units(
 
 
 def geometry_validity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge every polygon of both layers: valid, or the reason why overlays leave it out."""
+    """Check every polygon of both layers: valid, or the reason why overlays leave it out."""
     tables = Territory(spark, data_dir)
     polygons = union_all(
         tables.read(f"{layer}_polygons").selectExpr(f"'{layer}' AS layer_name", f"{layer}_fid AS fid", "crs", "geom")

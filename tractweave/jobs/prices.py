@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractweave.execution import in_parallel, materialize
 from tractweave.jobs.territory import Territory, output_folder
 from tractweave.plans import models, prices
-from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.settings import DEFAULTS, Settings
 from tractweave.sources.outputs import report
 
@@ -55,7 +55,8 @@ def price_model(
 ) -> DataFrame:
     """Learn log price per m², predict the prices that were held out, and report the error."""
     territory = _modelled(spark, data_dir, settings)
-    predictions = models.predict_held_out_prices(territory.read("property_prices"), *territory.units_and_features())
+    units, features = territory.units_and_features()
+    predictions = models.predict_held_out_prices(territory.read("property_prices"), keyed_ground(units), features)
     report(spark, output_folder(spark, output_dir, "models"), "price_model", models.regression_scores(predictions))
     return predictions
 

@@ -184,7 +184,7 @@ def _rings_with_three_points(edges: _Edges) -> np.ndarray:
 
 
 @F.arrow_udf(StringType())
-def _judge_topology(polygons: pa.Array) -> pa.Array:
+def _topology_verdict(polygons: pa.Array) -> pa.Array:
     """The verdict on well-formed polygons; a null stands for a malformed one."""
     pieces = polygons.flatten()
     ring_piece = _parents(pieces)
@@ -204,5 +204,5 @@ def polygon_verdict(polygon: str, usable: Column) -> Column:
 
     ``usable`` must be false for any polygon that is not well formed.
     """
-    topology = _judge_topology(F.when(usable, F.col(polygon)))
+    topology = _topology_verdict(F.when(usable, F.col(polygon)))
     return F.when(F.array_size(polygon) > 0, topology).otherwise("empty")
