@@ -2,7 +2,7 @@
 
 import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
+def unpacked(row: Column, names: Iterable[str], results: Mapping[str, Column]) -> list[Column]:
+    """The fields of an input row that travelled as a struct, with ``results`` added or put in their place."""
+    columns = {name.lower(): row[name].alias(name) for name in names}
+    return list((columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
+
+
 def constant(value: object, schema: str) -> Column:
     """A nested Python value as one literal."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
-from tractweave.llm.columns import document_key, let, positions
+from tractweave.llm.columns import document_key, let, positions, unpacked
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,7 @@ def remove_repeated_chunks(
         "n_removed_chunks": F.size("removed").cast("long"),
         "n_removed_lines": F.size("gone").cast("long"),
     }
-    columns = {name.lower(): row[name].alias(name) for name in docs.columns}
-    return decided.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
+    return decided.select(unpacked(row, docs.columns, results))
 
 
 def _lines(text: Column) -> Column:
@@ -103,7 +102,8 @@ def _between_boundaries(filled: Column, n_lines: Column, chunking: Chunking) ->
 
     def from_each(starts: Column) -> Column:
         def from_one(start: Column, number: Column) -> Column:
-            later = F.filter(F.slice(starts, number + 2, chunking.min_lines), lambda at: at >= start + chunking.min_lines)
+            following = F.slice(starts, number + 2, chunking.min_lines)
+            later = F.filter(following, lambda at: at >= start + chunking.min_lines)
             return let(F.coalesce(F.array_min(later), F.size(filled)), lambda end: chunk(start, end))
 
         return F.transform(starts, from_one)
@@ -123,8 +123,8 @@ def _rolling_hash(filled: Column, at: Column, window: int) -> Column:
 
 def _unique_by_hash(chunked: DataFrame) -> DataFrame:
     places = chunked.select("doc.*", F.posexplode_outer("chunks.hash").alias("number", "hash"))
-    figures = [F.count("number").alias("n_places"), *(F.min(name).alias(name) for name in ("id", "text_hash", "number"))]
-    alone = places.groupBy("hash").agg(*figures).where("n_places = 1")
+    place = (F.min(name).alias(name) for name in ("id", "text_hash", "number"))
+    alone = places.groupBy("hash").agg(F.count("number").alias("n_places"), *place).where("n_places = 1")
     return alone.select(F.struct("id", "text_hash").alias("doc"), "number")
 
 
