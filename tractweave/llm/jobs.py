@@ -1,9 +1,13 @@
 """The corpus operators with production settings, over the tables ``<name>.parquet`` of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractweave.llm import line_chunks, packing, pieces, top_k, url_filter
+from tractweave.llm import licenses, line_chunks, main_text, packing, pieces, quality, top_k, url_filter
+from tractweave.llm.credentials.forest import train_forest
+from tractweave.llm.credentials.scan import redact_secrets
+from tractweave.llm.credentials.starter import starter_findings
+from tractweave.llm.jaccard.join import near_duplicate_groups
 from tractweave.llm.word_cache import tokenizer_path
 
 BYTE_BPE_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 1
@@ -55,6 +59,30 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_chunks.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names. The three base phrases are reported even where a rule suppresses them."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    scanned = scanned.withColumn("base", F.filter("detections", lambda detection: detection.kind == "base"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        _listed(F.col("base.label")).alias("base_labels"),
+        _listed(F.concat("base.label", "labels")).alias("labels"),
+        "score",
+    )
+
+
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its secrets masked, and all its candidates as JSON."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    scanned = redact_secrets(docs, train_forest(starter_findings(spark)))
+    n_candidates = F.size("findings").cast("long").alias("n_candidates")
+    return scanned.select("doc_id", "text", n_candidates, "n_secrets", F.to_json("findings").alias("findings"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids, of their source spans, and of the text they decode to."""
     model = tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)
@@ -69,6 +97,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from a sample of the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_weights(main_text.label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """The best matches among all embeddings for those whose id is a multiple of ``query_every``."""
     vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"), scale=256)
@@ -80,3 +115,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + url_filter.UNWANTED_URLS)
     site_rule = F.when(F.col("rule").isin([rule.name for rule in SITE_RULES]), F.col("rule"))
     return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", F.col("rule").alias("reason"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, and whether it passes the base rules and those calibrated for its language."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = quality.apply_rules(docs, quality.calibrate(docs, read_table(spark, data_dir, "labels")))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", _listed(F.col("failed_rules")).alias("failed_rules"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where texts link that share 80% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def _listed(names: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(names)), ",")
