@@ -1,6 +1,7 @@
 """Documents as token ids of a byte-level BPE, in chunks of bounded length."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -64,10 +65,12 @@ def _chunks(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_leng
     return pa.record_batch(columns | {"ids": binary_array(ids, offsets_of(length))})
 
 
-class _Encoder:
+class _Encoder(WordCache):
     """The word pattern always starts afresh at a space before a visible character, so texts are cut there."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -80,16 +83,16 @@ class _Encoder:
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             widths[number] = len(token.content.encode())
             self.is_visible[token.content.encode()[0]] = False
-        self.cache = WordCache(self._encode_words, widths)
+        super().__init__(widths)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         opens_word = data == ord(" ")
         opens_word[:-1] &= self.is_visible[data[1:]]
         opens_word[offsets[offsets > 0] - 1] = False
-        return self.cache.lookup(data, opens_word, offsets)
+        return self.lookup(data, opens_word, offsets)
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+    def encode_words(self, words: list[bytes]) -> np.ndarray:
         """Words that begin at such a cut are strung together, which saves a library call for each."""
         lines: list[list[bytes]] = []
         for word in words:

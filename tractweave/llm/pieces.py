@@ -86,22 +86,21 @@ def _require_supported(model: bytes) -> None:
         raise ValueError("User-defined symbols cannot be combined with a character map")
 
 
-class _Encoder:
+class _Encoder(WordCache):
     def __init__(self, model: bytes):
         self.normalizer = Normalizer.of_model(model)
         self.merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
         every_id = list(range(self.merger.get_piece_size()))
         pieces = [piece.replace(WORD_MARK, " ").encode() for piece in self.merger.id_to_piece(every_id)]
         self.stays_in_words = not any(b" " in piece.lstrip(b" ") for piece in pieces)
-        self.widths = np.where(self.merger.is_byte(every_id), 1, list(map(len, pieces)))
-        self.cache = WordCache(self._merge, self.widths)
+        super().__init__(np.where(self.merger.is_byte(every_id), 1, list(map(len, pieces))))
 
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
         data, offsets = flat_bytes(texts)
         normalized, sources = zip(*(self.normalizer.align(data[start:stop]) for start, stop in pairwise(offsets)))
         text, source = np.concatenate(normalized), np.concatenate(sources)
         opens_word = (text == SPACE) & (np.roll(text, 1) != SPACE) & self.stays_in_words
-        ids, id_offsets = self.cache.lookup(text, opens_word, offsets_of(list(map(len, normalized))))
+        ids, id_offsets = self.lookup(text, opens_word, offsets_of(list(map(len, normalized))))
 
         # Each text has one source offset more than it has bytes.
         counts, widths = np.diff(id_offsets), self.widths[ids]
@@ -120,5 +119,5 @@ class _Encoder:
             "ends": list_array(between(0, source[after], np.diff(offsets)), framed),
         }
 
-    def _merge(self, words: list[bytes]) -> np.ndarray:
+    def encode_words(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(chain.from_iterable(self.merger.encode(words, num_threads=1)), np.int32)

@@ -1,7 +1,7 @@
 """Tokenizing each distinct word once per task. Merging is slow, and most words of a corpus are repeats."""
 
 import os
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from itertools import repeat
 from pathlib import Path
 
@@ -17,17 +17,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
+class WordCache(ABC):
     """Token ids for text that is cut where no token can cross.
 
-    ``encode`` turns a list of words into all their ids, end to end. ``widths`` gives the number of
-    bytes that each id stands for, which shows where one word's ids end.
+    ``widths`` gives the number of bytes that each id stands for, which shows where one word's ids end.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], np.ndarray], widths: np.ndarray):
-        self.encode, self.widths = encode, widths
+    def __init__(self, widths: np.ndarray):
+        self.widths = widths
         self.clear()
 
+    @abstractmethod
+    def encode_words(self, words: list[bytes]) -> np.ndarray:
+        """The ids of all the words, end to end."""
+
     def clear(self) -> None:
         self.slots: dict[bytes, int] = {}
         self.ids, self.offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
@@ -48,7 +51,7 @@ class WordCache:
             self.clear()
         slots = np.fromiter(map(self.slots.get, words.tolist(), repeat(-1)), np.int64, len(words))
         if unknown := words[slots < 0].tolist():
-            ids = self.encode(unknown)
+            ids = self.encode_words(unknown)
             ends = np.searchsorted(offsets_of(self.widths[ids]), np.cumsum(list(map(len, unknown))))
             slots[slots < 0] = numbers = np.arange(len(unknown)) + len(self.slots)
             self.slots.update(zip(unknown, numbers.tolist()))
