@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import zipfile
 from datetime import datetime
 
@@ -14,6 +15,7 @@ from tests.comparison import assert_same_rows
 from tractweave.jobs import ingest
 from tractweave.settings import DEFAULTS
 from tractweave.sources import csv_folders, delimited
+from tractweave.sources.archives import read_archives
 from tractweave.sources.files import ROWS_PER_BATCH, skipped_files
 from tractweave.sources.shapefiles import read_shapefiles
 
@@ -118,14 +120,73 @@ def test_an_archive_larger_than_a_block_is_read_whole(spark, tmp_path):
     assert extent.first() == (len(lines), 200_000)
 
 
-def test_a_quote_that_never_closes_spoils_only_its_own_archive(spark, tmp_path):
-    lines = b"19,-99\n" * (delimited.CHARACTERS_PER_BLOCK // 2)
-    files = {
-        "denue_2020.zip": zipped({"a.csv": b"latitud,longitud\n" + lines + b'19,"' + lines}),
-        "denue_2021.zip": zipped({"a.csv": NEW_RELEASE}),
+def test_a_field_of_twenty_megabytes_loses_no_record_in_any_reader(spark):
+    lines = [b"short,1,1\n"] * 500 + [b'"' + b'long, ""field""\n' * 1_250_000 + b'",2,2\n'] + [b"short,1,1\n"] * 500
+
+    def file(first_header: str) -> bytes:
+        return f"{first_header},latitud,longitud\n".encode() + b"".join(lines)
+
+    archive = file_frame(spark, {"denue_2020.zip": zipped({"a.csv": file("nom_estab")})})
+    readings = {
+        "nombre_establecimiento": read_archives(archive, DEFAULTS),
+        "nom_loc": delimited.read_census_files(file_frame(spark, {"a": file("NOM_LOC")}), []),
+        "categoria_delito": delimited.read_crime_files(file_frame(spark, {"a": file("categoria_delito")})),
     }
-    history = ingest.consolidate_snapshots(spark, add_rows(tmp_path, business_archives=file_rows(files)))
-    assert [row.id_denue for row in history.collect()] == ["007"]
+    for column, (records, _) in readings.items():
+        assert records.selectExpr("count(*)", f"max(length({column}))").first() == (1001, 14 * 1_250_000)
+
+
+def fields_of(content: bytes, n_fields: int) -> list[tuple]:
+    file = delimited.CsvFile(io.BytesIO(content), delimited.UTF_8)
+    batches = file.batches({str(at): at for at in range(n_fields)})
+    return [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.values()))]
+
+
+@pytest.mark.parametrize("n_after", [0, 3, 5000])
+def test_a_quote_that_never_closes_ends_with_its_line_at_any_file_size(monkeypatch, n_after):
+    monkeypatch.setattr(delimited, "CHARACTERS_PER_BLOCK", 100)
+    found = fields_of(b'a,b\n1,"x\ny"\n2,"open' + b"\n3,z" * n_after, 2)
+    assert found == [("1", "x\ny"), ("2", "open")] + n_after * [("3", "z")]
+
+
+def test_any_mix_of_quotes_and_widths_reads_as_the_csv_module_does(monkeypatch):
+    monkeypatch.setattr(delimited, "CHARACTERS_PER_BLOCK", 37)
+    chance = random.Random(1)
+    fields = ["", "a", "é b", '5" pipe', '"q,\r\nr"', '""""', '"x"y"', '"a"",""b"', '""']
+    for _ in range(200):
+        lines = (",".join(chance.choices(fields, k=chance.randint(0, 5))) for _ in range(chance.randint(0, 12)))
+        body = chance.choice(["\n", "\r\n"]).join(lines)
+        rows = (row for row in csv.reader(io.StringIO(body, newline="")) if row)
+        expected = [tuple(field or None for field in [*row, "", "", ""][:3]) for row in rows]
+        assert_same_rows(fields_of(f"a,b,c\n{body}".encode(), 3), expected)
+
+
+def test_an_archive_that_fails_its_checksum_late_gives_no_records(spark):
+    table = b"latitud,longitud\n" + b"19,-99\n" * (delimited.CHARACTERS_PER_BLOCK // 5) + b"20,-98\n"
+    damaged = zipped({"a.csv": table}, zipfile.ZIP_STORED).replace(b"20,-98", b"21,-98")
+    files = file_frame(spark, {"denue_2020.zip": damaged, "denue_2021.zip": zipped({"a.csv": NEW_RELEASE})})
+    records, audit = read_archives(files, DEFAULTS)
+    assert_same_rows(records.select("id_denue"), [("007",)])
+    assert_same_rows(skipped_files(audit), [("denue_2020.zip", "corrupt")])
+
+
+def test_one_file_with_line_breaks_in_its_fields_is_split_across_tasks(spark, tmp_path):
+    chance = random.Random(2)
+    names = ["".join(chance.choices('añ,"\r\n', k=chance.choice([1, 5, 9000]))) for _ in range(60)]
+    with open(tmp_path / "census.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file).writerows([("MZA", "NOM_LOC"), (), *enumerate(names)])
+    (tmp_path / "broken.txt").write_text('MZA\n"open\n1\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        records, _ = csv_folders.scan_census_folder(spark, str(tmp_path), "*.csv", [], multi_line=True)
+        assert_same_rows(records.selectExpr("int(mza)", "nom_loc"), enumerate(names))
+        with pytest.raises(ValueError, match="never closed"):
+            csv_folders.scan_census_folder(spark, str(tmp_path), "*.txt", [], multi_line=True)
+
+
+@pytest.mark.parametrize(("declared", "actual"), [(b"65001", "UTF-8"), (b"1252", "cp1252"), (b"hex", "latin-1")])
+def test_a_code_page_may_be_a_number_or_nonsense(spark, declared, actual):
+    files = shapefile("a/units", ["name"], [("Peña", None)], encoding=actual) | {"a/units.cpg": declared}
+    assert read_shapefiles(file_frame(spark, files), DEFAULTS.utm).records.first().attributes == {"name": "Peña"}
 
 
 def test_census_files_in_either_encoding(spark, csv_folder):

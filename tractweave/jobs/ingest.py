@@ -34,7 +34,7 @@ def archive_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def harmonize_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which header of each readable archive feeds each standard column."""
-    audit = archives.audit_archives(Tables(spark, data_dir).read("business_archives"), settings)
+    audit = archives.audit_archives(Tables(spark, data_dir).read("business_archives"), settings, count_records=False)
     return audit.select("file_path", F.inline("headers"))
 
 

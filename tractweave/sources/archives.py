@@ -7,16 +7,16 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import BinaryIO, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import spread
 from tractweave.functions.snapshots import file_name, with_snapshot
 from tractweave.functions.text import match_headers
 from tractweave.settings import Settings
 from tractweave.sources.delimited import LATIN_1, UTF_8, CsvFile, text_columns
-from tractweave.sources.files import OK, Decoded, Part, Unreadable, decode_files, part_size, run_decoder
+from tractweave.sources.files import OK, Decoded, Part, Unreadable, decode_files, part_size, run_decoder, spread_by_size
 
 _AUDIT_COLUMNS = (
     "member_name string, text_encoding string, n_records bigint, "
@@ -35,22 +35,22 @@ def catalog(files: DataFrame, settings: Settings) -> DataFrame:
     return with_snapshot(files.select("file_path").where(_is_release()), "file_path", settings)
 
 
-def audit_archives(files: DataFrame, settings: Settings) -> DataFrame:
+def audit_archives(files: DataFrame, settings: Settings, count_records: bool = True) -> DataFrame:
     """Each file's ``outcome`` and, if that is ``ok``, its main CSV and how its ``headers`` map."""
-    decoder = partial(_decode_archive, aliases=settings.header_aliases, with_records=False)
+    decoder = partial(_decode_archive, aliases=settings.header_aliases, wanted="count" if count_records else "header")
     return _explain_unopened(run_decoder(_dated(files, settings), decoder, _AUDIT_COLUMNS))
 
 
 def read_archives(files: DataFrame, settings: Settings) -> Decoded:
     """The records of all dated, readable archives, as text under the standard column names."""
-    decoder = partial(_decode_archive, aliases=settings.header_aliases, with_records=True)
+    decoder = partial(_decode_archive, aliases=settings.header_aliases, wanted="records")
     columns = text_columns(list(settings.header_aliases))
     records, audit = decode_files(_dated(files, settings), decoder, columns, _AUDIT_COLUMNS)
     return Decoded(records, _explain_unopened(audit))
 
 
 def _dated(files: DataFrame, settings: Settings) -> DataFrame:
-    dated = with_snapshot(spread(files.select("file_path", "file_bytes")), "file_path", settings)
+    dated = with_snapshot(spread_by_size(files), "file_path", settings)
     snapshot = F.when(_is_release(), F.col("snapshot"))
     content = F.when(snapshot.isNotNull(), F.col("file_bytes"))
     return dated.select("file_path", snapshot.alias("snapshot"), content.alias("file_bytes"))
@@ -61,24 +61,38 @@ def _explain_unopened(audit: DataFrame) -> DataFrame:
 
 
 def _decode_archive(
-    content: bytes | None, aliases: Mapping[str, Sequence[str]], with_records: bool
+    content: bytes | None, aliases: Mapping[str, Sequence[str]], wanted: Literal["header", "count", "records"]
 ) -> Iterator[Part]:
-    """Stream the largest CSV of an archive. Nothing is extracted to disk or inflated whole."""
+    """Stream the largest CSV of an archive. Each member is inflated once, and never whole or to disk."""
     if content is None:
         raise Unreadable("undated")
-    archive = _open_intact(content)
+    try:
+        yield from _read_main_table(zipfile.ZipFile(io.BytesIO(content)), aliases, wanted)
+    except _ZIP_ERRORS as error:
+        raise Unreadable("corrupt") from error
+
+
+def _read_main_table(archive: zipfile.ZipFile, aliases: Mapping[str, Sequence[str]], wanted: str) -> Iterator[Part]:
     tables = [member for member in archive.infolist() if member.filename.endswith(".csv")]
-    if not tables:
+    main = min(tables, key=lambda member: (-member.file_size, member.filename), default=None)
+    for member in archive.infolist():
+        if member is not main:
+            _verify_rest(archive.open(member))
+    if main is None:
         raise Unreadable("no_csv")
-    main = min(tables, key=lambda member: (-member.file_size, member.filename))
-    encoding = UTF_8 if archive.open(main).read(3) == codecs.BOM_UTF8 else LATIN_1
-    file = CsvFile(archive.open(main), encoding)
+    stream = archive.open(main)
+    encoding = UTF_8 if stream.peek(3).startswith(codecs.BOM_UTF8) else LATIN_1
+    file = CsvFile(stream, encoding)
     positions = match_headers(file.header, aliases)
 
-    # Counting first proves that the whole file can be parsed, before any of it is handed on.
-    n_records = sum(map(part_size, file.batches({"first": 0})))
-    if with_records:
-        yield from CsvFile(archive.open(main), encoding).batches(positions)
+    n_records = None
+    if wanted != "header":
+        n_records = 0
+        for batch in file.batches(positions if wanted == "records" else {"first": 0}):
+            n_records += part_size(batch)
+            if wanted == "records":
+                yield batch
+    _verify_rest(stream)
     matched = [(name, None, None) if at is None else (name, file.header[at], at + 1) for name, at in positions.items()]
     yield {
         "outcome": [OK],
@@ -89,12 +103,7 @@ def _decode_archive(
     }
 
 
-def _open_intact(content: bytes) -> zipfile.ZipFile:
-    """Verify all checksums first, so that a damaged archive never gives part of its records."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        if archive.testzip() is None:
-            return archive
-    except _ZIP_ERRORS as error:
-        raise Unreadable("corrupt") from error
-    raise Unreadable("corrupt")
+def _verify_rest(member: BinaryIO) -> None:
+    """Read a member to its end, where its checksum is compared."""
+    while member.read(1 << 20):
+        pass

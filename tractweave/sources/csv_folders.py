@@ -4,14 +4,18 @@ The rules are those of :mod:`tractweave.sources.delimited`, but Spark's own read
 so a large file is split across tasks. A first scan finds each file's header and whether it is
 valid UTF-8. A second reads all files by position as Latin-1, which keeps every byte, and then
 picks and decodes each file's fields.
+
+Spark cannot split a file whose fields hold line breaks. With ``multi_line``, files are therefore read as
+lines, and the number of quotes before a line tells whether it continues a record. That needs every
+field with a quote in it to be quoted, as RFC 4180 asks.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import stage
+from tractweave.execution import broadcast_if_small, materialize_with, stage
 from tractweave.functions.numbers import parse_number
 from tractweave.sources.delimited import (
     CENSUS_CODES,
@@ -50,7 +54,7 @@ def scan_crime_folder(spark: SparkSession, folder: str, pattern: str, multi_line
     )
     faulty = typed.where("is_bad").select("file_path", "is_bad").distinct()
     audit = stage(layouts.join(faulty, "file_path", "left").select("file_path", outcome.alias("outcome")), "audit")
-    readable = typed.join(audit.where(F.col("outcome") == OK), "file_path", "left_semi")
+    readable = typed.join(broadcast_if_small(audit.where(F.col("outcome") == OK)), "file_path", "left_semi")
     return Decoded(readable.select("file_path", *CRIME_COLUMNS), audit)
 
 
@@ -59,15 +63,19 @@ def _scan(
 ) -> tuple[DataFrame, DataFrame]:
     """The fields under the given headers, and each file's encoding and ``positions`` (0 if absent)."""
     listing = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
-    lines = spark.read.options(**listing).text(folder).where("trim(value) != ''")
+    lines = spark.read.options(**listing).text(folder, lineSep="\n" if multi_line else None)
+    place = "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line_no) AS place"
+    lines = lines.selectExpr("_metadata.file_path", place, "value")
+    if multi_line:
+        lines = stage(_join_continued(stage(lines, "lines")), "records")
+    lines = lines.where("trim(value) != ''")
     headers = stage(
-        lines.selectExpr(
-            "_metadata.file_path", "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place", "value"
-        )
-        .groupBy("file_path")
-        .agg(F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"), F.expr("min_by(value, place) AS line"))
+        lines.groupBy("file_path")
+        .agg(F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"), F.expr("min(struct(place, value AS line)) AS top"))
+        .select("*", "top.*")
         .selectExpr(
             "file_path",
+            "place AS header_place",
             f"IF(is_utf8, '{UTF_8}', '{LATIN_1}') AS text_encoding",
             rf"IF(is_utf8, regexp_replace(line, r'\A\x{{FEFF}}', ''), decode(binary(line), '{LATIN_1}')) AS header",
         ),
@@ -78,15 +86,45 @@ def _scan(
     names = F.array(*(f"names.{field}" for field in fields))
     layouts = headers.withColumn("names", F.from_csv("header", text_columns(fields), _DIALECT)).select(
         "file_path",
+        "header_place",
         "text_encoding",
         F.array(*(F.array_position(names, header).cast("int") for header in columns.values())).alias("positions"),
     )
 
-    reader = spark.read.options(**listing, **_DIALECT, header=True, encoding=LATIN_1, multiLine=multi_line)
-    rows = reader.csv(folder, text_columns(fields)).select("_metadata.file_path", F.array(*fields).alias("fields"))
+    if multi_line:
+        parsed = F.from_csv(F.decode(F.col("value").cast("binary"), LATIN_1), text_columns(fields), _DIALECT)
+        rows = lines.join(broadcast_if_small(layouts), "file_path").where("place > header_place")
+        rows = rows.select(*layouts.columns, F.inline(F.array(parsed)))
+    else:
+        reader = spark.read.options(**listing, **_DIALECT, header=True, encoding=LATIN_1)
+        rows = reader.csv(folder, text_columns(fields)).select("_metadata.file_path", *fields)
+        rows = rows.join(broadcast_if_small(layouts), "file_path")
     picked = {}
     for at, name in enumerate(columns):
         raw = F.expr(f"get(fields, positions[{at}] - 1)")
         text = F.when(F.col("text_encoding") == UTF_8, F.encode(raw, LATIN_1).cast("string")).otherwise(raw)
         picked[name] = F.when(~raw.isin(*MISSING_TOKENS), text)
-    return rows.join(layouts, "file_path").withColumns(picked).select("file_path", "text_encoding", *columns), layouts
+    records = rows.withColumn("fields", F.array(*fields)).withColumns(picked)
+    return records.select("file_path", "text_encoding", *columns), layouts
+
+
+def _join_continued(lines: DataFrame) -> DataFrame:
+    """Lines as whole records. One with an odd number of quotes opens or closes a record of several lines."""
+    lines = lines.withColumn("toggles", F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2"""))
+    in_file, in_split = Window.partitionBy("file_path"), Window.partitionBy("file_path", "split").orderBy("place")
+    splits = lines.groupBy("file_path", "place.split").agg(F.sum("toggles").alias("own"))
+    earlier, total = F.sum("own").over(in_file.orderBy("split")) - F.col("own"), F.sum("own").over(in_file)
+    splits = splits.withColumns({"earlier": earlier, "total": total})
+    splits, facts = materialize_with(splits, unbalanced=F.expr("min(IF(total % 2 = 1, file_path, NULL))"))
+    if facts["unbalanced"]:
+        raise ValueError(f"A quote is never closed in {facts['unbalanced']}")
+    counted = lines.select("*", "place.split").join(splits, ["file_path", "split"])
+    counted = counted.withColumn("before", F.col("earlier") + F.sum("toggles").over(in_split) - F.col("toggles"))
+
+    is_whole = F.expr("toggles = 0 AND before % 2 = 0")
+    parts = F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts")
+    joined = counted.where(~is_whole).groupBy("file_path", F.expr("before div 2")).agg(parts)
+    joined = joined.select("file_path", F.col("parts")[0].place, F.array_join("parts.value", "\n"))
+    records = counted.where(is_whole).select("file_path", "place", "value").union(joined)
+    without_return = r"IF(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)"
+    return records.withColumn("value", F.expr(without_return))

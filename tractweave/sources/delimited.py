@@ -1,10 +1,11 @@
 """Delivered CSV files, each read by its own header and encoding."""
 
+import codecs
 import csv
 import io
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,12 +14,10 @@ import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import spread
 from tractweave.functions.numbers import NUMBER_PATTERN
-from tractweave.sources.files import OK, ROWS_PER_BATCH, Decoded, Part, Unreadable, decode_files, part_size
+from tractweave.sources.files import OK, Decoded, Part, Unreadable, decode_files, part_size, spread_by_size
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
-# Also the longest record that can be read; a longer one is most likely an unclosed quote.
 CHARACTERS_PER_BLOCK = 1 << 22
 
 # Field values that stand for a missing value.
@@ -28,83 +27,106 @@ CENSUS_CODES = ("entidad", "mun", "loc", "nom_loc", "ageb", "mza")
 COORDINATES = ("latitud", "longitud")
 CRIME_COLUMNS = ("categoria_delito", *COORDINATES)
 
+# A quote opens a quoted field only at the start of a field. Elsewhere it is an ordinary character.
+_QUOTE = rb'(?:(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"|(?<=[^,\r\n])")'
+_RECORD = rb'[^"\r\n]*+(?:' + _QUOTE + rb'[^"\r\n]*+)*+'
+_ALL_QUOTES_CLOSED = re.compile(rb'[^"]*+(?:' + _QUOTE + rb'[^"]*+)*+')
+_WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb"[\r\n])*+")
+_NEXT_RECORD = re.compile(rb"(?:[ \t]*+[\r\n]|(" + _RECORD + rb"[\r\n]++))")
+_OPEN_QUOTE_TO_LINE_END = re.compile(_RECORD + rb'"[^\r\n]*+')
+
 
 def text_columns(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
 def is_utf8(content: bytes) -> bool:
+    blocks = iter(partial(io.BytesIO(content).read, CHARACTERS_PER_BLOCK), b"")
     try:
-        pa.array([content], pa.large_binary()).cast(pa.large_string())
-    except pa.ArrowInvalid:
+        for _ in codecs.iterdecode(blocks, "utf-8"):
+            pass
+    except UnicodeDecodeError:
         return False
     return True
 
 
-class CsvFile(io.RawIOBase):
-    """A CSV file's ``header``, and its records as a stream of Arrow batches. Blank lines are no records."""
+class CsvFile:
+    """A CSV file's ``header``, and its records as a stream of Arrow batches.
+
+    Records may have any length and any number of fields, and blank lines are none. A quote that is
+    still open at the end of the file is closed at the end of its own line.
+    """
 
     def __init__(self, stream: BinaryIO, encoding: str):
         self._text = io.TextIOWrapper(stream, "utf-8-sig" if encoding == UTF_8 else encoding, "replace", newline="")
-        self.header = next(_parse_lines(self._text), [])
-        # Arrow refuses a file without a first line, so the records are given a plain header.
-        self._names = [f"column_{position}" for position in range(max(len(self.header), 1))]
-        self._unread = ",".join(self._names) + "\n"
-
-    def readable(self) -> bool:
-        return True
-
-    def read(self, size: int = -1) -> bytes:
-        """The next block of text as UTF-8, for Arrow to parse."""
-        text, self._unread = self._unread + self._text.read(CHARACTERS_PER_BLOCK), ""
-        return text.encode()
+        csv.field_size_limit(2**31 - 1)
+        self.header = next((row for row in csv.reader(self._text) if len(row) > 1 or "".join(row).strip()), [])
 
     def position_of(self, header: str) -> int | None:
         return self.header.index(header) if header in self.header else None
 
     def batches(self, positions: Mapping[str, int | None]) -> Iterator[Part]:
         """The fields at the given positions. Missing values and fields that a record lacks are null."""
-        wanted = {name: "absent" if at is None else self._names[at] for name, at in positions.items()}
-        types, ragged = dict.fromkeys(wanted.values(), pa.string()), []
-
-        def set_aside(row: pacsv.InvalidRow) -> str:
-            ragged.append(row.text)
-            return "skip"
-
-        options = (
-            pacsv.ReadOptions(use_threads=False, block_size=4 * CHARACTERS_PER_BLOCK),
-            pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-            pacsv.ConvertOptions(
-                column_types=types,
-                include_columns=list(types),
-                include_missing_columns=True,
-                null_values=MISSING_TOKENS,
-                strings_can_be_null=True,
-            ),
-        )
-        try:
-            for batch in pacsv.open_csv(self, *options):
-                yield {name: batch[column] for name, column in wanted.items()}
-        except pa.ArrowInvalid as error:
-            raise Unreadable("corrupt") from error
-        # Arrow takes only records with as many fields as the header.
-        for rows in batched(_parse_lines(ragged), ROWS_PER_BATCH):
-            records = [{at: field for at, field in enumerate(row) if field not in MISSING_TOKENS} for row in rows]
-            yield {
-                name: pa.array([record.get(at) for record in records], pa.string()) for name, at in positions.items()
-            }
-
-
-def _parse_lines(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    return (row for row in csv.reader(lines) if len(row) > 1 or (row and not row[0].isspace()))
+        wanted = {name: "absent" if at is None else f"f{at}" for name, at in positions.items()}
+        for block in self._blocks():
+            try:
+                tables = [_parse(block, wanted)]
+            except pa.ArrowInvalid:
+                tables = (_parse(part, wanted) for part in _split_by_width(block))
+            for table in tables:
+                yield {name: table[column].combine_chunks() for name, column in wanted.items()}
+
+    def _blocks(self) -> Iterator[bytes]:
+        """Runs of whole records as UTF-8. A block doubles until it holds at least one."""
+        pending = b""
+        while text := self._text.read(max(CHARACTERS_PER_BLOCK, len(pending))):
+            pending += text.encode()
+            end = max(pending.rfind(b"\n"), pending.rfind(b"\r")) + 1
+            if not _ALL_QUOTES_CLOSED.fullmatch(pending, 0, end):
+                end = _WHOLE_RECORDS.match(pending).end()
+            if pending[:end].strip():
+                yield pending[:end]
+            pending = pending[end:]
+        while pending.strip():
+            if unclosed := _OPEN_QUOTE_TO_LINE_END.match(pending):
+                pending = unclosed[0] + b'"' + pending[unclosed.end() :]
+            end = _WHOLE_RECORDS.match(pending := pending + b"\n").end()
+            yield pending[:end]
+            pending = pending[end:]
+
+
+def _parse(records: bytes | pa.Buffer, wanted: Mapping[str, str]) -> pa.Table:
+    """Arrow names the fields ``f0``, ``f1`` and so on, and raises unless all records have equally many."""
+    types = dict.fromkeys(wanted.values(), pa.string())
+    return pacsv.read_csv(
+        pa.BufferReader(records),
+        pacsv.ReadOptions(use_threads=False, block_size=len(records) + 1, autogenerate_column_names=True),
+        pacsv.ParseOptions(newlines_in_values=True),
+        pacsv.ConvertOptions(
+            column_types=types,
+            include_columns=list(types),
+            include_missing_columns=True,
+            null_values=MISSING_TOKENS,
+            strings_can_be_null=True,
+        ),
+    )
+
+
+def _split_by_width(block: bytes) -> Iterator[pa.Buffer]:
+    """A block's records, regrouped by their number of fields."""
+    records = pa.array(list(filter(None, _NEXT_RECORD.findall(block))), pa.large_binary())
+    unquoted = pc.replace_substring_regex(records, r'(^|,)(?:"[^"]*")+', r"\1") if b'"' in block else records
+    n_commas = pc.count_substring(unquoted, ",")
+    for count in n_commas.unique():
+        alike = records.filter(pc.equal(n_commas, count))
+        yield alike.buffers()[2][: pc.sum(pc.binary_length(alike)).as_py()]
 
 
 def read_census_files(files: DataFrame, measures: Sequence[str]) -> Decoded:
     """Census rows as text. A file is UTF-8 if it is valid as such throughout, and else Latin-1."""
     columns = [*CENSUS_CODES, *measures]
     return decode_files(
-        spread(files.select("file_path", "file_bytes")),
+        spread_by_size(files),
         partial(_decode_census_file, columns=columns),
         text_columns(["text_encoding", *columns]),
         "absent_columns array<string>",
@@ -115,14 +137,14 @@ def _decode_census_file(content: bytes, columns: Sequence[str]) -> Iterator[Part
     encoding = UTF_8 if is_utf8(content) else LATIN_1
     file = CsvFile(io.BytesIO(content), encoding)
     positions = {name: file.position_of(name.upper()) for name in columns}
-    for batch in list(file.batches(positions)):
+    for batch in file.batches(positions):
         yield batch | {"text_encoding": pa.repeat(encoding, part_size(batch))}
     yield {"outcome": [OK], "absent_columns": [[name for name in columns if positions[name] is None]]}
 
 
 def read_crime_files(files: DataFrame) -> Decoded:
     """The category and typed coordinates of crime reports. A faulty file gives no rows at all."""
-    files = spread(files.select("file_path", "file_bytes"))
+    files = spread_by_size(files)
     records, audit = decode_files(files, _decode_crime_file, text_columns(CRIME_COLUMNS), "n_records bigint")
     return Decoded(records.withColumns({name: F.col(name).cast("double") for name in COORDINATES}), audit)
 
@@ -133,10 +155,10 @@ def _decode_crime_file(content: bytes) -> Iterator[Part]:
     file = CsvFile(io.BytesIO(content), UTF_8)
     if not set(CRIME_COLUMNS) <= set(file.header):
         raise Unreadable("missing_column")
-    # The three columns are held back until all is checked. They are smaller than the file itself.
-    batches = list(file.batches({name: file.position_of(name) for name in CRIME_COLUMNS}))
-    coordinates = (batch[name] for batch in batches for name in COORDINATES)
-    if any(pc.match_substring_regex(text, NUMBER_PATTERN).false_count for text in coordinates):
-        raise Unreadable("bad_coordinate")
-    yield from batches
-    yield {"outcome": [OK], "n_records": [sum(map(part_size, batches))]}
+    n_records = 0
+    for batch in file.batches({name: file.position_of(name) for name in CRIME_COLUMNS}):
+        if any(pc.match_substring_regex(batch[name], NUMBER_PATTERN).false_count for name in COORDINATES):
+            raise Unreadable("bad_coordinate")
+        n_records += part_size(batch)
+        yield batch
+    yield {"outcome": [OK], "n_records": [n_records]}

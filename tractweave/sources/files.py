@@ -9,12 +9,12 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from tractweave.execution import stage
+from tractweave.execution import broadcast_if_small, stage
 from tractweave.sources.outputs import write_table
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ Decoder = Callable[..., Iterator[Part]]
 
 
 class Unreadable(Exception):
-    """Raised by a decoder before it yields anything. The message becomes the file's outcome."""
+    """Raised by a decoder at any point. The message becomes the file's outcome, and its records do not count."""
 
 
 class Decoded(NamedTuple):
@@ -45,23 +45,37 @@ def file_table(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def spread_by_size(files: DataFrame) -> DataFrame:
+    """Paths and contents, dealt to the cores from the largest file down. A big scan is split by bytes already."""
+    files, cores = files.select("file_path", "file_bytes"), files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() > cores:
+        return files
+    largest_first = files.sortWithinPartitions(F.length("file_bytes").desc(), "file_path")
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(2 * cores))
+    dealt = largest_first.withColumn("turn", turn.cast("int"))
+    return dealt.repartitionById(cores, F.least("turn", 2 * cores - 1 - F.col("turn"))).drop("turn")
+
+
 def run_decoder(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
     """Call ``decoder`` with the binary columns of each row, and stack what it yields.
 
     It yields batches of records and then one audit row with an ``outcome``, each as a dictionary
     from some of ``columns`` to equally long sequences. The other columns of ``files`` are repeated
-    on every row. A file that is :class:`Unreadable` gives only an audit row.
+    on every row. A file that turns out :class:`Unreadable` ends with an audit row that says why.
     """
     contents = [field.name for field in files.schema if isinstance(field.dataType, BinaryType)]
-    schema = StructType([*files.drop(*contents).schema, *StructType.fromDDL(f"outcome string, {columns}")]).toNullable()
+    added = StructType.fromDDL(f"outcome string, is_withdrawn boolean, {columns}")
+    schema = StructType([*files.drop(*contents).schema, *added]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def decode_file(file: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
+        has_begun = False
         try:
             for part in decoder(*(file[name].as_py() for name in contents)):
+                has_begun = True
                 yield _to_batch(part, file, arrow_schema)
         except Unreadable as problem:
-            yield _to_batch({"outcome": [str(problem)]}, file, arrow_schema)
+            yield _to_batch({"outcome": [str(problem)], "is_withdrawn": [has_begun]}, file, arrow_schema)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (dict(zip(batch.schema.names, values)) for batch in batches for values in zip(*batch.columns))
@@ -102,13 +116,17 @@ def decode_files(files: DataFrame, decoder: Decoder, record_columns: str, audit_
     """Decode every file once, into a stored table from which records and audit are both read.
 
     A large file is decoded by one task, but its stored records are split again for all later work.
+    The first column of ``files`` is the path, by which the records of a file that fails midway are left out.
     """
-    rows = stage(run_decoder(files, decoder, f"{audit_columns}, {record_columns}"), "decoded")
+    observed = Observation()
+    decoded = run_decoder(files, decoder, f"{audit_columns}, {record_columns}")
+    rows = stage(decoded.observe(observed, F.count_if("is_withdrawn").alias("n_withdrawn")), "decoded")
     audit_names, record_names = (StructType.fromDDL(ddl).names for ddl in (audit_columns, record_columns))
-    return Decoded(
-        records=rows.where("outcome IS NULL").drop("outcome", *audit_names),
-        audit=rows.where("outcome IS NOT NULL").drop(*record_names),
-    )
+    records = rows.where("outcome IS NULL").drop("outcome", "is_withdrawn", *audit_names)
+    if observed.get["n_withdrawn"]:
+        path = files.columns[0]
+        records = records.join(broadcast_if_small(rows.where("is_withdrawn").select(path)), path, "left_anti")
+    return Decoded(records, rows.where("outcome IS NOT NULL").drop("is_withdrawn", *record_names))
 
 
 def skipped_files(audit: DataFrame) -> DataFrame:
