@@ -1,11 +1,12 @@
 """Comparing results with expected rows, and with their SQL restatements."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tractweave.jobs import sql
 
@@ -43,3 +44,25 @@ def assert_matches_sql(actual: DataFrame, name: str, folder: Path | str) -> None
     columns, rows = run_sql(name, folder)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+
+
+def output_rows(spark: SparkSession, operator: str, run: Callable[[], object]) -> int:
+    """The rows that all operators of one kind produce while ``run`` is called."""
+
+    def items(sequence):
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    events.waitUntilEmpty()
+    first = store.executionsList().last().executionId() + 1
+    run()
+    events.waitUntilEmpty()
+    counts = {}
+    for execution in range(first, store.executionsList().last().executionId() + 1):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(" ")))
+        nodes = (node for node in items(store.planGraph(execution).allNodes()) if operator in node.name())
+        for metric in (metric for node in nodes for metric in items(node.metrics())):
+            if metric.name() == "number of output rows":
+                counts[metric.accumulatorId()] = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+    return sum(counts.values())

@@ -5,12 +5,13 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tractweave.operators.density_clusters import density_clusters
 from tractweave.operators.neighbours import nearest_neighbours
-from tractweave.operators.proximity import count_within
+from tractweave.operators.proximity import count_within, nearest_within
 from tractweave.operators.similar_names import similar_names
 
 
@@ -27,26 +28,24 @@ def lumpy(seed: int, count: int) -> list[tuple[float, float]]:
     return [(480_000 + x, 2_140_000 + y) for x, y in (chance.choice(kinds)() for _ in range(count))]
 
 
-@pytest.mark.parametrize("leaf_size", [512, 12])
+@pytest.mark.parametrize("leaf_size", [512, 6])
 def test_distinct_members_within_each_radius(spark, leaf_size):
     centres = lumpy(1, 150)
     points = [(number % 520 if number % 7 else 0, *point) for number, point in enumerate(lumpy(2, 600))]
-    expected = []
-    for centre in set(centres):
-        gaps = [(math.dist(centre, point), member) for member, *point in points]
-        counts = [len({member for gap, member in gaps if gap <= radius}) for radius in (100, 250)]
-        expected += [(*centre, counts, min(gaps)[0])] if counts[1] else []
-    found = count_within(
-        frame(spark, centres, "x double, y double"),
-        frame(spark, points, "id long, x double, y double"),
-        "id",
-        (100, 250),
-        leaf_size,
-    )
-    assert_same_rows(found, expected)
-
-
-def test_nearest_neighbours_at_any_distance(spark, many_partitions):
+    counts, nearest = [], []
+    for centre, radius in product(set(centres), (100.0, 250.0)):
+        close = [(gap, member, y) for member, x, y in points if (gap := math.dist(centre, (x, y))) <= radius]
+        if close:
+            gaps, members, northings = zip(*close)
+            counts.append((*centre, radius, len(set(members)), min(northings)))
+            nearest += [(*centre, min(gaps))] if radius == 250 else []
+    tables = frame(spark, centres, "x double, y double"), frame(spark, points, "id long, x double, y double")
+    assert_same_rows(count_within(*tables, "id", (100, 250), lowest_of=F.col("y"), leaf_size=leaf_size), counts)
+    assert_same_rows(nearest_within(*tables, 250, leaf_size), nearest)
+
+
+@pytest.mark.parametrize("cell_limit", [64, 6])
+def test_nearest_neighbours_at_any_distance(spark, many_partitions, cell_limit):
     points = [
         (f"p{number}", "hot" if number % 2 else f"g{number % 11}", *point) for number, point in enumerate(lumpy(3, 500))
     ]
@@ -57,10 +56,8 @@ def test_nearest_neighbours_at_any_distance(spark, many_partitions):
         gaps = [(math.dist(here, there), other) for other, kind, *there in points if kind == group and other != name]
         nearest = sorted(gaps, key=lambda entry: (round(entry[0], 3), entry[1]))[:3]
         expected += [(name, rank, other, gap) for rank, (gap, other) in enumerate(nearest, 1)]
-    assert_same_rows(
-        nearest_neighbours(frame(spark, points, "id string, kind string, x double, y double"), "id", "kind", 3),
-        expected,
-    )
+    table = frame(spark, points, "id string, kind string, x double, y double")
+    assert_same_rows(nearest_neighbours(table, "id", "kind", 3, cell_limit), expected)
 
 
 @pytest.mark.parametrize("crowd_size", [1000, 5])

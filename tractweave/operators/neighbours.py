@@ -1,24 +1,26 @@
 """Exact nearest neighbours within groups, at any distance and any density.
 
 Neighbours along a Z-order curve give every location a radius that is sure to hold enough points.
-A grid join at the scale of that radius then finds the true nearest ones. The radius is at most
-the diagonal of the smallest quadtree cell with enough points, so each point is a candidate for
-only a few locations per scale, and the work stays near linear even if one group holds most rows.
+A grid join at the scale of that radius then finds the true nearest ones. Where a cell is crowded,
+as when an outlier looks at a whole city, the location first narrows it down by the bounding boxes
+of its parts. So no join key holds more than a few points, even if one group has most rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, fanned_out, materialize
-from tractweave.operators.grid import CELL, cells_in_reach, home_cell
-from tractweave.operators.proximity import distance
-from tractweave.operators.tabular import top_per_group
+from tractweave.execution import broadcast_if_small, evaluate_once, fanned_out, materialize, materialize_with
+from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
+from tractweave.operators.proximity import bounding_box, distance, with_box_distances
+from tractweave.operators.tabular import top_per_group, union_all
 
 # Distances that round to the same multiple of this are tied.
 RESOLUTION_M = 0.001
+POINTS_PER_CELL = 64
 
 _WHOLE_MAP_M = 2.0**25
 _FINEST_CELL_M = 2.0**-4
+_SCALES = [_FINEST_CELL_M * 4**level for level in range(16)]
 # Shifts and masks that move the bits of a 32-bit number to every other position.
 _BIT_SPREAD = (
     (16, 0x0000FFFF0000FFFF),
@@ -29,7 +31,9 @@ _BIT_SPREAD = (
 )
 
 
-def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, point_id: str, group: str, k: int, cell_limit: int = POINTS_PER_CELL
+) -> DataFrame:
     """Each point's ``k`` nearest others in its group, as ``rank_no``, ``neighbour`` and ``distance_m``.
 
     Ids must be unique. Ties go to the lower id.
@@ -37,16 +41,11 @@ def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) ->
     site = [group, "x", "y"]
     # Points on one spot share their answer, and only the lowest ids there can be in anyone's.
     members = top_per_group(points.select(*site, point_id), site, [point_id], k + 1)
-    members = materialize(_with_reach(members, group, k))
-
-    sites = members.where("rank_no = 1")
-    scales = sites.groupBy(group).agg(F.collect_set("scale").alias("scales"))
-    candidates = home_cell(members.join(scales, group), "explode(scales)").selectExpr(
-        group, *CELL, f"{point_id} AS neighbour", "x AS other_x", "y AS other_y"
-    )
+    members = materialize(_with_reach(members, group, k, cell_limit))
+    probes, candidates = _probes_and_candidates(members, group, k, cell_limit)
+    others = candidates.selectExpr(group, *CELL, f"{point_id} AS neighbour", "x AS other_x", "y AS other_y")
     in_reach = (
-        cells_in_reach(sites.select(*site, "reach", "scale"), "scale", "reach")
-        .join(fanned_out(candidates), [group, *CELL])
+        probes.join(fanned_out(others), [group, *CELL])
         .withColumn("distance_m", F.expr(distance("x - other_x", "y - other_y")))
         .where("distance_m <= reach")
         .select(*site, "neighbour", "distance_m")
@@ -63,15 +62,62 @@ def nearest_neighbours(points: DataFrame, point_id: str, group: str, k: int) ->
     )
 
 
-def _with_reach(members: DataFrame, group: str, k: int) -> DataFrame:
-    """Add a ``reach`` that holds ``k`` other members, and the grid ``scale`` to search it on."""
+def _probes_and_candidates(members: DataFrame, group: str, k: int, cell_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The cells that each spot must search, none of them crowded, and the members in the cells of such sizes."""
+    key, site = [group, *CELL], [group, "x", "y", "reach"]
+    probes = cells_in_reach(members.where("rank_no = 1"), "scale", "reach").select(*site, *CELL)
+    parts, facts = materialize_with(_parts_of_crowded_cells(members, group, cell_limit), n_rows=F.count("*"))
+    settled = []
+    while facts["n_rows"]:
+        settled.append(probes.join(parts, key, "left_anti"))
+        sure = F.min(F.when(F.col("n_members") > k, F.col("far"))).over(Window.partitionBy(*site)) + 2 * RESOLUTION_M
+        narrowed = with_box_distances(probes.join(parts, key)).withColumn("bound", F.least("reach", sure))
+        probes, facts = materialize_with(narrowed.where("near <= bound").select(*site, "part.*"), n_rows=F.count("*"))
+    probes = materialize(union_all([*settled, probes]))
+    scales = probes.groupBy(group).agg(F.collect_set("cell_size").alias("scales"))
+    sized = members.join(broadcast_if_small(materialize(scales)), group)
+    return probes, home_cell(sized, "explode(filter(scales, size -> size <= maybe_roomy))")
+
+
+def _parts_of_crowded_cells(members: DataFrame, group: str, cell_limit: int) -> DataFrame:
+    """For each crowded cell of any scale, the box and the ``n_members`` of each ``part`` on the next finer one."""
+    extents = members.groupBy(group).agg(F.count("*").alias("n_members"), F.max("scale").alias("widest"))
+    large = members.join(broadcast_if_small(materialize(extents.where(F.col("n_members") > cell_limit))), group)
+    sizes = f"explode(filter(array({', '.join(map(metres, _SCALES))}), size -> size >= surely_roomy AND size < widest))"
+    boxes = home_cell(large, sizes).groupBy(group, *CELL).agg(F.count("*").alias("n_members"), *bounding_box())
+    parent = {"cell_size": F.col("cell_size") * 4, **{name: F.shiftright(name, 2) for name in ("cell_x", "cell_y")}}
+    parts = boxes.withColumns({"part": F.struct(*CELL), **parent})
+    in_parent = F.sum("n_members").over(Window.partitionBy(group, *CELL))
+    return parts.withColumn("in_parent", in_parent).where(F.col("in_parent") > cell_limit)
+
+
+def _with_reach(members: DataFrame, group: str, k: int, cell_limit: int) -> DataFrame:
+    """Add a ``reach`` that holds ``k`` other members, and the grid ``scale`` to search it on.
+
+    A cell is a stretch of the curve, so members some way along it also show up to which scale the own
+    cell is ``surely_roomy``, and beyond which it is not even ``maybe_roomy``.
+    """
     sliced = _with_z_order(members).repartitionByRange(group, "z").withColumn("slice_no", F.spark_partition_id())
     along_curve = Window.partitionBy("slice_no", group).orderBy("z", "x", "y")
-    nearby = F.array(*(F.lead(F.struct("x", "y"), shift).over(along_curve) for shift in range(-k, k + 1) if shift))
+
+    def parting_scale(shift: int, otherwise: float) -> Column:
+        """The widest scale at which the members so many places before and after lie in other cells."""
+        differences = (F.col("z").bitwiseXOR(F.lead("z", way * shift).over(along_curve)) for way in (-1, 1))
+        scales = (_FINEST_CELL_M * F.pow(4, F.length(F.hex(difference)) - 1) for difference in differences)
+        return F.least(*(F.coalesce(scale, F.lit(otherwise)) for scale in scales))
+
+    neighbourhood = {
+        "nearby": F.array(*(F.lead(F.struct("x", "y"), at).over(along_curve) for at in range(-k, k + 1) if at)),
+        "surely_roomy": parting_scale(cell_limit // 2, _SCALES[0]),
+        "maybe_roomy": parting_scale(cell_limit, _SCALES[-1]),
+        # Searching on a finer scale than this would save little, and members are copied to every scale in use.
+        "least_scale": parting_scale(cell_limit // 2, _SCALES[-1]),
+    }
     gaps = f"array_sort(transform(nearby, other -> {distance('x - other.x', 'y - other.y')}))"
     reach = F.coalesce(F.expr(gaps)[k - 1] + 2 * RESOLUTION_M, F.lit(_WHOLE_MAP_M))
-    scale = F.expr(f"pow(4, ceil(log(4, greatest(reach, {_FINEST_CELL_M}D))))")
-    return sliced.withColumn("nearby", nearby).select(*members.columns, reach.alias("reach")).withColumn("scale", scale)
+    scale = F.expr("greatest(pow(4, ceil(log(4, reach))), least_scale) AS scale")
+    reaching = sliced.withColumns(neighbourhood).withColumn("reach", reach)
+    return reaching.select(*members.columns, "reach", scale, "surely_roomy", "maybe_roomy")
 
 
 def _with_z_order(points: DataFrame) -> DataFrame:

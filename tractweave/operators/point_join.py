@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractweave.execution import materialize
 from tractweave.functions.segments import distance_to_edge
 from tractweave.operators import grid
 from tractweave.operators.copies import once_per_outline
@@ -38,6 +39,17 @@ def locate_points(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> D
     return _candidates(points, layer, keep, "inner").where(_HOLDS).drop("edges")
 
 
+def locate_spots(points: DataFrame, layer: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`locate_points`, for tables with many rows on each spot.
+
+    Only the distinct spots are shuffled by cell, so a market's rows spread over as many keys as it has spots.
+    """
+    if grid.is_small(layer):
+        return locate_points(points, layer, keep)
+    points = materialize(points)
+    return points.join(locate_points(points.select("x", "y").distinct(), layer, keep), ["x", "y"])
+
+
 def tally_sites(
     sites: DataFrame, layer: DataFrame, keep: Sequence[str], total: str, by: Sequence[str] = ()
 ) -> DataFrame:

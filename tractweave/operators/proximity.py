@@ -1,17 +1,20 @@
-"""Counting what lies within a distance of many points."""
+"""Counting and finding what lies within a distance of many points, without pairing up crowds.
 
-from collections.abc import Sequence
+One side is sorted into grid cells, and a crowded cell is split into ever smaller boxes. A point of the
+other side settles a whole box at once if it can, and descends only into those that its circle cuts.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import crowded_groups, materialize
+from tractweave.execution import materialize, materialize_with
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.tabular import union_all
 
-SITES_PER_LEAF = 512
-_SPLIT = 4
-_CENTRE = ("cx", "cy")
+POINTS_PER_LEAF = 24
+_SPLIT = 3
 
 
 def distance(dx: str, dy: str) -> str:
@@ -24,88 +27,112 @@ def bounding_box() -> list[Column]:
     return [F.expr(side) for side in ("min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north")]
 
 
+def with_box_distances(met: DataFrame) -> DataFrame:
+    """Add the least and greatest distance, ``near`` and ``far``, from ``(x, y)`` to a :func:`bounding_box`."""
+    near = distance("greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)")
+    far = distance("greatest(x - west, east - x)", "greatest(y - south, north - y)")
+    return met.selectExpr("*", f"{near} AS near", f"{far} AS far")
+
+
 def count_within(
-    centres: DataFrame, points: DataFrame, member: str, radii: Sequence[float], leaf_size: int = SITES_PER_LEAF
+    centres: DataFrame,
+    points: DataFrame,
+    member: str,
+    radii: Sequence[float],
+    by: Sequence[str] = (),
+    lowest_of: Column | None = None,
+    leaf_size: int = POINTS_PER_LEAF,
 ) -> DataFrame:
-    """For each distinct centre ``(x, y)``, how many distinct members have a point within each radius.
+    """Per distinct centre ``(x, y)`` and ``radius``, the ``n_members`` with a point that near; no row for none.
 
-    ``counts`` is an array in the order of ``radii``, and ``nearest_m`` the least distance. A centre
-    with nothing in reach gives no row.
-    """
-    sites = materialize(_pool_members(points, member, leaf_size))
-    found = _search(centres.select("x", "y").distinct(), sites, radii, leaf_size)
-    numbered = list(enumerate(radii))
-    by_roamer = found.groupBy(*_CENTRE, "roamer").agg(
-        F.min("distance").alias("distance"),
-        *(F.expr(f"sum(IF(distance <= {metres(radius)}, weight, 0)) AS within_{no}") for no, radius in numbered),
-    )
-    counts = (F.expr(f"sum(IF(roamer IS NULL, within_{no}, least(within_{no}, 1)))") for no, _ in numbered)
-    return by_roamer.groupBy(F.col("cx").alias("x"), F.col("cy").alias("y")).agg(
-        F.array(*counts).alias("counts"), F.min("distance").alias("nearest_m")
-    )
-
-
-def _pool_members(points: DataFrame, member: str, leaf_size: int) -> DataFrame:
-    """Collapse the members on each spot, so that distinct members can mostly be counted by adding.
-
-    Members with a single spot become one row per spot, with their number as ``weight``. A member
-    with several spots has a row at each, and is named in ``roamer`` so that it can count once.
-    Spots of one ``kind`` share boxes in the search. A roamer with very many spots is a kind of its
-    own, and the other roamers are ``mixed``.
-    """
-    visits = materialize(points.select(member, "x", "y").distinct())
-    roamers = visits.groupBy(member).count().where("count > 1").withColumn("roamer", F.col(member))
-    is_wide = F.col("count") > leaf_size
-    kind = F.struct(is_wide.eqNullSafe(False).alias("mixed"), F.when(is_wide, F.col("roamer")).alias("roamer"))
-    spots = visits.join(roamers, member, "left").groupBy("x", "y", "roamer", kind.alias("kind"))
-    return spots.agg(F.count("*").alias("weight"))
+    Centres meet only the points that agree in ``by``. ``lowest`` is the least ``lowest_of`` among those points.
 
+    The boxes hold the centres. A member is counted for a whole box as soon as one of its points covers it,
+    and its other points then go on without weight, so having several points costs nothing extra.
+    """
+    by, totals = list(by), (F.sum("weight").alias("weight"), F.min("lowest").alias("lowest"))
+    lowest = F.min(F.lit(0) if lowest_of is None else lowest_of).alias("lowest")
+    visits = materialize(points.groupBy(*by, member, "x", "y").agg(lowest))
+    # Members with a single point are pooled per spot. The others are named, so that they can count once.
+    roamers = visits.groupBy(*by, member).count().where("count > 1").select(*by, member, F.col(member).alias("roamer"))
+    spots = visits.join(roamers, [*by, member], "left").groupBy(*by, "x", "y", "roamer")
+    spots = spots.agg(F.count("*").alias("weight"), totals[1])
+    probes = spots.withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii))))))
+    found, box = [], [*by, *CELL, "radius"]
+
+    def once_per_member(rows: DataFrame, key: list[str]) -> DataFrame:
+        weight = F.when(F.col("roamer").isNull(), F.sum("weight")).otherwise(F.max("weight")).alias("weight")
+        return rows.groupBy(*key, "roamer").agg(weight, totals[1]).groupBy(*key).agg(*totals)
+
+    def settle(met: DataFrame, inside: DataFrame) -> DataFrame:
+        met = materialize(met.where("near <= radius").selectExpr(*probes.columns, *CELL, "far <= radius AS covers"))
+        found.append(once_per_member(met.where("covers"), box).join(inside, [*by, *CELL]))
+        counted = met.where("covers AND roamer IS NOT NULL").select(*box, "roamer", "covers").distinct()
+        cut = met.where("NOT covers").drop("covers")
+        roaming = cut.where("roamer IS NOT NULL").join(counted, [*box, "roamer"], "left")
+        roaming = roaming.withColumn("weight", F.expr("IF(covers, 0, weight)")).drop("covers")
+        return cut.where("roamer IS NULL").unionByName(roaming)
+
+    pairs = _descend(probes, centres.select(*by, "x", "y").distinct(), by, max(radii), leaf_size, settle)
+    close = pairs.where("distance <= radius").withColumns({"x": F.col("other_x"), "y": F.col("other_y")})
+    answer = [*by, "x", "y", "radius"]
+    tallies = union_all(part.select(*answer, "weight", "lowest") for part in [once_per_member(close, answer), *found])
+    return tallies.groupBy(*answer).agg(*totals).withColumnRenamed("weight", "n_members")
+
+
+def nearest_within(centres: DataFrame, points: DataFrame, reach: float, leaf_size: int = POINTS_PER_LEAF) -> DataFrame:
+    """For each distinct centre ``(x, y)`` with a point within ``reach``, the least distance ``nearest_m``."""
+
+    def settle(met: DataFrame, _: DataFrame) -> DataFrame:
+        bounded = met.where(F.col("near") <= reach).withColumn("best", F.min("far").over(Window.partitionBy("x", "y")))
+        return materialize(bounded.where("near <= best").select("x", "y", *CELL))
+
+    centres, spots = (side.select("x", "y").distinct() for side in (centres, points))
+    close = _descend(centres, spots, [], reach, leaf_size, settle).where(F.col("distance") <= reach)
+    return close.groupBy("x", "y").agg(F.min("distance").alias("nearest_m"))
+
+
+def _descend(
+    probes: DataFrame,
+    spots: DataFrame,
+    by: list[str],
+    reach: float,
+    leaf_size: int,
+    settle: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Probes paired with the distinct spots of the small boxes that they get to, with their ``distance``.
 
-def _search(centres: DataFrame, sites: DataFrame, radii: Sequence[float], leaf_size: int) -> DataFrame:
-    """What each centre reaches, as rows of ``distance``, ``weight`` and ``roamer``.
-
-    Centres are paired with single sites only in cells that hold few of them. A crowded cell is
-    split into boxes. A box that lies wholly on one side of every radius is taken or left as a
-    whole, and the search descends only into the others.
+    ``settle`` is given the probes beside the boxes of one level, and the spots in those boxes. It returns
+    the probes that have to go into their box.
     """
-    size = reach = float(max(radii))
-    probes = cells_in_reach(centres, metres(size), metres(reach)).selectExpr("x AS cx", "y AS cy", *CELL)
-    sites = home_cell(sites, metres(size))
-    key, found = list(CELL), []
+    key, size, pairs = [*by, *CELL], float(reach), []
+    probes = materialize(cells_in_reach(probes, metres(size), metres(reach)))
+    spots, boxes, most = _in_boxes(home_cell(spots, metres(size)), key)
     while True:
-        crowded = crowded_groups(sites, key, leaf_size)
-        if crowded is None:
-            found.append(_pair_up(probes, sites, key))
-            return union_all(found).where(F.col("distance") <= reach)
-        found.append(_pair_up(probes, sites.join(crowded, key, "left_anti"), key))
-
+        crowded = boxes.where(F.col("n_spots") > leaf_size)
+        leaves = spots.join(crowded, key, "left_anti").selectExpr(*key, "x AS other_x", "y AS other_y")
+        pairs.append(probes.join(leaves, key))
+        if most <= leaf_size:
+            return union_all(pairs).withColumn("distance", F.expr(distance("x - other_x", "y - other_y")))
         size /= _SPLIT
-        inside = sites.join(crowded, key, "left_semi").withColumn("parent", F.struct(*key))
-        probes = probes.select(*_CENTRE, F.struct(*key).alias("parent"))
-        sites, key = materialize(home_cell(inside.drop(*CELL), metres(size))), [*CELL, "kind"]
-        boxes = sites.groupBy("parent", *key).agg(F.sum("weight").alias("weight"), *bounding_box())
-        met = materialize(_classify(probes.join(boxes, "parent").drop("parent"), radii))
-        found.append(met.where("NOT undecided").selectExpr(*_CENTRE, "far AS distance", "weight", "kind.roamer"))
-        # Roamers on one spot cannot be split any further, and must be told apart one by one.
-        spots = boxes.where("west = east AND south = north").select(*key)
-        probes = met.where("undecided").select(*_CENTRE, *key)
-        found.append(_pair_up(probes, sites.join(spots, key, "left_semi"), key))
-        sites = sites.join(spots, key, "left_anti")
-
-
-def _pair_up(probes: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame:
-    apart = distance("x - cx", "y - cy")
-    return probes.join(sites, key).selectExpr(*_CENTRE, f"{apart} AS distance", "weight", "roamer")
-
-
-def _classify(met: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """Keep the boxes in reach. Those that a circle cuts, or that may hold the nearest site, are ``undecided``."""
-    near = distance("greatest(west - cx, cx - east, 0D)", "greatest(south - cy, cy - north, 0D)")
-    far = distance("greatest(cx - west, east - cx)", "greatest(cy - south, north - cy)")
-    cut = " OR ".join(f"(near <= {metres(radius)} AND far > {metres(radius)})" for radius in radii)
-    return (
-        met.selectExpr("*", f"{near} AS near", f"{far} AS far")
-        .where(F.col("near") <= max(radii))
-        .withColumn("best", F.min("far").over(Window.partitionBy(*_CENTRE)))
-        .withColumn("undecided", F.expr(f"kind.mixed OR near <= best OR {cut}"))
-    )
+        inside = spots.join(crowded, key, "left_semi").withColumn("parent", F.struct(*key)).drop(*CELL)
+        spots, boxes, most = _in_boxes(_split(inside, size), [*key, "parent"])
+        met = probes.withColumn("parent", F.struct(*key)).drop(*key).join(boxes, "parent")
+        probes = settle(with_box_distances(met), spots)
+
+
+def _split(spots: DataFrame, size: float) -> DataFrame:
+    """Give each spot the part of its ``parent`` cell that it lies in, which no rounding can put outside the parent."""
+    parts = {"cell_size": F.lit(size)}
+    for axis in "xy":
+        first = F.col(f"parent.cell_{axis}") * _SPLIT
+        parts[f"cell_{axis}"] = F.least(F.greatest(F.floor(F.col(axis) / size), first), first + _SPLIT - 1)
+    return spots.withColumns(parts)
+
+
+def _in_boxes(spots: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The spots, the box around those of each key, and the most spots in any box."""
+    spots = materialize(spots)
+    boxes = spots.groupBy(*key).agg(F.count("*").alias("n_spots"), *bounding_box())
+    boxes, facts = materialize_with(boxes, most=F.max("n_spots"))
+    return spots, boxes, facts["most"] or 0

@@ -3,6 +3,7 @@
 Each grid cell is cut into vertical slabs wherever an edge ends or two edges cross. Within a slab
 the edges lie one above the other, so a running sum from south to north gives the number of
 polygons over the ground, and the edges where it leaves or returns to zero bound the union.
+A cell with many short edges is first cut into lanes, so an edge meets only those above and below it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,16 +14,18 @@ from tractweave.functions.segments import height
 from tractweave.operators.grid import CELL, cell_sizes, every_size, polygon_cells, strip_edges
 
 _ENDS = ("x0", "y0", "x1", "y1")
+_LANE = (*CELL, "lane_west", "lane_east")
+_EDGES_PER_LANE = 8
 
 
 def union_centroid(layer: DataFrame) -> DataFrame:
     """One row: ``union_area_m2``, ``centre_x`` and ``centre_y`` of an indexed layer of valid polygons."""
-    edges = fanned_out(materialize(_edges_by_cell(layer)))
+    edges = fanned_out(materialize(_in_lanes(materialize(_edges_by_cell(layer)))))
     south_to_north = Window.partitionBy(*CELL, "from_x").orderBy(F.expr("h0 + h1"))
     so_far = south_to_north.rowsBetween(Window.unboundedPreceding, 0)
     stacked = (
         _slabs(edges)
-        .join(edges, list(CELL))
+        .join(edges, list(_LANE))
         .where("e.x0 <= from_x AND e.x1 >= to_x")
         .selectExpr("*", f"{_clamped('from_x')} AS h0", f"{_clamped('to_x')} AS h1")
         .withColumns({"depth": F.sum("step").over(so_far), "coarse_depth": F.sum("coarse_step").over(so_far)})
@@ -80,14 +83,25 @@ def _edges_by_cell(layer: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(edges: DataFrame) -> DataFrame:
+    """Each edge once for every lane that it enters. Lanes are no narrower than a cell's edges are on average."""
+    west, east = "greatest(e.x0, cell_x * cell_size)", "least(e.x1, (cell_x + 1D) * cell_size)"
+    entering = edges.where(f"{west} < {east}")
+    ideal = f"greatest(avg({east} - {west}), (max({east}) - min({west})) * {_EDGES_PER_LANE} / count(*), 1e-3)"
+    widths = entering.groupBy(*CELL).agg(F.expr(f"least(pow(2, ceil(log2({ideal}))), cell_size) AS width"))
+    lanes = f"explode(sequence(floor({west} / width), ceil({east} / width) - 1)) AS lane"
+    spread = entering.join(widths, list(CELL)).selectExpr("*", lanes)
+    return spread.selectExpr(*edges.columns, "lane * width AS lane_west", "(lane + 1) * width AS lane_east")
+
+
 def _slabs(edges: DataFrame) -> DataFrame:
-    """Each cell's ranges ``from_x`` to ``to_x`` in which no edge ends, crosses or leaves it."""
+    """Each lane's ranges ``from_x`` to ``to_x`` in which no edge ends, crosses or leaves it."""
     leaves = "e.x0 + (e.x1 - e.x0) * try_divide((cell_y + {}D) * cell_size - e.y0, e.y1 - e.y0)"
     ends = edges.selectExpr("*", f"explode(array(e.x0, e.x1, {leaves.format(0)}, {leaves.format(1)})) AS cut")
     inside = edges.where("greatest(e.y0, e.y1) > cell_y * cell_size")
     crossings = (
-        inside.select(*CELL, "e")
-        .join(inside.select(*CELL, F.col("e").alias("f")), list(CELL))
+        inside.select(*_LANE, "e")
+        .join(inside.select(*_LANE, F.col("e").alias("f")), list(_LANE))
         .where("e.x0 <= f.x0 AND f.x0 < e.x1")
         .selectExpr("*", "least(e.x1, f.x1) AS east")
         .selectExpr(
@@ -96,9 +110,9 @@ def _slabs(edges: DataFrame) -> DataFrame:
             f"{height('e', 'east', 'f.y0')} - {height('f', 'east', 'f.y0')} AS gap1",
         )
         .where("gap0 * gap1 < 0")
-        .selectExpr(*CELL, "f.x0 + (east - f.x0) * try_divide(gap0, gap0 - gap1) AS cut")
+        .selectExpr(*_LANE, "f.x0 + (east - f.x0) * try_divide(gap0, gap0 - gap1) AS cut")
     )
-    cuts = ends.where("cut BETWEEN e.x0 AND e.x1").select(*CELL, "cut").unionByName(crossings)
-    starts = cuts.selectExpr(*CELL, "least(greatest(cut, cell_x * cell_size), (cell_x + 1D) * cell_size) AS from_x")
-    west_to_east = Window.partitionBy(*CELL).orderBy("from_x")
+    cuts = ends.where("cut BETWEEN e.x0 AND e.x1").select(*_LANE, "cut").unionByName(crossings)
+    starts = cuts.selectExpr(*_LANE, "least(greatest(cut, lane_west), lane_east) AS from_x")
+    west_to_east = Window.partitionBy(*_LANE).orderBy("from_x")
     return starts.withColumn("to_x", F.lead("from_x").over(west_to_east)).where("from_x < to_x")

@@ -15,9 +15,9 @@ from tractweave.functions.projection import place_points, place_sites
 from tractweave.operators.copies import once_per_outline
 from tractweave.operators.interpolation import AREA_EPSILON
 from tractweave.operators.layers import layer_utm
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import locate_points, locate_spots
 from tractweave.operators.tabular import with_totals
-from tractweave.plans.businesses import identified, listings, sector_of
+from tractweave.plans.businesses import LISTING_COLUMNS, identified, listings, sector_of
 
 
 def with_calendar(df: DataFrame, history: DataFrame) -> DataFrame:
@@ -82,7 +82,8 @@ def churn(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Openings, closures and moves per zone between each snapshot and the one before it."""
     was_listed, stays_listed = _adjoins("id_denue")
     listed = _numbered_listings(cleaned).withColumns({"was_listed": was_listed, "stays_listed": stays_listed})
-    return once_per_outline(zones, ["zone_fid"], partial(_count_changes, place_points(listed, layer_utm(zones))))
+    points = place_points(listed, layer_utm(zones)).drop(*LISTING_COLUMNS, "n_records")
+    return once_per_outline(zones, ["zone_fid"], partial(_count_changes, points))
 
 
 def _adjoins(*key: str) -> tuple[Column, ...]:
@@ -93,7 +94,7 @@ def _adjoins(*key: str) -> tuple[Column, ...]:
 
 def _count_changes(points: DataFrame, zones: DataFrame, zone: Sequence[str]) -> DataFrame:
     was_here, stays_here = _adjoins("id_denue", *zone)
-    located = locate_points(points, zones, zone).withColumns({"was_here": was_here, "stays_here": stays_here})
+    located = locate_spots(points, zones, zone).withColumns({"was_here": was_here, "stays_here": stays_here})
     # A listing is the later side of one comparison and the earlier side of the next.
     sides = located.selectExpr(
         *zone,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, fanned_out, materialize
+from tractweave.execution import evaluate_once, in_parallel, materialize
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.projection import Utm, convert_points, place_points
 from tractweave.functions.text import fold_name
@@ -13,8 +13,8 @@ from tractweave.operators.copies import first_copies
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.neighbours import nearest_neighbours
-from tractweave.operators.point_join import locate_points, summarize_holders
-from tractweave.operators.proximity import count_within, distance
+from tractweave.operators.point_join import locate_spots, summarize_holders
+from tractweave.operators.proximity import count_within, nearest_within
 from tractweave.operators.similar_names import similar_names
 from tractweave.operators.tabular import with_totals
 from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
@@ -43,7 +43,7 @@ def location_quotients(current: DataFrame, units: DataFrame) -> DataFrame:
     """Each sector's share of a unit's businesses, relative to its share of all businesses."""
     points = place_points(current.where("cve_scian IS NOT NULL"), layer_utm(units))
     counts = (
-        locate_points(points, keyed_ground(units), [UNIT_KEY])
+        locate_spots(points.select("id_denue", "cve_scian", "x", "y"), keyed_ground(units), [UNIT_KEY])
         .groupBy(UNIT_KEY, sector_of().alias("sector"))
         .agg(F.count_distinct("id_denue").alias("n_businesses"))
     )
@@ -65,15 +65,23 @@ def competitors(current: DataFrame, utm: Utm, k: int) -> DataFrame:
 def crime_exposure(current: DataFrame, incidents: DataFrame, utm: Utm, radii_m: Sequence[int]) -> DataFrame:
     """For each business, the distinct reports within each radius and the distance to the nearest."""
     points = materialize(place_points(current, utm).select("id_denue", "x", "y"))
-    nearby = count_within(points, place_points(incidents, utm), "report_id", radii_m)
-    counts = (f"coalesce(counts[{at}], 0) AS n_within_{radius}m" for at, radius in enumerate(radii_m))
-    return points.join(nearby, ["x", "y"], "left").selectExpr("id_denue", *counts, "nearest_m")
+    reports = materialize(place_points(incidents, utm).select("report_id", "x", "y"))
+    tallies, nearest = in_parallel(
+        points.sparkSession,
+        lambda: count_within(points, reports, "report_id", radii_m),
+        lambda: nearest_within(points, reports, max(radii_m)),
+    )
+    counts = {f"n_within_{radius}m": F.when(F.col("radius") == radius, F.col("n_members")) for radius in radii_m}
+    nearby = tallies.groupBy("x", "y").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    exposed = points.join(nearby.join(nearest, ["x", "y"]), ["x", "y"], "left")
+    return exposed.na.fill(0, list(counts)).select("id_denue", *counts, "nearest_m")
 
 
 def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFrame:
     """For each distinct record without an id, the identified business that it most likely is.
 
     Candidates have the same activity, stand within the radius and bear nearly the same name.
+    Distinct names are matched first, so that rows only have to be counted and are never paired up.
     """
     named = records.na.drop(subset=_RAW_RECORD).select("id_denue", *_RAW_RECORD)
     parsed = evaluate_once(named, lon=parse_number("longitud"), lat=parse_number("latitud"))
@@ -84,19 +92,14 @@ def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFram
 
     unknown = used.where("id_denue IS NULL").drop("id_denue")
     known = identified(used).selectExpr("id_denue", "cve_scian", "name AS other_name", "x", "y")
-    probes = fanned_out(cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m)))
-    others = home_cell(known, metres(2 * radius_m)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
-    matches = (
-        similar_names(probes, others, ["cve_scian", *CELL])
-        .where(F.expr(distance("x - other_x", "y - other_y")) <= radius_m)
-        .groupBy(*_RAW_RECORD, "id_denue")
-        .agg(F.min("edits").alias("edits"))
-        .groupBy(*_RAW_RECORD)
-        .agg(F.count("*").alias("n_candidates"), F.min(F.struct("edits", "id_denue")).alias("best"))
-    )
-    return unknown.join(matches, _RAW_RECORD, "left").selectExpr(
+    known, block = home_cell(known, metres(2 * radius_m)), ["cve_scian", *CELL]
+    asked = cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m)).select(*block, "name").distinct()
+    names = similar_names(materialize(asked), materialize(known.select(*block, "other_name").distinct()), block)
+    candidates, sought = known.join(names, [*block, "other_name"]), ["cve_scian", "name"]
+    matches = count_within(unknown, candidates, "id_denue", [radius_m], sought, F.struct("edits", "id_denue"))
+    return unknown.join(matches, [*sought, "x", "y"], "left").selectExpr(
         *_RAW_RECORD,
-        "coalesce(n_candidates, 0) AS n_candidates",
-        "best.id_denue AS matched_id",
-        "best.edits AS name_distance",
+        "coalesce(n_members, 0) AS n_candidates",
+        "lowest.id_denue AS matched_id",
+        "lowest.edits AS name_distance",
     )

@@ -11,7 +11,7 @@ from tractweave.operators.contiguity import getis_ord, morans_i
 from tractweave.operators.copies import once_per_outline
 from tractweave.operators.graph import connected_components, spread_values
 from tractweave.operators.layers import layer_utm, valid_only
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import locate_spots
 from tractweave.plans import features
 from tractweave.settings import Settings
 
@@ -45,10 +45,10 @@ def autocorrelation(
 
 def commercial_districts(zones: DataFrame, links: DataFrame, newest: DataFrame, min_per_km2: float) -> DataFrame:
     """The zones dense in businesses, each with the contiguous district that it belongs to."""
-    points = place_points(newest, layer_utm(zones))
+    points = place_points(newest, layer_utm(zones)).select("id_denue", "x", "y")
 
     def count(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
-        located = locate_points(points, polygons, zone)
+        located = locate_spots(points, polygons, zone)
         return located.groupBy(*zone).agg(F.count_distinct("id_denue").alias("n_businesses"))
 
     counts = once_per_outline(valid_only(zones), ["zone_fid", "outline", "ageb_area_total"], count)
