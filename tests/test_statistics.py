@@ -123,11 +123,10 @@ def test_frequent_values_among_many_rare_ones(spark, many_partitions):
     assert sketches.frequent_values(table.where("name IS NULL"), "name", 0.005, 0.001).isEmpty()
 
 
-def test_drifting_tables_are_harmonized_and_stacked(spark):
-    aliases = {"id": ["llave", "id"], "postal": ["codigo postal"]}
-    old = frame(spark, [("1", "x")], "LLAVE string, spare string")
-    new = frame(spark, [("01000", "2")], "` Código Postal` string, Id string")
-    tables = (tabular.select_existing(tabular.harmonize_columns(table, aliases), aliases) for table in (old, new))
+def test_drifting_tables_are_stacked(spark):
+    old = frame(spark, [("1", "x")], "id string, spare string")
+    new = frame(spark, [("01000", "2")], "postal string, id string")
+    tables = (tabular.select_existing(table, ["id", "postal"]) for table in (old, new))
     assert_same_rows(tabular.union_all(tables), [("1", None), ("2", "01000")])
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, output_rows
 from tractweave.sources.outputs import write_table
 from tractweave.storage import commits, folders
 from tractweave.storage.commits import Table, TableStore
@@ -63,6 +63,20 @@ def test_a_keyed_table_is_compacted(spark, tmp_path, monkeypatch):
     assert len({path.split("/")[-2] for path in store.read(LATEST).inputFiles()}) == 2
 
 
+def test_small_deliveries_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 3)
+    store = TableStore(spark, str(tmp_path))
+    store.commit(add={LATEST: spark.range(1_000_000).selectExpr("int(id) AS key", "0 AS value").repartition(2)})
+    base = set(store.read(LATEST).inputFiles())
+    for value in range(1, 4):
+        store.commit(add={LATEST: rows(spark, (7, value))})
+    assert base < set(store.read(LATEST).inputFiles()) and store.read(LATEST).count() == 1_000_000
+
+    wanted = store.read(LATEST, only=rows(spark, (7, 0), (999_999, 0)).select("key"))
+    n_scanned = output_rows(spark, "Scan parquet", lambda: assert_same_rows(wanted, [(7, 3), (999_999, 0)]))
+    assert 0 < n_scanned < 100_000
+
+
 def test_only_whole_stages_from_the_same_inputs_are_reused(spark, tmp_path):
     def run(build, source: str = "v1") -> int:
         stages = Stages(spark, str(tmp_path), {"source": source}, reuse=True)

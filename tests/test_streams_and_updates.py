@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import add_rows, file_rows, frame, zipped
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, output_rows
 from tests.odd_territory import odd_tables
 from tractweave.jobs import streams, updates
 from tractweave.operators import grid
@@ -115,3 +115,15 @@ def test_applying_the_deliveries_again_changes_nothing(spark, tmp_path, job):
     folder, output = add_rows(tmp_path, **odd_tables()), str(tmp_path / "out")
     first = job(spark, folder, output).collect()
     assert_same_rows(job(spark, folder, output), first)
+
+
+def test_a_new_archive_is_found_without_reading_the_old_ones(spark, tmp_path):
+    for year in range(2015, 2025):
+        delivery = {f"{folder}/denue_{year}.zip": b"" for folder in range(50)}
+        add_rows(tmp_path, business_archives=file_rows(delivery, datetime(year, 6, 1)))
+    files = spark.read.parquet(str(tmp_path / "business_archives.parquet"))
+    new = ["3/denue_2016.zip", "7/denue_2024.zip"]
+    unseen = incremental.unseen_files(files, files.where(~files.file_path.isin(new)).select("file_path"))
+    assert sorted(row.file_path for row in unseen.select("file_path").collect()) == new
+    assert output_rows(spark, "Scan parquet", unseen.collect) == 100
+    assert incremental.unseen_files(files, files.select("file_path")) is None

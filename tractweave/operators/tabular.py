@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.functions.numbers import sum_or_zero
-from tractweave.functions.text import match_headers
 
 AGGREGATES = {
     "sum": sum_or_zero,
@@ -41,12 +40,6 @@ def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*(name for name in columns if name in df.columns))
 
 
-def harmonize_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Give each standard name to the first column whose header is one of its aliases."""
-    standard = {position: name for name, position in match_headers(df.columns, aliases).items()}
-    return df.toDF(*(standard.get(position, name) for position, name in enumerate(df.columns)))
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Columns that one of them lacks are null; repeats stay."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
@@ -77,6 +70,22 @@ def latest_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) == df.agg(F.max(column)).scalar())
 
 
+def covering_ranges(wanted: DataFrame, column: str, n_ranges: int = 32) -> Column:
+    """A filter with a few ranges that hold all of a computed table's values in ``column``.
+
+    Unlike a join it reaches a Parquet scan, which then skips the row groups and pages between the ranges.
+    Numbers are grouped by size, so a few outliers do not widen the range of the rest.
+    """
+    position = F.col(column).try_cast("double")
+    low, high = wanted.agg(F.min(position), F.max(position)).first()
+    bucket = F.width_bucket(position, F.lit(low).cast("double"), F.lit(high).cast("double"), F.lit(n_ranges))
+    ends = (extreme(column).cast("string") for extreme in (F.min, F.max))
+    kind, condition = wanted.schema[column].dataType, F.col(column).isNull()
+    for _, first, last in wanted.groupBy(bucket).agg(*ends).collect():
+        condition |= F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+    return condition
+
+
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank_no`` from 1.
 

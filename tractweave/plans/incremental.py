@@ -1,9 +1,10 @@
 """Stored tables that take in one delivery at a time. Repeating a delivery changes nothing."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import broadcast_if_small, materialize
+from tractweave.execution import broadcast_if_small, materialize, materialize_with
 from tractweave.operators.tabular import with_totals
 from tractweave.plans import businesses, features
 from tractweave.plans.boundaries import UNIT_KEY, intersect_layers
@@ -45,6 +46,8 @@ CRIME_RATES = Table(
 )
 
 _REGISTERED = ("latitud", "longitud", "cve_scian", "estrato_personal", "cve_ageb")
+# Parquet files are listed by hash, which bounds the list however many there are.
+_HOLDER_HASHES = 1 << 15
 
 
 def load_new_archives(store: TableStore, files: DataFrame, run_no: int, settings: Settings) -> None:
@@ -53,10 +56,9 @@ def load_new_archives(store: TableStore, files: DataFrame, run_no: int, settings
     The ledger and the histories change in one commit, so no archive is ever half loaded.
     """
     if store.has(ARCHIVE_LEDGER):
-        unseen = materialize(files.select("file_path").join(store.read(ARCHIVE_LEDGER), "file_path", "left_anti"))
-        if unseen.isEmpty():
+        files = unseen_files(files, store.read(ARCHIVE_LEDGER))
+        if files is None:
             return
-        files = files.join(broadcast_if_small(unseen), "file_path", "left_semi")
     records, audit = read_archives(files, settings)
     history = businesses.consolidate(records)
     additions = {
@@ -68,6 +70,28 @@ def load_new_archives(store: TableStore, files: DataFrame, run_no: int, settings
     log_skipped(skipped_files(audit))
 
 
+def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame | None:
+    """The rows of a file table that a ledger does not list, if any.
+
+    Only paths are read to find them. A filter on the Parquet files that hold them, and on the range of
+    their paths, then lets the scan skip the contents of earlier deliveries.
+    """
+    try:
+        holder = F.pmod(F.xxhash64(files.metadataColumn("_metadata").file_path), F.lit(_HOLDER_HASHES))
+    except AnalysisException:
+        # A micro-batch does not say where its rows came from, but it holds only new deliveries anyway.
+        holder = F.lit(0)
+    unseen, facts = materialize_with(
+        files.select("file_path", holder.alias("holder")).join(ledger.select("file_path"), "file_path", "left_anti"),
+        holders=F.collect_set("holder"),
+        paths=F.array(F.min("file_path"), F.max("file_path")),
+    )
+    if not facts["holders"]:
+        return None
+    recent = files.where(holder.isin(facts["holders"]) & F.col("file_path").between(*facts["paths"]))
+    return recent.join(broadcast_if_small(unseen.select("file_path")), "file_path", "left_semi")
+
+
 def merge_listings(store: TableStore, listings: DataFrame) -> None:
     """Merge one snapshot's listings into the registry. An old snapshot never overwrites newer values.
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractweave.execution import broadcast_if_small, in_parallel
+from tractweave.operators.tabular import covering_ranges
 from tractweave.storage import folders
 
-# A keyed table is rewritten as one part once it has this many.
+# Once a keyed table has this many parts, the newer ones are merged.
 MAX_PARTS = 16
 
 
@@ -56,15 +57,19 @@ class TableStore:
     def has(self, table: Table) -> bool:
         return table.name in self._parts
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match it on its columns, which are key columns."""
+    def read(self, table: Table, only: DataFrame | None = None, skip_parts: int = 0) -> DataFrame:
+        """The current rows; with ``only``, those that match it on its columns, which are key columns.
+
+        Parts are sorted by key, so ``only`` reads little more than the ranges of keys that it touches.
+        """
         schema = StructType.fromDDL(table.schema)
-        parts = [f"{self.folder}/{table.name}/{part}" for part in self._parts.get(table.name, ())]
+        parts = [f"{self.folder}/{table.name}/{part}" for part in self._parts.get(table.name, ())[skip_parts:]]
         if not parts:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         rows = self.spark.read.schema(schema).parquet(*parts)
         rows = rows.withColumn("_part", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
         if only is not None:
+            rows = rows.where(covering_ranges(only, only.columns[0]))
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
         if table.key and len(parts) > 1:
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
@@ -81,28 +86,39 @@ class TableStore:
         if label and self.has_applied(label):
             return
         add, replace = dict(add or {}), dict(replace or {})
-        changes = add | replace
+        kept = {table: self._parts.get(table.name, []) for table in add} | {table: [] for table in replace}
+        self._publish(label, add | replace, kept)
+        for table in add:
+            if table.key and len(self._parts[table.name]) >= MAX_PARTS:
+                self._compact(table)
+
+    def _compact(self, table: Table) -> None:
+        """Merge the newer parts. An old part stays as it is while it outweighs all that came after it."""
+        parts = self._parts[table.name]
+        sizes = [folders.total_bytes(self.spark, f"{self.folder}/{table.name}/{part}") for part in parts]
+        n_kept = next(at for at in range(len(parts)) if at == len(parts) // 2 or sizes[at] <= sum(sizes[at + 1 :]))
+        merged = self.read(table, skip_parts=n_kept).repartitionByRange(*table.key)
+        self._publish("", {table: merged}, {table: parts[:n_kept]})
+
+    def _publish(self, label: str, changes: Mapping[Table, DataFrame], kept: Mapping[Table, list[str]]) -> None:
         # A failed attempt may have left files behind, so each attempt has a folder of its own.
         part = f"{self.n_commits:08d}-{uuid.uuid4().hex[:12]}"
         in_parallel(self.spark, *(partial(self._write, table, rows, part) for table, rows in changes.items()))
 
-        parts = self._parts | {table.name: [part] for table in replace}
-        parts |= {table.name: [*self._parts.get(table.name, ()), part] for table in add}
+        parts = self._parts | {table.name: [*kept[table], part] for table in changes}
         manifest = f"{self.n_commits:08d}-{_file_name(label)}"
         if self._published() != self._commits:
             raise FileExistsError(f"Another writer has committed to {self.folder} in the meantime")
         folders.publish_text(self.spark, f"{self.folder}/_commits/{manifest}", json.dumps(parts))
         self._parts, self._commits = parts, [*self._commits, manifest]
 
-        scattered = [table for table in add if table.key and len(parts[table.name]) >= MAX_PARTS]
-        if scattered:
-            self.commit(replace={table: self.read(table) for table in scattered})
-
     def _published(self) -> list[str]:
         return [name for name in folders.list_names(self.spark, f"{self.folder}/_commits") if name.endswith(".json")]
 
     def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self.folder}/{table.name}/{part}")
+        rows = rows.to(StructType.fromDDL(table.schema))
+        ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
+        ordered.write.parquet(f"{self.folder}/{table.name}/{part}")
 
 
 def _file_name(label: str) -> str:

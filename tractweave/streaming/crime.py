@@ -1,7 +1,7 @@
 """Streams of crime reports.
 
 Reports can be resent or corrected years late and must still count, so none of these queries has
-a watermark. Their state grows with the number of reports; on a cluster, keep it in RocksDB.
+a watermark. Their state grows with the number of reports, and is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -10,7 +10,7 @@ from tractweave.storage.commits import TableStore
 
 BatchWriter = Callable[[TableStore, DataFrame, int], None]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def batch_label(batch_no: int) -> str:
@@ -37,21 +37,27 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _state_sized_to_cluster(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Start a query with one state partition per core, unless the session has chosen a number.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start a query with its state in RocksDB, in one partition per core, unless the session has chosen otherwise.
 
-    Adaptive execution cannot resize state, and Spark's default of 200 suits few clusters.
+    The default store keeps all state on the heap. Adaptive execution cannot resize state, and Spark's
+    default of 200 partitions suits few clusters.
     """
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
