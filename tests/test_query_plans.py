@@ -28,7 +28,7 @@ def test_spatial_joins_are_equi_joins_that_broadcast_only_small_layers(plan_of,
 
 def test_features_read_only_the_newest_release_and_the_columns_they_need(plan_of):
     plan = plan_of(features.economic_features)
-    assert "In(source_file" in plan and "nombre_establecimiento" not in plan
+    assert "GreaterThanOrEqual(source_file" in plan and "nombre_establecimiento" not in plan
 
 
 def test_top_values_are_cut_down_before_they_are_shuffled(plan_of):

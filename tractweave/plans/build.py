@@ -95,7 +95,7 @@ def fingerprints(tables: Tables, sources: dict[str, str], settings: Settings) ->
 
 
 def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
-    """Store, or reuse, each of the ``STAGES``. Returns the final table."""
+    """Store, or reuse, the full business history and each of the ``STAGES``. Returns the final table."""
 
     def stored(name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         return stages.table(name, STAGES[name], build, partition_by)
@@ -104,13 +104,15 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
         return index_layer(stored(name, lambda: prepare(spread(raw), settings.utm, validate=True)), settings.cell_m)
 
     def clean_history() -> DataFrame:
-        return businesses.clean(businesses.consolidate(inputs.businesses), settings)
+        consolidate = partial(businesses.consolidate, inputs.businesses)
+        history = stages.table("consolidate_snapshots", STAGES["clean_businesses"], consolidate, ["snapshot"])
+        return stored("clean_businesses", lambda: businesses.clean(history, settings), partition_by=["snapshot"])
 
     zones, units, cleaned, by_zone, incidents = in_parallel(
         stages.spark,
         lambda: layer("prepare_zones", prepare_zones, inputs.zones),
         lambda: layer("prepare_units", prepare_units, inputs.units),
-        lambda: stored("clean_businesses", clean_history, partition_by=["snapshot"]),
+        clean_history,
         lambda: stored("census_by_zone", lambda: census.by_zone(inputs.census, settings)),
         lambda: stored("prepare_incidents", lambda: crime.incidents(inputs.crime, settings).select(*CRIME_COLUMNS)),
     )
@@ -129,12 +131,7 @@ def store_stages(inputs: Inputs, stages: Stages, settings: Settings) -> DataFram
 
 def run_build(inputs: Inputs, stages: Stages, settings: Settings) -> DataFrame:
     """Store the full history, all stages, the demographic map layers and two reports. Returns the final table."""
-    history = partial(businesses.consolidate, inputs.businesses)
-    final, _ = in_parallel(
-        stages.spark,
-        lambda: store_stages(inputs, stages, settings),
-        lambda: stages.table("consolidate_snapshots", ("settings", "businesses"), history, ["snapshot"]),
-    )
+    final = store_stages(inputs, stages, settings)
     _, matches, population = in_parallel(
         stages.spark,
         lambda: write_demographic_layers(final, stages.folder),

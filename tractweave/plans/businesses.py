@@ -1,21 +1,17 @@
 """From raw directory records to a clean history of snapshots."""
 
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, spread
+from tractweave.execution import BROADCAST_ROWS, evaluate_once, materialize_with, spread
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.snapshots import instant, with_snapshot
 from tractweave.functions.text import normalize_code, recode
-from tractweave.operators.tabular import latest_rows, select_existing
+from tractweave.operators.tabular import select_existing
 from tractweave.settings import Settings
 
-MAX_LISTED_FILES = 1000
-
 CLEAN_COLUMNS = (
     "id_denue",
     "snapshot",
@@ -42,46 +38,44 @@ def at_origin(lat: str = "latitud", lon: str = "longitud") -> Column:
 class Directory:
     """Raw directory records, whose ``source_file`` tells their snapshot.
 
-    There are normally only a few file names. They are then dated once, instead of on every row,
-    and a single snapshot is read through a filter on them that reaches the Parquet scan.
+    File names are dated once, instead of on every row. A single snapshot is read through a filter
+    on the range of its names, which reaches the Parquet scan.
     """
 
-    def __init__(self, records: DataFrame, settings: Settings, max_files: int = MAX_LISTED_FILES):
-        self.records, self.settings, self.max_files = records, settings, max_files
+    def __init__(self, records: DataFrame, settings: Settings):
+        self.records, self.settings = records, settings
 
     @cached_property
-    def _files_by_month(self) -> dict[str, list[str]] | None:
-        """The dated file names, newest month first; None if there are too many."""
+    def _releases(self) -> tuple[DataFrame, dict]:
+        """The dated file names, and their ``n_names`` and ``months``."""
         names = with_snapshot(self.records.select("source_file").distinct(), "source_file", self.settings)
-        listed = names.selectExpr("string(snapshot)", "source_file").take(self.max_files + 1)
-        if len(listed) > self.max_files:
-            return None
-        dated = sorted((row for row in listed if row[0]), reverse=True)
-        return {month: [name for _, name in rows] for month, rows in groupby(dated, itemgetter(0))}
+        dated = names.select("source_file", "snapshot").where("snapshot IS NOT NULL")
+        return materialize_with(dated, n_names=F.count("*"), months=F.collect_set(F.col("snapshot").cast("string")))
 
     def dated(self) -> DataFrame:
         """The records with their ``snapshot``, which is null if the file name has no date."""
-        return self._date(self.records)
+        return self._date(self.records, self._releases[0], "left")
 
-    def _date(self, records: DataFrame) -> DataFrame:
-        if not self._files_by_month:
-            return with_snapshot(records, "source_file", self.settings).drop("stem", "dated_by")
-        source = F.col("source_file")
-        months = (F.when(source.isin(files), instant(month)) for month, files in self._files_by_month.items())
-        return evaluate_once(records, snapshot=F.coalesce(*months))
+    def _date(self, records: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
+        names = F.broadcast(names) if self._releases[1]["n_names"] <= BROADCAST_ROWS else names
+        return records.drop("snapshot").join(names, "source_file", how)
 
     def cleaned(self) -> DataFrame:
         """The cleaned history of all snapshots."""
-        return clean(consolidate(self._date(spread(self.records, "source_file", up_to=2))), self.settings)
+        records = spread(self.records, "source_file", "id_denue", "latitud", up_to=2)
+        return clean(consolidate(self._date(records, self._releases[0])), self.settings)
 
     def newest(self, condition: str = "true") -> DataFrame:
         """The cleaned records that meet a condition, of the newest snapshot that has any."""
-        for month, files in (self._files_by_month or {}).items():
-            release = self.records.where(F.col("source_file").isin(files)).withColumn("snapshot", instant(month))
+        releases, facts = self._releases
+        for month in sorted(facts["months"], reverse=True):
+            names = releases.where(F.col("snapshot") == instant(month))
+            first, last = names.agg(F.min("source_file"), F.max("source_file")).first()
+            release = self._date(self.records.where(F.col("source_file").between(first, last)), names)
             rows = clean(consolidate(release), self.settings).where(condition)
             if not rows.isEmpty():
                 return rows
-        return latest_rows(self.cleaned().where(condition), "snapshot")
+        return self.cleaned().limit(0)
 
 
 def consolidate(dated: DataFrame) -> DataFrame:
