@@ -103,6 +103,34 @@ def test_held_out_prices_are_predicted_from_the_others_only(spark):
     assert math.isfinite(predict(prices[:2])[0].predicted_log_price)
 
 
+def test_fifty_property_types_each_get_their_own_level(spark):
+    kinds = [None, *(f"type {number}" for number in range(1, 50))]
+    levels = [level for level in range(50) for _ in range(5 + 5 * level)]
+    prices = [
+        (number, date(2020, 1, 1) + timedelta(number % 97), kinds[level], 1.0, math.exp(level), 0.05, -99.0)
+        for number, level in enumerate(levels)
+    ]
+    prices.append((10**6, date(2020, 1, 1), "never seen", 1.0, math.exp(np.mean(levels)), 0.05, -99.0))
+    ground = layer(spark, [[[box(499_000, 0, 501_000, 11_000)]]], "unit_fid")
+    scored = models.predict_held_out_prices(
+        frame(spark, prices, SCHEMAS["property_prices"]), ground, frame(spark, made_up_units(1), FEATURES)
+    ).toPandas()
+    assert scored.actual_log_price.nunique() == 51
+    assert np.allclose(scored.predicted_log_price, scored.actual_log_price, atol=0.01)
+
+
+def test_units_without_a_class_are_ranked_from_their_features_alone(spark):
+    units = made_up_units(120)
+    twins = [(1000 + fid, f"twin of {key}", *measures) for fid, key, *measures in units[:10]]
+    features = frame(spark, units + twins, FEATURES)
+    model = models.train_classifier(features, frame(spark, labelled_by_schooling(units), CLASSES))
+    ranked = {row[0]: row for row in models.rank_units(features, model).collect()}
+    assert [row.rank_no for row in sorted(ranked.values(), key=lambda row: (-row.p_alto, row[0]))] == [*range(1, 131)]
+    assert all(ranked[key][1:-1] == ranked[f"twin of {key}"][1:-1] for _, key, *_ in units[:10])
+    untrained = models.rank_units(features, models.train_classifier(features, frame(spark, [], CLASSES)))
+    assert {row[2:5] for row in untrained.collect()} == {(1 / 3, 1 / 3, 1 / 3)}
+
+
 def test_types_recover_separate_groups(spark):
     chance = random.Random(3)
     units = [(fid, "k", *(chance.gauss(9.0 * (at % 5 == fid % 5), 1) for at in range(7)), 0.1) for fid in range(200)]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LON_LAT = "EPSG:4326"
+UTM_CODE = "EPSG:32([67])(0[1-9]|[1-5][0-9]|60)"
 
 Step = dict[str, str]
 
@@ -64,7 +65,7 @@ class Utm:
     """One UTM zone on WGS84, named by its EPSG code, such as ``EPSG:32614`` for 14 north."""
 
     def __init__(self, crs: str):
-        code = re.fullmatch(r"EPSG:32([67])(0[1-9]|[1-5][0-9]|60)", crs)
+        code = re.fullmatch(UTM_CODE, crs)
         if not code:
             raise ValueError(f"{crs!r} is not a WGS84 UTM zone (EPSG:32601-32660 or EPSG:32701-32760)")
         southern = code[1] == "7"
@@ -111,6 +112,16 @@ class Utm:
         ]
 
 
+def any_zone_to_degrees(crs: str) -> list[Step]:
+    """Like :meth:`Utm.to_degrees`, for the zone that the column ``crs`` names. Zones differ only by two offsets."""
+    northing = f"IF(startswith({crs}, 'EPSG:327'), {SOUTHERN_FALSE_NORTHING}D, 0D)"
+    return [
+        dict(x="p.x", y=f"p.y - {northing}"),
+        *Utm("EPSG:32631").to_degrees(),
+        dict(x=f"p.x + 6 * (int(right({crs}, 2)) - 31)", y="p.y"),
+    ]
+
+
 def convert_polygon(polygon: str, steps: Sequence[Step]) -> Column:
     """Convert every vertex of a polygon column."""
     ring = "ring"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractweave.execution import spread
 from tractweave.functions.polygons import BOUNDS
-from tractweave.functions.projection import place_points
+from tractweave.functions.projection import Utm, place_points
 from tractweave.jobs.territory import Territory, output_folder
 from tractweave.operators.contiguity import shared_vertex_links
-from tractweave.operators.layers import valid_only, with_verdict
+from tractweave.operators.layers import other_zones_to_degrees, project_layer, valid_only, with_verdict
 from tractweave.operators.point_join import locate_points
 from tractweave.operators.tabular import union_all
 from tractweave.plans import boundaries, crime
@@ -34,12 +34,25 @@ def prepare_units(
 
 def geometry_validity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every polygon of both layers: valid, or the reason why overlays leave it out."""
+    return with_verdict(_both_layers(spark, data_dir), settings.utm).drop("crs", "geom")
+
+
+def convert_layers_between_utm_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_crs: str = "EPSG:32615"
+) -> DataFrame:
+    """Bring both layers from lon/lat or any UTM zone into one. The stored table also holds their geometry."""
+    utm, polygons = Utm(target_crs), _both_layers(spark, data_dir).selectExpr("*", "crs AS source_crs")
+    converted = project_layer(other_zones_to_degrees(polygons, utm), utm, "area_m2").drop("crs", "geom")
+    return write_table(converted, output_folder(spark, output_dir, "layers"), "converted_layers").drop("geometry")
+
+
+def _both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Territory(spark, data_dir)
     polygons = union_all(
         tables.read(f"{layer}_polygons").selectExpr(f"'{layer}' AS layer_name", f"{layer}_fid AS fid", "crs", "geom")
         for layer in ("zone", "unit")
     )
-    return with_verdict(spread(polygons), settings.utm).drop("crs", "geom")
+    return spread(polygons)
 
 
 def reproject_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,15 +1,18 @@
 """Jobs on property prices, and the models that relate them to neighbourhood features."""
 
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractweave.execution import in_parallel, materialize
 from tractweave.jobs.territory import Territory, output_folder
-from tractweave.plans import models, prices
+from tractweave.plans import backtest, models, prices
 from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
+from tractweave.plans.features import PROFILE_MEASURES
 from tractweave.settings import DEFAULTS, Settings
-from tractweave.sources.outputs import report
+from tractweave.sources.outputs import report, write_table
+from tractweave.storage.folders import read_text
 
 
 def appreciation_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,6 +53,33 @@ def classifier_attributions(spark: SparkSession, data_dir: str, settings: Settin
     return models.attributions(materialize(_predicted_classes(_modelled(spark, data_dir, settings))))
 
 
+def rank_investment_potential(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train and store a classifier of appreciation, and rank all neighbourhoods by their chance of the top class.
+
+    Neighbourhoods with too few prices for a class are ranked too. Scoring uses only the stored
+    ``ranking_model.json`` and the features.
+    """
+    territory, folder = _modelled(spark, data_dir, settings), output_folder(spark, output_dir, "models")
+    units, features = territory.units_and_features()
+    features = materialize(features.select(UNIT_KEY, *PROFILE_MEASURES))
+    classes = prices.appreciation(territory.read("property_prices"), units)
+    report(spark, folder, "ranking_model", models.train_classifier(features, classes)._asdict())
+
+    model = models.Classifier(**json.loads(read_text(spark, f"{folder}/ranking_model.json")))
+    known = classes.selectExpr(UNIT_KEY, "appreciation_class AS actual_class")
+    return write_table(known.join(models.rank_units(features, model), UNIT_KEY, "right"), folder, "investment_ranking")
+
+
+def backtest_balance_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the balance index as it stood at each snapshot with the price growth that followed."""
+    territory = Territory(spark, data_dir, settings)
+    (zones, units), cleaned = in_parallel(spark, territory.zones_and_units, territory.business_history)
+    index = backtest.index_by_snapshot(zones, units, territory.census(), cleaned, territory.incidents(), settings)
+    return backtest.against_later_prices(index, territory.read("property_prices"), units)
+
+
 def price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractweave.execution import in_parallel
-from tractweave.jobs.territory import output_folder
+from tractweave.jobs.territory import Territory, output_folder
 from tractweave.operators import profiling
 from tractweave.operators.tabular import union_all
 from tractweave.plans.build import ROW_TABLES
-from tractweave.sources.outputs import report
+from tractweave.settings import DEFAULTS, Settings
+from tractweave.sources.outputs import report, write_table
 from tractweave.sources.tables import Tables
 
 # Raw text columns that ought to hold numbers or codes.
@@ -20,18 +21,19 @@ MIXED_COLUMNS = {
 }
 PRICE_COLUMNS = ("property_type", "area_m2", "price", "latitud", "longitud")
 DESCRIPTIVE_COLUMNS = ("nombre_establecimiento", "cve_scian", "personal_ocupado_estrato", "codigo_postal", "cve_ageb")
+TIME_COLUMNS = {"crime_reports": ("fecha_hecho", "received_at"), "property_prices": ("observed_on",)}
 SAMPLED_COLUMNS = ("nombre_establecimiento", "latitud", "cve_ageb")
 
 
 def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each raw column with its type and its null and infinite values, and report each layer's CRS."""
+    """List each raw column with its type and its null and infinite values, and store each layer's CRS counts."""
     folder = output_folder(spark, output_dir, "profile")
 
     def profile(name: str) -> DataFrame:
         table = Tables(spark, data_dir).read_as_stored(name)
         if "geom" in table.columns:
-            systems = table.groupBy("crs").count().orderBy(F.desc("count"), "crs").take(10)
-            report(spark, folder, name, {"geometry_column": "geom", "commonest_crs_values": dict(systems)})
+            write_table(table.groupBy("crs").agg(F.count("*").alias("n_rows")), folder, f"{name}_crs")
+            report(spark, folder, name, {"geometry_column": "geom", "crs_table": f"{name}_crs"})
         return profiling.table_profile(table).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(in_parallel(spark, *(partial(profile, name) for name in ROW_TABLES.values())))
@@ -46,6 +48,18 @@ def column_profile(
     return profile.select("column_name", *counts, *profiling.STATISTICS, "top_value", "top_count")
 
 
+def date_column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe the date and time columns as times: exact counts, range, mean and quartiles."""
+    territory = Territory(spark, data_dir, settings)
+
+    def profile(name: str, columns: tuple[str, ...]) -> DataFrame:
+        table = territory.business_history() if name == "clean_businesses" else territory.read(name)
+        return profiling.time_profile(table, columns).select(F.lit(name).alias("table_name"), "*")
+
+    wanted = TIME_COLUMNS | {"clean_businesses": ("snapshot",)}
+    return union_all(in_parallel(spark, *(partial(profile, *table) for table in wanted.items())))
+
+
 def value_kind_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count integers, decimals and other text in raw columns, to expose mixed content."""
     tables = Tables(spark, data_dir)

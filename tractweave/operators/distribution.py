@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tractweave.execution import materialize
 from tractweave.functions.numbers import is_finite, nan_to_null
@@ -24,10 +25,14 @@ def rank_values(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct ``value``, where NaN counts as null.
 
     ``n_rows`` is its frequency. Among the group's ``n_values`` finite values, which have the mean
-    ``mean_value``, ``n_below`` are lower and ``n_equal`` are equal to it.
+    ``mean_value``, ``n_below`` are lower and ``n_equal`` are equal to it. Values that are not doubles
+    are ranked as they are, and have no mean.
     """
-    counts = df.groupBy(*by, nan_to_null(F.col("value")).alias("value")).agg(F.count("*").alias("n_rows"))
-    finite = F.when(is_finite(F.col("value")), F.col("n_rows")).otherwise(0)
+    value, is_ranked, amount = F.col("value"), F.col("value").isNotNull(), F.lit(None)
+    if isinstance(df.schema["value"].dataType, DoubleType):
+        value, is_ranked, amount = nan_to_null(value), is_finite(value), F.expr("IF(n_equal > 0, value * n_equal, 0D)")
+    counts = df.groupBy(*by, value.alias("value")).agg(F.count("*").alias("n_rows"))
+    finite = F.when(is_ranked, F.col("n_rows")).otherwise(0)
     # The range bounds come from a sample, so the slices are stored before they are read twice.
     slices = materialize(
         counts.repartitionByRange(*by, "value").withColumns({"slice_no": F.spark_partition_id(), "n_equal": finite})
@@ -36,7 +41,7 @@ def rank_values(df: DataFrame, by: Sequence[str]) -> DataFrame:
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         slices.groupBy(*by, "slice_no")
-        .agg(F.sum("n_equal").alias("size"), F.expr("sum(IF(n_equal > 0, value * n_equal, 0D))").alias("total"))
+        .agg(F.sum("n_equal").alias("size"), F.sum(amount).alias("total"))
         .select(
             F.struct(*by, "slice_no").alias("slice"),
             (F.sum("size").over(group) - F.col("size")).alias("offset"),
@@ -65,12 +70,18 @@ def quantile(step: str, steps: int) -> Column:
 
     ``step`` is SQL. The position is worked out in integers, so equal quantiles are exactly equal.
     """
+    lower, upper, remainder = around_quantile(step, steps)
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({remainder} / {steps})")
+
+
+def around_quantile(step: str, steps: int) -> tuple[str, str, str]:
+    """SQL aggregates for the values on either side of a quantile, and how many ``steps`` it lies above the lower."""
     position = f"{step} * (n_values - 1)"
     lower, upper = (
         f"max(IF({rank} >= n_below AND {rank} < n_below + n_equal, value, NULL))"
         for rank in (f"({position}) div {steps}", f"({position} + {steps - 1}) div {steps}")
     )
-    return F.expr(f"{lower} + ({upper} - {lower}) * (max({position}) % {steps} / {steps})")
+    return lower, upper, f"(max({position}) % {steps})"
 
 
 def quantile_edges(df: DataFrame, by: Sequence[str], classes: int) -> DataFrame:

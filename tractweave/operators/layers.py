@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
 from tractweave.functions.polygons import is_well_formed, polygon_area, polygon_bounds
-from tractweave.functions.projection import LON_LAT, Utm, convert_polygon
+from tractweave.functions.projection import LON_LAT, UTM_CODE, Utm, any_zone_to_degrees, convert_polygon
 from tractweave.operators.validity import polygon_verdict
 
 
@@ -20,6 +20,14 @@ def is_usable(utm: Utm) -> Column:
     return F.coalesce(F.col("crs").isin(LON_LAT, utm.crs), F.lit(False)) & is_well_formed("geom")
 
 
+def other_zones_to_degrees(polygons: DataFrame, utm: Utm) -> DataFrame:
+    """Turn the polygons that are stored in any other UTM zone into lon/lat, which makes them usable."""
+    is_other = F.col("crs").rlike(rf"\A{UTM_CODE}\z") & (F.col("crs") != utm.crs)
+    in_degrees = F.when(is_well_formed("geom"), convert_polygon("geom", any_zone_to_degrees("crs")))
+    converted = {"crs": F.lit(LON_LAT), "geom": in_degrees}
+    return polygons.withColumns({name: F.when(is_other, new).otherwise(F.col(name)) for name, new in converted.items()})
+
+
 def with_verdict(polygons: DataFrame, utm: Utm) -> DataFrame:
     """Add the validity ``verdict`` on each stored ``geom``."""
     return evaluate_once(polygons, verdict=polygon_verdict("geom", is_usable(utm)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from tractweave.functions.numbers import is_infinite, nan_to_null, value_kind
-from tractweave.operators.distribution import describe, long_form
+from tractweave.operators.distribution import around_quantile, describe, long_form, rank_values
 from tractweave.operators.tabular import top_per_group, union_all
 
 STATISTICS = ("mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value")
@@ -76,6 +76,36 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return merged.withColumn("n_non_null", F.col("n_total") - F.col("n_null"))
 
 
+def time_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column of dates or local times: exact counts, extremes, mean and quartiles.
+
+    The mean and the quartiles are worked out in whole numbers and rounded down to seconds.
+    """
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    seconds = {name: f"CAST(CAST(`{name}` AS timestamp_ntz) - {epoch} AS decimal(20, 6))" for name in columns}
+    micros = df.selectExpr(*(f"CAST({value} * 1000000 AS decimal(20)) AS `{name}`" for name, value in seconds.items()))
+    ranked = rank_values(micros.unpivot([], list(columns), "column_name", "value"), ["column_name"])
+    # These rows stand in if the table is empty.
+    blank = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"), F.expr("0L n_rows"))
+
+    def rounded_down(total: str, count: str) -> str:
+        return f"(({total}) - pmod({total}, {count} * 1000000)) div ({count} * 1000000)"
+
+    times = {"mean_value": rounded_down("sum(value * n_equal)", "max(n_values)"), "min_value": "min(value) / 1000000"}
+    for step in (1, 2, 3):
+        lower, upper, remainder = around_quantile(str(step), 4)
+        times[f"p{25 * step}"] = rounded_down(f"4 * {lower} + ({upper} - {lower}) * {remainder}", "4")
+    times["max_value"] = "max(value) / 1000000"
+    figures = {
+        "n_total": "sum(n_rows)",
+        "n_non_null": "sum(IF(value IS NULL, 0, n_rows))",
+        "n_null": "sum(IF(value IS NULL, n_rows, 0))",
+        "n_distinct": "count(value)",
+        **{name: f"{epoch} + CAST({value} AS INTERVAL SECOND)" for name, value in times.items()},
+    }
+    return union_all([ranked, blank]).groupBy("column_name").agg(*(F.expr(f"{v} AS {k}") for k, v in figures.items()))
+
+
 def value_kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many of each column's values are null, integers, decimals or other text."""
     kinds = _as_text(df, columns).groupBy("column_name", value_kind(F.col("value")).alias("value_kind"))

@@ -1,5 +1,7 @@
 """Features per zone, and their interpolation to neighbourhood units."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +118,8 @@ def weigh_fragments(crosswalk: DataFrame, zone_rows: DataFrame) -> DataFrame:
     return fragments
 
 
-def unit_measures(fragments: DataFrame, settings: Settings) -> DataFrame:
-    """Per unit key, the unrounded ``UNIT_MEASURES`` for which the fragments have the inputs."""
+def unit_measures(fragments: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """Per unit key and ``by``, the unrounded ``UNIT_MEASURES`` for which the fragments have the inputs."""
     present = set(fragments.columns)
     sums = {name: name + APPORTIONED for name in COUNTS} | {"escolaridad_x_pob": "escolaridad_x_pob"}
     ratios = {
@@ -129,7 +131,7 @@ def unit_measures(fragments: DataFrame, settings: Settings) -> DataFrame:
     for name, (part, whole, scale) in ratios.items():
         if {part, whole} <= present:
             measures[name] = ratio_of_sums(part, whole, settings.epsilon, scale)
-    keyed = fragments.where(F.col(UNIT_KEY).isNotNull()).groupBy(UNIT_KEY)
+    keyed = fragments.where(F.col(UNIT_KEY).isNotNull()).groupBy(UNIT_KEY, *by)
     return keyed.agg(*(measures[name].alias(name) for name in UNIT_MEASURES if name in measures))
 
 

@@ -5,6 +5,7 @@ Only coefficients, cluster centres and scores ever leave the cluster.
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,8 +15,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import in_parallel, materialize
+from tractweave.execution import broadcast_if_small, in_parallel, materialize
 from tractweave.functions.projection import place_points
+from tractweave.operators.distribution import rank_values
 from tractweave.operators.layers import layer_utm
 from tractweave.operators.point_join import locate_points
 from tractweave.operators.tabular import with_totals
@@ -24,12 +26,11 @@ from tractweave.plans.features import PROFILE_MEASURES
 from tractweave.plans.prices import APPRECIATION_CLASSES, usable_prices
 
 FOLDS = 5
-# The commonest property types get a price level of their own; any rarer ones share one.
-MAX_PROPERTY_TYPES = 20
 PROBABILITIES = tuple(f"p_{name.lower()}" for name in APPRECIATION_CLASSES)
 
 # Counts and densities span orders of magnitude and enter the models on a log-like scale; these do not.
 _BOUNDED_MEASURES = ("escolaridad_promedio", "porc_viv_con_internet")
+_MAX_BROADCAST_TYPES = 100_000
 _CLASSES = f"array{APPRECIATION_CLASSES!r}"
 
 
@@ -55,6 +56,14 @@ def _sum(terms: str) -> str:
 _PREDICTORS = [_finite_or_zero(name if name in _BOUNDED_MEASURES else f"asinh({name})") for name in PROFILE_MEASURES]
 
 
+class Classifier(NamedTuple):
+    """A softmax regression: the training means, each class's weights, and each class's score at those means."""
+
+    means: list[float]
+    weights: list[list[float]]
+    bases: list[float]
+
+
 def cross_validate(features: DataFrame, classes: DataFrame) -> DataFrame:
     """Predict each unit key's appreciation class by a softmax regression trained on the other folds.
 
@@ -62,11 +71,34 @@ def cross_validate(features: DataFrame, classes: DataFrame) -> DataFrame:
     average class. That is its ``base_value``, for the average training unit, plus one of the
     ``contributions`` per measure.
     """
-    examples = materialize(_labelled_examples(features, classes))
+    examples = materialize(_examples(features).join(_labels(classes), UNIT_KEY))
     totals = _totals_by_fold_and_class(examples)
-    fits = in_parallel(examples.sparkSession, *(partial(_fit_without, fold, examples, totals) for fold in range(FOLDS)))
 
-    means, weights, bases = (f"{_array(part)}[fold_no]" for part in zip(*fits))
+    def fit_without(fold_no: int) -> Classifier:
+        others = np.delete(totals, fold_no, axis=0).sum(axis=0)
+        # A fold without rows needs no model.
+        return _fit(examples.where(f"fold_no != {fold_no}"), others * totals[fold_no].any())
+
+    fits = in_parallel(examples.sparkSession, *(partial(fit_without, fold_no) for fold_no in range(FOLDS)))
+    return _classify(examples, *(f"{_array(part)}[fold_no]" for part in zip(*fits)))
+
+
+def train_classifier(features: DataFrame, classes: DataFrame) -> Classifier:
+    """One model from all unit keys that have a class. Without any, it finds all classes equally likely."""
+    examples = materialize(_examples(features).join(_labels(classes), UNIT_KEY))
+    return _fit(examples, _totals_by_fold_and_class(examples).sum(axis=0))
+
+
+def rank_units(features: DataFrame, model: Classifier) -> DataFrame:
+    """Every unit key's predicted class and ``PROBABILITIES``, and its ``rank_no`` by the chance of the top class."""
+    scored = _classify(_examples(features), *map(_array, model)).select(UNIT_KEY, "predicted_class", *PROBABILITIES)
+    ordered = scored.select(F.lit(0).alias("ranking"), F.struct(-F.col(PROBABILITIES[-1]), "*").alias("value"))
+    ranked = rank_values(ordered, ["ranking"])
+    return ranked.selectExpr(*(f"value.{name}" for name in scored.columns), "n_below + 1 AS rank_no")
+
+
+def _classify(examples: DataFrame, means: str, weights: str, bases: str) -> DataFrame:
+    """Score examples with the parts of a :class:`Classifier`, given as SQL."""
     centred = f"zip_with(predictors, {means}, (value, mean) -> value - mean)"
     return examples.selectExpr(
         "*",
@@ -76,36 +108,35 @@ def cross_validate(features: DataFrame, classes: DataFrame) -> DataFrame:
         "transform(scores, score -> exp(score - array_max(scores))) AS odds",
         "int(array_position(scores, log_odds)) - 1 AS best",
     ).selectExpr(
-        UNIT_KEY,
-        "fold_no",
-        "actual_class",
+        *examples.drop("label", "predictors").columns,
         f"{_CLASSES}[best] AS predicted_class",
         *(f"odds[{at}] / {_sum('odds')} AS {name}" for at, name in enumerate(PROBABILITIES)),
-        "measures",
         "log_odds",
         f"{bases}[best] AS base_value",
         "terms[best] AS contributions",
     )
 
 
-def _labelled_examples(features: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row per classed unit key. The code point of the key's last character decides its fold."""
+def _examples(features: DataFrame) -> DataFrame:
+    """One row per unit key. The code point of the key's last character decides its fold."""
     code_point = f"int(conv(right(hex(encode(right({UNIT_KEY}, 1), 'UTF-32')), 8), 16, 10))"
     return (
         features.select(UNIT_KEY, *PROFILE_MEASURES)
         .dropDuplicates([UNIT_KEY])
-        .join(classes, UNIT_KEY)
         .selectExpr(
             UNIT_KEY,
             f"coalesce({code_point}, 0) % {FOLDS} AS fold_no",
-            "appreciation_class AS actual_class",
-            f"array_position({_CLASSES}, appreciation_class) - 1D AS label",
             f"{_array(PROFILE_MEASURES)} AS measures",
             f"{_array(_PREDICTORS)} AS predictors",
         )
     )
 
 
+def _labels(classes: DataFrame) -> DataFrame:
+    label = f"array_position({_CLASSES}, appreciation_class) - 1D AS label"
+    return classes.selectExpr(UNIT_KEY, "appreciation_class AS actual_class", label)
+
+
 def _totals_by_fold_and_class(examples: DataFrame) -> np.ndarray:
     """For each fold and class, the number of examples followed by the sum of each predictor."""
     totals = np.zeros((FOLDS, len(APPRECIATION_CLASSES), 1 + len(_PREDICTORS)))
@@ -115,20 +146,19 @@ def _totals_by_fold_and_class(examples: DataFrame) -> np.ndarray:
     return totals
 
 
-def _fit_without(fold_no: int, examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The training means, each class's weights, and each class's score at those means."""
-    training = np.delete(totals, fold_no, axis=0).sum(axis=0)
+def _fit(examples: DataFrame, training: np.ndarray) -> Classifier:
+    """``training`` has, for each class, the number of examples followed by the sum of each predictor."""
     counts = training[:, 0]
     means = training[:, 1:].sum(axis=0) / max(counts.sum(), 1)
-    if np.count_nonzero(counts) < 2 or not totals[fold_no].any():
+    if np.count_nonzero(counts) < 2:
         weights, bases = np.zeros((len(counts), len(means))), np.log1p(counts)
     else:
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(counts)}})
-        rows = examples.where(f"fold_no != {fold_no}").select(label, array_to_vector("predictors").alias("features"))
+        rows = examples.select(label, array_to_vector("predictors").alias("features"))
         model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4).fit(rows)
         weights = model.coefficientMatrix.toArray()
         bases = model.interceptVector.toArray() + weights @ means
-    return means, weights - weights.mean(axis=0), bases - bases.mean()
+    return Classifier(means.tolist(), (weights - weights.mean(axis=0)).tolist(), (bases - bases.mean()).tolist())
 
 
 def classification_scores(predictions: DataFrame) -> dict:
@@ -174,8 +204,9 @@ def attributions(predictions: DataFrame) -> DataFrame:
 def predict_held_out_prices(prices: DataFrame, units: DataFrame, features: DataFrame) -> DataFrame:
     """Fit log price per m² on four fifths of the prices, and predict the other fifth.
 
-    The model is a ridge regression on date, size, property type and the unit's measures, each of
-    which may also bend the trend over time.
+    The model is a ridge regression on date, size and the unit's measures, each of which may also bend
+    the trend over time. It is fitted to deviations from the means of each property type, so every type
+    has its own level, however many there are. A type without training rows takes the overall means.
     """
     measures = features.select("unit_fid", *PROFILE_MEASURES)
     price = ["price_id", "log_price", "years", "area_m2", "property_type"]
@@ -186,23 +217,25 @@ def predict_held_out_prices(prices: DataFrame, units: DataFrame, features: DataF
         .agg(F.min(F.struct(*measures.columns)).alias("unit"))
         .selectExpr(*price, "unit.*", f"price_id % {FOLDS} = 0 AS is_held_out")
     )
+    actual = ["price_id", "unit_fid", "log_price AS actual_log_price"]
+    middle = examples.where("NOT is_held_out").agg(F.avg("years")).first()[0]
+    if middle is None:
+        return examples.selectExpr(*actual, "double(NULL) AS predicted_log_price")
+
+    time = f"(years - {middle!r}D)"
+    terms = ["log_price", time, "ln(area_m2)", *_PREDICTORS, *(f"{time} * {value}" for value in _PREDICTORS)]
+    examples = examples.selectExpr("*", "struct(property_type) AS kind", f"{_array(terms)} AS terms")
     training, held_out = examples.where("NOT is_held_out"), examples.where("is_held_out")
-    kinds = training.groupBy("property_type").agg(F.count("*").alias("n"), F.avg("years").alias("middle"))
-    kinds = kinds.orderBy(F.desc("n"), "property_type").take(MAX_PROPERTY_TYPES)
-    if kinds:
-        time = f"(years - {kinds[0].middle!r}D)"
-        numeric = _array([time, "ln(area_m2)", *_PREDICTORS, *(f"{time} * {value}" for value in _PREDICTORS)])
-        indicators = F.array(*(F.col("property_type").eqNullSafe(kind.property_type).cast("double") for kind in kinds))
-        vector = array_to_vector(F.concat(F.expr(numeric), indicators))
-        model = LinearRegression(labelCol="log_price", solver="normal", regParam=1e-3).fit(
-            training.withColumn("features", vector)
-        )
-        scored = model.transform(held_out.withColumn("features", vector))
-    else:
-        scored = held_out.selectExpr("*", "double(NULL) AS prediction")
-    return scored.selectExpr(
-        "price_id", "unit_fid", "log_price AS actual_log_price", "prediction AS predicted_log_price"
-    )
+    means = F.expr(_array(f"avg(terms[{at}])" for at in range(len(terms)))).alias("means")
+    kinds = broadcast_if_small(materialize(training.groupBy("kind").agg(means)), _MAX_BROADCAST_TYPES)
+    centred = f"slice(zip_with(terms, means, (value, mean) -> value - mean), 2, {len(terms)})"
+    rows = training.join(kinds, "kind").select(F.expr("log_price - means[0]"), array_to_vector(F.expr(centred)))
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(rows.toDF("label", "features"))
+
+    overall = F.expr(_array(training.agg(means).first()[0]))
+    effects = f"zip_with({centred}, {_array(model.coefficients.toArray())}, (value, weight) -> value * weight)"
+    scored = held_out.join(kinds, "kind", "left").withColumn("means", F.coalesce("means", overall))
+    return scored.selectExpr(*actual, f"means[0] + {_sum(effects)} AS predicted_log_price")
 
 
 def regression_scores(predictions: DataFrame) -> dict:

@@ -1,8 +1,9 @@
 """Property prices: their trend per neighbourhood, and what was known around them at the time."""
 
 import sys
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractweave.execution import materialize
@@ -11,13 +12,14 @@ from tractweave.functions.projection import place_points
 from tractweave.operators.copies import first_copies
 from tractweave.operators.distribution import long_form, rank_values
 from tractweave.operators.layers import layer_utm
-from tractweave.operators.point_join import locate_points
+from tractweave.operators.point_join import locate_points, locate_spots
 from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.business_dynamics import with_calendar
 
 # Classes of appreciation, from the lowest third of units to the highest.
 APPRECIATION_CLASSES = ("Bajo", "Medio", "Alto")
 DAYS_PER_YEAR = 365.25
+MIN_PRICES = 5
 
 
 def usable_prices(prices: DataFrame) -> DataFrame:
@@ -29,24 +31,32 @@ def usable_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def appreciation(prices: DataFrame, units: DataFrame, min_prices: int = 5) -> DataFrame:
-    """Per unit key with enough prices, the yearly growth of price per m² and its class."""
-    points = place_points(usable_prices(prices), layer_utm(units))
+def prices_by_unit(prices: DataFrame, units: DataFrame) -> DataFrame:
+    """Each usable price once for every unit key that holds it."""
+    located = locate_points(place_points(usable_prices(prices), layer_utm(units)), keyed_ground(units), [UNIT_KEY])
+    return located.select(UNIT_KEY, "price_id", "observed_on", "log_price", "years").distinct()
+
+
+def price_trends(located: DataFrame, by: Sequence[str], min_prices: int = MIN_PRICES) -> DataFrame:
+    """The yearly growth of price per m² in each group that has enough prices, on two dates or more."""
     slope = F.try_divide(F.covar_pop("log_price", "years"), F.var_pop("years"))
-    trends = materialize(
-        locate_points(points, keyed_ground(units), [UNIT_KEY])
-        .select(UNIT_KEY, "price_id", "log_price", "years")
-        .distinct()
-        .groupBy(UNIT_KEY)
-        .agg(
-            F.count("*").alias("n_prices"),
-            F.expm1(slope).alias("appreciation"),
-            (F.min("years") < F.max("years")).alias("spans_time"),
-        )
-        .where((F.col("n_prices") >= min_prices) & F.col("spans_time"))
-        # A steep jump within a few days can overflow, and must still rank highest.
-        .withColumn("compared", F.least(F.round("appreciation", 9), F.lit(sys.float_info.max)))
+    trends = located.groupBy(*by).agg(
+        F.count("*").alias("n_prices"),
+        F.expm1(slope).alias("appreciation"),
+        (F.min("years") < F.max("years")).alias("spans_time"),
     )
+    return trends.where((F.col("n_prices") >= min_prices) & F.col("spans_time")).drop("spans_time")
+
+
+def comparable(measure: str, places: int) -> Column:
+    """A measure as it is ranked. A steep jump within a few days can overflow, and must still rank highest."""
+    return F.least(F.round(measure, places), F.lit(sys.float_info.max))
+
+
+def appreciation(prices: DataFrame, units: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
+    """Per unit key with enough prices, the yearly growth of price per m² and its class."""
+    trends = price_trends(prices_by_unit(prices, units), [UNIT_KEY], min_prices)
+    trends = materialize(trends.withColumn("compared", comparable("appreciation", 9)))
     ranks = rank_values(long_form(trends, ["compared"]), ["measure_name"]).withColumnRenamed("value", "compared")
     position = F.expr(f"int({len(APPRECIATION_CLASSES)} * n_below div n_values)")
     label = F.get(F.lit(list(APPRECIATION_CLASSES)), position).alias("appreciation_class")
@@ -59,16 +69,17 @@ def context_as_of(
     """Each price with its zone's business count and recent incidents, as known on its date."""
     zones = first_copies(zones, "zone_fid")
 
-    def in_zones(rows: DataFrame) -> DataFrame:
-        return locate_points(place_points(rows, layer_utm(zones)), zones, ["zone_fid"])
+    def in_zones(rows: DataFrame, *columns: str) -> DataFrame:
+        return locate_spots(place_points(rows, layer_utm(zones)).select(*columns, "x", "y"), zones, ["zone_fid"])
 
     located = materialize(
-        in_zones(prices.where("observed_on IS NOT NULL"))
+        in_zones(prices.where("observed_on IS NOT NULL"), "price_id", "observed_on")
         .groupBy("price_id", F.col("observed_on").alias("day"))
         .agg(F.min("zone_fid").alias("zone_fid"))
     )
-    stock = in_zones(cleaned).groupBy("zone_fid", "snapshot").agg(F.count_distinct("id_denue").alias("businesses"))
-    recent = _recent_reports(in_zones(incidents), located, lookback_days)
+    listed = in_zones(cleaned, "snapshot", "id_denue")
+    stock = listed.groupBy("zone_fid", "snapshot").agg(F.count_distinct("id_denue").alias("businesses"))
+    recent = _recent_reports(in_zones(incidents, "report_id", "received_at"), located, lookback_days)
     latest = F.expr("array_max(filter(calendar, month -> month <= CAST(day AS timestamp_ntz)))")
     return (
         with_calendar(located, cleaned)
