@@ -143,18 +143,28 @@ def test_smoothing_moves_people_within_zones_only(spark, tmp_path):
     tables = example_tables(spark)
     zones_as_units = [(10 + row[0], f"z{row[0]}", None, None, *row[-2:]) for row in tables["zone_polygons"]]
     folder = add_rows(tmp_path, **tables | {"unit_polygons": tables["unit_polygons"] + zones_as_units})
-    units = {row.cve_unidad_territorial: row for row in features.smooth_population_surface(spark, folder).collect()}
+    smooth = features.smooth_population_surface
+    with pytest.raises(RuntimeError, match="not settled"):
+        smooth(spark, folder, max_passes=2)
+    units = {row.cve_unidad_territorial: row for row in smooth(spark, folder, cell_m=500).collect()}
     assert [units[key].pob_smooth for key in ("z1", "z2", "z3", "z5")] == pytest.approx([400, 200, 800, 40])
     assert [units[key].pob_even for key in ("u1", "u2", "u3")] == pytest.approx(EXPECTED["pob_total"])
     # The western half of the second zone borders a denser zone, and belongs to the first unit.
     assert units["u1"].pob_shift > 1 > -1 > units["u2"].pob_shift
 
 
-def test_many_file_names_are_dated_row_by_row(spark, example):
-    records = Territory(spark, example).read("business_records")
-    listed, unlisted = Directory(records, DEFAULTS), Directory(records, DEFAULTS, max_files=1)
-    assert_same_rows(unlisted.cleaned(), listed.cleaned().collect())
-    assert_same_rows(unlisted.newest(), listed.newest().collect())
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_the_newest_release_is_read_alone_among_many_file_names(spark, tmp_path, monkeypatch, capsys, broadcast_rows):
+    monkeypatch.setattr("tractweave.plans.businesses.BROADCAST_ROWS", broadcast_rows)
+    record = example_tables(spark)["business_records"][0]
+    rows = [(f"denue_{2020 + number % 3} ({number}).zip", *record[1:]) for number in range(3000)]
+    rows += [("denue_2024.zip", *record[1:5], None, *record[6:]), ("undated.zip", *record[1:])]
+    territory = Territory(spark, add_rows(tmp_path, business_records=rows))
+    directory = Directory(territory.read("business_records"), DEFAULTS)
+    assert (directory.dated().count(), directory.cleaned().count()) == (3002, 3000)
+    assert_same_rows(directory.newest().selectExpr("year(snapshot)"), 1000 * [(2022,)])
+    directory.newest().explain("formatted")
+    assert "GreaterThanOrEqual(source_file,denue_2022" in capsys.readouterr().out
 
 
 def test_rejected_records_are_quarantined_unchanged(spark, tmp_path):
@@ -170,6 +180,14 @@ def test_raw_tables_are_profiled_column_by_column(spark, example):
     assert profile["business_records", "id_denue"][2:] == (2, "string", 8, 7, 1, 0)
 
 
+def test_every_crs_of_a_layer_is_reported(spark, tmp_path):
+    units = [(number, None, None, None, f"EPSG:{number % 15}", None) for number in range(30)]
+    folder = add_rows(tmp_path, **example_tables(spark) | {"unit_polygons": units})
+    profiles.table_profile(spark, folder, str(tmp_path / "out"))
+    counts = spark.read.parquet(str(tmp_path / "out" / "unit_polygons_crs"))
+    assert_same_rows(counts, [(f"EPSG:{number}", 2) for number in range(15)])
+
+
 def test_the_command_line_runs_a_job_with_settings(spark, example, built, tmp_path, monkeypatch):
     monkeypatch.setattr("tractweave.__main__.build_session", lambda: spark)
     (tmp_path / "settings.json").write_text('{"control_total": 1200}')

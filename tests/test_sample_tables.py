@@ -1,11 +1,20 @@
 """Jobs whose results are open within bounds, held to those bounds on the sample tables."""
 
 import json
+from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from tractweave.jobs import businesses, census, geometry, ingest, prices, profiles
+from tests.comparison import assert_same_rows
+from tractweave.execution import in_parallel
+from tractweave.jobs import businesses, census, features, geometry, ingest, prices, profiles, publishing
+from tractweave.jobs.territory import Territory
+from tractweave.plans.boundaries import UNIT_KEY
+from tractweave.plans.businesses import Directory
+from tractweave.plans.features import PROFILE_MEASURES
+from tractweave.settings import DEFAULTS
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +34,43 @@ def test_the_classifier_beats_chance_out_of_fold(spark, sample, tmp_path):
     assert json.loads((tmp_path / "classifier.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
 
+def test_the_classifier_does_better_with_more_units(spark, data_root):
+    predictions = prices.investment_classifier(spark, str(data_root / "sf0.1")).toPandas()
+    assert len(predictions) >= 1000 and (predictions.actual_class == predictions.predicted_class).mean() >= 0.55
+
+
+def test_attributions_add_up_to_each_unit_s_score(spark, sample):
+    units = prices.classifier_attributions(spark, sample).toPandas().groupby(UNIT_KEY)
+    assert len(units) > 100 and (units.size() == 8).all()
+    assert np.allclose(units.shapley_value.sum() + units.base_value.first(), units.log_odds.first())
+
+
+def test_the_stored_model_ranks_units_with_and_without_a_class(spark, sample, tmp_path):
+    ranking = prices.rank_investment_potential(spark, sample, str(tmp_path)).toPandas().sort_values("rank_no")
+    assert ranking.rank_no.tolist() == list(range(1, len(ranking) + 1)) and ranking.p_alto.is_monotonic_decreasing
+    classed = ranking.dropna()
+    assert len(classed) < len(ranking) and (classed.actual_class == classed.predicted_class).mean() > 0.45
+    assert len(pd.read_parquet(tmp_path / "investment_ranking")) == len(ranking)
+
+
+def test_a_backtested_snapshot_equals_a_run_on_what_was_known_then(spark, sample, tmp_path):
+    backtest = prices.backtest_balance_index(spark, sample).toPandas()
+    month = sorted(backtest.snapshot.unique())[-3]
+    territory, then = Territory(spark, sample), f"TIMESTAMP_NTZ '{month}'"
+    tables = {name: territory.read(name) for name in ("zone_polygons", "unit_polygons", "census_blocks")} | {
+        "business_records": Directory(territory.read("business_records"), DEFAULTS).dated().where(f"snapshot = {then}"),
+        "crime_reports": territory.read("crime_reports").where(f"received_at < {then}"),
+        "property_prices": territory.read("property_prices").where(f"observed_on >= date({then})"),
+    }
+    for name, table in tables.items():
+        table.drop("snapshot").write.parquet(str(tmp_path / f"{name}.parquet"))
+    index, growth = publishing.balance_index(spark, str(tmp_path)), prices.appreciation_classes(spark, str(tmp_path))
+    expected = index.join(growth, UNIT_KEY).select(*backtest.columns[1:-1]).distinct().toPandas()
+    expected["spearman"] = expected[["indice_equilibrio", "appreciation"]].round(6).rank().corr().iloc[0, 1]
+    assert len(expected) > 50 and expected.indice_equilibrio.nunique() > 50
+    assert_same_rows(backtest[backtest.snapshot == month].values[:, 1:].tolist(), expected.values.tolist())
+
+
 def test_the_price_model_explains_most_held_out_variance(spark, sample):
     scored = prices.price_model(spark, sample).toPandas()
     assert (scored.price_id % 5 == 0).all()
@@ -37,6 +83,22 @@ def test_five_types_explain_much_of_the_spread(spark, sample, tmp_path):
     sizes = [kind["n_units"] for kind in json.loads((tmp_path / "typology.json").read_text())]
     assert len(sizes) == 5 and sizes == typed.groupby("type_no").size().tolist()
 
+    _, table = Territory(spark, sample, replace(DEFAULTS, business_key="cvegeo")).units_and_features()
+    measures = table.select("unit_fid", *PROFILE_MEASURES).toPandas().set_index("unit_fid").loc[typed.unit_fid]
+    scores = (measures - measures.mean()) / measures.std()
+    centres = scores.groupby(typed.type_no.values).mean().values
+    nearest = np.linalg.norm(scores.values[:, None] - centres, axis=2).argmin(axis=1)
+    assert (nearest == typed.type_no).mean() >= 0.98
+
+
+def test_the_smooth_surface_has_settled(spark, sample):
+    def smoothed(**options) -> dict:
+        units = features.smooth_population_surface(spark, sample, **options)
+        return dict(units.select(UNIT_KEY, "pob_smooth").collect())
+
+    usual, tighter = in_parallel(spark, smoothed, lambda: smoothed(tolerance=1e-5))
+    assert usual == pytest.approx(tighter, rel=0.005)
+
 
 def test_sketches_are_close_to_exact_counts(spark, sample, records):
     estimates = businesses.approx_business_diversity(spark, sample).toPandas().set_index("codigo_postal")

@@ -5,17 +5,19 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tractweave.execution import in_parallel, materialize
+from tractweave.execution import in_parallel, materialize, stage
 from tractweave.jobs.territory import Territory, output_folder
-from tractweave.plans import apportionment, build, census, features
+from tractweave.operators.tabular import with_totals
+from tractweave.plans import apportionment, build, census, crime, features
 from tractweave.plans.boundaries import UNIT_KEY
 from tractweave.plans.reports import FEATURE_COLUMNS
 from tractweave.settings import DEFAULTS, Settings
 from tractweave.sources.archives import read_archives
 from tractweave.sources.csv_folders import scan_census_folder, scan_crime_folder
 from tractweave.sources.delimited import read_census_files, read_crime_files
-from tractweave.sources.files import Decoded, file_table, report_skipped
+from tractweave.sources.files import Decoded, file_table, log_skipped, report_skipped, skipped_files
 from tractweave.sources.outputs import report
 from tractweave.sources.shapefiles import read_shapefiles
 from tractweave.sources.tables import Tables
@@ -87,8 +89,8 @@ def build_unit_features_from_folder(
 ) -> DataFrame:
     """Run the build on ordinary files at any depth of a folder, found by patterns for their names.
 
-    CSV files may have any size and are split across tasks, unless ``multi_line`` says that their
-    fields can hold line breaks.
+    CSV files may have any size and are split across tasks. Set ``multi_line`` if their fields can hold
+    line breaks.
     """
     layer_names = f"{{{settings.zone_layer},{settings.unit_layer}}}.*"
     decoded = in_parallel(
@@ -176,6 +178,32 @@ def zone_features(
     return features.zone_features(zones, by_zone, newest, territory.incidents(), settings)
 
 
+def zone_figures_from_csv(
+    spark: SparkSession, data_dir: str, census_path: str, crime_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each zone its census and crime figures from two CSV files of any size, read by many tasks each.
+
+    Fields may hold line breaks. Every row also says how many records the two files had.
+    """
+    zones, (blocks, _), (reports, audit) = in_parallel(
+        spark,
+        Territory(spark, data_dir, settings).zones,
+        lambda: scan_census_folder(spark, census_path, "*", list(settings.census_columns), multi_line=True),
+        lambda: scan_crime_folder(spark, crime_path, "*", multi_line=True),
+    )
+    log_skipped(skipped_files(audit))
+    blocks = stage(blocks, "census")
+    localities = census.blocks(blocks, settings, "nom_loc").groupBy("cvegeo").agg(F.max("nom_loc").alias("nom_loc"))
+    by_zone = localities.join(census.by_zone(blocks, settings), "cvegeo")
+    rows = features.zone_attributes(zones).join(by_zone, "cvegeo", "left")
+    rows = features.with_security_features(rows, zones, crime.incidents(reports, settings), settings)
+    rows = with_totals(rows, of=blocks, n_census_records=F.count("*"))
+    rows = with_totals(rows, of=reports, n_crime_records=F.count("*"))
+    return rows.select(
+        "zone_fid", *by_zone.columns, "conteo_delitos_alto_impacto", "n_census_records", "n_crime_records"
+    )
+
+
 def weighted_fragments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the overlaps of neighbourhoods and zones, each with its share of the zone's counts."""
     shares = [name + features.APPORTIONED for name in features.COUNTS]
@@ -218,13 +246,13 @@ def smooth_population_surface(
     data_dir: str,
     settings: Settings = DEFAULTS,
     cell_m: float = 200,
-    tolerance: float = 0.02,
-    max_passes: int = 30,
+    tolerance: float = 1e-4,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Estimate neighbourhood populations from a smooth density surface that keeps each zone's total.
 
     ``pob_smooth`` is that estimate, ``pob_even`` the one from even densities, and ``pob_shift``
-    their difference.
+    their difference. Smoothing goes on until a pass moves less than the share ``tolerance`` of each zone's people.
     """
     territory = Territory(spark, data_dir, settings)
     zones, units = territory.zones_and_units()

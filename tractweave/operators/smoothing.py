@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import fanned_out, materialize, materialize_with
+from tractweave.execution import fanned_out, materialize
+from tractweave.functions.numbers import nan_to_null
 
 _STENCIL = "inline(array((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))) AS (dx, dy)"
 
@@ -15,10 +16,11 @@ def smooth_density(pieces: DataFrame, source: str, total: str, tolerance: float,
     ``shared_m2``. Density starts even within each source. A pass averages it over each cell and
     its four neighbours, ignoring ground outside every source, and then rescales each source to
     its total. Mass so drifts towards a source's borders with denser ground, and never leaves it.
-    Passes end once one moves less than the share ``tolerance`` of all mass.
+    Passes end once one moves less than the share ``tolerance`` of the mass of every single source.
+    Raises if ``max_passes`` are not enough for that.
     """
     surface = materialize(_rescale(pieces.withColumn("level", F.lit(1.0)), source, total))
-    moved = F.expr("try_divide(sum(abs(density - earlier) * shared_m2) / 2, sum(abs(density) * shared_m2))")
+    moved = "try_divide(sum(abs(density - earlier) * shared_m2) / 2, sum(abs(density) * shared_m2)) AS moved"
     for _ in range(max_passes):
         levels = (
             surface.selectExpr("*", _STENCIL)
@@ -27,10 +29,10 @@ def smooth_density(pieces: DataFrame, source: str, total: str, tolerance: float,
         )
         earlier = surface.selectExpr(*pieces.columns, "density AS earlier")
         levelled = earlier.join(fanned_out(levels), ["cell_x", "cell_y"])
-        surface, facts = materialize_with(_rescale(levelled, source, total), moved=moved)
-        if (facts["moved"] or 0) < tolerance:
-            break
-    return surface.drop("earlier")
+        surface = materialize(_rescale(levelled, source, total))
+        if surface.groupBy(source).agg(F.expr(moved)).where(nan_to_null(F.col("moved")) >= tolerance).isEmpty():
+            return surface.drop("earlier")
+    raise RuntimeError(f"The surface has not settled after {max_passes} passes; allow more, or use larger cells")
 
 
 def _rescale(pieces: DataFrame, source: str, total: str) -> DataFrame:

@@ -16,19 +16,20 @@ COUNTS = ("pob_total", "viviendas_totales", "viv_con_internet")
 _LEVELS = ("locality", "municipality", "state")
 
 
-def parse_rows(rows: DataFrame, settings: Settings) -> DataFrame:
+def parse_rows(rows: DataFrame, settings: Settings, *keep: str) -> DataFrame:
     """Census rows that have a zone key, with numeric measures. Block 000 marks a subtotal."""
     return evaluate_once(rows, cvegeo=geo_key("entidad", "mun", "loc", "ageb")).select(
         "cvegeo",
+        *keep,
         pad_code(F.col("mza"), 3).eqNullSafe("000").alias("is_subtotal"),
         (pad_code(F.col("ageb"), 4) != "0000").alias("is_in_zone"),
         *(parse_number(name).alias(name) for name in settings.census_columns),
     ).where("cvegeo IS NOT NULL")
 
 
-def blocks(rows: DataFrame, settings: Settings) -> DataFrame:
+def blocks(rows: DataFrame, settings: Settings, *keep: str) -> DataFrame:
     """The parsed block rows, without the subtotals that would count everyone twice."""
-    return parse_rows(rows, settings).where("NOT is_subtotal").drop("is_subtotal", "is_in_zone")
+    return parse_rows(rows, settings, *keep).where("NOT is_subtotal").drop("is_subtotal", "is_in_zone")
 
 
 def _standard_blocks(rows: DataFrame, settings: Settings) -> DataFrame:
