@@ -40,8 +40,9 @@ def test_quantizing_rounds_down_and_leaves_out_unusable_vectors(spark):
 
 
 def test_few_rows_repeats_nulls_and_huge_scores(spark):
-    huge = (1, [0], [2**40])
-    rows = [huge, (2, [0], [2**40]), (3, [0], [-1]), (3, [0], [-1]), (None, [0], [1]), (4, None, None), (5, [0], [None])]
+    huge = (1, [0, 9], [2**40, -(2**63)])
+    rows = [huge, (2, [0], [2**40]), (3, [0], [-1]), (3, [0], [-1])]
+    rows += [(None, [0], [1]), (4, None, None), (5, [0], [None])]
     found = search(frame(spark, [huge, huge], SPARSE), with_clutter(frame(spark, rows, SPARSE), "score row_block"), 5)
     assert_same_rows(found, [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**40)), (1, 3, 3, -(2**40))])
 

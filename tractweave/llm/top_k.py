@@ -79,7 +79,7 @@ class _Postings:
         order = np.argsort(terms, kind="stable")
         terms, weights, holders = terms[order], weights[order], row_numbers(lengths)[order]
         self.n_rows = len(rows)
-        self.heaviest_row = np.bincount(holders, np.abs(weights, dtype=float)).max(initial=0)
+        self.heaviest_row = float(np.bincount(holders, np.abs(weights, dtype=float)).max(initial=0))
         self.lists: dict[int, tuple[np.ndarray | None, np.ndarray]] = {}
         for start, length in zip(*runs(terms)):
             posting = holders[start : start + length], weights[start : start + length]
