@@ -44,7 +44,8 @@ def phrases():
 
 def test_every_match_holds_a_keyword_of_its_rule(phrases):
     assert len(RULES) > 250 and {rule.kind for rule in RULES} == set(CONFIDENCE)
-    assert not [phrase for rule, own in phrases.items() for phrase in own if not set(rule.keywords) & set(phrase.split())]
+    for rule, own in phrases.items():
+        assert all(set(rule.keywords) & set(phrase.split()) for phrase in own), rule
 
 
 def test_gating_and_local_resolution_equal_brute_force(spark, phrases):

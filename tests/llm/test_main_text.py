@@ -69,7 +69,8 @@ def test_labels_teach_a_layout_that_has_no_hints(spark):
     for _ in range(120):
         paragraphs = [prose(rng, rng.randint(3, 40)) for _ in range(rng.randint(3, 6))]
         story = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
-        labelled.append((f"<table><tr><td>{prose(rng, 4)}</td><td>{story}</td><td>{prose(rng, 5)}", "\n\n".join(paragraphs)))
+        page = f"<table><tr><td>{prose(rng, 4)}</td><td>{story}</td><td>{prose(rng, 5)}"
+        labelled.append((page, "\n\n".join(paragraphs)))
     weights = fit_weights(frame(spark, [*labelled[:80], (None, "x"), ("x", None)], "html string, main_text string"))
     sources, expected = map(list, zip(*labelled[80:]))
     assert texts(extract_main_text(pages(spark, sources), weights)) == expected

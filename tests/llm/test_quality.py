@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
@@ -54,8 +55,9 @@ def test_each_stratum_gets_a_cutoff_that_respects_its_own_risk(spark):
 
     assert found["narrow"].cutoffs[0] < 0.45 and found["wide"].cutoffs[0] < 0.85
     for name in ("narrow", "wide"):
-        assert 1 - found[name].cutoffs[0] / spreads[name] <= found[name].bound <= 0.02
-        assert found[name].bound == pytest.approx(binomial_upper_bound(found[name].n_rejected, found[name].n_good, 0.05 / 3))
+        _, [cutoff], n_good, n_rejected, bound = found[name]
+        assert 1 - cutoff / spreads[name] <= bound <= 0.02
+        assert bound == pytest.approx(binomial_upper_bound(n_rejected, n_good, 0.05 / 3))
     assert found[None].cutoffs == [1.0]
 
 
@@ -86,7 +88,7 @@ def test_cutoffs_hold_on_labels_that_calibration_never_saw(spark, data_root, mon
     docs, labels = (jobs.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     cutoffs = quality.calibrate(docs, labels.where("doc_id % 2 = 0"))
     unseen = quality.apply_rules(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), cutoffs).where("NOT base_failed")
-    for row in unseen.selectExpr("lang", "quality", "int(kept) AS kept").groupBy("lang", "quality").avg("kept").collect():
+    for row in unseen.groupBy("lang", "quality").agg(F.expr("avg(int(kept))")).collect():
         assert row[2] >= 0.99 if row.quality else row[2] <= 0.05, row
     monkeypatch.setattr(quality, "BROADCAST_ROWS", 0)
     shuffled = quality.calibrate(docs, labels.where("doc_id % 2 = 0"))

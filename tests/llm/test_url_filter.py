@@ -51,7 +51,7 @@ def test_the_job_on_hand_worked_urls(spark, tmp_path):
         "http://example.org:80/es/": ("example.org:80", "/es/", None, "allow"),
         "http://example.net/x.org/": ("example.net", "/x.org/", None, "allow"),
         "http://É.example.com/de/\nx": ("É.example.com", "/de/\nx", "com/de/", "block"),
-        "http://example.com/fr/http://example.com/de/": ("example.com", "/fr/http://example.com/de/", "com/fr/", "allow"),
+        "http://example.com/fr/http://b.com/de/": ("example.com", "/fr/http://b.com/de/", "com/fr/", "allow"),
         "http://big-casino.example.net/": ("big-casino.example.net", "/", None, "block"),
         "http://roads.example.net/": ("roads.example.net", "/", None, "allow"),
         f"http://example.net/{'x' * 20_000}.exe": ("example.net", f"/{'x' * 20_000}.exe", None, "block"),

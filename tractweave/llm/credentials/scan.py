@@ -45,7 +45,8 @@ def redact_secrets(
             ),
         )
 
-    rows = evaluate_once(docs.select(F.struct("*").alias("row")), values=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = evaluate_once(rows, values=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
     rows = evaluate_once(rows, gaps=F.when(F.size(values) > 0, F.split(text, CANDIDATE)))
     ends = running_totals(F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value)))
     rows = evaluate_once(rows, findings=F.transform(ends, finding))

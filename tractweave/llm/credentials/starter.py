@@ -1,5 +1,7 @@
 """Labelled findings to start with, until a team has triaged its own. Every value is made up from a row number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 8000, seed: int = 0)
         "any_path": one_of("path", *2 * _PLAIN_PATHS, *_SETTINGS_PATHS, *_EXAMPLE_PATHS, *_GENERATED_PATHS),
     }
 
-    def case(is_secret: bool, value: str, before: str, after: Column = F.col("tail"), paths=None) -> Column:
+    def case(is_secret: bool, value: str, before: str, after: Column = F.col("tail"), paths: Sequence = ()) -> Column:
         return F.struct(
             F.col(value).alias("value"),
             form("%s %s", word("opening", _OTHER_WORDS), F.col(before)).alias("before"),

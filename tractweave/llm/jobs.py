@@ -122,7 +122,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     judged = quality.apply_rules(docs, quality.calibrate(docs, read_table(spark, data_dir, "labels")))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", _listed(F.col("failed_rules")).alias("failed_rules"))
+    failed_rules = _listed(F.col("failed_rules")).alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ Everything happens within the row, so nothing is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -89,11 +89,12 @@ def _detect(words: Column, rules: Sequence[Rule]) -> Column:
     for number, rule in enumerate(rules):
         for keyword in rule.keywords:
             gates[keyword].append(number)
-    described = [{"kind": rule.kind, "label": rule.label, "regex": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"} for rule in rules]
+    described = [{"kind": r.kind, "label": r.label, "regex": f"(?<![^ ])(?:{r.pattern})(?![^ ])"} for r in rules]
     table = constant(described, "array<struct<kind: string, label: string, regex: string>>")
 
     def run(numbers: Column) -> Column:
-        by_rule = let(F.array_join(words, " "), lambda line: F.transform(numbers, lambda n: _matches(line, n, table[n])))
+        line = F.array_join(words, " ")
+        by_rule = let(line, lambda line: F.transform(numbers, lambda number: _matches(line, number, table[number])))
         return F.when(F.size(numbers) > 0, _resolve(F.sort_array(F.flatten(by_rule)))).otherwise(F.array())
 
     present = F.array_intersect(words, constant(list(gates), "array<string>"))
@@ -135,7 +136,7 @@ def _resolve(detections: Column) -> Column:
         overlap = (winner.first_word <= loser.last_word) & (loser.first_word <= winner.last_word)
         return overlap & ~winner.suppressed & (winner.rule < loser.rule)
 
-    def suppress(found: Column, reach: Column, beats) -> Column:
+    def suppress(found: Column, reach: Column, beats: Callable[[Column, Column], Column]) -> Column:
         def judge(detection: Column, at: Column) -> Column:
             nearby = F.slice(found, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
             is_beaten = F.exists(nearby, lambda other: beats(other, detection))
