@@ -34,6 +34,7 @@ PAGES = {
     ),
     "<ARTICLE><P>1 < 2 &amp;lt; &eacute;&nbsp;&#x1F600; &#" + "9" * 5000 + ";": "1 < 2 &lt; é 😀 �",
     '<title>No</title><p>Words<script>"</p>"</script> stay<style>p{}</style></p><script>cut short': "Words stay",
+    '<main><h2 id="related">A</h2><p>b <svg><text>no</svg><x-y>c</x-y><pre><i class="comment">d': "A\n\nb c\n\nd",
     "<div>same length one</div><div>same length two</div>": "same length one",
     "<article>" + "<div><b>deep " * 20_000: "\n\n".join(["deep"] * 20_000),
 }

@@ -16,27 +16,18 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
 from tractweave.llm.columns import text_or_empty
-from tractweave.llm.markup import (
-    ARTICLE,
-    FURNITURE,
-    INLINE_TAGS,
-    LINK_WORDS,
-    OUTSIDE,
-    WORDS,
-    Token,
-    blocks_of,
-    tokenize,
-)
+from tractweave.llm.markup import ARTICLE, FURNITURE, LINK_WORDS, OUTSIDE, WORDS, Token, blocks_of, tokenize
 
 # What is believed before any page is seen: the share of tokens that are content, by zone or else by kind.
 _ZONE_PRIORS = {ARTICLE: 0.999, OUTSIDE: 0.001}
 _KIND_PRIORS = {
-    **{f"<{name}>": 0.9 for name in (*INLINE_TAGS, *"p h1 h2 h3 h4 h5 h6 blockquote pre".split())},
+    **{f"<{name}>": 0.9 for name in "p h1 h2 h3 h4 h5 h6 blockquote pre".split()},
+    **{f"<{name}>": 0.9 for name in "abbr b br cite code em font i img mark q s small span strong sub sup u".split()},
     **{f"<{name}>": 0.5 for name in "a ul ol li dl dt dd table tbody tr td th figure figcaption hr".split()},
     **{f"<{name}>": 0.05 for name in "div section article main header footer nav aside form".split()},
     **{WORDS: 0.9, LINK_WORDS: 0.1, FURNITURE: 0.5},
 }
-_OTHER_TAG, _OTHER_PRIOR, _PRIOR_TOKENS = "<other>", 0.05, 20
+_OTHER_TAG, _OTHER_PRIOR, _PRIOR_TOKENS = "<other>", 0.5, 20
 # A run that scores less does not hold one probable word of content.
 _MIN_SCORE = 0.5
 

@@ -8,10 +8,13 @@ from typing import NamedTuple
 WORDS, LINK_WORDS, FURNITURE = "words", "link words", "furniture"
 ARTICLE, OUTSIDE, UNMARKED = "article", "outside", "unmarked"
 
-INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr button input select svg".split()
+_BLOCK_TAGS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
+# Here ids and classes name a topic or a piece of syntax, as in "related-work" or "comment".
+_LABELLED_BY_CONTENT = frozenset("code h1 h2 h3 h4 h5 h6 pre".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
@@ -48,7 +51,8 @@ class Token(NamedTuple):
 class _Element:
     def __init__(self, name: str, attributes: str, parent: "_Element | None"):
         given = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(attributes.lower())}
-        labels = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
+        self.ignores_labels = name in _LABELLED_BY_CONTENT or bool(parent and parent.ignores_labels)
+        labels = " ".join(given.get(key, "") for key in ("class", "id", "role") if not self.ignores_labels).split()
         names = {part for label in labels if not _STATE_CLASS.match(label) for part in re.split(r"[^a-z]+", label)}
         is_invisible = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         self.name, self.parent = name, parent
@@ -73,7 +77,7 @@ def tokenize(page: str, use_hints: bool = True) -> list[Token]:
         _mark_article(elements)
     tokens, block, last_furniture = [], 0, None
     for element, text in events:
-        if text is None and (element.furniture or element).name not in INLINE_TAGS:
+        if text is None and (element.furniture or element).name in _BLOCK_TAGS:
             block += 1
         if element.furniture:
             if element.furniture is not last_furniture:
@@ -123,7 +127,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
         if is_end and (n_open[name] or name not in ("p", "br")):
             close(name)
             continue
-        if name not in INLINE_TAGS:
+        if name in _BLOCK_TAGS:
             close("p")
         if name in _CLOSED_BY_NEXT and stack[-1].name == name:
             close(name)
