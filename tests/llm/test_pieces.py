@@ -11,7 +11,7 @@ from tractweave.llm import jobs
 from tractweave.llm.pieces import decode, encode_with_offsets
 from tractweave.llm.word_cache import tokenizer_path
 
-ALPHABET = [" ", " ", "\t", "\n", "a", "the", "é", "e\u0301", "ﬁ", "①", "ｶ", "ﾞ", "㈱", "¨", "\u3000", "\u2581", "🦩"]
+ALPHABET = ["the", "é", *"  \t\n\x01aéﬁ①ｶﾞ㈱¨　▁🦩"]
 
 
 @pytest.fixture(scope="module", params=["as published", "with a character map"])
@@ -29,7 +29,7 @@ def model_file(request, tmp_path_factory):
 def test_ids_spans_and_decoded_texts_equal_the_library_s(spark, model_file):
     rng = random.Random(4)
     noise = ["".join(rng.choices(ALPHABET, k=rng.randint(1, 15))) for _ in range(500)]
-    texts = [*ODD_TEXTS, *noise, "a\x01\x02 b\x7f", prose(rng, 200_000), " " * 100 + "x" * 5000]
+    texts = [*ODD_TEXTS, *noise, prose(rng, 200_000), " " * 100 + "x" * 5000]
     library = SentencePieceProcessor(model_file=str(model_file))
     rows = sorted(decode(encode_with_offsets(documents(spark, texts), model_file), model_file).collect())
     assert len(rows) == len(texts)

@@ -53,13 +53,13 @@ class CharacterMap:
         self.replacements = np.frombuffer(compiled[4 + trie_bytes :], np.uint8)
         self.terminators = np.flatnonzero(self.replacements == 0)
 
-    def rewrite(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text with its longest prefixes replaced, and for each byte where its source began."""
+    def rewrite(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text with its longest prefixes replaced, where each byte's source began, and where text was deleted."""
         source = np.arange(len(data), dtype=np.int32)
         source[data & 0xC0 == 0x80] = 0
         starts, lengths, targets = self._matches(data)
         if not len(starts):
-            return data, np.maximum.accumulate(source)
+            return data, np.maximum.accumulate(source), starts
         inner = ranges(starts + 1, lengths - 1)
         copy_from, n_written = np.arange(len(data)), np.ones(len(data), np.int64)
         source[inner] = n_written[inner] = 0
@@ -68,7 +68,7 @@ class CharacterMap:
         picks = ranges(copy_from, n_written)
         replaced = self.replacements.take(picks - len(data), mode="clip")
         text = np.where(picks < len(data), data.take(picks, mode="clip"), replaced)
-        return text, np.repeat(np.maximum.accumulate(source), n_written)
+        return text, np.repeat(np.maximum.accumulate(source), n_written), starts[n_written[starts] == 0]
 
     def _matches(self, data: np.ndarray) -> np.ndarray:
         """Start, length and replacement of each match. The trie is walked from all characters at once."""
@@ -105,14 +105,14 @@ class Normalizer:
 
     def align(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The normalized bytes, with word marks as spaces, and the source offset of each and of their end."""
-        text, source = self.characters.rewrite(data)
+        text, source, deleted = self.characters.rewrite(data)
         if self.squeeze_spaces:
             is_space = text == SPACE
             kept = ~(is_space & np.append(True, is_space[:-1]))
             text, source = text[kept], source[kept]
         source = np.append(source, np.int32(len(data)))
         if self.dummy_prefix and len(data):
-            text, source = np.append(np.uint8(SPACE), text), np.append(source[0], source)
+            text, source = np.append(np.uint8(SPACE), text), np.insert(source, 0, deleted.min(initial=source[0]))
         if (mark := WORD_MARK.encode()) in text.tobytes():
             marks = np.flatnonzero((text[:-2] == mark[0]) & (text[1:-1] == mark[1]) & (text[2:] == mark[2]))
             text, tails = text.copy(), np.append(marks + 1, marks + 2)
