@@ -46,7 +46,8 @@ def families(rng):
         base = link = words(rng, length)
         for _ in range(rng.choice([2, 6, 25])):
             link = edited(rng, link, 1 + length // 90)
-            texts += [link, edited(rng, base, rng.randint(0, 1 + length // 18)), base[: rng.randint(length // 2, length)]]
+            prefix = base[: rng.randint(length // 2, length)]
+            texts += [link, edited(rng, base, rng.randint(0, 1 + length // 18)), prefix]
     texts += [passage + words(rng, rng.choice([2, 7, 9, 12, 80])) for _ in range(60)]
     rng.shuffle(texts)
     return [" ".join(tokens) for tokens in texts]
@@ -73,11 +74,11 @@ def test_pairs_exactly_at_the_threshold_link_at_every_size(spark):
 
 
 def test_allocation_avoids_long_lists_by_probing_short_ones_deeper():
-    similarity = Similarity()
-    segments = Segments(pa.array([" ".join(map(str, range(94)))]), similarity)
-    is_cheap = (segments.fill > 1) & (np.cumsum(segments.fill > 1) <= 11)
-    depth = allocate(segments, np.where(is_cheap, 0, 1000), np.ones(len(is_cheap)), similarity)
-    assert depth.sum() == similarity.max_difference(90, 90) + 1 == 21 and not depth[~is_cheap].any()
+    segments = Segments(pa.array([" ".join(map(str, range(94)))]), Similarity())
+    is_cheap = (segments.fill > 1) & (np.cumsum(segments.fill > 1) <= 12)
+    depth = allocate(segments, np.where(is_cheap, 0, 1000), np.ones(len(is_cheap)))
+    # A partner of 90 shingles has at most 22 more.
+    assert depth.sum() == 23 and not depth[~is_cheap].any()
 
 
 def test_a_large_group_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
@@ -91,7 +92,8 @@ def test_a_large_group_of_near_copies_is_compared_in_linear_work(spark, monkeypa
 
 def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
     long = prose(random.Random(11), 300_000)
-    rows = [(7, long), (3, long + " more"), (4, "a b"), (4, "a b"), (None, "A  b"), (4, "other"), (None, "x"), (5, None)]
+    rows = [(7, long), (3, long + " more"), (4, "a b"), (4, "a b"), (None, "A  b")]
+    rows += [(4, "other"), (None, "x"), (5, None)]
     docs = with_clutter(documents(spark, rows), "doc row node size digest keeper")
     found = Counter((row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect())
     assert found == {(7, 3): 1, (3, 3): 1, (4, 4): 3, (None, 4): 1, (None, None): 1, (5, 5): 1}

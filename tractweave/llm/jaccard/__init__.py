@@ -9,5 +9,5 @@ sets must agree on a segment, or come within one deletion of agreeing. The join
 3. ``verify`` compares the actual words of the candidates, and skips those that are connected already.
 4. ``join`` runs these and hands each group's first document to all its members and their copies.
 
-Hashes only ever add candidates, so a collision cannot make or lose a link.
+A collision of shingle or segment hashes only adds a candidate; it cannot make or lose a link.
 """

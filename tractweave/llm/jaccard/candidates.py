@@ -2,11 +2,12 @@
 
 A text probes each segment to a depth: 0 skips it, 1 finds the texts that agree on it, and 2 also those
 that differ there by one shingle. Depths that add up to more than the allowed difference find every
-partner that is not larger. They are allocated greedily, by the lengths of the index lists.
+partner. They are allocated greedily, by the lengths of the index lists.
 
 The lists are never gathered. Each shard of texts reports its counts per signature and is told the totals,
 so a signature that a third of the corpus has costs one number per shard. Lists of similar length with the
-same most central member are merged into a *canopy*, so a pair is not found again for every segment.
+same most central member are merged into a *canopy*, so a pair is not found again for every segment. A long
+list that no text probes, such as that of a common passage, adds no members to its canopy.
 """
 
 import numpy as np
@@ -14,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.execution import materialize, stage
 from tractweave.llm.arrays import flat_values, list_array, offsets_of, ranges, runs
 from tractweave.llm.jaccard.segments import Segments, Similarity, parcels, scramble
 
 _LIST_FIGURES = "signature array<long>, n_whole array<int>, n_cut array<int>, leader array<long>"
+_LONG_LIST = 8
 _MAX_COUNT = np.iinfo(np.int32).max
 # Nearly every text has an empty segment, so their list is the last resort.
 _COST_OF_EMPTY = 1e18
@@ -26,8 +29,9 @@ _COST_OF_EMPTY = 1e18
 def find_candidates(suspects: DataFrame, similarity: Similarity, n_shards: int) -> DataFrame:
     """Per suspect: ``node``, ``rank``, ``size``, the ``canopies`` it is in, the ``probed`` ones, and its ``home``.
 
-    A lower ``rank`` marks a more central text. Two linked texts share a canopy that one of them probes.
+    A lower ``rank`` marks a more central text. Of two linked texts, each probes a canopy that the other is in.
     ``home`` is the lowest rank among a text's candidates, so it is mostly the same for a whole group.
+    A text that needs to probe nothing has no partner, and is in no canopy.
     """
 
     def by_shard():
@@ -38,10 +42,17 @@ def find_candidates(suspects: DataFrame, similarity: Similarity, n_shards: int)
     )
     totals = reports.groupBy("bucket").applyInArrow(_add_up, f"shard long, {_LIST_FIGURES}")
     answered = by_shard().cogroup(totals.groupBy("shard"))
-    return answered.applyInArrow(
+    found = answered.applyInArrow(
         lambda shard, answers: _probe(shard, answers, similarity),
-        "node long, rank long, size long, home long, canopies array<long>, probed array<long>",
+        "node long, rank long, size long, home long, canopies array<long>, probed array<long>, "
+        "signature long, canopy long, is_probed boolean, members array<long>",
     )
+    found = stage(found, "candidates")
+    in_use = found.where("node IS NULL").join(found.where("is_probed").select("signature"), "signature", "left_semi")
+    joined = in_use.select(F.explode("members").alias("node"), "canopy").groupBy("node")
+    texts = found.where("node IS NOT NULL").join(joined.agg(F.collect_set("canopy").alias("more")), "node", "left")
+    canopies = F.array_union("canopies", F.coalesce("more", F.array())).alias("canopies")
+    return materialize(texts.select("node", "rank", "size", "home", canopies, "probed"))
 
 
 def _index(shard: pa.Table, similarity: Similarity) -> tuple[Segments, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +98,7 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 
 
 def _probe(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
+    """A row for each text with the canopies of its short lists, and one for each long list with its members here."""
     segments, signatures, whole, cut = _index(shard, similarity)
     n_whole, n_cut, leader = totals = np.zeros((3, len(signatures)), np.int64)
     answered = np.searchsorted(signatures, flat_values(answers["signature"])[0])
@@ -94,27 +106,39 @@ def _probe(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Tab
 
     n_equal = np.maximum(n_whole[whole] - 1, 0)
     n_one_apart = n_cut[whole] + np.bincount(segments.slot_of_shingle, n_whole[cut], len(whole))
-    depth = allocate(segments, n_equal, n_one_apart, similarity)
+    depth = allocate(segments, n_equal, n_one_apart)
 
     slot, member_of = np.append(np.arange(len(whole)), segments.slot_of_shingle), np.append(whole, cut)
     probes = np.append((depth == 2) | (depth == 1) & (n_equal > 0), depth[segments.slot_of_shingle] == 2)
-    slot, probes, member_of = (values[n_whole[member_of] > 0] for values in (slot, probes, member_of))
-    entry = segments.entry_of_slot[slot]
-    text, home = segments.text_of_entry[entry], shard["rank"].to_numpy().copy()
+    text, home = segments.text_of_entry[segments.entry_of_slot[slot]], shard["rank"].to_numpy().copy()
+    can_pair = n_whole[member_of] > 0
+    has_candidates = np.bincount(text[probes & can_pair], minlength=len(shard)) > 0
+    kept = can_pair & has_candidates[text]
+    text, probes, member_of = text[kept], probes[kept], member_of[kept]
     np.minimum.at(home, text[probes], leader[member_of[probes]])
-    canopy = scramble(leader[member_of]) + np.frexp(n_whole[member_of] + n_cut[member_of])[1] // 3
+    canopy = scramble(leader) + np.frexp(n_whole + n_cut)[1] // 3
+    is_long = (n_whole > 0) & (n_whole + n_cut >= _LONG_LIST)
+    in_long = is_long[member_of]
+
+    texts = {name: shard[name] for name in ("node", "rank", "size")} | {"home": home}
+    for name, chosen in {"canopies": ~in_long, "probed": probes}.items():
+        texts[name] = _distinct_per_row(len(shard), text[chosen], canopy[member_of[chosen]])
+    lists = {
+        "signature": signatures,
+        "canopy": canopy,
+        "is_probed": np.bincount(member_of[probes], minlength=len(signatures)) > 0,
+        "members": _distinct_per_row(len(signatures), member_of[in_long], shard["node"].to_numpy()[text[in_long]]),
+    }
+    return pa.concat_tables([pa.table(texts), pa.table(lists).filter(is_long)], promote_options="default")
 
-    def per_text(chosen: np.ndarray | slice) -> pa.Array:
-        pairs = pa.table({"text": text[chosen], "canopy": canopy[chosen]})
-        pairs = pairs.group_by(["text", "canopy"], use_threads=False).aggregate([]).sort_by("text")
-        counts = np.bincount(pairs["text"].to_numpy(), minlength=len(shard))
-        return list_array(pairs["canopy"].to_numpy(), offsets_of(counts))
 
-    found = {"home": home, "canopies": per_text(slice(None)), "probed": per_text(probes & segments.is_own_band[entry])}
-    return pa.table({name: shard[name] for name in ("node", "rank", "size")} | found)
+def _distinct_per_row(n_rows: int, rows: np.ndarray, values: np.ndarray) -> pa.Array:
+    pairs = pa.table({"row": rows, "value": values}).group_by(["row", "value"], use_threads=False).aggregate([])
+    pairs = pairs.sort_by("row")
+    return list_array(pairs["value"].to_numpy(), offsets_of(np.bincount(pairs["row"].to_numpy(), minlength=n_rows)))
 
 
-def allocate(segments: Segments, n_equal: np.ndarray, n_one_apart: np.ndarray, similarity: Similarity) -> np.ndarray:
+def allocate(segments: Segments, n_equal: np.ndarray, n_one_apart: np.ndarray) -> np.ndarray:
     """The depth of each slot: every entry takes its cheapest steps until they exceed the allowed difference.
 
     A second step that is cheaper than the first cannot be had without it, so both then cost their mean.
@@ -124,6 +148,5 @@ def allocate(segments: Segments, n_equal: np.ndarray, n_one_apart: np.ndarray, s
     mean = (first + second) / 2
     costs = np.column_stack([np.minimum(first, mean), np.maximum(second, mean)]).ravel()
     cheapest_first = np.lexsort((costs, np.repeat(segments.entry_of_slot, 2)))
-    n_steps = similarity.max_difference(segments.entry_size, segments.entry_size) + 1
-    steps = cheapest_first[ranges(2 * offsets_of(segments.n_slots)[:-1], n_steps)]
+    steps = cheapest_first[ranges(2 * offsets_of(segments.n_slots)[:-1], segments.max_difference + 1)]
     return np.bincount(steps // 2, minlength=len(first))

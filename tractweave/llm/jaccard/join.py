@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import BROADCAST_ROWS, materialize, materialize_with, stage
+from tractweave.execution import BROADCAST_ROWS, broadcast_if_small, materialize, materialize_with, stage
 from tractweave.llm.columns import document_key, text_or_empty
 from tractweave.llm.jaccard.candidates import find_candidates
 from tractweave.llm.jaccard.segments import Similarity
@@ -57,9 +57,9 @@ def _keepers(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
         wanted = distinct.where("is_suspect").selectExpr("doc", "node", "size", rank)
         wanted = F.broadcast(wanted) if facts["n_suspects"] <= BROADCAST_ROWS else wanted
         suspects = stage(texts.join(wanted, "doc").drop("doc").dropDuplicates(["node"]), "suspects")
-        candidates = stage(find_candidates(suspects, similarity, facts["n_shingles"] // block + 1), "candidates")
+        candidates = find_candidates(suspects, similarity, facts["n_shingles"] // block + 1)
         members = materialize(Verifier(suspects, similarity, block).groups(candidates).join(distinct, "node"))
         first = F.min(F.struct(F.isnull("doc.id"), "doc")).doc.alias("keeper")
-        firsts = materialize(members.groupBy("label").agg(first))
+        firsts = broadcast_if_small(materialize(members.groupBy("label").agg(first)))
         keepers = keepers.unionByName(members.join(firsts, "label").select("digest", "keeper"))
     return rows.join(keepers, "digest", "left").withColumn("keeper", F.coalesce("keeper", "doc"))

@@ -50,9 +50,9 @@ class Segments:
     """The segments of some texts.
 
     Band ``b`` holds the sizes with ``b`` binary digits. A text has an *entry* in its own band and in any
-    higher one that a partner could be in. A band has a quarter more segments than its sets can differ in,
-    which leaves room to avoid common ones. A *slot* is one segment of one entry. Its signature is the sum
-    of its shingles' hashes, so that a deletion is a subtraction.
+    higher one that a partner could be in, with its ``max_difference`` from a partner there. A band has a
+    quarter more segments than its sets can differ in, which leaves room to avoid common ones. A *slot* is one
+    segment of one entry. Its signature is the sum of its shingles' hashes, so that a deletion is a subtraction.
     """
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
@@ -62,14 +62,14 @@ class Segments:
         n_entries = (last_band - own_band + 1) * (self.sizes > 0)
 
         self.text_of_entry, band = row_numbers(n_entries), ranges(own_band, n_entries)
-        self.is_own_band = band == own_band[self.text_of_entry]
-        self.entry_size, self.band_top = self.sizes[self.text_of_entry], (1 << band) - 1
-        self.n_slots = similarity.max_difference(self.band_top, self.band_top) * 5 // 4 + 8
+        size, band_top = self.sizes[self.text_of_entry], (1 << band) - 1
+        self.max_difference = similarity.max_difference(size, np.minimum(similarity.largest_partner(size), band_top))
+        self.n_slots = similarity.max_difference(band_top, band_top) * 5 // 4 + 8
         self.entry_of_slot = row_numbers(self.n_slots)
 
-        self.shingles = hashes[ranges(offsets_of(self.sizes)[self.text_of_entry], self.entry_size)]
-        segment = (self.shingles & 0x7FFFFFFF) * np.repeat(self.n_slots, self.entry_size) >> 31
-        self.slot_of_shingle = np.repeat(offsets_of(self.n_slots)[:-1], self.entry_size) + segment
+        self.shingles = hashes[ranges(offsets_of(self.sizes)[self.text_of_entry], size)]
+        segment = (self.shingles & 0x7FFFFFFF) * np.repeat(self.n_slots, size) >> 31
+        self.slot_of_shingle = np.repeat(offsets_of(self.n_slots)[:-1], size) + segment
         self.fill = np.bincount(self.slot_of_shingle, minlength=len(self.entry_of_slot))
         self.signatures = scramble(band)[self.entry_of_slot]
         np.add.at(self.signatures, self.slot_of_shingle, self.shingles)

@@ -70,11 +70,10 @@ def _signatures_and_facts(rows: pa.RecordBatch, similarity: Similarity, n_bucket
 def _filled_segments(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, ...]:
     """Their signatures. Per text also its size, their number, and how many must be shared for a link."""
     segments = Segments(texts, similarity)
-    n_filled = np.bincount(segments.entry_of_slot[segments.fill > 0], minlength=len(segments.entry_size))
-    partner_size = np.minimum(similarity.largest_partner(segments.entry_size), segments.band_top)
+    n_filled = np.bincount(segments.entry_of_slot[segments.fill > 0], minlength=len(segments.n_slots))
     per_text, spare = np.zeros(len(texts), np.int64), segments.sizes.copy()
     np.add.at(per_text, segments.text_of_entry, n_filled)
-    np.minimum.at(spare, segments.text_of_entry, n_filled - similarity.max_difference(segments.entry_size, partner_size))
+    np.minimum.at(spare, segments.text_of_entry, n_filled - segments.max_difference)
     return segments.signatures[segments.fill > 0], segments.sizes, per_text, spare
 
 

@@ -2,8 +2,9 @@
 
 Pairs are never listed. The texts of one home are compared first. A large home is split into blocks that
 each get its most central text, the *anchor*, so a group of near copies connects in linear time. The texts
-connected to the anchor are one *district* and the rest are another. A text then visits the districts that
-hold a candidate to which it is not yet connected.
+connected to the anchor are one *district* and the outliers are another. A text then visits the districts that
+hold a candidate to which it is not yet connected. Both sides of a link find it, so only the one from the
+smaller home travels.
 """
 
 import numpy as np
@@ -36,8 +37,8 @@ class Verifier:
         placed = self._compare_at_home(candidates.join(homes, "home"), facts["total"])
         if facts["largest"] > 1:
             # Large homes often belong together. Their anchors find that out, which spares the others the trip.
-            placed = self._visit(placed, F.col("node") == F.col("anchor"))
-        return self._visit(placed, F.lit(True)).select("node", "label")
+            placed = self._visit(placed, "node = anchor")
+        return self._visit(placed).select("node", "label")
 
     def _compare_at_home(self, residents: DataFrame, load: float) -> DataFrame:
         residents = materialize(residents.withColumn("n_blocks", F.ceil("load")))
@@ -46,17 +47,20 @@ class Verifier:
         seats = seats.selectExpr("xxhash64(home, block) AS tile", "node", "rank", "size", "node AS label")
         merged = self._compare(seats.selectExpr("*", "true AS is_visitor", "true AS is_resident"), load)
         placed = residents.join(merged.selectExpr("src AS node", "dst"), "node", "left")
-        placed = placed.withColumn("label", F.coalesce("dst", "node")).withColumn("in_core", F.expr("label = anchor"))
-        return materialize(placed.withColumn("district", F.struct("home", "in_core")).drop("dst", "load", "n_texts"))
+        placed = placed.withColumn("label", F.coalesce("dst", "node"))
+        district = F.expr("struct(-n_texts AS smallness, home, label != anchor AS is_outlier)")
+        return materialize(placed.withColumn("district", district).drop("dst", "load", "n_texts"))
 
-    def _visit(self, placed: DataFrame, travels: Column) -> DataFrame:
+    def _visit(self, placed: DataFrame, travels: str = "true") -> DataFrame:
         """``placed`` with merged labels, after the texts for which ``travels`` holds have made their visits."""
         seat = ["node", "rank", "size", "label"]
-        hosts = placed.selectExpr("explode(canopies) AS canopy", "district", "IF(in_core, label, NULL) AS core_label")
-        guests = placed.where(travels).select(*seat, "home", "n_blocks", F.explode("probed").alias("canopy"))
-        is_settled = F.expr("label <=> core_label OR (home = district.home AND n_blocks = 1)")
-        trips = guests.join(hosts.distinct(), "canopy").where(~is_settled).select(*seat, "district").distinct()
-        visitors, facts = materialize_with(trips, n_visits=F.count("*"))
+        core_label = "IF(district.is_outlier, NULL, label) AS core_label"
+        hosts = placed.selectExpr("explode(canopies) AS canopy", "district", core_label).distinct()
+        guests = placed.where(travels).selectExpr(*seat, "n_blocks", "district AS origin", "explode(probed) AS canopy")
+        routes = guests.select("canopy", "origin", "n_blocks").distinct().join(hosts, "canopy")
+        routes = routes.where("origin >= district AND (origin.home != district.home OR n_blocks > 1)")
+        trips = guests.join(routes, ["canopy", "origin"]).where("NOT label <=> core_label")
+        visitors, facts = materialize_with(trips.select(*seat, "district").distinct(), n_visits=F.count("*"))
         if not facts["n_visits"]:
             return placed
 
@@ -79,9 +83,9 @@ class Verifier:
 
     def _compare(self, seats: DataFrame, load: float) -> DataFrame:
         """Pairs of labels ``src`` and ``dst`` that belong together. Small tiles share a task."""
-        similarity = self.similarity
-        bundles = seats.join(self.texts, "node").withColumn("bundle", F.pmod("tile", F.lit(int(load) + 1)))
-        return bundles.groupBy("bundle").applyInArrow(lambda tiles: _link_tiles(tiles, similarity), "src long, dst long")
+        similarity, bundle = self.similarity, F.pmod("tile", F.lit(int(load) + 1))
+        bundles = seats.join(self.texts, "node").withColumn("bundle", bundle).groupBy("bundle")
+        return bundles.applyInArrow(lambda tiles: _link_tiles(tiles, similarity), "src long, dst long")
 
 
 def _own(n_blocks: str) -> Column:
