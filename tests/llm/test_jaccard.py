@@ -11,11 +11,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter, words
 from tractweave.llm import jobs
 from tractweave.llm.jaccard import join, verify
 from tractweave.llm.jaccard.candidates import allocate
-from tractweave.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from tractweave.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tractweave.llm.jaccard.segments import Segments, Similarity
 
 
-def by_brute_force(texts, similarity=Similarity()):
+def sizes_and_links(texts, similarity=Similarity()):
     sets, holders = [], defaultdict(list)
     for number, text in enumerate(texts):
         tokens = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -23,12 +23,20 @@ def by_brute_force(texts, similarity=Similarity()):
         sets.append({tuple(tokens[at : at + similarity.width]) for at in starts})
         for shingle in sets[-1]:
             holders[shingle].append(number)
+    overlaps = Counter(pair for own in holders.values() for pair in combinations(own, 2))
+    unions = {(a, b): len(sets[a]) + len(sets[b]) - common for (a, b), common in overlaps.items()}
+    linked = (pair for pair in overlaps if 100 * overlaps[pair] >= similarity.percent * unions[pair])
+    return list(map(len, sets)), [(*pair, overlaps[pair] / unions[pair]) for pair in linked]
+
+
+def by_brute_force(texts, similarity=Similarity()):
+    sizes, links = sizes_and_links(texts, similarity)
     component = list(range(len(texts)))
-    for (a, b), common in Counter(pair for own in holders.values() for pair in combinations(own, 2)).items():
-        if 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common) and component[a] != component[b]:
-            low, high = sorted((component[a], component[b]))
+    for a, b, _ in links:
+        low, high = sorted((component[a], component[b]))
+        if low != high:
             component = [low if label == high else label for label in component]
-    return [(number, len(own), component[number]) for number, own in enumerate(sets)]
+    return list(zip(range(len(texts)), sizes, component))
 
 
 def edited(rng, tokens, n_edits):
@@ -63,6 +71,13 @@ def test_equals_brute_force(spark, monkeypatch, similarity, block_shingles):
     assert sorted(found.collect()) == by_brute_force(texts, similarity)
 
 
+def test_every_link_between_distinct_texts_is_listed_once(spark):
+    texts = list(dict.fromkeys(families(random.Random(1))))
+    pairs, members = similar_pairs(documents(spark, [*texts, texts[0], None]), block_shingles=2000)
+    assert sorted(pairs.collect()) == sorted(sizes_and_links(texts)[1])
+    assert members.where("doc_id != first_id").collect() == [(len(texts), 0)]
+
+
 def test_pairs_exactly_at_the_threshold_link_at_every_size(spark):
     texts = []
     for size in range(5, 400, 5):

@@ -6,7 +6,7 @@ sets must agree on a segment, or come within one deletion of agreeing. The join
 1. ``sieve`` rules out the texts that share too few segments with anything. That is most of a corpus.
 2. ``candidates`` indexes the segments and one-deletion neighbourhoods of the others, and lets each
    choose the cheapest index lists that are still sure to hold all its partners.
-3. ``verify`` compares the actual words of the candidates, and skips those that are connected already.
+3. ``verify`` brings the candidates together in ``tiles``, where their actual words are compared.
 4. ``join`` runs these and hands each group's first document to all its members and their copies.
 
 A collision of shingle or segment hashes only adds a candidate; it cannot make or lose a link.

@@ -1,4 +1,6 @@
-"""Groups of near-duplicate documents, and one document to keep from each."""
+"""Pairs and groups of near-duplicate documents, and one document to keep from each group."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,18 @@ from tractweave.llm.jaccard.sieve import sieve
 from tractweave.llm.jaccard.verify import Verifier
 
 BLOCK_SHINGLES = 1 << 18
+# The sieve keeps far less per shingle than the later steps, so one of its tasks takes this much more text.
+_SIEVE_BYTES_PER_SHINGLE = 48
+
+
+class SimilarPairs(NamedTuple):
+    """Links between distinct texts, each named by its first document, and which documents have that text.
+
+    ``pairs`` has ``left_id``, ``right_id`` and ``similarity``; ``members`` has ``doc_id`` and ``first_id``.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_groups(
@@ -29,7 +43,7 @@ def near_duplicate_groups(
     Rows are linked by their texts alone, so ids may repeat or be null; a component of null ids has a
     null id. Other columns are ignored. ``block_shingles`` sizes the work of a task, not the result.
     """
-    keepers = _keepers(docs, similarity, id_column, text_column, block_shingles)
+    keepers = _Join(docs, similarity, id_column, text_column, block_shingles).keepers()
     return keepers.selectExpr("doc.id AS doc_id", "size AS n_shingles", "keeper.id AS component_id")
 
 
@@ -37,29 +51,55 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each group, with all its columns. Of rows that tie, just one stays."""
-    keepers = _keepers(docs, similarity, id_column, text_column, BLOCK_SHINGLES).where("doc = keeper").select("doc")
+    keepers = _Join(docs, similarity, id_column, text_column, BLOCK_SHINGLES).keepers().where("doc = keeper")
     rows = docs.select(document_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc"]).join(keepers.distinct(), "doc", "left_semi").select("row.*")
-
-
-def _keepers(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block: int) -> DataFrame:
-    """Each row's key ``doc``, its set ``size``, and the key of its group's ``keeper``."""
-    texts = docs.select(document_key(id_column, text_column).alias("doc"), text_or_empty(text_column).alias("text"))
-    rows, distinct = sieve(texts, similarity, bucket_bytes=48 * block)
-    distinct, facts = materialize_with(
-        distinct.withColumn("node", F.monotonically_increasing_id()),
-        n_suspects=F.count_if("is_suspect"),
-        n_shingles=F.sum(F.when(F.col("is_suspect"), F.col("size"))),
-    )
-    keepers = distinct.where("NOT is_suspect").select("digest", F.col("doc").alias("keeper"))
-    if facts["n_suspects"]:
+    return rows.dropDuplicates(["doc"]).join(keepers.select("doc").distinct(), "doc", "left_semi").select("row.*")
+
+
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+) -> SimilarPairs:
+    """Every link behind :func:`near_duplicate_groups`, under the same rules. Wordless texts are in neither table.
+
+    Exact copies are not paired up, but a group of near copies has quadratically many links. Ask for
+    groups if they are all you need.
+    """
+    join = _Join(docs, similarity, id_column, text_column, block_shingles)
+    links = join.verifier.links(join.candidates)
+    for end in ("src", "dst"):
+        links = links.join(join.distinct.selectExpr(f"node AS {end}", f"doc AS {end}_doc"), end)
+    ids = "least(src_doc, dst_doc).id AS left_id", "greatest(src_doc, dst_doc).id AS right_id"
+    members = join.rows.join(join.distinct.selectExpr("digest", "doc.id AS first_id"), "digest")
+    return SimilarPairs(links.selectExpr(*ids, "similarity"), members.selectExpr("doc.id AS doc_id", "first_id"))
+
+
+class _Join:
+    """A corpus, worked up to its candidates. Each ``distinct`` text is one ``node``."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block: int):
+        texts = docs.select(document_key(id_column, text_column).alias("doc"), text_or_empty(text_column).alias("text"))
+        self.rows, distinct = sieve(texts, similarity, bucket_bytes=_SIEVE_BYTES_PER_SHINGLE * block)
+        self.distinct, facts = materialize_with(
+            distinct.withColumn("node", F.monotonically_increasing_id()),
+            n_suspects=F.count_if("is_suspect"),
+            n_shingles=F.expr("coalesce(sum(IF(is_suspect, size, 0)), 0)"),
+        )
         rank = "shiftleft(bigint(loneliness * 127), 56) + shiftrightunsigned(xxhash64(digest), 8) AS rank"
-        wanted = distinct.where("is_suspect").selectExpr("doc", "node", "size", rank)
+        wanted = self.distinct.where("is_suspect").selectExpr("doc", "node", "size", rank)
         wanted = F.broadcast(wanted) if facts["n_suspects"] <= BROADCAST_ROWS else wanted
         suspects = stage(texts.join(wanted, "doc").drop("doc").dropDuplicates(["node"]), "suspects")
-        candidates = find_candidates(suspects, similarity, facts["n_shingles"] // block + 1)
-        members = materialize(Verifier(suspects, similarity, block).groups(candidates).join(distinct, "node"))
+        self.candidates = find_candidates(suspects, similarity, facts["n_shingles"] // block + 1)
+        self.verifier = Verifier(suspects, similarity, block)
+
+    def keepers(self) -> DataFrame:
+        """Each row's key ``doc``, its set ``size``, and the key of its group's ``keeper``."""
+        members = materialize(self.verifier.groups(self.candidates).join(self.distinct, "node"))
         first = F.min(F.struct(F.isnull("doc.id"), "doc")).doc.alias("keeper")
         firsts = broadcast_if_small(materialize(members.groupBy("label").agg(first)))
-        keepers = keepers.unionByName(members.join(firsts, "label").select("digest", "keeper"))
-    return rows.join(keepers, "digest", "left").withColumn("keeper", F.coalesce("keeper", "doc"))
+        loners = self.distinct.where("NOT is_suspect").selectExpr("digest", "doc AS keeper")
+        keepers = loners.unionByName(members.join(firsts, "label").select("digest", "keeper"))
+        return self.rows.join(keepers, "digest", "left").withColumn("keeper", F.coalesce("keeper", "doc"))

@@ -1,91 +1,113 @@
-"""From candidates to connected groups, by comparing the actual words in tiles of bounded size.
+"""Bringing candidates together in tiles of bounded size. Candidate pairs are never listed.
 
-Pairs are never listed. The texts of one home are compared first. A large home is split into blocks that
-each get its most central text, the *anchor*, so a group of near copies connects in linear time. The texts
-connected to the anchor are one *district* and the outliers are another. A text then visits the districts that
-hold a candidate to which it is not yet connected. Both sides of a link find it, so only the one from the
-smaller home travels.
+To find groups, the texts of one home are compared first. A large home is split into blocks that each get
+its most central text, the *anchor*, so a group of near copies connects in linear time. The texts connected
+to the anchor are one *district* and the outliers are another. A text then visits the districts that hold a
+candidate to which it is not yet connected. Both sides of a link find it, so only the one from the smaller
+home travels.
 """
 
-import numpy as np
+from collections.abc import Callable
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import materialize, materialize_with
-from tractweave.llm.arrays import offsets_of, row_numbers, runs
+from tractweave.llm.jaccard import tiles
 from tractweave.llm.jaccard.segments import Similarity
-from tractweave.llm.words import Windows, split_words
 from tractweave.operators.graph import connected_components
 
 _TEXTS_PER_BLOCK = 1024
+_SEAT = ("node", "rank", "size", "label")
+_PAIR = "src long, dst long"
 
 
 class Verifier:
     """Compares ``suspects``, which have a ``node`` and a ``text``, in blocks of about ``block_shingles``."""
 
     def __init__(self, suspects: DataFrame, similarity: Similarity, block_shingles: int):
-        self.texts, self.similarity, self.block_shingles = suspects.select("node", "text"), similarity, block_shingles
+        self.texts, self.similarity = suspects.select("node", "text"), similarity
+        # The share of a block that a text takes up.
         self.load = F.least(F.greatest(F.col("size") / block_shingles, F.lit(1 / _TEXTS_PER_BLOCK)), F.lit(1.0))
 
     def groups(self, candidates: DataFrame) -> DataFrame:
         """The ``label`` of every ``node``: the same for two nodes exactly if a chain of links connects them."""
-        anchor = F.min(F.struct("rank", "node")).node.alias("anchor")
-        homes = candidates.groupBy("home").agg(anchor, F.count("*").alias("n_texts"), F.sum(self.load).alias("load"))
-        homes, facts = materialize_with(homes, total=F.sum("load"), largest=F.max("load"))
-        placed = self._compare_at_home(candidates.join(homes, "home"), facts["total"])
-        if facts["largest"] > 1:
+        homes, facts = materialize_with(self._homes(candidates), total=F.sum("load"), largest=F.max("load"))
+        placed = self._compare_at_home(candidates.join(homes, "home"), facts["total"] or 0)
+        if (facts["largest"] or 0) > 1:
             # Large homes often belong together. Their anchors find that out, which spares the others the trip.
-            placed = self._visit(placed, "node = anchor")
-        return self._visit(placed).select("node", "label")
+            placed = self._after_visits(placed, placed.where("node = anchor"))
+        return self._after_visits(placed, placed).select("node", "label")
+
+    def links(self, candidates: DataFrame) -> DataFrame:
+        """Every linked pair of nodes once, as ``src``, ``dst`` and ``similarity``. All texts count as outliers."""
+        placed = candidates.join(materialize(self._homes(candidates)), "home")
+        placed = materialize(placed.selectExpr("*", "node AS label", "false AS is_settled", _district("true")))
+        seats, load = self._seat_visits(placed, materialize(_visits(placed, placed)))
+        return self._compare(seats, load, tiles.all_links, f"{_PAIR}, similarity double").distinct()
+
+    def _homes(self, candidates: DataFrame) -> DataFrame:
+        anchor = F.min(F.struct("rank", "node")).node.alias("anchor")
+        return candidates.groupBy("home").agg(anchor, F.count("*").alias("n_texts"), F.sum(self.load).alias("load"))
 
     def _compare_at_home(self, residents: DataFrame, load: float) -> DataFrame:
+        """Add each text's ``label`` and ``district``. A home of one block ``is_settled``: all its texts have met."""
         residents = materialize(residents.withColumn("n_blocks", F.ceil("load")))
         blocks = F.when(F.col("node") == F.col("anchor"), _every("n_blocks")).otherwise(F.array(_own("n_blocks")))
-        seats = residents.where("n_texts > 1").withColumn("block", F.explode(blocks))
-        seats = seats.selectExpr("xxhash64(home, block) AS tile", "node", "rank", "size", "node AS label")
-        merged = self._compare(seats.selectExpr("*", "true AS is_visitor", "true AS is_resident"), load)
-        placed = residents.join(merged.selectExpr("src AS node", "dst"), "node", "left")
-        placed = placed.withColumn("label", F.coalesce("dst", "node"))
-        district = F.expr("struct(-n_texts AS smallness, home, label != anchor AS is_outlier)")
-        return materialize(placed.withColumn("district", district).drop("dst", "load", "n_texts"))
-
-    def _visit(self, placed: DataFrame, travels: str = "true") -> DataFrame:
-        """``placed`` with merged labels, after the texts for which ``travels`` holds have made their visits."""
-        seat = ["node", "rank", "size", "label"]
-        core_label = "IF(district.is_outlier, NULL, label) AS core_label"
-        hosts = placed.selectExpr("explode(canopies) AS canopy", "district", core_label).distinct()
-        guests = placed.where(travels).selectExpr(*seat, "n_blocks", "district AS origin", "explode(probed) AS canopy")
-        routes = guests.select("canopy", "origin", "n_blocks").distinct().join(hosts, "canopy")
-        routes = routes.where("origin >= district AND (origin.home != district.home OR n_blocks > 1)")
-        trips = guests.join(routes, ["canopy", "origin"]).where("NOT label <=> core_label")
-        visitors, facts = materialize_with(trips.select(*seat, "district").distinct(), n_visits=F.count("*"))
+        seats = residents.where("n_texts > 1").withColumn("block", F.explode(blocks)).withColumn("label", F.col("node"))
+        seats = seats.selectExpr("xxhash64(home, block) AS tile", *_SEAT, "true AS is_visitor", "true AS is_resident")
+        merged = self._compare(seats, load, tiles.merged_labels, _PAIR).withColumnRenamed("src", "node")
+        placed = residents.join(merged, "node", "left").withColumn("label", F.coalesce("dst", "node")).drop("dst")
+        return materialize(placed.selectExpr("*", "n_blocks = 1 AS is_settled", _district("label != anchor")))
+
+    def _after_visits(self, placed: DataFrame, travellers: DataFrame) -> DataFrame:
+        visits, facts = materialize_with(_visits(placed, travellers), n_visits=F.count("*"))
         if not facts["n_visits"]:
             return placed
+        links = self._compare(*self._seat_visits(placed, visits), tiles.merged_labels, _PAIR)
+        links, facts = materialize_with(links, n_links=F.count("*"))
+        if not facts["n_links"]:
+            return placed
+        merged = placed.join(connected_components(links).withColumnRenamed("node", "label"), "label", "left")
+        return materialize(merged.withColumn("label", F.coalesce("component", "label")).drop("component"))
 
-        residents = placed.select(*seat, "district", F.lit(False).alias("is_visitor"))
-        everyone = visitors.withColumn("is_visitor", F.lit(True)).unionByName(residents)
-        sides = {"n_rows": F.col("is_visitor"), "n_columns": ~F.col("is_visitor")}
+    def _seat_visits(self, placed: DataFrame, visits: DataFrame) -> tuple[DataFrame, float]:
+        """A grid of tiles per district, with blocks of visitors as rows and of residents as columns; and its load."""
+        is_visitor, residents = F.col("is_visitor"), placed.selectExpr(*_SEAT, "district", "false AS is_visitor")
+        everyone = visits.withColumn("is_visitor", F.lit(True)).unionByName(residents)
+        sides = {"n_rows": is_visitor, "n_columns": ~is_visitor}
         loads = (F.sum(F.when(side, self.load)).alias(name) for name, side in sides.items())
         grids = everyone.groupBy("district").agg(*loads).where("n_rows > 0")
         grids, facts = materialize_with(grids, load=F.expr("sum(n_rows * ceil(n_columns) + n_columns * ceil(n_rows))"))
         seats = everyone.join(grids.withColumns({name: F.ceil(name) for name in sides}), "district")
         along_row = F.transform(_every("n_columns"), lambda column: F.xxhash64("district", _own("n_rows"), column))
         along_column = F.transform(_every("n_rows"), lambda row: F.xxhash64("district", row, _own("n_columns")))
-        tile = F.explode(F.when(F.col("is_visitor"), along_row).otherwise(along_column)).alias("tile")
-        seats = seats.select(tile, *seat, "is_visitor", (~F.col("is_visitor")).alias("is_resident"))
-        links, facts = materialize_with(self._compare(seats, facts["load"]), n_links=F.count("*"))
-        if not facts["n_links"]:
-            return placed
-        merged = placed.join(connected_components(links).withColumnRenamed("node", "label"), "label", "left")
-        return materialize(merged.withColumn("label", F.coalesce("component", "label")).drop("component"))
+        tile = F.explode(F.when(is_visitor, along_row).otherwise(along_column)).alias("tile")
+        return seats.select(tile, *_SEAT, is_visitor, (~is_visitor).alias("is_resident")), facts["load"] or 0
 
-    def _compare(self, seats: DataFrame, load: float) -> DataFrame:
-        """Pairs of labels ``src`` and ``dst`` that belong together. Small tiles share a task."""
+    def _compare(
+        self, seats: DataFrame, load: float, compare: Callable[[pa.Table, Similarity], pa.Table], schema: str
+    ) -> DataFrame:
+        """Fetch the seats' texts and compare them. Small tiles share a task."""
         similarity, bundle = self.similarity, F.pmod("tile", F.lit(int(load) + 1))
         bundles = seats.join(self.texts, "node").withColumn("bundle", bundle).groupBy("bundle")
-        return bundles.applyInArrow(lambda tiles: _link_tiles(tiles, similarity), "src long, dst long")
+        return bundles.applyInArrow(lambda bundled: compare(bundled, similarity), schema)
+
+
+def _district(is_outlier: str) -> str:
+    return f"struct(-n_texts AS smallness, home, {is_outlier} AS is_outlier) AS district"
+
+
+def _visits(placed: DataFrame, travellers: DataFrame) -> DataFrame:
+    """Each traveller with the districts that it must visit. Routes are worked out between whole districts first."""
+    core_label = "IF(district.is_outlier, NULL, label) AS core_label"
+    hosts = placed.selectExpr("explode(canopies) AS canopy", "district", core_label).distinct()
+    guests = travellers.selectExpr(*_SEAT, "is_settled", "district AS origin", "explode(probed) AS canopy")
+    routes = guests.select("canopy", "origin", "is_settled").distinct().join(hosts, "canopy")
+    routes = routes.where("origin >= district AND NOT (origin.home = district.home AND is_settled)")
+    trips = guests.join(routes, ["canopy", "origin"]).where("NOT label <=> core_label")
+    return trips.select(*_SEAT, "district").distinct()
 
 
 def _own(n_blocks: str) -> Column:
@@ -94,43 +116,3 @@ def _own(n_blocks: str) -> Column:
 
 def _every(n_blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_blocks) - 1)
-
-
-def _link_tiles(seats: pa.Table, similarity: Similarity) -> pa.Table:
-    seats = seats.sort_by([(name, "ascending") for name in ("tile", "rank", "node")])
-    windows = Windows(split_words(pc.ascii_lower(seats["text"].combine_chunks())), similarity.width, pad=True)
-    shingles, offsets = windows.keys(per_text=False), offsets_of(windows.counts)
-    labels, *traits = (seats[name].to_numpy() for name in ("label", "size", "is_visitor", "is_resident"))
-    merged = labels.copy()
-    for start, length in zip(*runs(seats["tile"].to_numpy())):
-        tile = slice(start, start + length)
-        sets = _bit_sets(shingles[offsets[tile.start] : offsets[tile.stop]], windows.counts[tile])
-        merged[tile] = _merge_labels(sets, labels[tile], *(trait[tile] for trait in traits), similarity.percent)
-    return pa.table({"src": labels, "dst": merged}).filter(labels != merged)
-
-
-def _bit_sets(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A row of bits per text, for the shingles that occur more than once."""
-    _, number, occurrences = np.unique(shingles, return_inverse=True, return_counts=True)
-    repeats = occurrences > 1
-    bit, text = (np.cumsum(repeats) - 1)[number[repeats[number]]], row_numbers(counts)[repeats[number]]
-    sets = np.zeros((len(counts), repeats.sum() // 64 + 1), np.uint64)
-    np.bitwise_or.at(sets.ravel(), text * sets.shape[1] + bit // 64, 1 << (bit % 64).astype(np.uint64))
-    return sets
-
-
-def _merge_labels(
-    sets: np.ndarray, labels: np.ndarray, sizes: np.ndarray, visits: np.ndarray, resides: np.ndarray, percent: int
-) -> np.ndarray:
-    """Compare each visitor with the residents outside its group. A group takes the label of its first text."""
-    _, first, number = np.unique(labels, return_index=True, return_inverse=True)
-    group, waiting = first[number], resides.copy()
-    for visitor in np.flatnonzero(visits):
-        waiting[visitor] = False
-        others = np.flatnonzero(waiting & (group != group[visitor]))
-        common = np.bitwise_count(sets[others] & sets[visitor]).sum(axis=1, dtype=np.int64)
-        linked = others[100 * common >= percent * (sizes[others] + sizes[visitor] - common)]
-        if len(linked):
-            joined = group[np.append(linked, visitor)]
-            group[np.isin(group, joined)] = joined.min()
-    return labels[group]
