@@ -90,4 +90,5 @@ def test_texts_are_shuffled_once_and_never_leave_the_jvm(spark, data_root):
         assert any(row.n_removed_lines for row in result.collect())
     final_plan = plan_of(result).split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 2 and "ReusedExchange" in final_plan
+    assert "hashpartitioning(cast(" not in final_plan
     assert_runs_in_the_jvm(jobs.deduplicated_lines(spark, folder))

@@ -125,7 +125,8 @@ def _unique_by_hash(chunked: DataFrame) -> DataFrame:
     places = chunked.select("doc.*", F.posexplode_outer("chunks.hash").alias("number", "hash"))
     place = (F.min(name).alias(name) for name in ("id", "text_hash", "number"))
     alone = places.groupBy("hash").agg(F.count("number").alias("n_places"), *place).where("n_places = 1")
-    return alone.select(F.struct("id", "text_hash").alias("doc"), "number")
+    # A key whose hash could be null would be of another type, and casting to it would shuffle the texts again.
+    return alone.selectExpr("struct(id, coalesce(text_hash, 0) AS text_hash) AS doc", "number")
 
 
 def _first_by_bytes(checked: DataFrame, lines: Column) -> DataFrame:
