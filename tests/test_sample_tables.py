@@ -1,14 +1,16 @@
 """Jobs whose results are open within bounds, held to those bounds on the sample tables."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows
-from tractweave.execution import in_parallel
 from tractweave.jobs import businesses, census, features, geometry, ingest, prices, profiles, publishing
 from tractweave.jobs.territory import Territory
 from tractweave.plans.boundaries import UNIT_KEY
@@ -27,34 +29,58 @@ def records(sample) -> pd.DataFrame:
     return pd.read_parquet(f"{sample}/business_records.parquet")
 
 
-def test_the_classifier_beats_chance_out_of_fold(spark, sample, tmp_path):
-    predictions = prices.investment_classifier(spark, sample, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def output(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("output")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_root, sample, output):
+    """Looks up the results of the slower jobs, which run a few at a time."""
+    runs = {
+        "smooth": partial(features.smooth_population_surface, spark, sample),
+        "smoother": partial(features.smooth_population_surface, spark, sample, tolerance=1e-5),
+        "classifier": partial(prices.investment_classifier, spark, sample, str(output)),
+        "larger classifier": partial(prices.investment_classifier, spark, str(data_root / "sf0.1")),
+        "attributions": partial(prices.classifier_attributions, spark, sample),
+        "ranking": partial(prices.rank_investment_potential, spark, sample, str(output)),
+        "backtest": partial(prices.backtest_balance_index, spark, sample),
+        "prices": partial(prices.price_model, spark, sample),
+        "types": partial(prices.unit_typology, spark, sample, str(output)),
+    }
+    with ThreadPoolExecutor(5) as pool:
+        running = {name: pool.submit(lambda job=job: job().toPandas()) for name, job in runs.items()}
+        yield lambda name: running[name].result()
+
+
+def test_the_classifier_beats_chance_out_of_fold(result_of, output):
+    predictions = result_of("classifier")
     accuracy = (predictions.actual_class == predictions.predicted_class).mean()
     assert accuracy > 0.45
-    assert json.loads((tmp_path / "classifier.json").read_text())["accuracy"] == pytest.approx(accuracy)
+    assert json.loads((output / "classifier.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
 
-def test_the_classifier_does_better_with_more_units(spark, data_root):
-    predictions = prices.investment_classifier(spark, str(data_root / "sf0.1")).toPandas()
+def test_the_classifier_does_better_with_more_units(result_of):
+    predictions = result_of("larger classifier")
     assert len(predictions) >= 1000 and (predictions.actual_class == predictions.predicted_class).mean() >= 0.55
 
 
-def test_attributions_add_up_to_each_unit_s_score(spark, sample):
-    units = prices.classifier_attributions(spark, sample).toPandas().groupby(UNIT_KEY)
+def test_attributions_add_up_to_each_unit_s_score(result_of):
+    units = result_of("attributions").groupby(UNIT_KEY)
     assert len(units) > 100 and (units.size() == 8).all()
     assert np.allclose(units.shapley_value.sum() + units.base_value.first(), units.log_odds.first())
 
 
-def test_the_stored_model_ranks_units_with_and_without_a_class(spark, sample, tmp_path):
-    ranking = prices.rank_investment_potential(spark, sample, str(tmp_path)).toPandas().sort_values("rank_no")
+def test_the_stored_model_ranks_units_with_and_without_a_class(result_of, output):
+    ranking = result_of("ranking").sort_values("rank_no")
     assert ranking.rank_no.tolist() == list(range(1, len(ranking) + 1)) and ranking.p_alto.is_monotonic_decreasing
     classed = ranking.dropna()
     assert len(classed) < len(ranking) and (classed.actual_class == classed.predicted_class).mean() > 0.45
-    assert len(pd.read_parquet(tmp_path / "investment_ranking")) == len(ranking)
+    assert len(pd.read_parquet(output / "investment_ranking")) == len(ranking)
 
 
-def test_a_backtested_snapshot_equals_a_run_on_what_was_known_then(spark, sample, tmp_path):
-    backtest = prices.backtest_balance_index(spark, sample).toPandas()
+def test_a_backtested_snapshot_equals_a_run_on_what_was_known_then(spark, sample, result_of, tmp_path):
+    backtest = result_of("backtest")
     month = sorted(backtest.snapshot.unique())[-3]
     territory, then = Territory(spark, sample), f"TIMESTAMP_NTZ '{month}'"
     tables = {name: territory.read(name) for name in ("zone_polygons", "unit_polygons", "census_blocks")} | {
@@ -71,16 +97,16 @@ def test_a_backtested_snapshot_equals_a_run_on_what_was_known_then(spark, sample
     assert_same_rows(backtest[backtest.snapshot == month].values[:, 1:].tolist(), expected.values.tolist())
 
 
-def test_the_price_model_explains_most_held_out_variance(spark, sample):
-    scored = prices.price_model(spark, sample).toPandas()
+def test_the_price_model_explains_most_held_out_variance(result_of):
+    scored = result_of("prices")
     assert (scored.price_id % 5 == 0).all()
     assert ((scored.predicted_log_price - scored.actual_log_price) ** 2).mean() < scored.actual_log_price.var() / 2
 
 
-def test_five_types_explain_much_of_the_spread(spark, sample, tmp_path):
-    typed = prices.unit_typology(spark, sample, str(tmp_path)).toPandas()
+def test_five_types_explain_much_of_the_spread(spark, sample, result_of, output):
+    typed = result_of("types")
     assert (typed.centre_distance**2).sum() < 0.55 * 8 * (len(typed) - 1)
-    sizes = [kind["n_units"] for kind in json.loads((tmp_path / "typology.json").read_text())]
+    sizes = [kind["n_units"] for kind in json.loads((output / "typology.json").read_text())]
     assert len(sizes) == 5 and sizes == typed.groupby("type_no").size().tolist()
 
     _, table = Territory(spark, sample, replace(DEFAULTS, business_key="cvegeo")).units_and_features()
@@ -91,12 +117,8 @@ def test_five_types_explain_much_of_the_spread(spark, sample, tmp_path):
     assert (nearest == typed.type_no).mean() >= 0.98
 
 
-def test_the_smooth_surface_has_settled(spark, sample):
-    def smoothed(**options) -> dict:
-        units = features.smooth_population_surface(spark, sample, **options)
-        return dict(units.select(UNIT_KEY, "pob_smooth").collect())
-
-    usual, tighter = in_parallel(spark, smoothed, lambda: smoothed(tolerance=1e-5))
+def test_the_smooth_surface_has_settled(result_of):
+    usual, tighter = (result_of(name).set_index(UNIT_KEY).pob_smooth.to_dict() for name in ("smooth", "smoother"))
     assert usual == pytest.approx(tighter, rel=0.005)
 
 

@@ -32,10 +32,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, *keys: str, up_to: int | None = None) -> DataFrame:
-    """Share a small scan out over all cores. One with over ``up_to`` partitions, or one per core, stays as it is."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share a small scan out over all cores. One with more partitions than cores stays as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() > (up_to or cores) else df.repartition(cores, *keys)
+    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores, *keys)
+
+
+def spread_in_runs(df: DataFrame, run_rows: int = 8192) -> DataFrame:
+    """Share a scan of one or two partitions out in runs of rows, so that a partitioned write makes few files."""
+    if df.rdd.getNumPartitions() > 2:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    turns = df.withColumn("_turn", F.expr(f"int(monotonically_increasing_id() div {run_rows:d} % {cores})"))
+    return turns.repartitionById(cores, "_turn").drop("_turn")
 
 
 def crowded_groups(df: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:

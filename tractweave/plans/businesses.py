@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import BROADCAST_ROWS, evaluate_once, materialize_with, spread
+from tractweave.execution import BROADCAST_ROWS, evaluate_once, materialize_with, spread_in_runs
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.snapshots import instant, with_snapshot
 from tractweave.functions.text import normalize_code, recode
@@ -62,8 +62,7 @@ class Directory:
 
     def cleaned(self) -> DataFrame:
         """The cleaned history of all snapshots."""
-        records = spread(self.records, "source_file", "id_denue", "latitud", up_to=2)
-        return clean(consolidate(self._date(records, self._releases[0])), self.settings)
+        return clean(consolidate(self._date(spread_in_runs(self.records), self._releases[0])), self.settings)
 
     def newest(self, condition: str = "true") -> DataFrame:
         """The cleaned records that meet a condition, of the newest snapshot that has any."""
