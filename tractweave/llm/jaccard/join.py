@@ -51,9 +51,15 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each group, with all its columns. Of rows that tie, just one stays."""
-    keepers = _Join(docs, similarity, id_column, text_column, BLOCK_SHINGLES).keepers().where("doc = keeper")
+    keepers = _Join(docs, similarity, id_column, text_column, BLOCK_SHINGLES).keepers()
+    verdicts = keepers.groupBy("doc", F.expr("doc = keeper AS stays")).count()
+    surplus, facts = materialize_with(verdicts.where("NOT stays OR count > 1"), n_repeated=F.count_if("stays"))
     rows = docs.select(document_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc"]).join(keepers.select("doc").distinct(), "doc", "left_semi").select("row.*")
+    kept = rows.join(broadcast_if_small(surplus), "doc", "left_anti")
+    if facts["n_repeated"]:
+        repeated = rows.join(broadcast_if_small(surplus.where("stays")), "doc", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["doc"]))
+    return kept.select("row.*")
 
 
 def similar_pairs(
