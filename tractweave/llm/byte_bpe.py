@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tractweave.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, row_numbers, slices
 from tractweave.llm.columns import text_or_empty
 from tractweave.llm.word_cache import WordCache
+from tractweave.llm.worker_memory import returning_memory
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -34,6 +35,7 @@ def token_chunks(
     _require_plain_byte_level(json.loads(definition))
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
+    @returning_memory
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

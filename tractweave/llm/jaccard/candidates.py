@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tractweave.execution import materialize, stage
 from tractweave.llm.arrays import flat_values, list_array, offsets_of, ranges, runs
 from tractweave.llm.jaccard.segments import Segments, Similarity, parcels, scramble
+from tractweave.llm.worker_memory import returning_memory
 
 _LIST_FIGURES = "signature array<long>, n_whole array<int>, n_cut array<int>, leader array<long>"
 _LONG_LIST = 8
@@ -62,6 +63,7 @@ def _index(shard: pa.Table, similarity: Similarity) -> tuple[Segments, np.ndarra
     return segments, signatures, *np.split(lists, [len(segments.signatures)])
 
 
+@returning_memory
 def _report(shard: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table:
     segments, signatures, whole, cut = _index(shard, similarity)
     rank = shard["rank"].to_numpy()[segments.text_of_entry[segments.entry_of_slot]]
@@ -77,6 +79,7 @@ def _report(shard: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table
     return sent.append_column("shard", pa.repeat(shard["shard"][0], len(sent)))
 
 
+@returning_memory
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Tell each shard the totals of those of its lists that can hold a pair."""
     signatures, parcel_lengths = flat_values(bucket["signature"])
@@ -97,6 +100,7 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     return pa.table(parcels("shard", np.repeat(bucket["shard"].to_numpy(), parcel_lengths)[order[useful]], **figures))
 
 
+@returning_memory
 def _probe(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
     """A row for each text with the canopies of its short lists, and one for each long list with its members here."""
     segments, signatures, whole, cut = _index(shard, similarity)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tractweave.execution import stage
 from tractweave.llm.arrays import flat_values, row_numbers, runs, slices
 from tractweave.llm.jaccard.segments import Segments, Similarity, parcels, scramble
+from tractweave.llm.worker_memory import returning_memory
 
 _FACTS = "id long, text_hash long, digest binary, size long, n_filled long, spare long"
 
@@ -28,6 +29,7 @@ def sieve(texts: DataFrame, similarity: Similarity, bucket_bytes: int) -> tuple[
     """
     n_buckets = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // bucket_bytes + 1
 
+    @returning_memory
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], bucket_bytes):
@@ -93,6 +95,7 @@ def _salt_common(signatures: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return salted
 
 
+@returning_memory
 def _tally(bucket: pa.Table) -> pa.Table:
     """The bucket's facts, and for each text the number of its signatures here that another text has too."""
     is_fact = bucket["size"].is_valid().to_numpy()

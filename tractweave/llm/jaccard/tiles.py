@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 from tractweave.llm.arrays import offsets_of, row_numbers, runs
 from tractweave.llm.jaccard.segments import Similarity
 from tractweave.llm.words import Windows, split_words
+from tractweave.llm.worker_memory import returning_memory
 
 
+@returning_memory
 def merged_labels(seats: pa.Table, similarity: Similarity) -> pa.Table:
     """Pairs ``src`` and ``dst`` that give each connected group the label of its most central text.
 
@@ -36,6 +38,7 @@ def merged_labels(seats: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"src": src, "dst": dst}).filter(src != dst)
 
 
+@returning_memory
 def all_links(seats: pa.Table, similarity: Similarity) -> pa.Table:
     """Every pair of labels whose texts link, the lower as ``src``, with their ``similarity``."""
     links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

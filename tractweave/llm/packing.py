@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tractweave.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from tractweave.llm.byte_bpe import token_chunks
+from tractweave.llm.worker_memory import returning_memory
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -91,6 +92,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+@returning_memory
 def _pack_shard(chunks: pa.Table, layout: Layout) -> pa.Table:
     chunks = chunks.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
     sequence_id = step_id = chunks["shard"][0].as_py() << 32

@@ -27,6 +27,7 @@ from tractweave.llm.normalizer import (
     submessage,
 )
 from tractweave.llm.word_cache import WordCache
+from tractweave.llm.worker_memory import returning_memory
 
 # Field numbers and values in a model file.
 _PIECES, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
@@ -49,6 +50,7 @@ def encode_with_offsets(
     _require_supported(model)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
+    @returning_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tractweave.llm.arrays import flat_bytes, row_numbers, slices
 from tractweave.llm.columns import text_or_empty
 from tractweave.llm.words import Windows, Words, split_words
+from tractweave.llm.worker_memory import returning_memory
 
 MEASURES = {
     "n_words": "runs of characters other than ASCII white space",
@@ -37,6 +38,7 @@ def measure(text: str | Column) -> Column:
     """A struct of all ``MEASURES``. They are 0 for a null text."""
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in MEASURES)}>")
+    @returning_memory
     def text_measures(texts: pa.Array) -> pa.Array:
         parts = [_measure_slice(texts[part]) for part in slices(texts)]
         columns = [np.concatenate([part[name] for part in parts], dtype=np.int64) for name in MEASURES]
