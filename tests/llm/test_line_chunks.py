@@ -1,4 +1,6 @@
 import random
+from itertools import combinations
+from math import inf
 
 import pytest
 import xxhash
@@ -9,27 +11,43 @@ from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, plan_
 from tractweave.llm import jobs, line_chunks
 from tractweave.llm.line_chunks import Chunking, remove_repeated_chunks
 
+ANY_SIZE = Chunking(min_bytes=0)
+
 
 def cleaned(spark, texts, chunking=Chunking()):
     return [row.text for row in sorted(remove_repeated_chunks(documents(spark, texts), chunking).collect())]
 
 
+def runs_of(lines, chunking):
+    """Where the chunks of some filled lines start and end."""
+
+    def size(start, end):
+        return sum(len(line.encode()) + 1 for line in lines[start:end])
+
+    boundaries = {0, len(lines)}
+    for end in range(chunking.window, len(lines) + 1):
+        rolling, start = 0, end - chunking.window
+        for age, line in enumerate(reversed(lines[start:end])):
+            value = xxhash.xxh64_intdigest(line.encode(), seed=42)
+            rolling ^= (value << age | value >> 64 - age) % 2**64
+        if (rolling - (rolling >> 63 << 64)) % chunking.spacing_bytes < size(start, end):
+            boundaries |= {start, end}
+    runs = {}
+    for start, end in combinations(sorted(boundaries), 2):
+        if start not in runs and end - start >= chunking.min_lines and size(start, end) >= chunking.min_bytes:
+            runs[start] = end
+    tail = [(max(runs), len(lines))] if runs else []
+    alone = [(at, at + 1) for at, line in enumerate(lines) if len(line.split()) > (chunking.paragraph_words or inf)]
+    return sorted({*runs.items(), *tail, *alone})
+
+
 def one_after_the_other(texts, chunking):
     """The same rules with one set of all chunks seen so far."""
     seen, results = set(), []
     for text in texts:
-        lines = text.split("\n")
+        lines, gone = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        hashes = [xxhash.xxh64_intdigest(lines[number].encode(), seed=42) for number in filled]
-        starts, gone = [], set()
-        for at in range(len(filled) - chunking.min_lines + 1):
-            rolling = 0
-            for age, value in enumerate(reversed(hashes[max(at + 1 - chunking.window, 0) : at + 1])):
-                rolling ^= (value << age | value >> 64 - age) % 2**64
-            if at == 0 or rolling % chunking.spacing == 0:
-                starts.append(at)
-        for start in starts:
-            end = min([at for at in starts if at >= start + chunking.min_lines], default=len(filled))
+        for start, end in runs_of([lines[number] for number in filled], chunking):
             content = tuple(lines[filled[start] : filled[end - 1] + 1])
             if content in seen:
                 gone.update(range(filled[start], [*filled, len(lines)][end]))
@@ -38,13 +56,39 @@ def one_after_the_other(texts, chunking):
     return results
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, spacing=4, min_lines=3)])
+@pytest.mark.parametrize(
+    "chunking",
+    [
+        Chunking(),
+        Chunking(window=3, spacing_bytes=900, min_lines=3, paragraph_words=None),
+        Chunking(window=1, min_lines=1, min_bytes=0),
+    ],
+)
 def test_equals_a_sequential_pass(spark, many_partitions, chunking):
     rng = random.Random(2)
-    pool = ["", " ", *(prose(rng, 3) for _ in range(7))]
+    pool = ["", " ", "é", *(prose(rng, n_words) for n_words in (1, 3, 3, 3, 3, 8, 20, 50, 51))]
     texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 25))) for _ in range(200)]
     expected = one_after_the_other(texts, chunking)
     assert expected != texts and cleaned(spark, texts, chunking) == expected
+    assert set("\n".join(expected).split("\n")) == set(pool)
+
+
+def test_a_passage_of_over_fifty_words_goes_whole_however_few_its_lines(spark):
+    rng = random.Random(4)
+    texts, expected = [], []
+    for shape in 10 * [(51,), (1, 50), (50, 1), (26, 26), (2, 48, 2), (24, 24, 24), (1, 70, 1, 1, 70, 1)]:
+        passage = [prose(rng, n_words) for n_words in shape]
+        for is_first in (True, False, False):
+            before, after = ([prose(rng, rng.randint(3, 60)) for _ in range(rng.randint(0, 3))] for _ in range(2))
+            texts.append("\n".join(before + passage + after))
+            expected.append(texts[-1] if is_first else "\n".join(before + after))
+    assert cleaned(spark, texts) == expected
+
+
+def test_short_lines_that_meet_again_by_chance_stay(spark):
+    rng = random.Random(5)
+    texts = ["\n".join(["Yes.", "No.", prose(rng, 40), "}", "}", prose(rng, 40), "The", "End"]) for _ in range(50)]
+    assert cleaned(spark, texts) == texts
 
 
 def test_a_shifted_passage_goes_and_its_surroundings_stay(spark):
@@ -61,12 +105,12 @@ def test_a_shifted_passage_goes_and_its_surroundings_stay(spark):
 
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_hash", lambda line: F.lit(0).cast("long"))
-    assert cleaned(spark, ["a\nb", "c\nd", "a\nB", "a\nb"]) == ["a\nb", "c\nd", "a\nB", ""]
+    assert cleaned(spark, ["a\nb", "c\nd", "a\nB", "a\nb"], ANY_SIZE) == ["a\nb", "c\nd", "a\nB", ""]
 
 
 def test_odd_texts_and_single_repeated_lines_stay(spark):
     texts = [*ODD_TEXTS, "one", "menu\nfirst page", "menu\nsecond page"]
-    assert cleaned(spark, texts) == texts
+    assert cleaned(spark, texts) == cleaned(spark, texts, ANY_SIZE) == texts
     assert cleaned(spark, []) == []
 
 
@@ -77,7 +121,7 @@ def test_a_very_long_text_and_its_copy(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (None, "c\nd"), (2, "c\nd")])
-    result = remove_repeated_chunks(with_clutter(docs, "row doc chunks lines gone N_LINES")).collect()
+    result = remove_repeated_chunks(with_clutter(docs, "row doc chunks lines gone N_LINES"), ANY_SIZE).collect()
     expected = [(1, "a\nb", 0), (1, "a\nb", 0), (2, "", 2), (2, "", 2), (None, "c\nd", 0)]
     assert sorted(((row.doc_id, row.text, row.n_removed_lines) for row in result), key=str) == expected
     assert {(row.chunks, row["odd.name"], row.n_lines) for row in result} == {("clutter", "clutter", 2)}

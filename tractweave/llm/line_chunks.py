@@ -1,9 +1,10 @@
 """Removing runs of lines that repeat anywhere in a corpus, with built-in Spark functions only.
 
-A rolling hash over the hashes of neighbouring lines decides where chunks begin. It looks at content
-alone, so a passage is cut at the same places wherever it stands. A chunk runs from a boundary to the
-first one at least ``min_lines`` further on. Chunks overlap where boundaries lie closer than that,
-because skipping a boundary would make the later ones depend on what precedes the passage.
+A rolling hash over the hashes of neighbouring lines picks some windows, and both ends of a picked window
+are boundaries. It looks at content alone, so a passage is cut at the same places wherever it stands. The
+chance of a pick grows with the window's bytes, so a few long lines are found as surely as many short ones.
+A chunk runs from a boundary to the first one that makes it large enough. Chunks overlap where boundaries
+lie closer than that, because skipping one would make the later ones depend on what precedes the passage.
 
 Hashes only rule chunks out. The remaining ones are grouped by their bytes, and the first of each
 group stays. Both steps are aggregations that combine before they shuffle, so no chunk is a hot key.
@@ -16,16 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
-from tractweave.llm.columns import document_key, let, positions, unpacked
+from tractweave.llm.columns import document_key, let, positions, running_totals, unpacked
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash covers ``window`` lines, and one gap in ``spacing`` is a boundary. Blank lines do not count."""
+    """How texts are cut. Blank lines do not count, and the others count with their line end.
+
+    The rolling hash covers ``window`` lines, and picks them with a chance of their bytes over ``spacing_bytes``.
+    A chunk has at least ``min_lines`` and ``min_bytes``, because in a large corpus smaller ones repeat by chance.
+    A line of more than ``paragraph_words`` is an unwrapped paragraph and also a chunk alone; None turns that off.
+    """
 
     window: int = 2
-    spacing: int = 2
+    spacing_bytes: int = 200
     min_lines: int = 2
+    min_bytes: int = 64
+    paragraph_words: int | None = 50
 
 
 def remove_repeated_chunks(
@@ -35,7 +43,8 @@ def remove_repeated_chunks(
 
     Adds or replaces ``n_lines``, ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``; all rows
     and other columns stay. Lines end at ``\\n``, and a chunk takes the blank lines after it along.
-    A text that loses nothing is unchanged, and a copy of an earlier text becomes empty.
+    A text that loses nothing is unchanged, a copy of an earlier text becomes empty, and every
+    filled line stays where it first occurs.
 
     Null texts, empty texts and those shorter than a chunk stay as they are; there is no limit on length.
     A null id comes first. Rows that agree in id and text are one document and get the same result.
@@ -75,10 +84,27 @@ def _lines(text: Column) -> Column:
 def _chunks(text: Column, chunking: Chunking) -> Column:
     """Each chunk's ``first`` and ``last`` filled line, the ``stop`` after its trailing blank lines, and its hash."""
 
+    def described(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("no"), _hash(line).alias("hash"), (F.octet_length(line) + 1).alias("n_bytes"))
+
+    def of_filled(lines: Column, filled: Column) -> Column:
+        def chunk(run: Column) -> Column:
+            return F.struct(
+                filled[run.start].no.alias("first"),
+                filled[run.end - 1].no.alias("last"),
+                F.coalesce(F.get(filled, run.end).no, F.size(lines)).alias("stop"),
+                F.xxhash64(F.slice(filled, run.start + 1, run.end - run.start).hash).alias("hash"),
+            )
+
+        offsets = F.array_prepend(running_totals(filled.n_bytes), 0)
+        runs = let(offsets, lambda offsets: _runs_between(_boundaries(filled, offsets, chunking), offsets, chunking))
+        if chunking.paragraph_words is not None:
+            runs = F.concat(runs, _paragraphs(lines, filled, chunking.paragraph_words))
+        return F.transform(_distinct(runs), chunk)
+
     def of_lines(lines: Column) -> Column:
-        numbered = F.transform(lines, lambda line, number: F.struct(number.alias("no"), _hash(line).alias("hash")))
-        filled = F.filter(numbered, lambda line: lines[line.no].rlike(r"\S"))
-        return let(filled, lambda filled: _between_boundaries(filled, F.size(lines), chunking))
+        filled = F.filter(F.transform(lines, described), lambda line: lines[line.no].rlike(r"\S"))
+        return let(filled, lambda filled: of_filled(lines, filled))
 
     return let(_lines(text), of_lines)
 
@@ -87,28 +113,15 @@ def _hash(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def _between_boundaries(filled: Column, n_lines: Column, chunking: Chunking) -> Column:
-    def is_boundary(at: Column) -> Column:
-        chosen = F.pmod(_rolling_hash(filled, at, chunking.window), F.lit(chunking.spacing)) == 0
-        return ((at == 0) | chosen) & (at + chunking.min_lines <= F.size(filled))
+def _boundaries(filled: Column, offsets: Column, chunking: Chunking) -> Column:
+    """The ends of the text and of every picked window, in order. ``offsets`` has the bytes before each position."""
 
-    def chunk(start: Column, end: Column) -> Column:
-        return F.struct(
-            filled[start].no.alias("first"),
-            filled[end - 1].no.alias("last"),
-            F.coalesce(F.get(filled, end).no, n_lines).alias("stop"),
-            F.xxhash64(F.slice(filled, start + 1, end - start).hash).alias("hash"),
-        )
+    def is_picked(at: Column) -> Column:
+        draw = F.pmod(_rolling_hash(filled, at, chunking.window), F.lit(chunking.spacing_bytes))
+        return draw < offsets[at + 1] - F.get(offsets, at + 1 - chunking.window)
 
-    def from_each(starts: Column) -> Column:
-        def from_one(start: Column, number: Column) -> Column:
-            following = F.slice(starts, number + 2, chunking.min_lines)
-            later = F.filter(following, lambda at: at >= start + chunking.min_lines)
-            return let(F.coalesce(F.array_min(later), F.size(filled)), lambda end: chunk(start, end))
-
-        return F.transform(starts, from_one)
-
-    return let(F.filter(positions(filled), is_boundary), from_each)
+    ends = F.transform(F.filter(positions(filled), is_picked), lambda at: F.array(at + 1 - chunking.window, at + 1))
+    return F.sort_array(F.array_union(F.flatten(ends), F.array(F.lit(0), F.size(filled))))
 
 
 def _rolling_hash(filled: Column, at: Column, window: int) -> Column:
@@ -121,6 +134,43 @@ def _rolling_hash(filled: Column, at: Column, window: int) -> Column:
     return reduce(lambda total, age: total.bitwiseXOR(rotated(age)), range(1, window), filled[at].hash)
 
 
+def _runs_between(boundaries: Column, offsets: Column, chunking: Chunking) -> Column:
+    """The shortest large enough run from each boundary to another. The last is also continued to the text's end."""
+    text_end = F.size(offsets) - 1
+    # A filled line has two bytes or more, so a run is large enough after this many boundaries.
+    reach = max(chunking.min_lines, chunking.min_bytes // 2 + 1)
+
+    def is_large(start: Column, end: Column) -> Column:
+        return (end - start >= chunking.min_lines) & (offsets[end] - offsets[start] >= chunking.min_bytes)
+
+    def from_each(boundaries: Column) -> Column:
+        def from_one(start: Column, number: Column) -> Column:
+            ends = F.filter(F.slice(boundaries, number + 2, reach), lambda end: is_large(start, end))
+            return _run(start, F.array_min(ends))
+
+        return F.transform(F.filter(boundaries, lambda start: is_large(start, text_end)), from_one)
+
+    def with_tail(runs: Column) -> Column:
+        return F.concat(runs, F.transform(F.slice(runs, -1, 1), lambda last: _run(last.start, text_end)))
+
+    return let(let(boundaries, from_each), with_tail)
+
+
+def _paragraphs(lines: Column, filled: Column, n_words: int) -> Column:
+    has_more_words = rf"^\s*+(?:\S++\s++){{{n_words:d}}}\S"
+    long_lines = F.filter(positions(filled), lambda at: lines[filled[at].no].rlike(has_more_words))
+    return F.transform(long_lines, lambda at: _run(at, at + 1))
+
+
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _distinct(runs: Column) -> Column:
+    """Each run once and in order. For structs, ``array_distinct`` takes quadratic time."""
+    return let(F.sort_array(runs), lambda runs: F.filter(runs, lambda run, at: ~run.eqNullSafe(F.get(runs, at - 1))))
+
+
 def _unique_by_hash(chunked: DataFrame) -> DataFrame:
     places = chunked.select("doc.*", F.posexplode_outer("chunks.hash").alias("number", "hash"))
     place = (F.min(name).alias(name) for name in ("id", "text_hash", "number"))
