@@ -8,6 +8,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import plan_of, with_clutter
 from tractweave.llm import jobs
+from tractweave.llm.canonical_urls import canonical_path
 from tractweave.llm.url_filter import UrlRule, judge_urls
 from tractweave.llm.wildcards import WildcardAutomaton
 
@@ -65,6 +66,21 @@ def test_the_job_on_hand_worked_urls(spark, tmp_path):
     assert "Exchange" not in plan_of(result) and plan_of(result).count("first_match(") == 1
 
 
+def test_no_spelling_of_a_url_evades_a_rule(spark):
+    same = ["ExAmple.org:8080/a/b", "me:x@y@example.org./a/b", "%45xample%2eorg:/%61/b", "example.org//a/./x/%2E%2e/b"]
+    same += ["example.org/../a/b/..", f"example.org{'/x' * 2000}{'/..' * 2000}/a/"]
+    others = ["example.org@example.net/a/b", "example.org/a%2Fb", "example.org/a/../b", "example.org/%2561/", "[::1]"]
+    rules = [UrlRule.site("block", "example.org", "/a/"), UrlRule("port", "allow", "*:8080", "*", 2, as_written=True)]
+    judged = sorted(judge_urls(pages(spark, [f"http://{url}" for url in same + others]), rules).collect())
+    assert [row.rule for row in judged] == ["port", *5 * ["example.org/a/"], *5 * [None]]
+
+
+def test_a_canonical_path_keeps_what_carries_meaning(spark):
+    cases = {"": "/", "/..": "/", "/.git/x/": "/.git/x/", "/a/...": "/a/...", "/%7Eé+%20%/%z%4": "/~é+%20%/%z%4"}
+    paths = pages(spark, list(cases))
+    assert_same_rows(paths.select("url", canonical_path(paths.url)), cases.items())
+
+
 def test_ties_literal_stars_repeats_and_clashing_columns(spark):
     rules = [UrlRule("first", "block", "a.*"), UrlRule("second", "allow", "*.b"), UrlRule.site("allow", "c", "/*")]
     urls = ["x://a.b", "x://a.b", "x://c/*1", "x://c/1"]

@@ -14,11 +14,11 @@ BYTE_BPE_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 1
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 SITE_RULES = (
-    url_filter.UrlRule.site("allow", "org"),
-    url_filter.UrlRule.site("block", "example.org", "/es/"),
-    url_filter.UrlRule.site("block", "example.org", "/en/1"),
-    url_filter.UrlRule.site("allow", "com", "/fr/"),
-    url_filter.UrlRule.site("block", "com", "/de/"),
+    url_filter.UrlRule.site("allow", "org", as_written=True),
+    url_filter.UrlRule.site("block", "example.org", "/es/", as_written=True),
+    url_filter.UrlRule.site("block", "example.org", "/en/1", as_written=True),
+    url_filter.UrlRule.site("allow", "com", "/fr/", as_written=True),
+    url_filter.UrlRule.site("block", "com", "/de/", as_written=True),
 )
 
 NEAREST_VECTORS_SQL = """

@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs by glob rules on their host and path.
+"""Allowing and blocking URLs by glob rules on their canonical host and path.
 
 All rules are packed into one bit-parallel automaton, which reads each URL once. Nothing is shuffled,
 so a host with most of the pages costs no more than any other.
@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractweave.llm.canonical_urls import canonical_host, canonical_path
 from tractweave.llm.columns import constant, lower_ascii, text_or_empty
 from tractweave.llm.wildcards import FIELD_END, WildcardAutomaton, escape
 
@@ -21,18 +22,22 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """Globs for the whole host and the whole path. The host ``*.example.org`` includes ``example.org`` itself."""
+    """Globs for the whole host and the whole path. The host ``*.example.org`` includes ``example.org`` itself.
+
+    They are matched against the canonical URL, so no other spelling evades them, unless the rule is ``as_written``.
+    """
 
     name: str
     verdict: str
     host: str = "*"
     path: str = "*"
     priority: int = 0
+    as_written: bool = False
 
     @classmethod
-    def site(cls, verdict: str, host: str, path: str = "/", priority: int = 1) -> "UrlRule":
+    def site(cls, verdict: str, host: str, path: str = "/", priority: int = 1, as_written: bool = False) -> "UrlRule":
         """A rule for a host and all its subdomains, and for the paths that start with ``path``."""
-        return cls(host + path, verdict, f"*.{escape(host)}", f"{escape(path)}*", priority)
+        return cls(host + path, verdict, f"*.{escape(host)}", f"{escape(path)}*", priority, as_written)
 
 
 # Words that mark a kind of site when they stand alone in a host name, between dots or hyphens.
@@ -68,7 +73,7 @@ def judge_urls(
 
     The host follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in lower case and
     any port left in. The path follows it up to ``?``, ``#`` or the end. Both are empty if the URL is
-    null or has no ``://``, and neither is limited in length.
+    null or has no ``://``, and neither is limited in length. Rules see their canonical forms.
 
     Among the rules that match, the highest priority wins, then the longest, then the first listed.
     Without one, ``rule`` is null and the verdict is ``default``. Every row is judged on its own.
@@ -76,18 +81,29 @@ def judge_urls(
     ranked = sorted(rules, key=lambda rule: (-rule.priority, -len(rule.host + rule.path)))
     if sum(len((rule.host + rule.path).encode()) for rule in ranked) > MAX_RULE_BYTES:
         raise ValueError(f"The rules are longer than {MAX_RULE_BYTES} bytes; join long lists of plain hosts instead")
-    # A dot before every host lets one glob match a domain and its subdomains.
-    globs = [(rule.host if rule.host.startswith("*") else f".{rule.host}", rule.path) for rule in ranked]
-    automaton = WildcardAutomaton(globs)
+    automaton = WildcardAutomaton(list(map(_globs, ranked)))
 
     @F.arrow_udf("int")
     def first_match(subjects: pa.Array) -> pa.Array:
         return pa.array(automaton.first_match(subjects))
 
-    url, end = text_or_empty(url_column), F.lit(bytes([FIELD_END]))
+    url = text_or_empty(url_column)
     host, path = lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
-    subject = F.concat(F.lit(b"."), host.cast("binary"), end, path.cast("binary"), end)
+    written = (host, path) if any(rule.as_written for rule in ranked) else (F.lit(""), F.lit(""))
+    subject = F.concat(_fields(canonical_host(host), canonical_path(path)), _fields(*written))
     outcomes = constant([[rule.name, rule.verdict] for rule in ranked], "array<array<string>>")
     outcome = F.get(outcomes, first_match(subject))
     verdict = F.coalesce(outcome[1], F.lit(default))
     return pages.withColumns({"host": host, "path": path, "rule": outcome[0], "verdict": verdict})
+
+
+def _fields(host: Column, path: Column) -> Column:
+    """A dot before the host lets one glob match a domain and its subdomains."""
+    end = F.lit(bytes([FIELD_END]))
+    return F.concat(F.lit(b"."), host.cast("binary"), end, path.cast("binary"), end)
+
+
+def _globs(rule: UrlRule) -> list[str]:
+    """Globs for the canonical host and path, and then for those as written."""
+    own = [rule.host if rule.host.startswith("*") else f".{rule.host}", rule.path]
+    return ["*", "*", *own] if rule.as_written else [*own, "*", "*"]
