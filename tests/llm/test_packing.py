@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
@@ -98,6 +99,13 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark, tokenizer_file, encode
     assert sorted(ids_of([sequence])) == sorted(2 * encode("same text") + encode("no id") + [1])
 
 
+@pytest.mark.parametrize("row", [(5, "the same row again"), (None, None)])
+def test_a_much_repeated_row_is_spread_over_the_shards(spark, tokenizer_file, encode, row):
+    packed = pack_documents(documents(spark, 10_000 * [row]), tokenizer_file, 1, SMALL)
+    tokens = [total for _, total in packed.groupBy(F.shiftright("sequence_id", 32)).sum("length").collect()]
+    assert sum(tokens) == 10_000 * len(encode(row[1])) and max(tokens) < sum(tokens) / 4
+
+
 def test_a_wide_end_id_and_an_empty_table(spark, tokenizer_file):
     assert ids_of(pack_documents(documents(spark, [""]), tokenizer_file, 70_000).collect()) == [70_000]
     assert pack_documents(documents(spark, []), tokenizer_file, 1).count() == 0

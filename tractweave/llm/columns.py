@@ -1,10 +1,10 @@
-"""Column expressions that the corpus operators share."""
+"""Columns and expressions that the corpus operators share."""
 
 import json
 import string
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add a ``serial`` that tells even identical rows apart. Sorting first makes a retried task assign the same."""
+    return rows.sortWithinPartitions(*rows.columns).withColumn("serial", F.monotonically_increasing_id())
+
+
 def unpacked(row: Column, names: Iterable[str], results: Mapping[str, Column]) -> list[Column]:
     """The fields of an input row that travelled as a struct, with ``results`` added or put in their place."""
     columns = {name.lower(): row[name].alias(name) for name in names}

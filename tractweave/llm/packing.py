@@ -6,6 +6,7 @@ ones. Windows of one length and similar attention cost then form a training step
 
 Spark hashes the chunks of all documents into shards of even, bounded size, and packs each on its
 own. A shard depends on the rows alone, so a retried task or another partitioning gives the same result.
+Only if the rows of one id would overfill a shard are chunks dealt by their place in the input instead.
 """
 
 from bisect import bisect_left, insort
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 from tractweave.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from tractweave.llm.byte_bpe import token_chunks
+from tractweave.llm.columns import with_serial
 from tractweave.llm.worker_memory import returning_memory
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "context_length long, step_id long, device long, ids binary"
 )
+# Even an empty text takes up room in its shard.
+_MIN_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -74,10 +78,12 @@ def pack_documents(
     packed, also if it is repeated or its id is null. Equal lengths are taken in the order of their
     ids. Other columns are ignored, and an empty table gives no pieces.
     """
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(text_column), F.lit(0)) + 1)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_bytes // layout.shard_bytes + 1))
+    n_bytes, n_bytes_under_one_id = _weigh(docs, id_column, text_column)
     chunks = token_chunks(docs, tokenizer_file, end_id, layout.tiers[0], id_column, text_column)
-    shards = chunks.withColumn("shard", shard).groupBy("shard")
+    draw = F.xxhash64("doc_id", "start", "ids")
+    if n_bytes_under_one_id > layout.shard_bytes:
+        chunks, draw = with_serial(chunks), F.xxhash64("serial")
+    shards = chunks.withColumn("shard", F.pmod(draw, F.lit(n_bytes // layout.shard_bytes + 1))).groupBy("shard")
     return shards.applyInArrow(lambda table: _pack_shard(table, layout), PIECE_SCHEMA)
 
 
@@ -92,6 +98,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _weigh(docs: DataFrame, id_column: str, text_column: str) -> tuple[int, int]:
+    """The bytes of all texts, and the most that stand under one repeated id."""
+    n_bytes = F.sum(F.greatest(F.octet_length(text_column), F.lit(_MIN_ROW_BYTES))).alias("n_bytes")
+    by_id = docs.groupBy(F.col(id_column).alias("id")).agg(n_bytes, F.count("*").alias("n_rows"))
+    return by_id.selectExpr("coalesce(sum(n_bytes), 0)", "coalesce(max(IF(n_rows > 1, n_bytes, 0)), 0)").first()
+
+
 @returning_memory
 def _pack_shard(chunks: pa.Table, layout: Layout) -> pa.Table:
     chunks = chunks.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
