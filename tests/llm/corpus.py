@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts are made up."""
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,16 @@ def with_clutter(table: DataFrame, names: str) -> DataFrame:
     return table.withColumns({name: F.lit("clutter") for name in [*names.split(), "odd.name"]})
 
 
+def given_at_most(n_rows: int, task: Callable) -> Callable:
+    """A task function that fails if its table has more rows than this."""
+
+    def checked(table, *arguments):
+        assert len(table) <= n_rows
+        return task(table, *arguments)
+
+    return checked
+
+
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -5,8 +5,8 @@ import pytest
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import with_clutter
-from tractweave.llm import jobs
+from tests.llm.corpus import given_at_most, with_clutter
+from tractweave.llm import jobs, top_k
 from tractweave.llm.top_k import quantize, search
 
 SPARSE = "id long, terms array<long>, weights array<long>"
@@ -47,6 +47,13 @@ def test_few_rows_repeats_nulls_and_huge_scores(spark):
     assert_same_rows(found, [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**40)), (1, 3, 3, -(2**40))])
 
 
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_search_tile", given_at_most(300, top_k._search_tile))
+    rows = 3000 * [(7, [0], [2])] + [(number, [0], [number]) for number in range(5)]
+    found = search(frame(spark, rows[-2:], SPARSE), frame(spark, rows, SPARSE), 5, block_postings=400)
+    assert_same_rows(found, all_pairs(rows[-2:], rows, 5))
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, [], SPARSE), frame(spark, [(1, [0], [1])], SPARSE)
     assert [search(*tables, 5).count() for tables in ((nothing, one), (one, nothing), (one, one))] == [0, 0, 0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import in_parallel
 from tractweave.llm.arrays import flat_values, offsets_of, row_numbers, runs
-from tractweave.llm.columns import positions
+from tractweave.llm.columns import positions, with_serial
 from tractweave.operators.tabular import top_per_group
 
 BLOCK_POSTINGS = 1 << 20
@@ -48,11 +48,11 @@ def search(queries: DataFrame, rows: DataFrame, k: int, block_postings: int = BL
     n_row_blocks = max(n_row_blocks, rows.sparkSession.sparkContext.defaultParallelism // n_query_blocks)
 
     def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        home = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int")
+        home = F.pmod(F.xxhash64(*table.columns), F.lit(n_own)).cast("int")
         return table.select("*", home.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     asking = dealt(queries.distinct(), "query_block", n_query_blocks, "row_block", n_row_blocks)
-    stored = dealt(rows, "row_block", n_row_blocks, "query_block", n_query_blocks)
+    stored = dealt(with_serial(rows), "row_block", n_row_blocks, "query_block", n_query_blocks).drop("serial")
     tiles = asking.withColumn("is_query", F.lit(True)).unionByName(stored.withColumn("is_query", F.lit(False)))
     best = tiles.groupBy("query_block", "row_block").applyInArrow(
         lambda tile: _search_tile(tile, k), "query_id long, id long, score long"
