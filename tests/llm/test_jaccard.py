@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter, words
+from tests.llm.corpus import ODD_TEXTS, documents, given_at_most, prose, with_clutter, words
 from tractweave.llm import jobs
-from tractweave.llm.jaccard import join, verify
+from tractweave.llm.columns import document_key
+from tractweave.llm.jaccard import join, sieve, verify
 from tractweave.llm.jaccard.candidates import allocate
 from tractweave.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tractweave.llm.jaccard.segments import Segments, Similarity
@@ -105,6 +106,13 @@ def test_a_large_group_of_near_copies_is_compared_in_linear_work(spark, monkeypa
     assert {row.component_id for row in found.collect()} == {0} and sum(seats) < 3 * len(texts)
 
 
+def test_a_much_repeated_row_is_spread_over_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_tally", given_at_most(600, sieve._tally))
+    texts = documents(spark, 3000 * [(4, "a b")]).select(document_key("doc_id", "text").alias("doc"), "text")
+    rows, distinct = sieve.sieve(texts, Similarity(), bucket_bytes=20_000)
+    assert (rows.count(), distinct.count()) == (3000, 1)
+
+
 def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
     long = prose(random.Random(11), 300_000)
     rows = [(7, long), (3, long + " more"), (4, "a b"), (4, "a b"), (None, "A  b")]

@@ -35,8 +35,9 @@ def sieve(texts: DataFrame, similarity: Similarity, bucket_bytes: int) -> tuple[
             for part in slices(batch["text"], bucket_bytes):
                 yield from _signatures_and_facts(batch[part], similarity, n_buckets).to_batches()
 
+    rows = texts.select("doc.*", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
     # Sorting brings copies together, and gives a retried task the same batches.
-    rows = texts.select("doc.*", F.unhex(F.sha2("text", 256)).alias("digest"), "text").sortWithinPartitions("text_hash")
+    rows = rows.sortWithinPartitions("text_hash", "id", "digest")
     sent = rows.mapInArrow(send, f"bucket long, signatures array<int>, owners array<long>, {_FACTS}")
     tallied = stage(sent.groupBy("bucket").applyInArrow(_tally, f"{_FACTS}, n_shared long"), "segment-tallies")
 
@@ -61,8 +62,9 @@ def _signatures_and_facts(rows: pa.RecordBatch, similarity: Similarity, n_bucket
     owners = np.repeat(text_hashes, n_filled)
     signatures = scramble(_salt_common(signatures, owners))
     sent = parcels("bucket", (signatures >> 32) % n_buckets, signatures=signatures.astype(np.int32), owners=owners)
+    identities = scramble(rows["id"].fill_null(0).to_numpy() + text_hashes[text_of_row])
     facts = {
-        "bucket": scramble(rows["id"].fill_null(0).to_numpy() + text_hashes[text_of_row]) % n_buckets,
+        "bucket": scramble(identities + np.arange(len(rows))) % n_buckets,
         **{name: rows[name] for name in ("id", "text_hash", "digest")},
         **{"size": size[text_of_row], "n_filled": n_filled[text_of_row], "spare": spare[text_of_row]},
     }
