@@ -31,6 +31,8 @@ PIECE_SCHEMA = (
 )
 # Even an empty text takes up room in its shard.
 _MIN_ROW_BYTES = 16
+# Every tokenizing task starts with an empty word cache, so small partitions are merged up to about this size.
+_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,7 @@ def pack_documents(
     ids. Other columns are ignored, and an empty table gives no pieces.
     """
     n_bytes, n_bytes_under_one_id = _weigh(docs, id_column, text_column)
+    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES + 1))
     chunks = token_chunks(docs, tokenizer_file, end_id, layout.tiers[0], id_column, text_column)
     draw = F.xxhash64("doc_id", "start", "ids")
     if n_bytes_under_one_id > layout.shard_bytes:
