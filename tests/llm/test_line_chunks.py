@@ -11,8 +11,6 @@ from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, plan_
 from tractweave.llm import jobs, line_chunks
 from tractweave.llm.line_chunks import Chunking, remove_repeated_chunks
 
-ANY_SIZE = Chunking(min_bytes=0)
-
 
 def cleaned(spark, texts, chunking=Chunking()):
     return [row.text for row in sorted(remove_repeated_chunks(documents(spark, texts), chunking).collect())]
@@ -34,7 +32,7 @@ def runs_of(lines, chunking):
             boundaries |= {start, end}
     runs = {}
     for start, end in combinations(sorted(boundaries), 2):
-        if start not in runs and end - start >= chunking.min_lines and size(start, end) >= chunking.min_bytes:
+        if start not in runs and end - start >= chunking.min_lines:
             runs[start] = end
     tail = [(max(runs), len(lines))] if runs else []
     alone = [(at, at + 1) for at, line in enumerate(lines) if len(line.split()) > (chunking.paragraph_words or inf)]
@@ -61,7 +59,7 @@ def one_after_the_other(texts, chunking):
     [
         Chunking(),
         Chunking(window=3, spacing_bytes=900, min_lines=3, paragraph_words=None),
-        Chunking(window=1, min_lines=1, min_bytes=0),
+        Chunking(window=1, min_lines=1),
     ],
 )
 def test_equals_a_sequential_pass(spark, many_partitions, chunking):
@@ -85,10 +83,12 @@ def test_a_passage_of_over_fifty_words_goes_whole_however_few_its_lines(spark):
     assert cleaned(spark, texts) == expected
 
 
-def test_short_lines_that_meet_again_by_chance_stay(spark):
+@pytest.mark.parametrize("n_copies", [2, 300])
+def test_a_repeated_block_goes_however_few_its_bytes(spark, n_copies):
     rng = random.Random(5)
-    texts = ["\n".join(["Yes.", "No.", prose(rng, 40), "}", "}", prose(rng, 40), "The", "End"]) for _ in range(50)]
-    assert cleaned(spark, texts) == texts
+    own = [[prose(rng, 40) for _ in range(4)] for _ in range(n_copies)]
+    texts = ["\n".join([*lines[:2], "Share this.", "Top", *lines[2:]]) for lines in own]
+    assert cleaned(spark, texts) == [texts[0], *map("\n".join, own[1:])]
 
 
 def test_a_shifted_passage_goes_and_its_surroundings_stay(spark):
@@ -105,12 +105,12 @@ def test_a_shifted_passage_goes_and_its_surroundings_stay(spark):
 
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_hash", lambda line: F.lit(0).cast("long"))
-    assert cleaned(spark, ["a\nb", "c\nd", "a\nB", "a\nb"], ANY_SIZE) == ["a\nb", "c\nd", "a\nB", ""]
+    assert cleaned(spark, ["a\nb", "c\nd", "a\nB", "a\nb"]) == ["a\nb", "c\nd", "a\nB", ""]
 
 
 def test_odd_texts_and_single_repeated_lines_stay(spark):
     texts = [*ODD_TEXTS, "one", "menu\nfirst page", "menu\nsecond page"]
-    assert cleaned(spark, texts) == cleaned(spark, texts, ANY_SIZE) == texts
+    assert cleaned(spark, texts) == texts
     assert cleaned(spark, []) == []
 
 
@@ -121,7 +121,7 @@ def test_a_very_long_text_and_its_copy(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (None, "c\nd"), (2, "c\nd")])
-    result = remove_repeated_chunks(with_clutter(docs, "row doc chunks lines gone N_LINES"), ANY_SIZE).collect()
+    result = remove_repeated_chunks(with_clutter(docs, "row doc chunks lines gone N_LINES")).collect()
     expected = [(1, "a\nb", 0), (1, "a\nb", 0), (2, "", 2), (2, "", 2), (None, "c\nd", 0)]
     assert sorted(((row.doc_id, row.text, row.n_removed_lines) for row in result), key=str) == expected
     assert {(row.chunks, row["odd.name"], row.n_lines) for row in result} == {("clutter", "clutter", 2)}

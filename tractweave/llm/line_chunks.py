@@ -25,14 +25,13 @@ class Chunking:
     """How texts are cut. Blank lines do not count, and the others count with their line end.
 
     The rolling hash covers ``window`` lines, and picks them with a chance of their bytes over ``spacing_bytes``.
-    A chunk has at least ``min_lines`` and ``min_bytes``, because in a large corpus smaller ones repeat by chance.
+    A chunk has at least ``min_lines``, however few bytes they hold.
     A line of more than ``paragraph_words`` is an unwrapped paragraph and also a chunk alone; None turns that off.
     """
 
     window: int = 2
     spacing_bytes: int = 200
     min_lines: int = 2
-    min_bytes: int = 64
     paragraph_words: int | None = 50
 
 
@@ -137,15 +136,13 @@ def _rolling_hash(filled: Column, at: Column, window: int) -> Column:
 def _runs_between(boundaries: Column, offsets: Column, chunking: Chunking) -> Column:
     """The shortest large enough run from each boundary to another. The last is also continued to the text's end."""
     text_end = F.size(offsets) - 1
-    # A filled line has two bytes or more, so a run is large enough after this many boundaries.
-    reach = max(chunking.min_lines, chunking.min_bytes // 2 + 1)
 
     def is_large(start: Column, end: Column) -> Column:
-        return (end - start >= chunking.min_lines) & (offsets[end] - offsets[start] >= chunking.min_bytes)
+        return end - start >= chunking.min_lines
 
     def from_each(boundaries: Column) -> Column:
         def from_one(start: Column, number: Column) -> Column:
-            ends = F.filter(F.slice(boundaries, number + 2, reach), lambda end: is_large(start, end))
+            ends = F.filter(F.slice(boundaries, number + 2, chunking.min_lines), lambda end: is_large(start, end))
             return _run(start, F.array_min(ends))
 
         return F.transform(F.filter(boundaries, lambda start: is_large(start, text_end)), from_one)
