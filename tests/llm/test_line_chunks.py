@@ -58,8 +58,9 @@ def one_after_the_other(texts, chunking):
     "chunking",
     [
         Chunking(),
+        Chunking(spacing_bytes=200),
         Chunking(window=3, spacing_bytes=900, min_lines=3, paragraph_words=None),
-        Chunking(window=1, min_lines=1),
+        Chunking(window=1, spacing_bytes=200, min_lines=1),
     ],
 )
 def test_equals_a_sequential_pass(spark, many_partitions, chunking):
@@ -71,10 +72,12 @@ def test_equals_a_sequential_pass(spark, many_partitions, chunking):
     assert set("\n".join(expected).split("\n")) == set(pool)
 
 
-def test_a_passage_of_over_fifty_words_goes_whole_however_few_its_lines(spark):
+def test_a_passage_of_over_fifty_words_goes_whole_however_few_or_short_its_lines(spark):
     rng = random.Random(4)
     texts, expected = [], []
-    for shape in 10 * [(51,), (1, 50), (50, 1), (26, 26), (2, 48, 2), (24, 24, 24), (1, 70, 1, 1, 70, 1)]:
+    long_lines = [(51,), (1, 50), (50, 1), (26, 26), (2, 48, 2), (24, 24, 24), (1, 70, 1, 1, 70, 1)]
+    short_lines = [18 * (3,), 9 * (6,), 7 * (8,)]
+    for shape in 10 * long_lines + 10 * short_lines:
         passage = [prose(rng, n_words) for n_words in shape]
         for is_first in (True, False, False):
             before, after = ([prose(rng, rng.randint(3, 60)) for _ in range(rng.randint(0, 3))] for _ in range(2))
@@ -91,6 +94,13 @@ def test_a_repeated_block_goes_however_few_its_bytes(spark, n_copies):
     assert cleaned(spark, texts) == [texts[0], *map("\n".join, own[1:])]
 
 
+def test_pairs_of_short_lines_go_wherever_they_stand(spark):
+    rng = random.Random(5)
+    own = [(prose(rng, 40), prose(rng, 40)) for _ in range(50)]
+    texts = ["\n".join(["Yes.", "No.", first, "}", "}", second, "The", "End"]) for first, second in own]
+    assert cleaned(spark, texts) == [texts[0], *map("\n".join, own[1:])]
+
+
 def test_a_shifted_passage_goes_and_its_surroundings_stay(spark):
     rng = random.Random(3)
     passage = [prose(rng, 8) for _ in range(30)]

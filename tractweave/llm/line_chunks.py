@@ -1,8 +1,8 @@
 """Removing runs of lines that repeat anywhere in a corpus, with built-in Spark functions only.
 
 A rolling hash over the hashes of neighbouring lines picks some windows, and both ends of a picked window
-are boundaries. It looks at content alone, so a passage is cut at the same places wherever it stands. The
-chance of a pick grows with the window's bytes, so a few long lines are found as surely as many short ones.
+are boundaries. It looks at content alone, so a passage is cut at the same places wherever it stands. By
+default every window is picked, because a repeated passage that holds no two boundaries would be missed.
 A chunk runs from a boundary to the first one that makes it large enough. Chunks overlap where boundaries
 lie closer than that, because skipping one would make the later ones depend on what precedes the passage.
 
@@ -25,12 +25,13 @@ class Chunking:
     """How texts are cut. Blank lines do not count, and the others count with their line end.
 
     The rolling hash covers ``window`` lines, and picks them with a chance of their bytes over ``spacing_bytes``.
+    At 1 all are picked and repeats go whole. A wider spacing makes fewer chunks, but misses repeats among short lines.
     A chunk has at least ``min_lines``, however few bytes they hold.
     A line of more than ``paragraph_words`` is an unwrapped paragraph and also a chunk alone; None turns that off.
     """
 
     window: int = 2
-    spacing_bytes: int = 200
+    spacing_bytes: int = 1
     min_lines: int = 2
     paragraph_words: int | None = 50
 
