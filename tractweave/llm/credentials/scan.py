@@ -27,17 +27,17 @@ def redact_secrets(
     A text without secrets is unchanged, also if it is null or empty; there is no limit on length. A null
     path counts as empty. Every row is scanned on its own, and other columns stay.
     """
-    row, values, gaps = F.col("row"), F.col("values"), F.col("gaps")
+    # Inside an array the row is safe from the pruning of nested columns, which loses fields between generators.
+    rows, row = docs.select(F.array(F.struct("*")).alias("row")), F.element_at("row", 1)
     text = text_or_empty(row[text_column])
     path = text_or_empty(row[path_column].cast("string")) if path_column else F.lit("")
 
-    def finding(end: Column, number: Column) -> Column:
-        value, reach = values[number], F.lit(CONTEXT_CHARS)
-        sides = F.array(F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
+    def finding(utf8: Column, candidate: Column) -> Column:
+        value = candidate.value
         return let(
-            let(sides, lambda sides: forest.probability(value, sides[0], sides[1], path)),
+            let(_sides(utf8, candidate), lambda sides: forest.probability(value, sides[0], sides[1], path)),
             lambda probability: F.struct(
-                (end - F.length(value)).alias("start"),
+                candidate.start.alias("start"),
                 F.length(value).alias("length"),
                 F.coalesce(format_of(value), F.lit("generic")).alias("kind"),
                 probability.alias("probability"),
@@ -45,18 +45,59 @@ def redact_secrets(
             ),
         )
 
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = evaluate_once(rows, values=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    rows = evaluate_once(rows, gaps=F.when(F.size(values) > 0, F.split(text, CANDIDATE)))
-    ends = running_totals(F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value)))
-    rows = evaluate_once(rows, findings=F.transform(ends, finding))
+    rows = evaluate_once(rows, candidates=_candidates(text))
+    findings = let(text.cast("binary"), lambda utf8: F.transform("candidates", lambda found: finding(utf8, found)))
+    rows = evaluate_once(rows, findings=findings)
+    secrets = F.filter("candidates", lambda _, number: F.col("findings")[number].is_secret)
+    rows = evaluate_once(rows, gaps=_gaps(secrets, F.octet_length(text)))
 
-    n_secrets = F.size(F.filter("findings", lambda found: found.is_secret)).cast("long")
-    shown = F.zip_with(values, "findings", lambda value, found: F.when(found.is_secret, MASK).otherwise(value))
-    masked = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
+    n_secrets = (F.size("gaps") - 1).cast("long")
+    shown = let(text.cast("binary"), lambda utf8: F.transform("gaps", lambda gap: _cut(utf8, gap.first, gap.stop)))
     results = {
-        text_column: F.when(n_secrets > 0, masked).otherwise(row[text_column]),
+        text_column: F.when(n_secrets > 0, F.array_join(shown, MASK)).otherwise(row[text_column]),
         "findings": F.col("findings"),
         "n_secrets": n_secrets,
     }
     return rows.select(unpacked(row, docs.columns, results))
+
+
+def _candidates(text: Column) -> Column:
+    """Each candidate's ``start`` in characters, its bytes from ``first`` to before ``stop``, and its ``value``."""
+
+    def located(values: Column, gaps: Column) -> Column:
+        steps = F.transform(values, lambda value, number: F.concat(gaps[number], value))
+        ends, stops = (running_totals(F.transform(steps, size)) for size in (F.length, F.octet_length))
+        return F.transform(
+            F.arrays_zip(values.alias("value"), ends.alias("end"), stops.alias("stop")),
+            lambda found: F.struct(
+                (found.end - F.length(found.value)).alias("start"),
+                (found.stop - F.octet_length(found.value)).alias("first"),
+                found.stop.alias("stop"),
+                found.value.alias("value"),
+            ),
+        )
+
+    def of_values(values: Column) -> Column:
+        return let(F.when(F.size(values) > 0, F.split(text, CANDIDATE)), lambda gaps: located(values, gaps))
+
+    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), of_values)
+
+
+def _sides(utf8: Column, candidate: Column) -> Column:
+    """The text before and after a candidate, other candidates included."""
+    # A character has at most four bytes, so one that is cut in two lies beyond the window.
+    n_chars, n_bytes = F.lit(CONTEXT_CHARS), 4 * CONTEXT_CHARS
+    before = _cut(utf8, F.greatest(candidate.first - n_bytes, F.lit(0)), candidate.first)
+    after = _cut(utf8, candidate.stop, candidate.stop + n_bytes)
+    return F.array(F.right(before, n_chars), F.left(after, n_chars))
+
+
+def _gaps(secrets: Column, n_bytes: Column) -> Column:
+    """The bytes before, between and after the secrets."""
+    firsts, stops = F.array_prepend(secrets.stop, 0), F.array_append(secrets.first, n_bytes)
+    return F.zip_with(firsts, stops, lambda first, stop: F.struct(first.alias("first"), stop.alias("stop")))
+
+
+def _cut(utf8: Column, first: Column, stop: Column) -> Column:
+    """The text between two byte positions. Cutting by characters would walk the text from its start each time."""
+    return F.make_valid_utf8(F.substring(utf8, first + 1, stop - first).cast("string"))
