@@ -5,18 +5,27 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 80
 
-_KEY_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)"
+_KEY_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer)"
 _PRIVATE_KEY_START = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _PRIVATE_KEY = (
     _PRIVATE_KEY_START
     + r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{1,40}-----|(?:\s*+[A-Za-z0-9+/=]{16,}+)*+)"
 )
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{3,}+(?=@)"
-_ASSIGNED_VALUE = (
-    rf"""(?<=[=:>] ?["']?)(?<={_KEY_NAME}["']? ?(?:=>?|:=?) ?["']?)[^\s"'`,;=>][^\s"'`,;]{{5,}}+"""
+_LONG_TOKEN = rf"(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]{{20,}}+(?:\.[\w+/-]{{16,}}+)*+(?:(?<!{_KEY_NAME})==?)?"
+_AFTER_KEY = rf"""(?=[\h"'=:])(?<={_KEY_NAME})["']?"""
+_SIGN = r"(?:=>?|:=?)"
+_BARE_VALUE = r"""[^\s"'`,;=>][^\s"'`,;]{5,}"""
+_QUOTED_VALUE = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.){{6,}}+(?={quote})" for quote in "\"'`")
+
+# A match is a candidate, after any operator and opening quote in group 1. Each pattern is searched for on its own,
+# so that a harmless phrase which the second finds, in quotes or in prose, cannot hide a secret from the first.
+CANDIDATES = (
+    rf"""{_PRIVATE_KEY}|({_AFTER_KEY}\h*+{_SIGN}\h*+["']?)(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_BARE_VALUE})"""
+    rf"|(?<![\w+/-])(?:{_URL_PASSWORD}|{_LONG_TOKEN})",
+    rf"""({_AFTER_KEY}(?>\h*+{_SIGN}|\h++is[\h:]|\h)\h*+["'`]?)(?!{_PRIVATE_KEY_START}|{_URL_PASSWORD})"""
+    rf"(?:{_QUOTED_VALUE}|{_BARE_VALUE}(?<!{_KEY_NAME}{_SIGN}))",
 )
-_LONG_TOKEN = r"(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]{20,}+(?:\.[\w-]{16,}+)*+={0,2}"
-CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
 # Published formats of credentials.
 FORMATS = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractweave.execution import evaluate_once
 from tractweave.llm.columns import let, running_totals, text_or_empty, unpacked
-from tractweave.llm.credentials.features import CANDIDATE, CONTEXT_CHARS, format_of
+from tractweave.llm.credentials.features import CANDIDATES, CONTEXT_CHARS, format_of
 from tractweave.llm.credentials.forest import Forest
 
 MASK = "[REDACTED]"
@@ -22,7 +22,8 @@ def redact_secrets(
 
     There is a finding for each candidate, with its ``start`` and ``length`` in characters of the
     original text, counted from 0, its ``kind``, its ``probability`` and ``is_secret``. A probability equal
-    to ``min_probability`` counts. Findings never hold the secret itself.
+    to ``min_probability`` counts. Findings never hold the secret itself. They can overlap, as a quoted value and
+    its first word do. Secrets that overlap get one mask and count once in ``n_secrets``.
 
     A text without secrets is unchanged, also if it is null or empty; there is no limit on length. A null
     path counts as empty. Every row is scanned on its own, and other columns stay.
@@ -62,40 +63,60 @@ def redact_secrets(
 
 
 def _candidates(text: Column) -> Column:
-    """Each candidate's ``start`` in characters, its bytes from ``first`` to before ``stop``, and its ``value``."""
+    """What any of the patterns finds, in order and each stretch of text once."""
 
-    def located(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, number: F.concat(gaps[number], value))
-        ends, stops = (running_totals(F.transform(steps, size)) for size in (F.length, F.octet_length))
-        return F.transform(
-            F.arrays_zip(values.alias("value"), ends.alias("end"), stops.alias("stop")),
-            lambda found: F.struct(
-                (found.end - F.length(found.value)).alias("start"),
-                (found.stop - F.octet_length(found.value)).alias("first"),
-                found.stop.alias("stop"),
-                found.value.alias("value"),
-            ),
+    def distinct(found: Column) -> Column:
+        def is_repeated(own: Column, following: Column) -> Column:
+            return own.first.eqNullSafe(following.first) & own.stop.eqNullSafe(following.stop)
+
+        return F.filter(found, lambda own, at: ~is_repeated(own, F.get(found, at + 1)))
+
+    return let(F.sort_array(F.concat(*(_matches(text, pattern) for pattern in CANDIDATES))), distinct)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """Each ``value`` with its ``start`` in characters, its bytes from ``first`` up to ``stop``, and its ``lead``."""
+
+    def described(found: Column) -> Column:
+        value = F.substr(found.match, F.length(found.lead) + 1)
+        return F.struct(
+            (found.end - F.length(value)).alias("start"),
+            (found.stop - F.octet_length(value)).alias("first"),
+            found.stop.alias("stop"),
+            found.lead.alias("lead"),
+            value.alias("value"),
         )
 
-    def of_values(values: Column) -> Column:
-        return let(F.when(F.size(values) > 0, F.split(text, CANDIDATE)), lambda gaps: located(values, gaps))
+    def located(matches: Column, gaps: Column) -> Column:
+        steps = F.transform(matches, lambda match, number: F.concat(gaps[number], match))
+        ends, stops = (running_totals(F.transform(steps, size)) for size in (F.length, F.octet_length))
+        leads = F.regexp_extract_all(text, F.lit(pattern), 1)
+        parts = F.arrays_zip(matches.alias("match"), leads.alias("lead"), ends.alias("end"), stops.alias("stop"))
+        return F.transform(parts, described)
+
+    def if_any(matches: Column) -> Column:
+        found = let(F.split(text, pattern), lambda gaps: located(matches, gaps))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), of_values)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
 def _sides(utf8: Column, candidate: Column) -> Column:
-    """The text before and after a candidate, other candidates included."""
+    """The text before and after a candidate, other candidates included. Blanks that align it count as one."""
     # A character has at most four bytes, so one that is cut in two lies beyond the window.
     n_chars, n_bytes = F.lit(CONTEXT_CHARS), 4 * CONTEXT_CHARS
-    before = _cut(utf8, F.greatest(candidate.first - n_bytes, F.lit(0)), candidate.first)
+    lead_start = candidate.first - F.octet_length(candidate.lead)
+    before = _cut(utf8, F.greatest(lead_start - n_bytes, F.lit(0)), lead_start)
+    before = F.concat(before, F.regexp_replace(candidate.lead, r"\h+", " "))
     after = _cut(utf8, candidate.stop, candidate.stop + n_bytes)
     return F.array(F.right(before, n_chars), F.left(after, n_chars))
 
 
 def _gaps(secrets: Column, n_bytes: Column) -> Column:
-    """The bytes before, between and after the secrets."""
-    firsts, stops = F.array_prepend(secrets.stop, 0), F.array_append(secrets.first, n_bytes)
-    return F.zip_with(firsts, stops, lambda first, stop: F.struct(first.alias("first"), stop.alias("stop")))
+    """The bytes before, between and after the secrets. Those that overlap have none between them."""
+    firsts, stops = F.array_prepend(F.sort_array(secrets.stop), 0), F.array_append(secrets.first, n_bytes)
+    gaps = F.zip_with(firsts, stops, lambda first, stop: F.struct(first.alias("first"), stop.alias("stop")))
+    return F.filter(gaps, lambda gap: gap.first <= gap.stop)
 
 
 def _cut(utf8: Column, first: Column, stop: Column) -> Column:
