@@ -65,6 +65,17 @@ def test_hand_worked_pages(spark, data_root, is_fitted):
         assert weights.score(token) >= 0 if token.kind in (WORDS, LINK_WORDS) else weights.score(token) < 0
 
 
+@pytest.mark.parametrize("is_fitted", [False, True])
+def test_a_story_in_several_articles_stays_whole(spark, data_root, is_fitted):
+    rng = random.Random(15)
+    stories = [[prose(rng, n_words) for n_words in shape] for shape in [(100, 90), (90, 100), (40, 200, 30)]]
+    sources = ["".join(f"<article><p>{part}</p></article>\n" for part in story) for story in stories]
+    sources = [f"<main>{source}<article><p>A teaser</p></article></main><div>Small print</div>" for source in sources]
+    sample = jobs.read_table(spark, str(data_root / "sf0.01"), "pages")
+    weights = fit_weights(label_by_markup(sample)) if is_fitted else Weights()
+    assert texts(extract_main_text(pages(spark, sources), weights)) == list(map("\n\n".join, stories))
+
+
 def test_labels_teach_a_layout_that_has_no_hints(spark):
     rng, labelled = random.Random(14), []
     for _ in range(120):

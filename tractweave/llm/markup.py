@@ -69,7 +69,8 @@ def tokenize(page: str, use_hints: bool = True) -> list[Token]:
     """The tokens of a page, however malformed. Scripts, styles and comments leave none.
 
     With ``use_hints``, an element whose tag, role or class names it a menu, advert or the like is a single
-    token without text. If the page marks an article, tokens lie in it or outside it. Otherwise they are unmarked.
+    token without text. If the page marks an article, tokens lie in it or outside it. Otherwise they are unmarked,
+    as are those of any further article.
     """
     elements, events = _parse(page)
     if use_hints:
@@ -159,10 +160,14 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 
 def _mark_article(elements: list[_Element]) -> None:
-    """The article is the wordiest element marked as one, or else as the main part. Mere teasers do not count."""
+    """The article is the wordiest element marked as one, or else as the main part. Mere teasers do not count.
+
+    The story may go on in another article, so those stay unmarked and are judged by their words and tags.
+    """
     marked = [element for element in elements if (element.is_article or element.is_main) and not element.furniture]
     credible = [element for element in marked if element.has_main or 3 * element.n_words >= elements[0].n_words]
     article = max(credible, key=lambda element: (element.is_article, element.n_words), default=None)
     if article:
         for element in elements:
-            element.zone = ARTICLE if element is article else element.parent.zone if element.parent else OUTSIDE
+            zone = ARTICLE if element is article else element.parent.zone if element.parent else OUTSIDE
+            element.zone = UNMARKED if zone == OUTSIDE and element.is_article and not element.furniture else zone
