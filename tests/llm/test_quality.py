@@ -61,6 +61,14 @@ def test_each_stratum_gets_a_cutoff_that_respects_its_own_risk(spark):
     assert found[None].cutoffs == [1.0]
 
 
+def test_junk_that_is_rare_overall_gets_a_cutoff(spark):
+    kinds = 2000 * [("hot", True, [0.1, 0.1]), ("hot", False, [0.9, 0.1])]
+    kinds += 400 * [("small", True, [0.1, 0.1])] + 20 * [("small", False, [0.1, 0.9])]
+    rows = [(name, good, draw, scores) for draw, (name, good, scores) in enumerate(sorted(kinds))]
+    small = certify_cutoffs(frame(spark, rows, SCORED), 2, RiskTarget()).where("stratum = 'small'").first()
+    assert 0.1 < small.cutoffs[1] < 0.9 and small.n_rejected == 0
+
+
 def test_copies_of_one_good_text_certify_nothing(spark):
     rng = random.Random(9)
     texts = 400 * [prose(rng, 80)] + [prose(rng, 80).upper() for _ in range(100)]

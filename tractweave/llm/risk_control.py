@@ -22,8 +22,6 @@ _GRID = 200
 _EXCHANGE_RATES = (1024, 256, 64, 16, 4, 1, 0.25)
 # Scores are blurred by this much when cutoffs are proposed, which keeps the cutoffs clear of the good rows.
 _BLUR = 0.02
-# A rule that catches a smaller share of the bad rows stays off.
-_MIN_CATCH = 0.02
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,10 @@ def certify_cutoffs(labelled: DataFrame, n_rules: int, target: RiskTarget) -> Da
 
 
 def _propose(labelled: DataFrame, n_rules: int) -> list[list[float]]:
-    """Nested cutoffs, loosest first, from the histograms of the good and the bad rows' scores."""
+    """Nested cutoffs, loosest first, from the histograms of the good and the bad rows' scores.
+
+    Any cutoff that gains is proposed, however rare the bad rows that it catches. The held-out rows then decide.
+    """
     scores = labelled.select("is_good", F.posexplode("scores").alias("rule", "score"))
     cells = scores.groupBy("is_good", "rule", F.round(F.col("score") * _GRID).cast("int")).count()
     bad, good = histograms = np.zeros((2, n_rules, _GRID + 1))
@@ -119,6 +120,6 @@ def _propose(labelled: DataFrame, n_rules: int) -> list[list[float]]:
     ladder = [np.ones(n_rules)]
     for rate in _EXCHANGE_RATES:
         gains = (bad - rate * good) @ beyond
-        is_useful = gains.max(axis=1) > _MIN_CATCH * bad.sum(axis=1)
+        is_useful = gains.max(axis=1) > 0
         ladder.append(np.minimum(ladder[-1], np.where(is_useful, grid[gains.argmax(axis=1)], 1)))
     return np.array(ladder).tolist()
