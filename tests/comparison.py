@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -66,3 +67,17 @@ def output_rows(spark: SparkSession, operator: str, run: Callable[[], object]) -
             if metric.name() == "number of output rows":
                 counts[metric.accumulatorId()] = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
     return sum(counts.values())
+
+
+def stage_metrics(spark: SparkSession, metric: str, run: Callable[[], object]) -> list[int]:
+    """One of Spark's task metrics, summed over the tasks of each stage that ``run`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage)]

@@ -122,8 +122,8 @@ def in_full_tasks(layer: DataFrame) -> DataFrame:
 def polygon_cells(layer: DataFrame, keep: Sequence[str], cell_size: str = "own_size") -> DataFrame:
     """One row per ``strip`` and ``CELL`` that its bounds reach, on a grid of any size (given as SQL)."""
     strips = layer.selectExpr(*keep, f"{cell_size} AS cell_size", "explode(strips) AS strip")
-    columns = "floor(strip.west / cell_size)" if cell_size == "own_size" else _span("strip.west", "strip.east")
-    rows = _span("strip.south", "strip.north")
+    columns = "floor(strip.west / cell_size)" if cell_size == "own_size" else span("strip.west", "strip.east")
+    rows = span("strip.south", "strip.north")
     return strips.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y")
 
 
@@ -153,7 +153,7 @@ def cells_in_reach(points: DataFrame, cell_size: str, reach: str) -> DataFrame:
     """One row per point and ``CELL`` in the square that extends ``reach`` to each side of it."""
     points = points.selectExpr("*", f"{cell_size} AS cell_size")
     for axis in "xy":
-        points = points.selectExpr("*", f"{_span(f'{axis} - {reach}', f'{axis} + {reach}')} AS cell_{axis}")
+        points = points.selectExpr("*", f"{span(f'{axis} - {reach}', f'{axis} + {reach}')} AS cell_{axis}")
     return points
 
 
@@ -162,5 +162,6 @@ def metres(length: float) -> str:
     return f"{float(length)!r}D"
 
 
-def _span(low: str, high: str) -> str:
+def span(low: str, high: str) -> str:
+    """SQL for a column that repeats its row for each cell between two coordinates."""
     return f"explode(sequence(floor(({low}) / cell_size), floor(({high}) / cell_size)))"

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import fanned_out
 from tractweave.functions.segments import height, mean_above_zero, mean_clamped
 from tractweave.operators import grid
 from tractweave.operators.grid import CELL, metres
@@ -27,16 +26,7 @@ def overlay(left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_k
     Each side's ``keep`` columns must identify its polygons, and the two sides' names must differ.
     Pairs that do not overlap come out within rounding error of 0, so callers apply a threshold.
     """
-    keep, levels = [*left_keep, *right_keep], ["left_size", "right_size"]
-    left_sizes, right_sizes = (grid.every_size(grid.cell_sizes(layer)) for layer in (left, right))
-    lefts = grid.in_full_tasks(left).selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size")
-    rights = right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size")
-    # Two polygons meet on the coarser of their two grids.
-    a = grid.polygon_cells(lefts, [*left_keep, *levels], "greatest(left_size, right_size)")
-    b = grid.polygon_cells(rights, [*right_keep, *levels], "greatest(left_size, right_size)")
-    strips = _strip_pairs(a, b.hint(grid.join_hint(right)), [*levels, *CELL])
-    # A pair of strips counts only in the southernmost cell that both reach.
-    strips = strips.where("floor(greatest(strip.south, other.south) / cell_size) = cell_y")
+    keep, strips = [*left_keep, *right_keep], _close_strips(left, right, left_keep, right_keep)
     # The ground south of both edges is that south of the first, less where it rises above the
     # second. The first part cancels between the other polygon's northern and southern edges.
     area = f"-sign * width * {mean_above_zero('a0 - b0', 'a1 - b1')}"
@@ -49,9 +39,17 @@ def overlay_by_cell(
     """Like :func:`overlay`, but split by the ``cell_x`` and ``cell_y`` of a regular grid."""
     keep = [*left_keep, *right_keep, "cell_x", "cell_y"]
     size = metres(cell_size)
-    a, b = grid.polygon_cells(left, left_keep, size), grid.polygon_cells(right, right_keep, size)
+    # Strips are paired before they are repeated for each cell, so that the repeats are never shuffled.
+    cells = (
+        _close_strips(left, right, left_keep, right_keep)
+        .where("floor(greatest(strip.west, other.west) / cell_size) = cell_x")
+        .selectExpr(*left_keep, *right_keep, "strip", "other", f"{size} AS cell_size")
+    )
+    for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
+        shared = grid.span(f"greatest(strip.{low}, other.{low})", f"least(strip.{high}, other.{high})")
+        cells = cells.selectExpr("*", f"{shared} AS cell_{axis}")
     # The lower of two edges is straight on either side of the point where they cross.
-    halves = _edge_pairs(_strip_pairs(a, fanned_out(b), CELL), keep).selectExpr(
+    halves = _edge_pairs(cells, keep).selectExpr(
         "*",
         "IF((a0 - b0) * (a1 - b1) < 0, (a0 - b0) / ((a0 - b0) - (a1 - b1)), 0D) AS part",
         "least(a0 + part * (a1 - a0), b0 + part * (b1 - b0)) AS bend",
@@ -78,6 +76,20 @@ def cut_by_grid(layer: DataFrame, keep: Sequence[str], cell_size: float) -> Data
     )
 
 
+def _close_strips(left: DataFrame, right: DataFrame, left_keep: Sequence[str], right_keep: Sequence[str]) -> DataFrame:
+    """The pairs of a ``strip`` and an ``other`` strip whose bounds overlap, found on the layers' own grids."""
+    levels = ["left_size", "right_size"]
+    left_sizes, right_sizes = (grid.every_size(grid.cell_sizes(layer)) for layer in (left, right))
+    lefts = grid.in_full_tasks(left).selectExpr("*", "own_size AS left_size", f"{right_sizes} AS right_size")
+    rights = right.selectExpr("*", "own_size AS right_size", f"{left_sizes} AS left_size")
+    # Two polygons meet on the coarser of their two grids.
+    a = grid.polygon_cells(lefts, [*left_keep, *levels], "greatest(left_size, right_size)")
+    b = grid.polygon_cells(rights, [*right_keep, *levels], "greatest(left_size, right_size)")
+    strips = _strip_pairs(a, b.hint(grid.join_hint(right)), [*levels, *CELL])
+    # A pair of strips counts only in the southernmost cell that both reach.
+    return strips.where("floor(greatest(strip.south, other.south) / cell_size) = cell_y")
+
+
 def _strip_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``strip`` with each ``other`` strip in its cell whose bounds overlap its own."""
     return (

@@ -1,15 +1,32 @@
-"""Smooth density surfaces that keep each source's total (Tobler, JASA 1979)."""
+"""Smooth density surfaces that keep each source's total (Tobler, JASA 1979).
 
-from pyspark.sql import DataFrame
+A surface takes dozens of passes to settle, so a pass must not move it. Whole sources that lie
+together form a *tile*, which stays in its partition. Between passes, tiles exchange only the mass
+in the cells along their borders. How the sources are tiled has no bearing on the result.
+"""
+
+from collections.abc import Iterable
+from types import SimpleNamespace
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import fanned_out, materialize
-from tractweave.functions.numbers import nan_to_null
+from tractweave.execution import fanned_out, materialize, materialize_with
+
+TILE_CELLS = 128
+PIECES_PER_TILE = 65_536
+PIECES_PER_TASK = 500_000
+PASSES_PER_CHECKPOINT = 16
 
-_STENCIL = "inline(array((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))) AS (dx, dy)"
+_CELL = ["cell_x", "cell_y"]
+_STENCIL = ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))
 
 
-def smooth_density(pieces: DataFrame, source: str, total: str, tolerance: float, max_passes: int) -> DataFrame:
+def smooth_density(
+    pieces: DataFrame, source: str, total: str, tolerance: float, max_passes: int, tile_cells: int = TILE_CELLS
+) -> DataFrame:
     """Add a ``density`` per m² to the pieces into which a grid cuts the source polygons.
 
     ``pieces`` has the ``source`` id, that source's ``total``, ``cell_x``, ``cell_y`` and
@@ -19,23 +36,133 @@ def smooth_density(pieces: DataFrame, source: str, total: str, tolerance: float,
     Passes end once one moves less than the share ``tolerance`` of the mass of every single source.
     Raises if ``max_passes`` are not enough for that.
     """
-    surface = materialize(_rescale(pieces.withColumn("level", F.lit(1.0)), source, total))
-    moved = "try_divide(sum(abs(density - earlier) * shared_m2) / 2, sum(abs(density) * shared_m2)) AS moved"
-    for _ in range(max_passes):
-        levels = (
-            surface.selectExpr("*", _STENCIL)
-            .groupBy(F.expr("cell_x + dx AS cell_x"), F.expr("cell_y + dy AS cell_y"))
-            .agg(F.expr("sum(abs(density) * shared_m2) / sum(shared_m2) AS level"))
-        )
-        earlier = surface.selectExpr(*pieces.columns, "density AS earlier")
-        levelled = earlier.join(fanned_out(levels), ["cell_x", "cell_y"])
-        surface = materialize(_rescale(levelled, source, total))
-        if surface.groupBy(source).agg(F.expr(moved)).where(nan_to_null(F.col("moved")) >= tolerance).isEmpty():
-            return surface.drop("earlier")
-    raise RuntimeError(f"The surface has not settled after {max_passes} passes; allow more, or use larger cells")
-
-
-def _rescale(pieces: DataFrame, source: str, total: str) -> DataFrame:
-    masses = pieces.groupBy(source).agg(F.expr("sum(level * shared_m2) AS mass"))
-    density = F.expr(f"coalesce(try_divide(level * {total}, mass), 0D)")
-    return pieces.join(masses, source).withColumn("density", density).drop("level", "mass")
+    spark = pieces.sparkSession
+    tiled = pieces.join(_home_tiles(pieces, source, tile_cells), source).groupBy("tile")
+    tiles, facts = materialize_with(
+        tiled.agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces")),
+        n_tiles=F.count("*"),
+        n_pieces=F.sum(F.size("pieces")),
+    )
+    busy_cores = min(facts["n_tiles"], spark.sparkContext.defaultParallelism)
+    n_tasks = max(busy_cores, (facts["n_pieces"] or 0) // PIECES_PER_TASK + 1)
+    shape = {name: name for name in (*_CELL, "shared_m2")}
+    described = tiles.join(fanned_out(_borders(tiles)), "tile", "left").select(
+        "tile",
+        _by_column("pieces", source=source, total=total, **shape),
+        _by_column("borders", sender="sender", reader="reader", **shape),
+    )
+    layouts = described.rdd.map(lambda row: (row.tile, ("layout", _layout(*row)))).partitionBy(n_tasks)
+    densities = _settle(layouts, tolerance, max_passes)
+    zipped = tiles.join(fanned_out(densities), "tile").select(F.inline(F.arrays_zip("pieces", "density")))
+    return zipped.select("pieces.*", "density")
+
+
+def _home_tiles(pieces: DataFrame, source: str, tile_cells: int) -> DataFrame:
+    """Each source's ``tile``: the square of its south-western corner, or a slice of that square if it is crowded."""
+    corners = pieces.groupBy(source).agg(*(F.min(name).alias(name) for name in _CELL), F.count("*").alias("n_pieces"))
+    square = [F.floor(F.col(name) / tile_cells) for name in _CELL]
+    so_far = F.sum("n_pieces").over(Window.partitionBy(*square).orderBy(*_CELL, source))
+    return corners.select(source, F.xxhash64(*square, F.floor(so_far / PIECES_PER_TILE)).alias("tile"))
+
+
+def _borders(tiles: DataFrame) -> DataFrame:
+    """The cells of a ``sender`` tile that a ``reader`` tile averages over, listed under both."""
+    cells = tiles.selectExpr("tile AS sender", "inline(pieces)").groupBy("sender", *_CELL)
+    cells = cells.agg(F.sum("shared_m2").alias("shared_m2"))
+    around = cells.selectExpr("*", f"inline(array{_STENCIL}) AS (dx, dy)")
+    readers = around.selectExpr("sender AS reader", "cell_x + dx AS cell_x", "cell_y + dy AS cell_y").distinct()
+    shared = cells.join(fanned_out(readers), _CELL).where("sender != reader")
+    listed = shared.selectExpr("struct(*) AS border", "explode(array(sender, reader)) AS tile")
+    return listed.groupBy("tile").agg(F.sort_array(F.collect_list("border")).alias("borders"))
+
+
+def _by_column(rows: str, **fields: str) -> Column:
+    """An array of structs as a struct of arrays, which are empty if it is null."""
+    arrays = (F.coalesce(F.col(rows)[field], F.array()).alias(name) for name, field in fields.items())
+    return F.struct(*arrays).alias(rows)
+
+
+def _settle(layouts: RDD, tolerance: float, max_passes: int) -> DataFrame:
+    """Per ``tile``, the ``density`` of its pieces after the first pass that leaves every source at rest.
+
+    The RDDs share one partitioner, so that only the border masses are shuffled when they are grouped.
+    """
+    n_tasks = layouts.getNumPartitions()
+    layouts.persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = surface = layouts.mapValues(lambda part: ("surface", _even_surface(part[1])))
+    try:
+        for number in range(1, max_passes + 1):
+            sent = surface.flatMap(lambda row: row[1][1].outgoing).partitionBy(n_tasks)
+            gathered = layouts.union(surface).union(sent).groupByKey(n_tasks)
+            earlier, surface = surface, gathered.mapValues(lambda parts: ("surface", _next_surface(parts, tolerance)))
+            surface.persist(StorageLevel.MEMORY_AND_DISK)
+            if number % PASSES_PER_CHECKPOINT == 0:
+                surface.checkpoint()
+            if not surface.filter(lambda row: row[1][1].is_moving).count():
+                settled = surface.mapValues(lambda part: part[1].density.tolist())
+                return materialize(settled.toDF("tile bigint, density array<double>"))
+            earlier.unpersist()
+        raise RuntimeError(f"The surface has not settled after {max_passes} passes; allow more, or use larger cells")
+    finally:
+        for cached in (layouts, earlier, surface):
+            cached.unpersist()
+
+
+def _layout(tile: int, pieces: Row, borders: Row) -> SimpleNamespace:
+    """What no pass changes about a tile. Cells are numbered, and an extra one stands for all empty ground."""
+    places = np.array(pieces.cell_x + borders.cell_x) + 1j * np.array(pieces.cell_y + borders.cell_y)
+    cells, numbers = np.unique(places, return_inverse=True)
+    cell, border_cell = np.split(numbers.astype(np.int32), [len(pieces.cell_x)])
+    around = np.array([cells + complex(*step) for step in _STENCIL])
+    found = np.searchsorted(cells, around) % len(cells)
+    stencil = np.where(cells[found] == around, found, len(cells)).astype(np.int32)
+
+    sender, reader = np.array(borders.sender, np.int64), np.array(borders.reader, np.int64)
+    area, foreign_area = np.array(pieces.shared_m2, float), np.array(borders.shared_m2, float) * (reader == tile)
+    ground = np.bincount(numbers, np.concatenate([area, foreign_area]), len(cells) + 1)
+    return SimpleNamespace(
+        tile=tile,
+        cell=cell,
+        source=np.unique(pieces.source, return_inverse=True)[1].astype(np.int32),
+        area=area,
+        total=np.array(pieces.total, float),
+        has_total=np.array([value is not None for value in pieces.total]),
+        n_cells=len(ground),
+        stencil=stencil,
+        ground_around=ground[stencil].sum(axis=0),
+        sends={other: border_cell[reader == other] for other in set(borders.reader) - {tile}},
+        receives={other: border_cell[sender == other] for other in sorted(set(borders.sender) - {tile})},
+    )
+
+
+def _even_surface(layout: SimpleNamespace) -> SimpleNamespace:
+    return _rescale(layout, np.ones_like(layout.area))
+
+
+def _next_surface(parts: Iterable[tuple], tolerance: float) -> SimpleNamespace:
+    """One pass over a tile, from its layout, its surface, and the masses that each neighbouring tile sent."""
+    named = dict(parts)
+    layout, earlier = named["layout"], named["surface"].density
+    mass = _cell_masses(layout, earlier)
+    for sender, cells in layout.receives.items():
+        mass[cells] += named[sender]
+    surface = _rescale(layout, (mass[layout.stencil].sum(axis=0) / layout.ground_around)[layout.cell])
+    with np.errstate(all="ignore"):
+        moved = np.bincount(layout.source, np.abs(surface.density - earlier) * layout.area) / 2
+        held = np.bincount(layout.source, np.abs(surface.density) * layout.area)
+        surface.is_moving = bool(np.any((held != 0) & (moved / held >= tolerance)))
+    return surface
+
+
+def _rescale(layout: SimpleNamespace, level: np.ndarray) -> SimpleNamespace:
+    """The ``density`` that follows ``level`` and keeps each source's total, and the ``outgoing`` border masses."""
+    with np.errstate(all="ignore"):
+        weight = np.bincount(layout.source, level * layout.area)[layout.source]
+        density = np.where(layout.has_total & (weight != 0), level * layout.total / weight, 0.0)
+    mass = _cell_masses(layout, density)
+    outgoing = [(reader, (layout.tile, mass[cells])) for reader, cells in layout.sends.items()]
+    return SimpleNamespace(density=density, outgoing=outgoing)
+
+
+def _cell_masses(layout: SimpleNamespace, density: np.ndarray) -> np.ndarray:
+    return np.bincount(layout.cell, np.abs(density) * layout.area, layout.n_cells)
