@@ -183,6 +183,16 @@ def test_one_file_with_line_breaks_in_its_fields_is_split_across_tasks(spark, tm
             csv_folders.scan_census_folder(spark, str(tmp_path), "*.txt", [], multi_line=True)
 
 
+def test_the_lines_of_one_split_are_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_folders, "LINES_PER_RUN", 7)
+    records = [f'{number},"' + number % 20 * "a\n" + '"' for number in range(200)]
+    rows = [("file", (0, number), line) for number, line in enumerate("\n".join(records).split("\n"))]
+    lines = spark.createDataFrame(rows, "file_path string, place struct<split: long, line_no: long>, value string")
+    found = csv_folders._join_continued(lines).selectExpr("value", "spark_partition_id() AS task").collect()
+    assert sorted(row.value for row in found) == sorted(records)
+    assert len({row.task for row in found if "\n" not in row.value}) > 1
+
+
 @pytest.mark.parametrize(("declared", "actual"), [(b"65001", "UTF-8"), (b"1252", "cp1252"), (b"hex", "latin-1")])
 def test_a_code_page_may_be_a_number_or_nonsense(spark, declared, actual):
     files = shapefile("a/units", ["name"], [("Peña", None)], encoding=actual) | {"a/units.cpg": declared}

@@ -28,6 +28,9 @@ from tractweave.sources.delimited import (
 )
 from tractweave.sources.files import OK, Decoded
 
+LINES_PER_RUN = 8192
+BYTES_PER_TASK = 32 << 20
+
 _DIALECT = {"escape": '"'}
 
 
@@ -69,9 +72,11 @@ def _scan(
     if multi_line:
         lines = stage(_join_continued(stage(lines, "lines")), "records")
     lines = lines.where("trim(value) != ''")
+    # Beside a collected set Spark finds the least struct by hashing. Beside bool_and it would sort every line.
+    is_utf8 = F.array_min(F.collect_set(F.is_valid_utf8("value")))
     headers = stage(
         lines.groupBy("file_path")
-        .agg(F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"), F.expr("min(struct(place, value AS line)) AS top"))
+        .agg(is_utf8.alias("is_utf8"), F.expr("min(struct(place, value AS line)) AS top"))
         .select("*", "top.*")
         .selectExpr(
             "file_path",
@@ -109,17 +114,27 @@ def _scan(
 
 
 def _join_continued(lines: DataFrame) -> DataFrame:
-    """Lines as whole records. One with an odd number of quotes opens or closes a record of several lines."""
+    """Lines as whole records. One with an odd number of quotes opens or closes a record of several lines.
+
+    Quotes are counted in short runs of lines, and the runs are dealt to as many tasks as their bytes call for.
+    """
     lines = lines.withColumn("toggles", F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2"""))
-    in_file, in_split = Window.partitionBy("file_path"), Window.partitionBy("file_path", "split").orderBy("place")
-    splits = lines.groupBy("file_path", "place.split").agg(F.sum("toggles").alias("own"))
-    earlier, total = F.sum("own").over(in_file.orderBy("split")) - F.col("own"), F.sum("own").over(in_file)
-    splits = splits.withColumns({"earlier": earlier, "total": total})
-    splits, facts = materialize_with(splits, unbalanced=F.expr("min(IF(total % 2 = 1, file_path, NULL))"))
+    lines = lines.selectExpr("*", "place.split", f"place.line_no div {LINES_PER_RUN} AS run")
+    run, in_file = ["file_path", "split", "run"], Window.partitionBy("file_path")
+    n_bytes = F.sum(F.octet_length("file_path") + F.octet_length("value"))
+    runs = lines.groupBy(*run).agg(F.sum("toggles").alias("own"), n_bytes.alias("n_bytes"))
+    earlier, total = F.sum("own").over(in_file.orderBy("split", "run")) - F.col("own"), F.sum("own").over(in_file)
+    runs, facts = materialize_with(
+        runs.withColumns({"earlier": earlier, "total": total}),
+        unbalanced=F.expr("min(IF(total % 2 = 1, file_path, NULL))"),
+        n_bytes=F.sum("n_bytes"),
+    )
     if facts["unbalanced"]:
         raise ValueError(f"A quote is never closed in {facts['unbalanced']}")
-    counted = lines.select("*", "place.split").join(splits, ["file_path", "split"])
-    counted = counted.withColumn("before", F.col("earlier") + F.sum("toggles").over(in_split) - F.col("toggles"))
+    n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, (facts["n_bytes"] or 0) // BYTES_PER_TASK + 1)
+    counted = lines.repartition(n_tasks, *run).join(broadcast_if_small(runs.select(*run, "earlier")), run)
+    in_run = Window.partitionBy(*run).orderBy("place.line_no")
+    counted = counted.withColumn("before", F.col("earlier") + F.sum("toggles").over(in_run) - F.col("toggles"))
 
     is_whole = F.expr("toggles = 0 AND before % 2 = 0")
     parts = F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts")
