@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.builders import frame, layer
-from tests.comparison import output_rows
+from tests.comparison import output_rows, stage_metrics
 from tractweave.operators import neighbours, union
 from tractweave.plans import business_places
 from tractweave.settings import DEFAULTS
@@ -41,6 +41,21 @@ def test_a_crowd_is_not_paired_up(spark, search):
     assert 2 < (large / small) ** (1 / 3) < 3.1
 
 
+def test_a_market_of_similar_names_is_shuffled_only_a_few_times(spark):
+    chance, rows = random.Random(5), []
+    for number in range(1500):
+        name, spot = "Fonda " + "".join(chance.choices("ABCDEFGHIJKL", k=5)), map(repr, chance.choice(patch(6, 3)))
+        record = (name, "46", None, *spot, None, None, None)
+        rows += [("release", str(number), *record), ("release", None, *record)]
+    records, linked = frame(spark, rows, SCHEMAS["business_records"]), []
+
+    def link():
+        linked.extend(business_places.link_unidentified(records, DEFAULTS.utm, 50).collect())
+
+    assert sum(stage_metrics(spark, "shuffleWriteRecords", link)) < 40 * len(rows)
+    assert len(linked) == len({row[2:] for row in rows}) and {row.name_distance for row in linked} == {0}
+
+
 def test_edge_pairs_in_a_union_grow_about_linearly(spark):
     def edge_pairs(n_vertices: int) -> int:
         angles = [2 * math.pi * (at % n_vertices) / n_vertices for at in range(n_vertices + 1)]

@@ -107,3 +107,19 @@ def test_no_similar_name_is_missed(spark, block_size):
         block_size,
     )
     assert_same_rows(found, [pair for pair in pairs if pair[-1] <= 2])
+
+
+@pytest.mark.parametrize("scan_size", [1000, 10])
+def test_blocks_of_every_size_give_all_their_close_rows(spark, scan_size):
+    chance = random.Random(6)
+
+    def names(block: int, count: int) -> list[tuple[int, str]]:
+        tails = ("".join(chance.choices("AÑ?\n\U0001f32e", k=chance.randrange(6))) for _ in range(count))
+        return [(block, chance.choice(["", "TAQUERIA LA "]) + tail) for tail in tails]
+
+    left, right = (names(1, 3) + names(2, 10) + names(3, 120) for _ in range(2))
+    right += 600 * [(3, "TAQUERIA LA AAAA")]
+    close = {(a, b): edit_distance(a[1], b[1]) for a, b in product(set(left), set(right)) if a[0] == b[0]}
+    sides = frame(spark, left, "block int, name string"), frame(spark, right, "block int, other_name string")
+    expected = [(*a, b[1], close[a, b]) for a, b in product(left, right) if close.get((a, b), 3) <= 2]
+    assert_same_rows(similar_names(*sides, ["block"], 3, scan_size), expected)

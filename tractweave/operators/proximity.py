@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import materialize, materialize_with
+from tractweave.execution import broadcast_if_small, crowded_groups, fanned_out, materialize, materialize_with
 from tractweave.operators.grid import CELL, cells_in_reach, home_cell, metres
 from tractweave.operators.tabular import union_all
 
 POINTS_PER_LEAF = 24
+RADII_PER_REGION = 16
 _SPLIT = 3
 
 
@@ -47,17 +48,54 @@ def count_within(
 
     Centres meet only the points that agree in ``by``. ``lowest`` is the least ``lowest_of`` among those points.
 
+    A region with few centres is settled in one shuffle of the points that reach it. Only the points near
+    a crowded region go through the boxes. ``points`` is then read twice.
+    """
+    by, radii = list(by), sorted(set(map(float, radii)))
+    region, size = [*by, *CELL], metres(RADII_PER_REGION * max(radii))
+    centres = materialize(home_cell(centres.select(*by, "x", "y").distinct(), size))
+    points = points.select(*by, member, "x", "y", (F.lit(0) if lowest_of is None else lowest_of).alias("lowest"))
+    points = cells_in_reach(points, size, metres(max(radii)))
+    crowded = crowded_groups(centres, region, leaf_size)
+    if crowded is None:
+        return _count_in_regions(centres, points, member, radii, by)
+    crowded = broadcast_if_small(crowded)
+    few = (side.join(crowded, region, "left_anti") for side in (centres, points))
+    many = (side.join(crowded, region, "left_semi") for side in (centres, points))
+    return _count_in_regions(*few, member, radii, by).unionByName(_count_in_boxes(*many, member, radii, by, leaf_size))
+
+
+def _count_in_regions(
+    centres: DataFrame, points: DataFrame, member: str, radii: list[float], by: list[str]
+) -> DataFrame:
+    """Count by pairing. Every grouping includes the region, so the pairs stay in the task that makes them."""
+    region = [*by, *CELL]
+    others = points.withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    pairs = centres.join(fanned_out(others), region).withColumn("radius", F.explode(F.lit(radii)))
+    close = pairs.where(f"{distance('other_x - x', 'other_y - y')} <= radius")
+    # Points without a member count once per spot.
+    nameless = (F.when(F.col(member).isNull(), F.col(name)).alias(name) for name in ("other_x", "other_y"))
+    answer, lowest = ["x", "y", "radius", *region], F.min("lowest").alias("lowest")
+    members = close.groupBy(*answer, member, *nameless).agg(lowest)
+    counts = members.groupBy(*answer).agg(F.count("*").alias("n_members"), lowest)
+    return counts.select(*by, "x", "y", "radius", "n_members", "lowest")
+
+
+def _count_in_boxes(
+    centres: DataFrame, points: DataFrame, member: str, radii: list[float], by: list[str], leaf_size: int
+) -> DataFrame:
+    """Count without pairing.
+
     The boxes hold the centres. A member is counted for a whole box as soon as one of its points covers it,
     and its other points then go on without weight, so having several points costs nothing extra.
     """
-    by, totals = list(by), (F.sum("weight").alias("weight"), F.min("lowest").alias("lowest"))
-    lowest = F.min(F.lit(0) if lowest_of is None else lowest_of).alias("lowest")
-    visits = materialize(points.groupBy(*by, member, "x", "y").agg(lowest))
+    totals = F.sum("weight").alias("weight"), F.min("lowest").alias("lowest")
+    visits = materialize(points.groupBy(*by, member, "x", "y").agg(totals[1]))
     # Members with a single point are pooled per spot. The others are named, so that they can count once.
     roamers = visits.groupBy(*by, member).count().where("count > 1").select(*by, member, F.col(member).alias("roamer"))
     spots = visits.join(roamers, [*by, member], "left").groupBy(*by, "x", "y", "roamer")
     spots = spots.agg(F.count("*").alias("weight"), totals[1])
-    probes = spots.withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii))))))
+    probes = spots.withColumn("radius", F.explode(F.lit(radii)))
     found, box = [], [*by, *CELL, "radius"]
 
     def once_per_member(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -73,7 +111,7 @@ def count_within(
         roaming = roaming.withColumn("weight", F.expr("IF(covers, 0, weight)")).drop("covers")
         return cut.where("roamer IS NULL").unionByName(roaming)
 
-    pairs = _descend(probes, centres.select(*by, "x", "y").distinct(), by, max(radii), leaf_size, settle)
+    pairs = _descend(probes, centres.select(*by, "x", "y"), by, max(radii), leaf_size, settle)
     close = pairs.where("distance <= radius").withColumns({"x": F.col("other_x"), "y": F.col("other_y")})
     answer = [*by, "x", "y", "radius"]
     tallies = union_all(part.select(*answer, "weight", "lowest") for part in [once_per_member(close, answer), *found])

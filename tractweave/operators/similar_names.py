@@ -2,39 +2,89 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractweave.execution import crowded_groups, evaluate_once, fanned_out
+from tractweave.execution import broadcast_if_small, crowded_groups, evaluate_once, fanned_out
+from tractweave.functions.polygons import let
+from tractweave.operators.tabular import union_all
 
 MAX_EDITS = 2
 ROWS_PER_BLOCK = 512
+ROWS_PER_SCAN = 65_536
 NAME_SALTS = 16
 _SEGMENTS = 10
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame, block: Sequence[str], block_size: int = ROWS_PER_BLOCK
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    block_size: int = ROWS_PER_BLOCK,
+    scan_size: int = ROWS_PER_SCAN,
 ) -> DataFrame:
     """Join rows of one block whose ``name`` and ``other_name`` are within ``MAX_EDITS``; adds ``edits``.
 
-    In a block with few right-hand rows, each is compared directly. In a crowded block, distinct
-    names meet only if they share a signature, which all close names do. Both sides are read more
-    than once, so they should already be computed.
+    In a block with few right-hand rows, each is compared directly. Up to ``scan_size`` rows, bit
+    sketches first rule out names that cannot be close. Beyond that, it pays to shuffle hundreds of
+    signatures per distinct name: names then meet only if they share one, which all close names do.
+    Both sides are read more than once, so they should already be computed.
     """
-    block = list(block)
-    crowded = crowded_groups(right, block, block_size)
-    if crowded is None:
-        return _verify(left.join(right, block))
-    direct = _verify(left.join(right.join(crowded, block, "left_anti"), block))
+    block, found = list(block), []
+    for limit, join in ((block_size, _join_directly), (scan_size, _join_by_sketch)):
+        crowded = crowded_groups(right, block, limit)
+        if crowded is None:
+            return union_all([*found, join(left, right, block)])
+        crowded = broadcast_if_small(crowded)
+        found.append(join(*(side.join(crowded, block, "left_anti") for side in (left, right)), block))
+        left, right = (side.join(crowded, block, "left_semi") for side in (left, right))
+    return union_all([*found, _join_by_signature(left, right, block)])
 
-    left, right = (side.join(crowded, block, "left_semi") for side in (left, right))
+
+def _join_directly(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    return _verify(left.join(right, block))
+
+
+def _join_by_sketch(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    """A replaced letter flips at most 2 bits of ``letters`` and 4 of ``pairs``; one added or dropped, a bit less."""
+    key, n_tasks = [*block, "salt"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = evaluate_once(left, sketch=_sketch("name")).selectExpr("*", f"pmod(hash(*), {NAME_SALTS}) AS salt")
+    right = evaluate_once(right, other_sketch=_sketch("other_name"))
+    right = right.selectExpr("*", f"explode(sequence(0, {NAME_SALTS - 1})) AS salt")
+    # The work is far greater than the bytes suggest, so Spark must not merge these tasks.
+    pairs = left.repartition(n_tasks, *key).join(fanned_out(right.repartition(n_tasks, *key)), key)
+    gap = "abs(sketch.span - other_sketch.span)"
+    close = pairs.where(
+        f"""bit_count(sketch.letters ^ other_sketch.letters) + {gap} <= {2 * MAX_EDITS}
+        AND bit_count(sketch.pairs ^ other_sketch.pairs) + {gap} <= {4 * MAX_EDITS}"""
+    )
+    return _verify(close.drop("salt", "sketch", "other_sketch"))
+
+
+def _sketch(column: str) -> Column:
+    """A name's length, and the parity of its letters and of its pairs of neighbouring letters in 64 classes each."""
+
+    def parity(code: str) -> str:
+        flips = f"transform(letters, (letter, i) -> shiftleft(1L, pmod({code}, 64)))"
+        return f"aggregate({flips}, 0L, (bits, flip) -> bits ^ flip)"
+
+    sketch = f"""struct(
+        size(letters) AS span,
+        {parity("ascii(letter)")} AS letters,
+        {parity("hash(letter, get(letters, i + 1))")} AS pairs)"""
+    return F.expr(let("letters", f"split(concat(' ', {column}), '')", sketch))
+
+
+def _join_by_signature(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
     probes, index = _signatures(left, block, "name", drift=1), _signatures(right, block, "other_name", drift=0)
     names = _verify(probes.join(fanned_out(index), [*block, "signature"]).drop("signature")).distinct()
     # The rows of a very common name are spread over several tasks.
-    asking = names.join(left, [*block, "name"]).selectExpr("*", f"explode(sequence(0, {NAME_SALTS - 1})) AS salt")
-    salted = right.selectExpr("*", f"pmod(hash(*), {NAME_SALTS}) AS salt")
-    return direct.unionByName(fanned_out(asking).join(salted, [*block, "other_name", "salt"]).drop("salt"))
+    key, enough = [*block, "other_name"], F.expr(f"least(ceil(count(*) / {ROWS_PER_BLOCK}), {NAME_SALTS}) AS salts")
+    salts = right.groupBy(*key).agg(enough)
+    asking = names.join(salts, key).join(left, [*block, "name"])
+    asking = asking.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
+    salted = right.join(salts, key).selectExpr("*", "pmod(hash(*), salts) AS salt").drop("salts")
+    return fanned_out(asking).join(salted, [*key, "salt"]).drop("salt")
 
 
 def _verify(candidates: DataFrame) -> DataFrame:

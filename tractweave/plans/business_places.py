@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractweave.execution import evaluate_once, in_parallel, materialize
+from tractweave.execution import evaluate_once, fanned_out, in_parallel, materialize
 from tractweave.functions.numbers import parse_number
 from tractweave.functions.projection import Utm, convert_points, place_points
 from tractweave.functions.text import fold_name
@@ -21,6 +21,8 @@ from tractweave.plans.boundaries import UNIT_KEY, keyed_ground
 from tractweave.plans.businesses import identified, sector_of
 
 _RAW_RECORD = ["nombre_establecimiento", "cve_scian", "latitud", "longitud"]
+# Names are matched per cell. In cells this wide, most records reach only their own.
+_RADII_PER_CELL = 8
 
 
 def declared_zone_agreement(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
@@ -92,10 +94,11 @@ def link_unidentified(records: DataFrame, utm: Utm, radius_m: float) -> DataFram
 
     unknown = used.where("id_denue IS NULL").drop("id_denue")
     known = identified(used).selectExpr("id_denue", "cve_scian", "name AS other_name", "x", "y")
-    known, block = home_cell(known, metres(2 * radius_m)), ["cve_scian", *CELL]
-    asked = cells_in_reach(unknown, metres(2 * radius_m), metres(radius_m)).select(*block, "name").distinct()
+    cell_size = metres(_RADII_PER_CELL * radius_m)
+    known, block = home_cell(known, cell_size), ["cve_scian", *CELL]
+    asked = cells_in_reach(unknown, cell_size, metres(radius_m)).select(*block, "name").distinct()
     names = similar_names(materialize(asked), materialize(known.select(*block, "other_name").distinct()), block)
-    candidates, sought = known.join(names, [*block, "other_name"]), ["cve_scian", "name"]
+    candidates, sought = known.join(fanned_out(materialize(names)), [*block, "other_name"]), ["cve_scian", "name"]
     matches = count_within(unknown, candidates, "id_denue", [radius_m], sought, F.struct("edits", "id_denue"))
     return unknown.join(matches, [*sought, "x", "y"], "left").selectExpr(
         *_RAW_RECORD,
